@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 # One RFC 4180 field. Possessive quantifiers keep very long fields off the regex engine's stack.
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_WHOLE_NUMBER = r"\d{1,18}(?:\.0+)?\z"
 
 
-def whole_number(name: str, signed: bool = True) -> Column:
-    """Text of up to 18 digits as a bigint; null for fractions, words and longer numbers.
+def whole_number(name: str) -> Column:
+    """Text as a bigint; null for fractions, words and numbers that are too large.
 
     `123.0` is accepted, because tools without nullable integers export keys that way and a
     plain cast would lose every one of them.
     """
     text = F.col(name)
-    is_whole = text.rlike((r"\A-?" if signed else r"\A") + _WHOLE_NUMBER)
-    return F.when(is_whole, F.substring_index(text, ".", 1)).cast("bigint")
+    is_whole = ~text.contains(".") | text.rlike(r"\A[^.]*\.0+\z")
+    return F.when(is_whole, F.substring_index(text, ".", 1)).try_cast("bigint")
 
 
 def csv_fields(name: str, count: int) -> Column:
@@ -36,6 +35,11 @@ def unquote(field: Column) -> Column:
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
 
 
+def percent_decoded(name: Column | str) -> Column:
+    """A file or folder name without its percent escapes; a plus sign in it is no space."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def map_text(name: str, transform: Callable[[str], str]) -> Column:
     """Apply a Python function to every non-null text of a column, in Arrow batches."""
 

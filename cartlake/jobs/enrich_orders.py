@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import parse_local_time
@@ -21,27 +21,27 @@ TEXT_COLUMNS = frozenset(
 )
 
 
-def enrich_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """The orders that have an amount, with `created_at` parsed and their user's columns.
+def with_user_details(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """The orders with `created_at` parsed, their user's columns, and `found_user`.
 
     A user column whose name the orders already use gets the prefix `user_`. An order without a
-    known user stays, and has a null `found_user`.
+    known user stays, with nulls in all the added columns.
     """
-    priced = orders.dropna(subset="amount").withColumn("created_at", parse_local_time("created_at"))
-    clashes = set(users.columns) & set(orders.columns) - {"user_id"}
+    clashes = (set(users.columns) & set(orders.columns)) - {"user_id"}
     details = (
         users.dropDuplicates(["user_id"])
         .withColumnsRenamed({name: f"user_{name}" for name in clashes})
         .withColumn("found_user", F.lit(True))
     )
     added = [name for name in details.columns if name != "user_id"]
-    return lookup(priced, details, "user_id", "left").select(*orders.columns, *added)
+    timed = orders.withColumn("created_at", parse_local_time("created_at"))
+    return lookup(timed, details, "user_id", "left").select(*orders.columns, *added)
 
 
 def run_enrich_orders(
     spark: SparkSession, orders_path: str, users_path: str, out_path: str
 ) -> DataFrame:
-    """Read both files, write `enrich_orders` as CSV, and return the output as read back.
+    """Write the orders that have an amount `with_user_details`, and return them as read back.
 
     Column types are inferred. Raises `FileNotFoundError` if an input is missing.
     """
@@ -50,19 +50,21 @@ def run_enrich_orders(
         partial(read_csv_inferred, spark, orders_path, TEXT_COLUMNS),
         partial(read_csv_inferred, spark, users_path, TEXT_COLUMNS),
     )
-    enriched = enrich_orders(orders, users)
-    output = enriched.drop("found_user")
-    orders_cnt, users_cnt, (kept, matched), _ = run_together(
-        spark,
-        orders.count,
-        users.count,
-        enriched.selectExpr("count(*)", "count(found_user)").first,
-        partial(write_csv, output, out_path),
+    tally = Observation()
+    enriched = with_user_details(orders, users).observe(
+        tally,
+        F.expr("count(*) AS loaded"),
+        F.expr("count(amount) AS kept"),
+        F.expr("count_if(amount IS NOT NULL AND found_user IS NULL) AS unmatched"),
     )
-    logger.info("Loaded %d orders and %d users", orders_cnt, users_cnt)
-    logger.info("%d orders are left after cleaning", kept)
-    if matched < kept:
-        logger.warning("%d orders have no known user", kept - matched)
+    output = enriched.dropna(subset="amount").drop("found_user")
+    _, users_cnt = run_together(spark, partial(write_csv, output, out_path), users.count)
+
+    counts = tally.get
+    logger.info("Loaded %d orders and %d users", counts["loaded"], users_cnt)
+    logger.info("%d orders are left after cleaning", counts["kept"])
+    if counts["unmatched"]:
+        logger.warning("%d orders have no known user", counts["unmatched"])
     return read_csv(spark, out_path, output.schema)
 
 
@@ -74,7 +76,7 @@ def enrich_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     orders_path, users_path = workspace.path("orders.csv"), workspace.path("users.csv")
     run_together(spark, partial(write_csv, orders, orders_path), partial(write_csv, users, users_path))
     output = run_enrich_orders(spark, orders_path, users_path, workspace.path("enriched"))
-    declared = dict(enrich_orders(orders, users).dtypes)
+    declared = dict(with_user_details(orders, users).dtypes)
     return output.selectExpr(*(f"CAST({name} AS {declared[name]})" for name in output.columns))
 
 

@@ -13,6 +13,8 @@ from cartlake.sources.workspace import Workspace
 
 FIELDS = ("order_id", "user_id", "order_ts", "status", "payment_method")
 
+_USER_ID = r"\A\d{1,18}(?:\.0+)?\z"
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither empty nor the header."""
@@ -41,6 +43,12 @@ def bronze_csv_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_order_files(spark, workspace.path("raw"), workspace.path("bronze"), line_break="\n")
 
 
+DATA_LINES_SQL = """
+SELECT file_name AS source_file, line AS raw_line FROM order_csv_lines
+WHERE line NOT IN ('', 'order_id,user_id,order_ts,status,payment_method')
+"""
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Typed orders from rows of `file_name` and `line`. No line stops the job.
 
@@ -50,9 +58,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     split = data_lines(lines).select("file_name", csv_fields("line", len(FIELDS)).alias("fields"))
     fields = F.col("fields")
     texts = split.withColumns({name: unquote(fields[place]) for place, name in enumerate(FIELDS)})
-    typed = texts.withColumns(
-        {"typed_user": whole_number("user_id", signed=False), "typed_ts": parse_local_time("order_ts")}
-    )
+    user_id = F.when(F.col("user_id").rlike(_USER_ID), whole_number("user_id"))
+    typed = texts.withColumns({"typed_user": user_id, "typed_ts": parse_local_time("order_ts")})
     return typed.selectExpr(
         "file_name AS source_file",
         "order_id",

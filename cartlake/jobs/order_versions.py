@@ -61,6 +61,12 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _corrected_orders(spark, data_dir).history()
 
 
+VERSION_SIZES_SQL = f"""{ORDER_VERSIONS_SQL}
+SELECT 0 AS version, 'CREATE' AS operation, count(*) AS rows_cnt FROM silver_orders
+UNION ALL SELECT 1, 'MERGE', count(*) FROM current_orders
+"""
+
+
 def snapshot_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per status in the first version of the orders table and in the latest."""
     versions = _corrected_orders(spark, data_dir)

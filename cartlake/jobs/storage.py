@@ -127,18 +127,31 @@ def transactions_hash_buckets(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    table: str = "transactions_by_user",
     buckets: int = 4,
+    table: str = "transactions_by_user",
 ) -> DataFrame:
     """Store the transactions in buckets by user, and show how users and rows are spread."""
     transactions = read_table(spark, data_dir, "daily_transactions")
-    layout.write_bucketed(transactions, table, output_path(spark, out_dir), "user_id", buckets)
-    stored = layout.read_bucketed(spark, table)
+    stored = layout.store_bucketed(transactions, table, "user_id", buckets, out_dir)
     users = stored.groupBy("user_id", "bucket").agg(F.count("*").alias("rows_cnt"))
-    per_bucket = stored.groupBy("bucket").agg(F.count("*").alias("bucket_rows"))
+    per_bucket = users.groupBy("bucket").agg(F.sum("rows_cnt").alias("bucket_rows"))
     return users.join(F.broadcast(per_bucket), "bucket").select(*users.columns, "bucket_rows")
 
 
+def bucketed_user_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    user_id: int = 1,
+    buckets: int = 4,
+    table: str = "transactions_for_lookup",
+) -> DataFrame:
+    """Store the transactions in buckets by user, and fetch one user's from their bucket."""
+    transactions = read_table(spark, data_dir, "daily_transactions")
+    stored = layout.store_bucketed(transactions, table, "user_id", buckets, out_dir)
+    return layout.rows_of_bucket_key(stored, "user_id", user_id, buckets).drop("bucket")
+
+
 def clustered_user_lookup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, user_id: int = 1
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -47,8 +47,18 @@ def _term_counter(size: int) -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol=f"counts_{size}", numFeatures=size)
 
 
-def _regression(size: int, penalty: float) -> LogisticRegression:
-    return LogisticRegression(featuresCol=f"counts_{size}", regParam=penalty, maxIter=MAX_ITERATIONS)
+def _fit_regression(vectors: DataFrame, size: int, penalty: float) -> LogisticRegressionModel:
+    """A fitted regression without its training summary.
+
+    The summary holds the session and would travel with every scoring task. In Spark 4.1 that
+    fails once the session has used an `Observation`.
+    """
+    estimator = LogisticRegression(
+        featuresCol=f"counts_{size}", regParam=penalty, maxIter=MAX_ITERATIONS
+    )
+    model = estimator.fit(vectors)
+    model._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
+    return model
 
 
 def with_term_counts(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -81,7 +91,7 @@ def tune_classifier(
             if len({(row.fold == held_out, row.label) for row in counts}) < 4:
                 return _CHANCE_AUC
             is_held_out = F.col("fold") == held_out
-            model = _regression(size, penalty).fit(vectors.where(~is_held_out))
+            model = _fit_regression(vectors.where(~is_held_out), size, penalty)
             scored = model.transform(vectors.where(is_held_out))
             return BinaryClassificationEvaluator().evaluate(scored)
 
@@ -98,7 +108,7 @@ def fit_classifier(labelled: DataFrame, size: int, penalty: float) -> PipelineMo
     """A model from `text` to a prediction, fitted on all rows; it can be saved and loaded."""
     vectors = with_term_counts(labelled, [size]).drop("text", "tokens")
     with cached(vectors):
-        regression = _regression(size, penalty).fit(vectors)
+        regression = _fit_regression(vectors, size, penalty)
     return PipelineModel([_tokenizer(), _term_counter(size), regression])
 
 

@@ -33,15 +33,15 @@ def top_values_per_group(
 ) -> DataFrame:
     """All rows that hold one of their group's `k` highest values, with the value's rank.
 
-    The winning values are found first and then joined back, so that a huge tie for the top is
-    not gathered in one task. Null is a group, and the lowest value.
+    Each task first drops what cannot win among its own rows, so only contenders are shuffled.
+    The winning values are found among those and joined back, which keeps even a huge tie for
+    the top out of a single task. Null is a group, and the lowest value.
     """
-    pair = F.struct(*groups, measure).alias("_pair")
-    winners = (
-        table.select(*groups, measure)
-        .distinct()
-        .withColumn(rank, rank_by(measure, groups))
-        .where(F.col(rank) <= k)
-        .select(pair, rank)
-    )
-    return lookup(table.select("*", pair), winners, "_pair").drop("_pair")
+
+    def best(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+        return rows.withColumn(rank, rank_by(measure, within)).where(F.col(rank) <= k)
+
+    per_task = best(table.withColumn("_task", F.spark_partition_id()), [*groups, "_task"])
+    contenders = per_task.select(*table.columns, F.struct(*groups, measure).alias("_pair"))
+    winners = best(contenders.select("_pair").distinct().select("_pair", "_pair.*"), groups)
+    return lookup(contenders, winners.select("_pair", rank), "_pair").drop("_pair")

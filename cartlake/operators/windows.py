@@ -22,6 +22,10 @@ from pyspark.sql.types import ArrayType
 MAX_SLICES = 2**15
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
+_JSON_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -47,12 +51,12 @@ class SlicedWindow:
         it share a slice, so end it with a column that tells copies apart. Null is a group.
         """
         keyed = table.withColumn("_key", _sort_key([*groups, *order]))
-        slices = _slice_count(table)
-        cuts = _cuts(keyed.select("_key"), slices)
-        rows = keyed.withColumn("_slice", _cuts_passed(cuts, slices)).drop("_key")
+        cuts = _quantiles(keyed.select("_key"), _slice_count(table))
+        rows = _with_slice(keyed, cuts).drop("_key")
         if not groups:
             return cls(rows, rows, groups, order)
-        cut_rows = table.sparkSession.range(0, 1, 1, 1).select(F.explode(cuts).alias("_cut"))
+        one_row = table.sparkSession.range(1, numPartitions=1)
+        cut_rows = one_row.select(F.explode(_key_array(keyed, cuts)).alias("_cut"))
         same_group = [
             F.col(name).eqNullSafe(F.col(f"_cut.value{place}")) for place, name in enumerate(groups)
         ]
@@ -167,22 +171,32 @@ def _slice_count(table: DataFrame) -> int:
     return min(2 ** (partitions * _SLICES_PER_PARTITION - 1).bit_length(), MAX_SLICES)
 
 
-def _cuts(keys: DataFrame, slices: int) -> Column:
-    """A constant array of the `slices - 1` quantiles of `_key`, or of none if there are no rows."""
+def _quantiles(keys: DataFrame, slices: int) -> list[str]:
+    """The `slices - 1` approximate quantiles of `_key` as JSON; none if there are no rows."""
     wanted = slices * _SAMPLES_PER_SLICE
     fraction = wanted / max(keys.count(), wanted)
     sample = keys.sample(fraction=fraction, seed=0).orderBy("_key").limit(2 * wanted)
-    texts = [text for (text,) in sample.select(F.to_json("_key")).collect()]
-    quantiles = [texts[len(texts) * cut // slices] for cut in range(1, slices)] if texts else []
-    return F.from_json(F.lit(f"[{','.join(quantiles)}]"), ArrayType(keys.schema[0].dataType))
+    texts = [text for (text,) in sample.select(F.to_json("_key", _JSON_TIMES)).collect()]
+    return [texts[len(texts) * cut // slices] for cut in range(1, slices)] if texts else []
 
 
-def _cuts_passed(cuts: Column, slices: int) -> Column:
-    """How many cuts are at or below `_key`, by binary search."""
-    steps = [slices >> halvings for halvings in range(1, slices.bit_length())]
+def _key_array(keyed: DataFrame, cuts: Sequence[str]) -> Column:
+    """Some `_quantiles` as a constant array of the type of `_key`."""
+    array_type = ArrayType(keyed.schema["_key"].dataType)
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _JSON_TIMES)
 
-    def advance(passed: Column, step: Column) -> Column:
-        further = passed + step
-        return F.when(F.col("_key") >= F.try_element_at(cuts, further), further).otherwise(passed)
 
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _with_slice(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or below `_key`.
+
+    Each step halves every slice at its median. Plain columns keep the search in generated code,
+    where it is several times faster than in a lambda over the array.
+    """
+    rows = keyed.withColumn("_slice", F.lit(0))
+    width = len(cuts) + 1
+    while width > 1:
+        medians = _key_array(keyed, cuts[width // 2 - 1 :: width])
+        in_upper_half = F.col("_key") >= F.get(medians, "_slice")
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(in_upper_half, 1).otherwise(0))
+        width //= 2
+    return rows

@@ -35,6 +35,16 @@ FROM sales GROUP BY marketing_channel
 """
 
 
+def sales_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units and revenue of every buyer."""
+    return sales_by(order_sales(read_clean_shop(spark, data_dir)), "user_id").drop("buyers_cnt")
+
+
+SALES_BY_USER_SQL = f"""{CLEAN_SHOP_SQL}
+SELECT * EXCLUDE (buyers_cnt) FROM (SELECT user_id, {SALES_MEASURES_SQL} FROM sales GROUP BY ALL)
+"""
+
+
 def top_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The `k` buyers with the most revenue and their places; the lower id wins a tie."""
     buyers = user_sales(order_sales(read_clean_shop(spark, data_dir)))
@@ -89,8 +99,8 @@ FROM buyers
 """
 
 
-def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct buyers per day, week and month.
+def period_buyers(sales: DataFrame) -> DataFrame:
+    """Estimated distinct `user_id` values per day, week and month of `order_date`.
 
     Distinct counts do not add up, but sketches merge: sales are read once into one sketch per
     day. A theta sketch depends only on the set of buyers, so the estimate repeats exactly.
@@ -102,8 +112,7 @@ def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     estimate = F.theta_sketch_estimate(F.theta_union_agg("buyers", _SKETCH_SIZE_LOG2))
     return (
-        order_sales(read_clean_shop(spark, data_dir))
-        .groupBy("order_date")
+        sales.groupBy("order_date")
         .agg(F.theta_sketch_agg("user_id", _SKETCH_SIZE_LOG2).alias("buyers"))
         .select(F.explode(periods).alias("period", "period_start"), "buyers")
         .groupBy("period", "period_start")
@@ -111,6 +120,19 @@ def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different users bought in each day, week and month."""
+    return period_buyers(order_sales(read_clean_shop(spark, data_dir)))
+
+
+EXACT_PERIOD_BUYERS_SQL = f"""{CLEAN_SHOP_SQL},
+periods AS (SELECT user_id, order_date, unnest(['day', 'week', 'month']) AS period FROM sales)
+SELECT period, date_trunc(period, order_date)::DATE AS period_start,
+       count(DISTINCT user_id) AS buyers_cnt
+FROM periods GROUP BY ALL
+"""
+
+
 def user_names_upper(
     spark: SparkSession, data_dir: str, transform: Callable[[str], str] = str.upper
 ) -> DataFrame:

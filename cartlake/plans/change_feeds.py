@@ -78,6 +78,24 @@ def cdc_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_ORDERS_SQL = f"WITH {FLAT_FEED_SQL} SELECT * FROM last_events WHERE op != 'd'"
 
 
+def city_status_totals(orders: DataFrame) -> DataFrame:
+    """`orders_cnt` and `amount_sum` of live orders per city and status; null is a group."""
+    return orders.groupBy("city", "status").agg(
+        F.count("*").alias("orders_cnt"), F.sum(money("amount")).cast("double").alias("amount_sum")
+    )
+
+
+def current_orders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`city_status_totals` rebuilt from the whole flat feed, to reconcile the streamed ones."""
+    return city_status_totals(cdc_current_orders(spark, data_dir))
+
+
+CITY_STATUS_TOTALS_SQL = f"""WITH {FLAT_FEED_SQL}
+SELECT city, status, count(*) AS orders_cnt, sum(amount::DECIMAL(18, 2))::DOUBLE AS amount_sum
+FROM last_events WHERE op != 'd' GROUP BY ALL
+"""
+
+
 def cdc_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrived after a newer event of the same order."""
     columns = ["event_id", "order_id", "op", "event_ts", "ingest_ts"]

@@ -173,6 +173,28 @@ SELECT * FROM judged WHERE reasons != ''
 """
 
 
+def orders_lost_in_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per day of their first submission, and how many no submission ties to a user.
+
+    Unlike rejected rows, most of which are copies, these orders are missing from every mart.
+    """
+    orders, _ = _check_keys(spark, data_dir)
+    return (
+        orders.groupBy("order_id")
+        .agg(F.expr("CAST(min(order_ts) AS DATE) AS order_date"), F.expr("any(is_known) AS kept"))
+        .groupBy("order_date")
+        .agg(F.expr("count(*) AS orders_cnt"), F.expr("count_if(NOT kept) AS lost_cnt"))
+    )
+
+
+ORDERS_LOST_IN_CLEANING_SQL = f"""{_CHECKED_KEYS_SQL},
+submitted AS (SELECT order_id, min(order_ts)::DATE AS order_date FROM raw_orders GROUP BY order_id)
+SELECT order_date, count(*) AS orders_cnt,
+       count(*) FILTER (order_id NOT IN (SELECT order_id FROM raw_orders WHERE known)) AS lost_cnt
+FROM submitted GROUP BY order_date
+"""
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows enter, leave and are lost at each cleaning stage.
 

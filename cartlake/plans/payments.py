@@ -66,6 +66,29 @@ FROM daily_transactions
 """
 
 
+def latest_transactions(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The `k` most recent transactions of known users, with the user's name."""
+    return spark.sql(
+        """
+        WITH known AS (SELECT DISTINCT user_id, name FROM {users})
+        SELECT event_time, transaction_id, known.user_id, amount, currency, name
+        FROM {transactions} AS paid, known
+        WHERE paid.user_id = known.user_id
+        ORDER BY 1 DESC, 2 NULLS LAST, 3, 4 NULLS LAST, 5
+        """,
+        users=read_table(spark, data_dir, "shop_users"),
+        transactions=read_transactions(spark, data_dir),
+    ).limit(k)
+
+
+LATEST_TRANSACTIONS_SQL = """
+SELECT event_time, transaction_id, user_id, amount, currency, name
+FROM daily_transactions JOIN (SELECT DISTINCT * FROM shop_users) USING (user_id)
+ORDER BY event_time DESC, transaction_id NULLS LAST, user_id, amount NULLS LAST, currency
+LIMIT 100
+"""
+
+
 def big_spenders(spark: SparkSession, data_dir: str, threshold: float = 200) -> DataFrame:
     """Total and mean amount of users whose non-negative transactions exceed a threshold."""
     amount = money("amount")

@@ -1,4 +1,4 @@
-"""Tables for rehearsing jobs at full size: repeatable orders, and orders with known defects."""
+"""Tables for rehearsing jobs at full size: repeatable orders, and rows with known defects."""
 
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.labels import cycle
 from cartlake.functions.times import epoch_seconds
-from cartlake.plans.lake import ORDER_VERSIONS_SQL, read_silver_orders
+from cartlake.operators.joins import matched
+from cartlake.plans.lake import ORDER_VERSIONS_SQL, read_raw_lake, read_silver_orders
 from cartlake.sources.tables import read_table
 
 # The mix of statuses and channels, which orders take in turn.
@@ -36,6 +37,11 @@ ORDER_DEFECTS = {
     ),
     "orphan_user": Defect("order_id % 103 = 0", {"user_id": "-1"}),
 }
+LINE_DEFECTS = {
+    "null_product": Defect("item_id % 101 = 0", {"product_id": "NULL"}),
+    "orphan_product": Defect("item_id % 103 = 0", {"product_id": "-1"}),
+    "negative_quantity": Defect("item_id % 107 = 0", {"quantity": "-quantity"}),
+}
 
 
 def numbered_orders(spark: SparkSession, size: int) -> DataFrame:
@@ -110,3 +116,20 @@ FROM silver_orders WHERE order_id % 101 = 0
 UNION ALL
 SELECT * REPLACE (-1 AS user_id), 'orphan_user' FROM silver_orders WHERE order_id % 103 = 0
 """
+
+
+def inject_line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean order lines plus labelled copies with null or unknown products or negative units."""
+    raw = read_raw_lake(spark, data_dir)
+    lines = matched(raw.order_items.where("quantity > 0"), raw.products, "product_id")
+    return with_defects(lines.select(*raw.order_items.columns), LINE_DEFECTS)
+
+
+LINES_WITH_DEFECTS_SQL = """
+WITH lines AS (FROM lake_order_items SEMI JOIN shop_products USING (product_id) WHERE quantity > 0)
+SELECT *, 'none' AS defect FROM lines
+UNION ALL SELECT * REPLACE (NULL AS product_id), 'null_product' FROM lines WHERE item_id % 101 = 0
+UNION ALL SELECT * REPLACE (-1 AS product_id), 'orphan_product' FROM lines WHERE item_id % 103 = 0
+UNION ALL SELECT * REPLACE (-quantity AS quantity), 'negative_quantity'
+FROM lines WHERE item_id % 107 = 0
+"""

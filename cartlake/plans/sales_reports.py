@@ -161,3 +161,9 @@ def approx_order_value_quantiles(
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "totals")))
         .selectExpr("country", "key AS percentile", "orders_cnt", "value AS order_value")
     )
+
+
+SORTED_ORDER_TOTALS_SQL = f"""{CLEAN_SHOP_SQL},
+totals AS (SELECT country, sum(amount)::DOUBLE AS total FROM sales GROUP BY country, order_id)
+SELECT country, list(total ORDER BY total) AS totals FROM totals GROUP BY country
+"""

@@ -1,19 +1,22 @@
 """How rows are laid out in files: measuring, compacting, bucketing and clustering."""
 
 import logging
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from cartlake.functions.text import percent_decoded
 from cartlake.sources.parquet import list_with_one_task_per_core, read_parquet, store
+from cartlake.sources.workspace import output_path
 
 logger = logging.getLogger(__name__)
 
-_FILE_FACTS = "path STRING, modificationTime TIMESTAMP_LTZ, length BIGINT, content BINARY"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Spark names a bucket's files `part-<task>-<id>_<bucket>.c000...`.
-_BUCKET_OF_FILE = r"CAST(regexp_extract(_metadata.file_name, '_([0-9]+)[.]') AS INT)"
+_BUCKET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '.', 1), '_', -1))"
 
 
 def file_stats(spark: SparkSession, path: str, per: str | None = None) -> DataFrame:
@@ -22,12 +25,19 @@ def file_stats(spark: SparkSession, path: str, per: str | None = None) -> DataFr
     `per` declares partition columns to report by, such as `order_date DATE`.
     """
     list_with_one_task_per_core(spark)
-    files = spark.read.load(path, "binaryFile", f"{_FILE_FACTS}, {per}" if per else _FILE_FACTS)
-    return files.groupBy(StructType.fromDDL(per).names if per else []).agg(
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    partitions = [_partition_value(field) for field in StructType.fromDDL(per)] if per else []
+    return files.groupBy(*partitions).agg(
         F.count("*").alias("files_cnt"), F.zeroifnull(F.sum("length")).alias("size_bytes")
     )
 
 
+def _partition_value(field: StructField) -> Column:
+    folder = F.regexp_extract("path", f"/{re.escape(field.name)}=([^/]*)/", 1)
+    value = F.nullif(percent_decoded(folder), F.lit(_NULL_PARTITION))
+    return value.cast(field.dataType).alias(field.name)
+
+
 def compact(
     spark: SparkSession,
     source: str,
@@ -54,26 +64,26 @@ def compact(
     return copy
 
 
-def write_bucketed(rows: DataFrame, table: str, path: str, key: str, buckets: int) -> None:
-    """Store rows as a catalog table with hash buckets of `key`, replacing an earlier one.
+def store_bucketed(
+    rows: DataFrame, table: str, key: str, buckets: int, path: str | None = None
+) -> DataFrame:
+    """Store rows as a catalog table in hash buckets of `key`, replacing an earlier one.
 
-    Every task writes its own file per bucket, so a hot key needs no shuffle into one task.
+    Every task writes its own file per bucket, so a hot key is not shuffled into one task. The
+    rows are returned with their `bucket`, read as plain files: a scan of the table itself may
+    run with only one task per bucket.
     """
+    spark = rows.sparkSession
+    path = output_path(spark, path)
     rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", "overwrite", path=path)
+    return read_parquet(spark, path, rows.schema).withColumn("bucket", F.expr(_BUCKET_OF_FILE))
 
 
-def read_bucketed(spark: SparkSession, table: str) -> DataFrame:
-    """A bucketed table, with the `bucket` in which each row is stored."""
-    return spark.table(table).withColumn("bucket", F.expr(_BUCKET_OF_FILE))
-
-
-def read_bucket_key(
-    spark: SparkSession, table: str, key: str, value: int | str, buckets: int
-) -> DataFrame:
-    """The rows of one key, read from the files of its bucket alone."""
-    rows = read_bucketed(spark, table)
-    wanted = F.lit(value).cast(rows.schema[key].dataType)
-    return rows.where((F.col("bucket") == F.pmod(F.hash(wanted), buckets)) & (F.col(key) == wanted))
+def rows_of_bucket_key(stored: DataFrame, key: str, value: int | str, buckets: int) -> DataFrame:
+    """The rows of `store_bucketed` with one key, read from the files of its bucket alone."""
+    wanted = F.lit(value).cast(stored.schema[key].dataType)
+    in_bucket = F.col("bucket") == F.pmod(F.hash(wanted), buckets)
+    return stored.where(in_bucket & (F.col(key) == wanted))
 
 
 def store_clustered(

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.text import percent_decoded
 from cartlake.sources.parquet import gather_partitions, list_with_one_task_per_core
 
-# Spark reports file names percent-encoded, and a plus sign in them is no space.
-_OWN_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 
 def write_raw_lines(lines: DataFrame, folder: str) -> None:
     """Write rows of `file_name`, `line_no` and `line` out as text.
@@ -26,6 +24,6 @@ def read_raw_lines(spark: SparkSession, folder: str, line_break: str | None = No
     list_with_one_task_per_core(spark)
     lines = spark.read.text(folder, lineSep=line_break)
     if "file_name" not in lines.columns:
-        return lines.selectExpr(f"{_OWN_FILE_NAME} AS file_name", "value AS line")
+        return lines.select(percent_decoded("_metadata.file_name"), "value").toDF("file_name", "line")
     named = spark.read.schema("line STRING, file_name STRING").text(folder, lineSep=line_break)
     return named.select("file_name", "line")

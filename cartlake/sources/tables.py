@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlake.sources.filesystem import exists
+
 ROW_ID = "row_id"
 
 _ORDER_IMAGE = "STRUCT<order_id STRING, user_id BIGINT, status STRING, payment_method STRING>"
@@ -71,6 +73,13 @@ def read_table(
     return table
 
 
+def register_tables(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the folder holds available to `spark.sql` under its name."""
+    for name in SCHEMAS:
+        if exists(spark, f"{data_dir}/{name}.parquet"):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of Python values, such as a lookup or a model's coefficients.
 

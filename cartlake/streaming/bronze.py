@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.plans.change_feeds import FLAT_FEED_SQL
 from cartlake.sources.tables import SCHEMAS, read_table
-from cartlake.streaming.files import UNPARSED, drain_to_parquet, read_event_files, well_formed
+from cartlake.streaming.files import (
+    MAX_BATCH_BYTES,
+    UNPARSED,
+    drain_to_parquet,
+    read_event_files,
+    well_formed,
+)
 from cartlake.streaming.replay import replay
 
 
@@ -23,8 +30,8 @@ def ingest_events(
 
 def follow_bronze(bronze: DataFrame, bronze_dir: str) -> DataFrame:
     """The well-formed events of the table that `ingest_events` returned, as a stream."""
-    events = bronze.sparkSession.readStream.schema(bronze.schema).parquet(bronze_dir)
-    return well_formed(events).drop("bronze_loaded_at")
+    reader = bronze.sparkSession.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return well_formed(reader.schema(bronze.schema).parquet(bronze_dir)).drop("bronze_loaded_at")
 
 
 def stream_events_to_bronze(
@@ -33,3 +40,6 @@ def stream_events_to_bronze(
     """Bronze after the stored flat feed has been replayed through `ingest_events`."""
     archive = read_table(spark, data_dir, "order_events")
     return replay(archive, restarts, ingest_events).drop(UNPARSED)
+
+
+PARSED_EVENTS_SQL = f"WITH {FLAT_FEED_SQL} SELECT * FROM feed"

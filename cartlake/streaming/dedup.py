@@ -11,6 +11,14 @@ from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.files import drain_to_parquet, read_event_files, well_formed
 from cartlake.streaming.replay import replay
 
+# The ids seen so far outgrow any heap, so they are kept in RocksDB.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drop_redeliveries(events: DataFrame) -> DataFrame:
     """The first row of each `event_id` in a stream.
@@ -40,7 +48,7 @@ def forward_status_changes(spark: SparkSession, inbox: str, out_dir: str) -> Dat
         "before.status AS before_status",
         "after.status AS after_status",
     )
-    return drain_to_parquet(drop_redeliveries(events), out_dir)
+    return drain_to_parquet(drop_redeliveries(events), out_dir, _STATE_ON_DISK)
 
 
 def stream_dedup_events(

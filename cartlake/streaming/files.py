@@ -1,22 +1,36 @@
 """Streams from and to folders of files, each run until the available input is drained."""
 
+import threading
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.operators.changes import with_parsed_times
+from cartlake.session import overridden
 from cartlake.sources.parquet import read_parquet
 
 UNPARSED = "unparsed_line"
+MAX_BATCH_BYTES = 512 * 2**30
+
+Settings = Mapping[str, str | int]
+
+_STARTING = threading.Lock()
 
 
-def read_event_files(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+def read_event_files(
+    spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
     """A stream of the change events in a folder of JSON-lines files, with parsed times.
 
-    A line that does not fit the schema must not block the stream for good. It becomes a row
+    A backlog is taken in batches of `max_batch_bytes`, so that a failure loses only one of them.
+    A line that does not fit the schema must not block the stream for good: it becomes a row
     with its text in `unparsed_line`, which is null on all other rows.
     """
     reader = spark.readStream.schema(f"{schema}, {UNPARSED} STRING")
+    if max_batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return with_parsed_times(reader.json(inbox, columnNameOfCorruptRecord=UNPARSED))
 
 
@@ -25,17 +39,22 @@ def well_formed(events: DataFrame) -> DataFrame:
     return events.where(F.isnull(UNPARSED)).drop(UNPARSED)
 
 
-def drain(writer: DataStreamWriter, path: str) -> None:
-    """Process all input that the stream has not seen yet, then stop.
+def drain(
+    spark: SparkSession, writer: DataStreamWriter, path: str, settings: Settings | None = None
+) -> None:
+    """Process all input that a stream has not seen yet, then stop.
 
     The checkpoint lies inside the output folder `path`, so that one is never kept or moved
-    without the other.
+    without the other. `settings` apply to this stream only, which copies them as it starts.
     """
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    with _STARTING, overridden(spark, settings or {}):
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def drain_to_parquet(stream: DataFrame, path: str) -> DataFrame:
+def drain_to_parquet(stream: DataFrame, path: str, settings: Settings | None = None) -> DataFrame:
     """Append a stream's new rows to a dataset exactly once, and return the whole dataset."""
-    drain(stream.writeStream.format("parquet").option("path", path), path)
-    return read_parquet(stream.sparkSession, path, stream.schema)
+    spark = stream.sparkSession
+    drain(spark, stream.writeStream.format("parquet").option("path", path), path, settings)
+    return read_parquet(spark, path, stream.schema)

@@ -3,14 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartlake.functions.money import money
 from cartlake.operators.changes import without_deletes
 from cartlake.plans.change_feeds import (
     ENVELOPE_FEED_SQL,
-    FLAT_FEED_SQL,
     ORDER_FIELDS,
+    city_status_totals,
     order_changes,
 )
 from cartlake.sources.parquet import store
@@ -54,10 +52,7 @@ def run_order_stream(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame
     events = follow_bronze(ingest_events(spark, inbox, bronze_dir), bronze_dir)
     state = update_state(events, f"{out_dir}/silver/order_state", "order_id")
     orders = store(without_deletes(state), f"{out_dir}/silver/current_orders")
-    totals = orders.groupBy("city", "status").agg(
-        F.count("*").alias("orders_cnt"), F.sum(money("amount")).cast("double").alias("amount_sum")
-    )
-    return store(totals, f"{out_dir}/gold/city_status_totals")
+    return store(city_status_totals(orders), f"{out_dir}/gold/city_status_totals")
 
 
 def order_stream_job(
@@ -65,9 +60,3 @@ def order_stream_job(
 ) -> DataFrame:
     """The published totals after the flat feed has been replayed through `run_order_stream`."""
     return replay(read_table(spark, data_dir, "order_events"), restarts, run_order_stream)
-
-
-CITY_STATUS_TOTALS_SQL = f"""WITH {FLAT_FEED_SQL}
-SELECT city, status, count(*) AS orders_cnt, sum(amount::DECIMAL(18, 2))::DOUBLE AS amount_sum
-FROM last_events WHERE op != 'd' GROUP BY ALL
-"""

@@ -61,5 +61,5 @@ class StateTable:
 def update_state(events: DataFrame, path: str, key: str) -> DataFrame:
     """Apply a stream's new flat events to the `StateTable` at `path`, and return that table."""
     state = StateTable(events.sparkSession, path, key, events.schema)
-    drain(events.writeStream.foreachBatch(state.apply), path)
+    drain(state.spark, events.writeStream.foreachBatch(state.apply), path)
     return state.read()

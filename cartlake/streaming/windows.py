@@ -25,10 +25,15 @@ def emit_closed_windows(
     A window closes when an event `lateness` past its end has been seen; what arrives for it
     afterwards is dropped. Deletes neither count nor move the watermark. Open windows and the
     watermark are kept across restarts.
+
+    All new files form one batch, since the watermark of a part would drop rows of the rest.
     """
-    events = without_deletes(well_formed(read_event_files(spark, inbox, SCHEMAS["order_events"])))
-    timed = events.dropna(subset="event_ts").withWatermark("event_ts", lateness)
-    return drain_to_parquet(window_metrics(timed, length), out_dir)
+    events = read_event_files(spark, inbox, SCHEMAS["order_events"], max_batch_bytes=None)
+    timed = without_deletes(well_formed(events)).dropna(subset="event_ts")
+    totals = window_metrics(timed.withWatermark("event_ts", lateness), length)
+    # Only partial totals of a few windows are shuffled, and each partition costs a state store.
+    partitions = max(spark.sparkContext.defaultParallelism // 16, 2)
+    return drain_to_parquet(totals, out_dir, {"spark.sql.shuffle.partitions": partitions})
 
 
 def stream_watermark_windows(

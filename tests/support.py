@@ -60,6 +60,12 @@ def final_plan(table: DataFrame) -> str:
     return plan.rsplit("== Initial Plan ==", 1)[0]
 
 
+def scan_metric(table: DataFrame, name: str) -> int:
+    """A metric of the only scan in a plan without shuffles that has been collected."""
+    scan = table._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The modification time of each data file under a folder, by relative path."""
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("part-*")}
