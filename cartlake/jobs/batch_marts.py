@@ -98,7 +98,7 @@ def check_silver(silver: Shop) -> DataFrame:
 def publish_marts(spark: SparkSession, marts: Sequence[Mart], gold_dir: str) -> dict[str, DataFrame]:
     """Write each mart to `<gold_dir>/<name>_sales`, and return them as stored, by name."""
     writes = (
-        partial(store, mart.rows, f"{gold_dir}/{mart.name}_sales", mart.partition_by)
+        partial(store, mart.rows, f"{gold_dir}/{mart.name}_sales", mart.partition_by, is_mart=True)
         for mart in marts
     )
     return {mart.name: rows for mart, rows in zip(marts, run_together(spark, *writes))}

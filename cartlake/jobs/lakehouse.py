@@ -87,10 +87,11 @@ def publish_gold(silver: Shop, out_dir: str) -> Gold:
         if failures := quality.failures(report):
             logger.error("Gold was not published. %s", quality.QualityError(failures))
             return Gold(report, False, daily.limit(0))
+        gold_dir = f"{out_dir}/gold"
         stored_daily, _ = run_together(
             fact.sparkSession,
-            partial(store, daily, f"{out_dir}/gold/daily_sales"),
-            partial(store, by_category, f"{out_dir}/gold/category_sales", ["order_date"]),
+            partial(store, daily, f"{gold_dir}/daily_sales"),
+            partial(store, by_category, f"{gold_dir}/category_sales", ["order_date"], is_mart=True),
         )
     return Gold(report, True, stored_daily)
 
@@ -137,7 +138,7 @@ def net_category_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish orders, net revenue and units per day and category, partitioned by day."""
     fact = lake.sales_fact(lake.clean_lake(lake.read_raw_lake(spark, data_dir)))
     mart = lake.category_net_sales(fact.withColumn("category", or_unknown("category")))
-    return store(mart, out_dir, ["order_date"])
+    return store(mart, out_dir, ["order_date"], is_mart=True)
 
 
 CATEGORY_NET_SALES_SQL = f"""{lake.SALES_FACT_SQL}

@@ -49,13 +49,13 @@ CURRENT_ORDERS_SQL = f"{OVERLAID_ORDERS_SQL} SELECT * FROM current_orders"
 def daily_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish orders, buyers, units and revenue per day and country, partitioned by day."""
     sales = sales_marts.booked_sales(read_clean_shop(spark, data_dir))
-    return store(sales_marts.daily_sales(sales), out_dir, ["date"])
+    return store(sales_marts.daily_sales(sales), out_dir, ["date"], is_mart=True)
 
 
 def category_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish orders, units and revenue per day and product category, partitioned by day."""
     sales = sales_marts.booked_sales(read_clean_shop(spark, data_dir), "category")
-    return store(sales_marts.category_sales(sales), out_dir, ["date"])
+    return store(sales_marts.category_sales(sales), out_dir, ["date"], is_mart=True)
 
 
 def user_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from cartlake.ml.samples import (
     NUM_FEATURES,
     NUM_LABELS,
-    dense_features,
     read_sample_files,
     sparse_features_read,
+    with_dense_features,
 )
 from cartlake.session import cached
 from cartlake.sources.tables import literal_table, read_table
@@ -32,7 +32,7 @@ def fit_logistic(
     The penalty applies to standardised coefficients. There is no model unless every label
     occurs, because the intercept of an absent label would be infinite.
     """
-    training = samples.select("label", dense_features(num_features).alias("features"))
+    training = with_dense_features(samples, num_features).select("label", "features")
     estimator = LogisticRegression(
         family=family, regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations
     )

@@ -3,7 +3,7 @@
 Spark's own reader for this format stops at the first bad line. This one skips such lines.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.sources.tables import read_table
@@ -22,21 +22,25 @@ def parse_samples(
     A line is kept if its label is below `num_labels` and its indices strictly ascend from 1 to
     at most `num_features`.
     """
-    parsed = lines.where(F.col("line").rlike(_SAMPLE)).withColumns(
-        {
-            "label": F.substring_index("line", " ", 1).try_cast("int"),
-            "indices": F.regexp_extract_all("line", F.lit(r" (\d+)")).try_cast("array<int>"),
-            "feature_values": F.regexp_extract_all("line", F.lit(r":(\S+)")).try_cast("array<double>"),
-        }
+    sample = F.struct(
+        F.substring_index("line", " ", 1).cast("int").alias("label"),
+        F.regexp_extract_all("line", F.lit(r" (\d+)")).cast("array<int>").alias("indices"),
+        F.regexp_extract_all("line", F.lit(r":(\S+)")).cast("array<double>").alias("feature_values"),
+    )
+    # A generator parses each line once. Spark would copy plain columns into every later filter.
+    parsed = lines.where(F.col("line").rlike(_SAMPLE)).select("*", F.inline(F.array(sample)))
+    ascending_in_range = f"indices = array_intersect(sequence(1, {num_features}), indices)"
+    return parsed.where(f"label < {num_labels} AND {ascending_in_range}").drop("line")
+
+
+def with_dense_features(samples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Replace a sample's indices and values by the array `features`, with 0 for absent ones."""
+    values = ", ".join(f"coalesce(given[{index}], 0D)" for index in range(1, num_features + 1))
+    return (
+        samples.withColumn("given", F.map_from_arrays("indices", "feature_values"))
+        .withColumn("features", F.expr(f"array({values})"))
+        .drop("indices", "feature_values", "given")
     )
-    last_if_ascending = "aggregate(indices, 0, (last, index) -> IF(index > last, index, NULL))"
-    return parsed.where(f"label < {num_labels} AND {last_if_ascending} <= {num_features}").drop("line")
-
-
-def dense_features(num_features: int = NUM_FEATURES) -> Column:
-    """The features of a parsed sample as an array, with 0 for those that it leaves out."""
-    value_at = "get(feature_values, CAST(array_position(indices, index) AS INT) - 1)"
-    return F.expr(f"transform(sequence(1, {num_features}), index -> coalesce({value_at}, 0D))")
 
 
 def read_sample_files(

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlake.ml.samples import NUM_FEATURES, PARSED_SAMPLES_SQL, dense_features, sparse_features_read
+from cartlake.ml.samples import (
+    NUM_FEATURES,
+    PARSED_SAMPLES_SQL,
+    sparse_features_read,
+    with_dense_features,
+)
 from cartlake.operators.joins import lookup
 from cartlake.operators.windows import SlicedWindow
 from cartlake.sources.parquet import store
@@ -60,8 +65,7 @@ def mean_ranks(vectors: DataFrame, key: str) -> DataFrame:
 
 
 def _read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = sparse_features_read(spark, data_dir)
-    return samples.select("line_id", "label", dense_features().alias("features"))
+    return with_dense_features(sparse_features_read(spark, data_dir))
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,15 +92,14 @@ def apply_changes(base: DataFrame, events: DataFrame, key: str, fields: Sequence
 def late_events(events: DataFrame, key: str, tiebreak: Sequence[str] = ()) -> DataFrame:
     """The events that arrived after a newer one of their key, with that `newest_seen_ts`.
 
-    Events with a null time are ignored. `tiebreak` names columns that tell copies apart, so
-    that even a single event that is redelivered without end is spread over tasks.
+    An event with a null time is not late and makes no other late. `tiebreak` names columns that
+    tell copies apart, so that even one event that is redelivered without end is spread out.
     """
-    readable = events.dropna(subset=["event_ts", "ingest_ts"])
     return (
-        SlicedWindow.over(readable, [key], ["ingest_ts", "event_id", *tiebreak])
+        SlicedWindow.over(events, [key], ["ingest_ts", "event_id", *tiebreak])
         .with_max_before("newest_seen_ts", "event_ts")
         .result()
-        .where("event_ts < newest_seen_ts")
+        .where("event_ts < newest_seen_ts AND ingest_ts IS NOT NULL")
         .dropDuplicates(["event_id"])
     )
 

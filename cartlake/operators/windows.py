@@ -71,11 +71,12 @@ class SlicedWindow:
 
     def with_dense_rank(self, name: str) -> Self:
         """Rank by the first order column alone; ties share a rank and leave no gap."""
-        value = _sort_key(self.order[:1])
+        value = self.order[0]
+        ends_in_null = F.bool_or(F.isnull(value))
         ranges = self._per_slice(
-            F.count_distinct(value).alias("_values"),
-            F.min(value).alias("_first"),
-            F.max(value).alias("_last"),
+            (F.count_distinct(value) + ends_in_null.cast("int")).alias("_values"),
+            F.struct(F.min(value)).alias("_first"),
+            F.struct(F.when(~ends_in_null, F.max(value))).alias("_last"),
         )
         across = self._across_slices
         continues_tie = F.col("_first") == F.lag("_last").over(across)
@@ -83,7 +84,7 @@ class SlicedWindow:
             "_carry",
             F.sum("_values").over(_before(across)) - F.count_if("_continues_tie").over(across),
         )
-        local = F.dense_rank().over(self._whole_slice.orderBy(F.asc_nulls_last(self.order[0])))
+        local = F.dense_rank().over(self._whole_slice.orderBy(F.asc_nulls_last(value)))
         return self._with(name, inherited, lambda carry: F.zeroifnull(carry) + local)
 
     def with_previous(self, name: str, value: Column | str) -> Self:

@@ -9,21 +9,32 @@ from cartlake.session import set_unless_configured
 from cartlake.sources.workspace import output_path
 
 
-def gather_partitions(table: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def gather_partitions(
+    table: DataFrame, partition_by: Sequence[str], is_mart: bool = False
+) -> DataFrame:
     """Bring the rows of each output folder together, so that it gets few, well-sized files.
 
-    Unlike `repartition`, the rebalance hint lets adaptive execution spread a folder that holds
-    much of the data over many tasks.
+    The rebalance hint lets adaptive execution spread a folder that holds much of the data over
+    many tasks. A mart has the opposite problem: its folders are so small that one task would
+    get them all and create their files one by one, so they are dealt out over the cores.
     """
-    return table.hint("rebalance", *partition_by) if partition_by else table
+    if not partition_by:
+        return table
+    if is_mart:
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return table.hint("rebalance", *partition_by)
 
 
 def write_parquet(
-    table: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    table: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    is_mart: bool = False,
 ) -> None:
     """Write a dataset, by default replacing all of an earlier one."""
-    writer = gather_partitions(table, partition_by).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode=mode, partitionBy=list(partition_by))
+    writer = gather_partitions(table, partition_by, is_mart).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path, mode)
 
 
 def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -32,8 +43,8 @@ def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str])
     Spark stages the new files and swaps each folder in once all tasks have succeeded, so a
     failed run leaves no partition half written.
     """
-    writer = gather_partitions(table, partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = gather_partitions(table, partition_by).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -46,14 +57,19 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
-def store(table: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    table: DataFrame,
+    path: str | None = None,
+    partition_by: Sequence[str] = (),
+    is_mart: bool = False,
+) -> DataFrame:
     """Write a dataset and return it as read back, which also cuts its lineage.
 
     Without a path it goes to a new workspace.
     """
     spark = table.sparkSession
     path = output_path(spark, path)
-    write_parquet(table, path, partition_by)
+    write_parquet(table, path, partition_by, is_mart=is_mart)
     return read_parquet(spark, path, table.schema).select(*table.columns)
 
 

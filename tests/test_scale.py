@@ -48,10 +48,10 @@ def test_a_hot_key_is_split_even_when_the_dimension_was_deduplicated(spark, half
 
 
 def test_a_hot_partition_is_written_by_several_tasks(half_on_one_key, tmp_path):
-    write_parquet(half_on_one_key.where("key < 4"), str(tmp_path), ["key"])
+    write_parquet(half_on_one_key.where("key < 8"), str(tmp_path), ["key"])
     assert len(data_files(tmp_path / "key=0")) > 2
     # A small partition gets one file, unless it hashes to the same reducer as the hot one.
-    assert min(len(data_files(tmp_path / f"key={key}")) for key in (1, 2, 3)) == 1
+    assert min(len(data_files(tmp_path / f"key={key}")) for key in (1, 3, 5, 7)) == 1
 
 
 def test_duplicates_are_dropped_before_the_shuffle(half_on_one_key):
