@@ -55,8 +55,9 @@ def run_batch_and_cdc(spark: SparkSession, raw_dir: str, out_dir: str) -> Outcom
         f"{out_dir}/silver/current_orders",
     )
     totals = status_payment_totals(current, order_totals(silver.order_items))
-    marts = [*core_marts(silver), Mart("current", totals, ["status", "payment_method"])]
-    published = publish_marts(spark, marts, f"{out_dir}/gold")
+    with core_marts(silver) as batch_marts:
+        marts = [*batch_marts, Mart("current", totals, ["status", "payment_method"])]
+        published = publish_marts(spark, marts, f"{out_dir}/gold")
 
     checks = [
         check_silver(silver),
@@ -85,7 +86,8 @@ def check_current_orders(current: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _load_exports(spark: SparkSession, raw_dir: str, out_dir: str) -> Shop:
     """Take the CSV exports through bronze, and return the stored silver layer."""
-    bronze = store_layer(Shop(*map(with_lineage, read_exports(spark, raw_dir))), f"{out_dir}/bronze")
+    exports = Shop(*map(with_lineage, read_exports(spark, raw_dir)))
+    bronze = store_layer(exports, f"{out_dir}/bronze")
     rows = Shop(*(table.drop(*LINEAGE_COLUMNS) for table in bronze))
     return store_layer(clean_shop(rows), f"{out_dir}/silver")
 

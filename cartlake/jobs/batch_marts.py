@@ -1,7 +1,8 @@
 """From the shop's four dirty CSV exports to a silver layer and three checked sales marts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -62,15 +63,19 @@ def read_exports(spark: SparkSession, raw_dir: str) -> Shop:
     return Shop(*run_together(spark, *reads))
 
 
-def core_marts(silver: Shop) -> list[Mart]:
-    """The daily, category and user marts of a silver layer."""
-    per_order = sales_marts.booked_sales(silver)
-    per_category = sales_marts.booked_sales(silver, "category")
-    return [
-        Mart("daily", sales_marts.daily_sales(per_order), ["date", "country"], ["date"]),
-        Mart("category", sales_marts.category_sales(per_category), ["date", "category"], ["date"]),
-        Mart("user", sales_marts.user_sales(per_order), ["user_id"]),
-    ]
+@contextmanager
+def core_marts(silver: Shop) -> Iterator[list[Mart]]:
+    """The daily, category and user marts; inside the block, two of them share cached sales."""
+    per_order = sales_marts.booked_sales(silver).select(
+        "user_id", "country", "order_ts", "order_date", "items_cnt", "revenue"
+    )
+    by_category = sales_marts.category_sales(sales_marts.booked_sales(silver, "category"))
+    with cached(per_order):
+        yield [
+            Mart("daily", sales_marts.daily_sales(per_order), ["date", "country"], ["date"]),
+            Mart("category", by_category, ["date", "category"], ["date"]),
+            Mart("user", sales_marts.user_sales(per_order), ["user_id"]),
+        ]
 
 
 def check_silver(silver: Shop) -> DataFrame:
@@ -95,7 +100,9 @@ def check_silver(silver: Shop) -> DataFrame:
     )
 
 
-def publish_marts(spark: SparkSession, marts: Sequence[Mart], gold_dir: str) -> dict[str, DataFrame]:
+def publish_marts(
+    spark: SparkSession, marts: Sequence[Mart], gold_dir: str
+) -> dict[str, DataFrame]:
     """Write each mart to `<gold_dir>/<name>_sales`, and return them as stored, by name."""
     writes = (
         partial(store, mart.rows, f"{gold_dir}/{mart.name}_sales", mart.partition_by, is_mart=True)
@@ -110,8 +117,7 @@ def run_batch_marts(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str
     Raises `QualityError` if a check fails, in which case earlier marts stay as they were.
     """
     silver = store_layer(clean_shop(read_exports(spark, raw_dir)), f"{out_dir}/silver")
-    marts = core_marts(silver)
-    with cached(*(mart.rows for mart in marts)):
+    with core_marts(silver) as marts, cached(*(mart.rows for mart in marts)):
         quality.enforce(stack([check_silver(silver), *(mart.check() for mart in marts)]))
         return publish_marts(spark, marts, f"{out_dir}/gold")
 

@@ -54,7 +54,9 @@ def city_segments(orders: DataFrame, city: str) -> DataFrame:
     return segments.select("segment", "orders_cnt", mean.alias("city_avg_amount"))
 
 
-def city_partition_read(spark: SparkSession, data_dir: str, city: str = "Ost Merrowick") -> DataFrame:
+def city_partition_read(
+    spark: SparkSession, data_dir: str, city: str = "Ost Merrowick"
+) -> DataFrame:
     """`city_segments` of the orders stored by city; only that city's files are opened."""
     return city_segments(city_orders_job(spark, data_dir), city)
 

@@ -74,7 +74,7 @@ def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
     schema = f"file_date DATE, {_FILE_SCHEMA}"
     if not exists(spark, processed_dir):
         return literal_table(spark, [], schema)
-    return read_parquet(spark, processed_dir, schema).selectExpr("file_date", "* EXCEPT (file_date)")
+    return read_parquet(spark, processed_dir, schema)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -141,8 +141,8 @@ def _publish(
         failed_checks = F.collect_list(F.expr("IF(violations > 0, check_name, NULL)"))
         outcomes = dict(check_days(cleaned).groupBy("file_date").agg(failed_checks).collect())
         outcomes = {day: outcomes.get(day, ["output_not_empty"]) for day in files}
-        passed = [day for day, failures in outcomes.items() if not failures]
-        replace_partitions(cleaned.where(F.col("file_date").isin(passed)), processed_dir, ["file_date"])
+        passed = F.col("file_date").isin([day for day in files if not outcomes[day]])
+        replace_partitions(cleaned.where(passed), processed_dir, ["file_date"])
     return {day: sorted(failures) for day, failures in outcomes.items() if failures}
 
 

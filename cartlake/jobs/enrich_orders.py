@@ -74,7 +74,9 @@ def enrich_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     users = read_table(spark, data_dir, "shop_users")
     workspace = Workspace(spark)
     orders_path, users_path = workspace.path("orders.csv"), workspace.path("users.csv")
-    run_together(spark, partial(write_csv, orders, orders_path), partial(write_csv, users, users_path))
+    run_together(
+        spark, partial(write_csv, orders, orders_path), partial(write_csv, users, users_path)
+    )
     output = run_enrich_orders(spark, orders_path, users_path, workspace.path("enriched"))
     declared = dict(with_user_details(orders, users).dtypes)
     return output.selectExpr(*(f"CAST({name} AS {declared[name]})" for name in output.columns))

@@ -72,7 +72,9 @@ def publish_gold(silver: Shop, out_dir: str) -> Gold:
 
     The report goes to `quality_report` either way. A failure leaves earlier marts untouched.
     """
-    fact = lake.sales_fact(silver).select("order_id", "order_date", "category", "quantity", "net_revenue")
+    fact = lake.sales_fact(silver).select(
+        "order_id", "order_date", "category", "quantity", "net_revenue"
+    )
     daily, by_category = lake.daily_net_sales(fact), lake.category_net_sales(fact)
     checks = [
         (silver.orders, quality.unique("silver_orders_unique_order_id", ["order_id"])),
@@ -98,7 +100,8 @@ def publish_gold(silver: Shop, out_dir: str) -> Gold:
 
 def lakehouse_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily mart of net revenue that `run_lakehouse` publishes; no rows if it does not."""
-    return run_lakehouse(lake.read_raw_lake(spark, data_dir), output_path(spark, out_dir)).daily_sales
+    gold = run_lakehouse(lake.read_raw_lake(spark, data_dir), output_path(spark, out_dir))
+    return gold.daily_sales
 
 
 DAILY_NET_SALES_SQL = f"""{lake.SALES_FACT_SQL}

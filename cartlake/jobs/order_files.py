@@ -33,7 +33,7 @@ def land_order_files(
         "source_file", "line AS raw_line", "ingested_at", "load_date"
     )
     replace_partitions(bronze, bronze_dir, ["source_file"])
-    return read_parquet(spark, bronze_dir, bronze.schema).select(*bronze.columns)
+    return read_parquet(spark, bronze_dir, bronze.schema)
 
 
 def bronze_csv_with_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def silver_shop_items(spark: SparkSession, data_dir: str, out_dir: str | None =
 CLEAN_LINES_SQL = f"{CLEAN_SHOP_SQL} SELECT order_id, product_id, quantity FROM clean_lines"
 
 
-def cdc_apply_to_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cdc_apply_to_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the clean orders with the change feed applied, apart from the batch table."""
     return store(read_current_orders(spark, data_dir), out_dir)
 
@@ -52,7 +54,9 @@ def daily_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store(sales_marts.daily_sales(sales), out_dir, ["date"], is_mart=True)
 
 
-def category_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_sales_mart(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish orders, units and revenue per day and product category, partitioned by day."""
     sales = sales_marts.booked_sales(read_clean_shop(spark, data_dir), "category")
     return store(sales_marts.category_sales(sales), out_dir, ["date"], is_mart=True)
@@ -72,7 +76,10 @@ def export_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     keys = ["order_date", "country", "category"]
     mart = sales_by(order_sales(read_clean_shop(spark, data_dir), ["category"]), *keys)
-    checks = [quality.not_null("export_filled", mart.columns), quality.unique("export_unique", keys)]
+    checks = [
+        quality.not_null("export_values_filled", mart.columns),
+        quality.unique("export_keys_unique", keys),
+    ]
     with cached(mart):
         quality.enforce(quality.evaluate(mart, checks))
         return store(mart.hint("rebalance"), out_dir)

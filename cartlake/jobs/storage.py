@@ -33,7 +33,8 @@ def parquet_filtered_read(
     orders = read_table(spark, data_dir, "lake_orders")
     workspace = Workspace(spark)
     write_csv(orders, workspace.path("csv"))
-    converted = store(read_csv(spark, workspace.path("csv"), orders.schema), workspace.path("parquet"))
+    bronze = read_csv(spark, workspace.path("csv"), orders.schema)
+    converted = store(bronze, workspace.path("parquet"))
     wanted = (F.col("order_date") == day) & (F.col("status") == status)
     return converted.where(wanted).select("order_id", "order_date", "status")
 

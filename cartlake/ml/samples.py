@@ -22,10 +22,11 @@ def parse_samples(
     A line is kept if its label is below `num_labels` and its indices strictly ascend from 1 to
     at most `num_features`.
     """
+    label = F.substring_index("line", " ", 1).cast("int")
+    indices = F.regexp_extract_all("line", F.lit(r" (\d+)")).cast("array<int>")
+    values = F.regexp_extract_all("line", F.lit(r":(\S+)")).cast("array<double>")
     sample = F.struct(
-        F.substring_index("line", " ", 1).cast("int").alias("label"),
-        F.regexp_extract_all("line", F.lit(r" (\d+)")).cast("array<int>").alias("indices"),
-        F.regexp_extract_all("line", F.lit(r":(\S+)")).cast("array<double>").alias("feature_values"),
+        label.alias("label"), indices.alias("indices"), values.alias("feature_values")
     )
     # A generator parses each line once. Spark would copy plain columns into every later filter.
     parsed = lines.where(F.col("line").rlike(_SAMPLE)).select("*", F.inline(F.array(sample)))

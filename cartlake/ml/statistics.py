@@ -25,23 +25,27 @@ def correlations(vectors: DataFrame, size: int) -> DataFrame:
     give no rows. The data is read once; each task shuffles one covariance matrix.
     """
     covariances = ", ".join(f"covar_pop(value, features[{place}])" for place in range(size))
-    matrix = (
+    rows = (
         vectors.select("features", F.posexplode("features").alias("i", "value"))
         .groupBy("i")
         .agg(
             F.expr("count(*) AS samples"),
-            F.expr("min(value) < max(value) AS varies"),
+            F.expr("IF(min(value) < max(value), stddev_pop(value), double('NaN')) AS deviation"),
             F.expr(f"array({covariances}) AS covariances"),
         )
         .where("samples > 1")
-        .select("i", "varies", F.posexplode("covariances").alias("j", "covariance"))
     )
-    deviation = F.expr("max(IF(i = j AND varies, sqrt(covariance), NULL))")
-    scale = deviation.over(Window.partitionBy("i")) * deviation.over(Window.partitionBy("j"))
-    return matrix.withColumn("scale", scale).selectExpr(
-        "i + 1 AS feature_i",
-        "j + 1 AS feature_j",
-        "IF(i = j, 1D, coalesce(try_divide(covariance, scale), double('NaN'))) AS r",
+    # Both halves are read from the upper triangle, so that the matrix is exactly symmetric.
+    covariance = "matrix[least(i, j)].covariances[greatest(i, j)]"
+    return (
+        rows.selectExpr("sort_array(collect_list(struct(i, deviation, covariances))) AS matrix")
+        .selectExpr("matrix", "explode(matrix.i) AS i")
+        .selectExpr("matrix", "i", "explode(matrix.i) AS j")
+        .selectExpr(
+            "i + 1 AS feature_i",
+            "j + 1 AS feature_j",
+            f"IF(i = j, 1, try_divide({covariance}, matrix[i].deviation * matrix[j].deviation)) r",
+        )
     )
 
 
@@ -127,7 +131,7 @@ def chi_square(vectors: DataFrame, feature_indices: Sequence[int]) -> DataFrame:
     )
     # Summed over all cells, (o - e)^2 / e equals n * (sum of o^2 / (row * column totals) - 1).
     tests = labels.groupBy("feature_index").agg(
-        F.expr("greatest(sum(label_total) * (sum(concentration / label_total) - 1), 0) AS statistic"),
+        F.expr("sum(label_total) * greatest(sum(concentration / label_total) - 1, 0) AS statistic"),
         F.expr("CAST((sum(new_values) - 1) * (count(*) - 1) AS INT) AS degrees_of_freedom"),
     )
     statistic, freedom = F.col("statistic"), F.col("degrees_of_freedom")
@@ -142,8 +146,8 @@ def chi_square(vectors: DataFrame, feature_indices: Sequence[int]) -> DataFrame:
 
 def _chi_square_tail(statistic: Column, freedom: Column) -> Column:
     """The upper tail probability, from the mathematics library that ships with Spark."""
-    gamma = F.lit("org.apache.commons.math3.special.Gamma")
-    return F.java_method(gamma, F.lit("regularizedGammaQ"), freedom / 2, statistic / 2).cast("double")
+    method = map(F.lit, ("org.apache.commons.math3.special.Gamma", "regularizedGammaQ"))
+    return F.java_method(*method, freedom / 2, statistic / 2).cast("double")
 
 
 def chi_square_features(

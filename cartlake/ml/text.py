@@ -158,6 +158,8 @@ def text_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = documents.dropna(subset="label")
     trials = tune_classifier(labelled).trials
     if not trials:
-        return literal_table(spark, [], "doc_id BIGINT, label INT, probability DOUBLE, prediction INT")
+        return literal_table(
+            spark, [], "doc_id BIGINT, label INT, probability DOUBLE, prediction INT"
+        )
     model = fit_classifier(labelled, trials[0].num_features, trials[0].reg_param)
     return score(model, documents).drop("text")

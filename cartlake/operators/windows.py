@@ -91,9 +91,9 @@ class SlicedWindow:
         """Add `value` of the group's previous row; null on its first row."""
         last_values = self._per_slice(F.max_by(value, _sort_key(self.order)).alias("_last"))
         inherited = last_values.withColumn("_carry", F.lag("_last").over(self._across_slices))
-        opens_slice = F.row_number().over(self._within_slice) == 1
+        is_first = F.row_number().over(self._within_slice) == 1
         local = F.lag(value).over(self._within_slice)
-        return self._with(name, inherited, lambda carry: F.when(opens_slice, carry).otherwise(local))
+        return self._with(name, inherited, lambda carry: F.when(is_first, carry).otherwise(local))
 
     def with_max_before(self, name: str, value: Column | str) -> Self:
         """Add the greatest `value` among the group's earlier rows; null without any."""
@@ -197,7 +197,7 @@ def _with_slice(keyed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     width = len(cuts) + 1
     while width > 1:
         medians = _key_array(keyed, cuts[width // 2 - 1 :: width])
-        in_upper_half = F.col("_key") >= F.get(medians, "_slice")
-        rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(in_upper_half, 1).otherwise(0))
+        half = F.when(F.col("_key") >= F.get(medians, "_slice"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + half)
         width //= 2
     return rows

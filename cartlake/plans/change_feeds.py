@@ -170,7 +170,9 @@ def status_funnel(
 
 
 STATUS_FUNNEL_SQL = """
-WITH steps(step_no, status) AS (VALUES (1, 'created'), (2, 'paid'), (3, 'shipped'), (4, 'delivered'))
+WITH steps(step_no, status) AS (
+    VALUES (1, 'created'), (2, 'paid'), (3, 'shipped'), (4, 'delivered')
+)
 SELECT step_no, status, count(DISTINCT entity_id) AS orders_cnt,
        orders_cnt / nullif(lag(orders_cnt) OVER (ORDER BY step_no), 0) AS conversion
 FROM steps LEFT JOIN order_envelopes ON after.status = steps.status
@@ -185,7 +187,9 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         changes.transitions(events, "order_id", state, [ROW_ID])
         .groupBy(F.col("from_state").alias("from_status"), F.col("to_state").alias("to_status"))
-        .agg(F.count("*").alias("transitions_cnt"), F.count_distinct("order_id").alias("orders_cnt"))
+        .agg(
+            F.count("*").alias("transitions_cnt"), F.count_distinct("order_id").alias("orders_cnt")
+        )
     )
 
 

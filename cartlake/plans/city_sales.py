@@ -17,6 +17,8 @@ from cartlake.operators.windows import SlicedWindow
 from cartlake.plans.shop import read_users
 from cartlake.sources.tables import read_table
 
+_RANKED_COLUMNS = ("order_id", "city", "order_date", "net_amount")
+
 
 def kept_orders(orders: DataFrame) -> DataFrame:
     """The orders with a status other than cancelled, with their exact `net_amount`."""
@@ -51,7 +53,8 @@ enriched AS (
 )"""
 
 _MEAN_NET_SQL = """
-(sign(sum(net)) * ((abs(sum(net) * 200)::HUGEINT + count(net)) // nullif(2 * count(net), 0))) / 100"""
+sign(sum(net)) * ((abs(sum(net) * 200)::HUGEINT + count(net)) // nullif(2 * count(net), 0)) / 100
+"""
 
 
 def city_channel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +77,19 @@ FROM kept GROUP BY ALL
 
 
 def segment_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders and net revenue per user segment and country; unknown buyers form a null group."""
+    """Orders and net revenue per user segment and country; unknown buyers form a null group.
+
+    Orders are summed per buyer first, so only those totals are shuffled and joined.
+    """
+    buyers = (
+        read_kept_orders(spark, data_dir)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("orders_cnt"), F.sum("net_amount").alias("revenue"))
+    )
     return money_as_double(
-        read_enriched_orders(spark, data_dir)
+        buyers.join(read_users(spark, data_dir), "user_id", "left")
         .groupBy("segment", "country")
-        .agg(F.count("*").alias("orders_cnt"), F.sum("net_amount").alias("revenue"))
+        .agg(F.sum("orders_cnt").alias("orders_cnt"), F.sum("revenue").alias("revenue"))
     )
 
 
@@ -104,7 +115,7 @@ def top_city_segments(
             F.sum("net_amount").alias("revenue"),
             mean_in_cents("net_amount").alias("avg_order"),
         )
-        .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("city"), F.asc_nulls_last("segment"))
+        .orderBy(F.desc_nulls_last("revenue"), *map(F.asc_nulls_last, ("city", "segment")))
         .limit(k)
     )
 
@@ -122,7 +133,7 @@ def order_city_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One city can hold much of the table, so neither column comes from a plain window.
     """
-    orders = read_kept_orders(spark, data_dir).select("order_id", "city", "order_date", "net_amount")
+    orders = read_kept_orders(spark, data_dir).select(*_RANKED_COLUMNS)
     ranked = SlicedWindow.over(orders, ["city"], [-F.col("net_amount"), "order_id"])
     city_day = F.struct("city", "order_date").alias("city_day")
     daily = orders.groupBy(city_day).agg(F.sum("net_amount").alias("daily_city_revenue"))
@@ -142,7 +153,7 @@ FROM kept
 
 def top_orders_per_city(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The orders with the `k` highest net amounts in each city, ties included."""
-    orders = read_kept_orders(spark, data_dir).select("order_id", "city", "order_date", "net_amount")
+    orders = read_kept_orders(spark, data_dir).select(*_RANKED_COLUMNS)
     return money_as_double(top_values_per_group(orders, ["city"], "net_amount", k, "city_rank"))
 
 

@@ -149,8 +149,8 @@ def read_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rejected(table_name: str, table: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     broken = [F.when(F.expr(rules[name]), name) for name in sorted(rules)]
-    labelled = table.withColumns({"table_name": F.lit(table_name), "reasons": F.concat_ws(",", *broken)})
-    return labelled.where("reasons != ''")
+    rejected = table.withColumn("reasons", F.concat_ws(",", *broken)).where("reasons != ''")
+    return rejected.withColumn("table_name", F.lit(table_name))
 
 
 REJECTED_ROWS_SQL = f"""{_CHECKED_KEYS_SQL},

@@ -89,8 +89,8 @@ def with_defects(table: DataFrame, defects: Mapping[str, Defect]) -> DataFrame:
 
     def copy(name: str, defect: Defect) -> Column:
         values = [
-            F.expr(defect.changes.get(field.name, field.name)).cast(field.dataType).alias(field.name)
-            for field in table.schema
+            F.expr(defect.changes.get(column, column)).cast(dtype).alias(column)
+            for column, dtype in table.dtypes
         ]
         return F.when(F.expr(defect.condition), F.struct(*values, F.lit(name).alias("defect")))
 

@@ -8,11 +8,11 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed when Spark starts. Everything else is left to the cluster.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One job generates several hundred classes; the default cache of 100 compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,11 +21,13 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults, overridden by `settings`."""
+    """Start a session with `STARTUP_SETTINGS` and `settings`. Any other session works too."""
     builder = SparkSession.builder.appName("cartlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_unless_configured(spark, "spark.sql.session.timeZone", "UTC")
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -68,7 +70,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def cached(*tables: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[None]:
+def cached(
+    *tables: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK
+) -> Iterator[None]:
     """Keep tables that feed several actions, and release them afterwards.
 
     Lineage is kept, so blocks that are lost with an executor are computed again.

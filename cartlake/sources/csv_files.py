@@ -33,7 +33,9 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str
+) -> DataFrame:
     """Read files that must fit a schema; another header or a garbled value fails the scan."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     reader = _reader(spark, paths).options(mode="FAILFAST", **_KEEP_EMPTY_TEXT)

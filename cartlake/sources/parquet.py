@@ -48,13 +48,14 @@ def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a dataset with a declared schema; partition columns come last.
+    """Read a dataset with a declared schema, in the order of that schema.
 
     Declaring the schema keeps a partition value such as `007` text, and lets a partitioned
     dataset without rows be read.
     """
     list_with_one_task_per_core(spark)
-    return spark.read.schema(schema).parquet(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 def store(
@@ -70,7 +71,7 @@ def store(
     spark = table.sparkSession
     path = output_path(spark, path)
     write_parquet(table, path, partition_by, is_mart=is_mart)
-    return read_parquet(spark, path, table.schema).select(*table.columns)
+    return read_parquet(spark, path, table.schema)
 
 
 def write_batch(table: DataFrame, path: str, batch: str) -> None:

@@ -24,6 +24,7 @@ def read_raw_lines(spark: SparkSession, folder: str, line_break: str | None = No
     list_with_one_task_per_core(spark)
     lines = spark.read.text(folder, lineSep=line_break)
     if "file_name" not in lines.columns:
-        return lines.select(percent_decoded("_metadata.file_name"), "value").toDF("file_name", "line")
+        own_name = percent_decoded("_metadata.file_name")
+        return lines.select(own_name, "value").toDF("file_name", "line")
     named = spark.read.schema("line STRING, file_name STRING").text(folder, lineSep=line_break)
     return named.select("file_name", "line")

@@ -51,9 +51,10 @@ class Snapshots:
         versions = self.versions()
         if not versions:
             raise ValueError(f"{self.path} has no versions yet")
-        if version is not None and version not in versions:
+        version = versions[-1] if version is None else version
+        if version not in versions:
             raise ValueError(f"{self.path} has no version {version}; the latest is {versions[-1]}")
-        return self.spark.read.parquet(self._data_path(versions[-1] if version is None else version))
+        return self.spark.read.parquet(self._data_path(version))
 
     def history(self) -> DataFrame:
         """One row per version: its operation, row count, comment and commit time."""

@@ -29,7 +29,8 @@ class Workspace:
 
     def remove(self, path: str) -> None:
         """Delete something that this run put into the workspace; refuse any other path."""
-        if not path.startswith(f"{self._root}/") or ".." in path.removeprefix(self._root).split("/"):
+        relative = path.removeprefix(f"{self._root}/")
+        if relative == path or ".." in relative.split("/"):
             raise ValueError(f"{path} is not inside the workspace {self._root}")
         filesystem, location = resolve(self._spark, path)
         filesystem.delete(location, True)

@@ -25,7 +25,8 @@ def ingest_events(
     Each file is read once across stops and restarts, so a run without new files adds nothing.
     """
     events = read_event_files(spark, inbox, schema)
-    return drain_to_parquet(events.withColumn("bronze_loaded_at", F.current_timestamp()), bronze_dir)
+    stamped = events.withColumn("bronze_loaded_at", F.current_timestamp())
+    return drain_to_parquet(stamped, bronze_dir)
 
 
 def follow_bronze(bronze: DataFrame, bronze_dir: str) -> DataFrame:

@@ -23,10 +23,9 @@ def replay(archive: DataFrame, restarts: Sequence[str], job: StreamJob) -> DataF
     workspace = Workspace(spark)
     inbox, out_dir = workspace.path("inbox"), workspace.path("output")
     arrival = parse_instant("ingest_ts")
-    delivery = F.coalesce(
-        *(F.when(arrival < F.lit(end).cast("timestamp"), place) for place, end in enumerate(restarts)),
-        F.lit(len(restarts)),
-    )
+    ends = [F.lit(restart).cast("timestamp") for restart in restarts]
+    early = [F.when(arrival < end, place) for place, end in enumerate(ends)]
+    delivery = F.coalesce(*early, F.lit(len(restarts)))
     for place in range(len(restarts) + 1):
         write_json_lines(archive.where(delivery == place), inbox, mode="append")
         result = job(spark, inbox, out_dir)

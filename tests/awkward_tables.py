@@ -24,7 +24,8 @@ INSTANTS = [
     *("2026-05-04T23:59:59.999999Z", "2026-05-05T00:00:00Z", "2026-05-05T03:00:00+03:00"),
     *("2026-05-05T00:14:59Z", "2026-05-05T00:15:00+00:00", "2026-05-05T19:10:00-05:00"),
     *("2026-05-06T12:00:00.5Z", "2026-05-07T00:05:00Z", "2026-02-01T01:00:00+03:00"),
-    *("2026-02-25T10:00:00Z", "", "n/a", "2026-05-05", "2026-05-05T10:00:00", "2026-02-30T00:00:00Z"),
+    *("2026-02-25T10:00:00Z", "", "n/a", "2026-05-05", "2026-05-05T10:00:00"),
+    "2026-02-30T00:00:00Z",
 ]
 LOCAL_TIMES = [
     *("2026-03-08 02:30:00", "2026-01-01 00:00:00", "2026-02-30 10:00:00", "2026-01-01T00:00:00"),

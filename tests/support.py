@@ -68,7 +68,9 @@ def scan_metric(table: DataFrame, name: str) -> int:
 
 def data_files(folder: Path) -> dict[str, int]:
     """The modification time of each data file under a folder, by relative path."""
-    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("part-*")}
+    return {
+        str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob("part-*")
+    }
 
 
 def _plain(table: DataFrame | pa.Table) -> pa.Table:

@@ -42,7 +42,9 @@ def raw(tmp_path):
 
 def test_marts_are_published_and_survive_a_later_run_that_fails_its_checks(spark, raw, tmp_path):
     marts = batch_marts.run_batch_marts(spark, str(raw), str(tmp_path))
-    assert_rows(marts["daily"], [(MARCH_1, "XA", 1, 1, 5, 20.8), (MARCH_2, "unknown", 1, 1, 2, 20.2)])
+    assert_rows(
+        marts["daily"], [(MARCH_1, "XA", 1, 1, 5, 20.8), (MARCH_2, "unknown", 1, 1, 2, 20.2)]
+    )
     by_category = [("audio", 1, 2, 20.2), ("unknown", 1, 3, 0.6), ("audio", 1, 2, 20.2)]
     assert_rows(marts["category"].drop("date"), by_category)
     assert_rows(marts["user"].select("user_id", "revenue"), [(1, 20.8), (2, 20.2)])
@@ -71,7 +73,9 @@ def test_a_second_run_takes_only_new_events_and_doubles_nothing(spark, raw, tmp_
         assert outcome.marts["daily"].count() == 2
         return outcome.marts["current"].drop("payment_method")
 
-    first = run_with("1.jsonl", ("b", 12, "delete", None), ("new", 12, "create", {"status": "paid"}))
+    first = run_with(
+        "1.jsonl", ("b", 12, "delete", None), ("new", 12, "create", {"status": "paid"})
+    )
     assert_rows(first, [("paid", 2, 5, 20.8), ("cancelled", 1, 5, 50.5)])
     stale, fresh = ("b", 11, "update", {"status": "paid"}), ("c", 13, "update", {"status": "paid"})
     assert_rows(run_with("2.jsonl", stale, fresh), [("paid", 3, 10, 71.3)])
@@ -88,7 +92,11 @@ def test_lakehouse_gold_comes_from_the_corrected_version_and_is_guarded(spark, t
     tables = {
         "shop_users": [(1, "Ada", "XA", "Town", "retail", None, None)],
         "shop_products": [(1, "Lamp", None, "Brand", 0.05, True)],
-        "lake_orders": [version(1, "paid", 1, 0), version(2, "paid", 1, 0), version(2, "refunded", 2, 1)],
+        "lake_orders": [
+            version(1, "paid", 1, 0),
+            version(2, "paid", 1, 0),
+            version(2, "refunded", 2, 1),
+        ],
         "lake_order_items": [(1, 1, 1, 1, 0.5), (2, 2, 1, 1, 0.0)],
     }
     data, out = write_tables(tmp_path, tables), tmp_path / "out"
@@ -110,7 +118,9 @@ def test_enrichment_logs_counts_and_warns_only_about_true_misses(spark, tmp_path
     orders.write_text("user_id,amount,created_at\n1,5.5,2026-03-01 10:00:00\n2,1.0,soon\n3,,\n")
     users.write_text("user_id,name\n1,\n1,\n")
     with caplog.at_level(logging.INFO, "cartlake"):
-        output = enrich_orders.run_enrich_orders(spark, str(orders), str(users), str(tmp_path / "out"))
+        output = enrich_orders.run_enrich_orders(
+            spark, str(orders), str(users), str(tmp_path / "out")
+        )
     assert_rows(output, [(1, 5.5, datetime(2026, 3, 1, 10), None), (2, 1.0, None, None)])
     assert caplog.messages == [
         "Loaded 3 orders and 2 users",

@@ -54,7 +54,10 @@ def test_local_times_have_one_spelling_and_ignore_daylight_saving(evaluate):
 
 
 def test_the_day_of_an_instant_is_taken_in_utc(evaluate):
-    expected = {"2026-02-01T01:00:00Z": date(2026, 2, 1), "1969-12-31T23:59:59.5Z": date(1969, 12, 31)}
+    expected = {
+        "2026-02-01T01:00:00Z": date(2026, 2, 1),
+        "1969-12-31T23:59:59.5Z": date(1969, 12, 31),
+    }
     assert evaluate(times.utc_day(times.parse_instant("x")), expected) == expected
 
 
@@ -94,4 +97,5 @@ def test_a_bound_belongs_to_the_next_size_class(evaluate):
 )
 def test_means_are_rounded_once_with_halves_away_from_zero(spark, rows, odd_rows, sign, mean):
     amounts = spark.range(rows).selectExpr(f"{sign} * IF(id < {odd_rows}, 1.01D, 1D) AS x")
-    assert amounts.select(money.mean_in_cents(money.money("x"))).first()[0] == (mean and Decimal(mean))
+    (found,) = amounts.select(money.mean_in_cents(money.money("x"))).first()
+    assert found == (mean and Decimal(mean))

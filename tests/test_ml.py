@@ -45,7 +45,8 @@ def assert_near_optimum(coefficients, features, labels):
     """Compare with the minimum that many steps of proximal gradient descent find."""
     varies = features.min(axis=0) < features.max(axis=0)
     deviation = features.std(axis=0, ddof=1)
-    design = np.c_[np.ones(len(labels)), (features - features.mean(axis=0))[:, varies] / deviation[varies]]
+    standardised = (features - features.mean(axis=0))[:, varies] / deviation[varies]
+    design = np.c_[np.ones(len(labels)), standardised]
     outputs = len(coefficients)
     targets = np.eye(labels.max() + 1)[labels]
     weights = np.zeros((outputs, design.shape[1]))
@@ -58,7 +59,9 @@ def assert_near_optimum(coefficients, features, labels):
 
     best = objective(design @ weights.T, labels, weights[:, 1:])
     margins = coefficients[:, 0] + features @ coefficients[:, 1:].T
-    assert objective(margins, labels, coefficients[:, 1:] * deviation) == pytest.approx(best, rel=0.01)
+    assert objective(margins, labels, coefficients[:, 1:] * deviation) == pytest.approx(
+        best, rel=0.01
+    )
     assert not coefficients[:, 1:][:, ~varies].any()
 
 
@@ -84,8 +87,12 @@ def test_the_multinomial_fit_reaches_its_optimum(spark, filled_dir):
 def test_chi_square_agrees_with_mllib(spark, table, filled_dir):
     features, labels = read_samples(filled_dir)
     rows = table(zip(labels.tolist(), features[:, 14:].tolist()), "label INT, codes ARRAY<DOUBLE>")
-    tests = ChiSquareTest.test(rows.withColumn("codes", array_to_vector("codes")), "codes", "label", True)
-    expected = tests.selectExpr("featureIndex + 15", "statistic", "degreesOfFreedom", "round(pValue, 6)")
+    tests = ChiSquareTest.test(
+        rows.withColumn("codes", array_to_vector("codes")), "codes", "label", True
+    )
+    expected = tests.selectExpr(
+        "featureIndex + 15", "statistic", "degreesOfFreedom", "round(pValue, 6)"
+    )
     assert_rows(statistics.chi_square_features(spark, filled_dir), rows_of(expected))
 
 
@@ -97,7 +104,11 @@ def test_chi_square_takes_any_number_of_categories(spark):
 
 
 def test_nothing_is_fitted_unless_every_class_occurs(spark, tmp_path):
-    tables = {"feature_lines": [(1, "1 1:1"), (2, "2")], "documents": [(1, "a")], "labels": [(1, 1)]}
+    tables = {
+        "feature_lines": [(1, "1 1:1"), (2, "2")],
+        "documents": [(1, "a")],
+        "labels": [(1, 1)],
+    }
     one_sided = write_tables(tmp_path, tables)
     fits = [logistic.logistic_binomial_job, logistic.logistic_multinomial_fit]
     for fit in (*fits, text.text_classifier_job, text.text_classifier_tuning):
@@ -118,7 +129,9 @@ def test_term_vectors_count_every_token_in_its_bucket(spark, awkward_dir):
 def test_tuning_marks_the_one_best_setting(spark, shop_dir):
     trials = text.text_classifier_tuning(spark, shop_dir).collect()
     (best,) = [trial for trial in trials if trial.is_best]
-    labelled = run_sql("FROM labels JOIN documents USING (doc_id) WHERE quality IN (0, 1)", shop_dir)
+    labelled = run_sql(
+        "FROM labels JOIN documents USING (doc_id) WHERE quality IN (0, 1)", shop_dir
+    )
     assert len({(trial.num_features, trial.reg_param) for trial in trials}) == 6
     assert {trial.docs_cnt for trial in trials} == {labelled.num_rows}
     assert 0.6 <= best.mean_auc == max(trial.mean_auc for trial in trials) <= 1
@@ -127,7 +140,9 @@ def test_tuning_marks_the_one_best_setting(spark, shop_dir):
 def test_the_classifier_is_right_about_documents_whose_label_it_never_saw(spark, awkward_dir):
     scored = {row.doc_id: row for row in text.text_classifier_job(spark, awkward_dir).collect()}
     documents = dict(rows_of(run_sql("FROM documents", awkward_dir)))
-    held_out = [key for key, row in scored.items() if row.label is None and (documents[key] or "").strip()]
+    held_out = [
+        key for key, row in scored.items() if row.label is None and (documents[key] or "").strip()
+    ]
     assert scored.keys() == documents.keys()
     assert all(row.prediction == (row.probability > 0.5) for row in scored.values())
     assert len(held_out) > 10
@@ -145,5 +160,6 @@ def test_a_saved_classifier_ignores_case_and_word_order(table, tmp_path):
     training = table([("fine lamp", 1), ("broken lamp", 0)], "text STRING, label INT")
     text.fit_classifier(training, 100, 0.1).save(str(tmp_path / "model"))
     model = PipelineModel.load(str(tmp_path / "model"))
-    first, second = text.score(model, table([("fine lamp",), (" LAMP\nFine",)], "text STRING")).collect()
+    variants = table([("fine lamp",), (" LAMP\nFine",)], "text STRING")
+    first, second = text.score(model, variants).collect()
     assert first.probability == second.probability > 0.5

@@ -17,7 +17,9 @@ def now() -> datetime:
 def test_bronze_lines_are_unchanged_and_share_one_load_time(spark, any_dir):
     started = now()
     landed = order_files.bronze_csv_with_lineage(spark, any_dir)
-    assert_matches_sql(landed.select("source_file", "raw_line"), order_files.DATA_LINES_SQL, any_dir)
+    assert_matches_sql(
+        landed.select("source_file", "raw_line"), order_files.DATA_LINES_SQL, any_dir
+    )
     stamps = set(rows_of(landed.select("ingested_at", "load_date")))
     assert len(stamps) <= 1
     assert all(started <= time <= now() and time.date() == day for time, day in stamps)
@@ -60,7 +62,9 @@ def test_estimated_buyers_are_close_to_the_exact_counts(spark, any_dir):
 
 
 def test_buyer_estimates_hold_beyond_the_exact_range_and_ignore_repeats(spark):
-    sales = spark.range(300_000).selectExpr("id AS user_id", "DATE '2026-03-02' + int(id % 3) AS order_date")
+    sales = spark.range(300_000).selectExpr(
+        "id AS user_id", "DATE '2026-03-02' + int(id % 3) AS order_date"
+    )
     estimates = sorted(rows_of(buyer_reports.period_buyers(sales)))
     for period, _, buyers in estimates:
         assert abs(buyers / (100_000 if period == "day" else 300_000) - 1) < 0.03
@@ -70,7 +74,9 @@ def test_buyer_estimates_hold_beyond_the_exact_range_and_ignore_repeats(spark):
 def test_estimated_percentiles_are_real_totals_near_their_rank(spark, any_dir):
     totals_of = dict(rows_of(run_sql(sales_reports.SORTED_ORDER_TOTALS_SQL, any_dir)))
     estimates = rows_of(sales_reports.approx_order_value_quantiles(spark, any_dir))
-    wanted = [(country, p, len(totals)) for country, totals in totals_of.items() for p in (50, 90, 99)]
+    wanted = [
+        (country, p, len(totals)) for country, totals in totals_of.items() for p in (50, 90, 99)
+    ]
     assert_rows([row[:3] for row in estimates], wanted)
     for country, percentile, count, value in estimates:
         totals = totals_of[country]

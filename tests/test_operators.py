@@ -26,7 +26,9 @@ def test_key_checks_ignore_repeated_parents_and_null_keys(table):
 
 def test_top_values_keep_ties_and_rank_nulls_last(table):
     values = [("a", 9), ("a", 9), ("a", 5), ("a", 1), ("a", None), (None, 2), (None, None)]
-    top = ranking.top_values_per_group(table(values, "g STRING, x INT").repartition(5), ["g"], "x", 2)
+    top = ranking.top_values_per_group(
+        table(values, "g STRING, x INT").repartition(5), ["g"], "x", 2
+    )
     assert_rows(top, [("a", 9, 1), ("a", 9, 1), ("a", 5, 2), (None, 2, 1), (None, None, 2)])
 
 

@@ -49,7 +49,9 @@ def test_windows_close_once_and_the_watermark_survives_restarts(feed):
         return feed.run(windows.emit_closed_windows, *lines).select("window_start", "events_cnt")
 
     first, second = datetime(2026, 5, 5, 9, 0), datetime(2026, 5, 5, 9, 10)
-    assert_rows(run(event("a", "09:09"), event("b", "09:15"), event("c", "11:00", op="d")), [(first, 1)])
+    assert_rows(
+        run(event("a", "09:09"), event("b", "09:15"), event("c", "11:00", op="d")), [(first, 1)]
+    )
     too_late, in_time = event("d", "09:01"), event("e", "09:10")
     assert_rows(run(too_late, in_time, event("f", "09:25")), [(first, 1), (second, 2)])
 
