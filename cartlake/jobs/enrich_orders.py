@@ -33,9 +33,8 @@ def with_user_details(orders: DataFrame, users: DataFrame) -> DataFrame:
         .withColumnsRenamed({name: f"user_{name}" for name in clashes})
         .withColumn("found_user", F.lit(True))
     )
-    added = [name for name in details.columns if name != "user_id"]
     timed = orders.withColumn("created_at", parse_local_time("created_at"))
-    return lookup(timed, details, "user_id", "left").select(*orders.columns, *added)
+    return lookup(timed, details, "user_id", "left")
 
 
 def run_enrich_orders(

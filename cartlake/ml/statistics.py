@@ -13,6 +13,7 @@ from cartlake.ml.samples import (
 )
 from cartlake.operators.joins import lookup
 from cartlake.operators.windows import SlicedWindow
+from cartlake.session import cached
 from cartlake.sources.parquet import store
 
 CATEGORICAL_FEATURES = (15, 16, 17, 18, 19, 20)
@@ -56,14 +57,16 @@ def mean_ranks(vectors: DataFrame, key: str) -> DataFrame:
     zero ends up in one task. `key` identifies a vector.
     """
     cells = vectors.select(key, F.posexplode("features").alias("feature", "value"))
-    frequencies = store(cells.groupBy("feature", "value").agg(F.count("*").alias("ties")))
-    ranks = (
-        SlicedWindow.over(frequencies, ["feature"], ["value"])
-        .with_sum_before("below", "ties")
-        .result()
-        .selectExpr("struct(feature, value) AS cell", "below + (ties + 1) / 2 AS rank")
-    )
-    ranked = lookup(cells.selectExpr(key, "struct(feature, value) AS cell"), ranks, "cell")
+    frequencies = cells.groupBy("feature", "value").agg(F.count("*").alias("ties"))
+    with cached(frequencies):
+        # Once stored, their size is known, and Spark broadcasts the ranks if they are few.
+        ranks = store(
+            SlicedWindow.over(frequencies, ["feature"], ["value"])
+            .with_sum_before("below", "ties")
+            .result()
+            .selectExpr("struct(feature, value) AS cell", "below + (ties + 1) / 2 AS rank")
+        )
+    ranked = lookup(cells.selectExpr(key, "struct(feature, value) AS cell"), ranks, "cell", "left")
     in_order = F.sort_array(F.collect_list(F.struct("cell.feature", "rank")))
     return ranked.groupBy(key).agg(in_order["rank"].alias("features"))
 
@@ -79,7 +82,8 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation between every two order features, which ignores their scales."""
-    return correlations(mean_ranks(_read_vectors(spark, data_dir), "line_id"), NUM_FEATURES)
+    parsed_once = store(_read_vectors(spark, data_dir))
+    return correlations(mean_ranks(parsed_once, "line_id"), NUM_FEATURES)
 
 
 _CELLS_SQL = f"""

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join `facts` to a dimension that has one row per key.
+    """Add to `facts` the columns of a dimension that has one row per key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
-    dimension that was just deduplicated is already partitioned by the key; Spark would reuse
-    that and give up splitting. `greatest(key, key)` is the same value under a new identity,
-    which costs one more shuffle of the dimension, and none if it is broadcast.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    no later step relies on their partitioning. Deduplicating the dimension beforehand, or
+    grouping by the key afterwards, is enough to prevent it. So the join is on `greatest(key,
+    key)`: the same value, but not a column whose partitioning Spark could share with them.
     """
-    return facts.join(dimension.withColumn(key, F.greatest(key, key)), key, how)
+    same_key = F.greatest(key, key) == F.greatest("_key", "_key")
+    return facts.join(dimension.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
 
 def matched(facts: DataFrame, parent: DataFrame, key: str) -> DataFrame:

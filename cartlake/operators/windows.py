@@ -11,7 +11,7 @@ large part of a table. Here the sorted table is cut into slices of about equal s
 Cuts are quantiles of a sample. They decide how evenly the work is spread, never the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -65,9 +65,9 @@ class SlicedWindow:
     def with_row_number(self, name: str) -> Self:
         """Number the rows of each group from 1."""
         sizes = self._per_slice(F.count("*").alias("_size"))
-        inherited = sizes.withColumn("_carry", F.sum("_size").over(_before(self._across_slices)))
+        carries = sizes.withColumn("_carry", F.sum("_size").over(_before(self._across_slices)))
         local = F.row_number().over(self._within_slice)
-        return self._with(name, inherited, lambda carry: F.zeroifnull(carry) + local)
+        return self._with(name, local, carries, "zeroifnull(_carry) + _local")
 
     def with_dense_rank(self, name: str) -> Self:
         """Rank by the first order column alone; ties share a rank and leave no gap."""
@@ -80,43 +80,45 @@ class SlicedWindow:
         )
         across = self._across_slices
         continues_tie = F.col("_first") == F.lag("_last").over(across)
-        inherited = ranges.withColumn("_continues_tie", continues_tie).withColumn(
+        carries = ranges.withColumn("_continues_tie", continues_tie).withColumn(
             "_carry",
             F.sum("_values").over(_before(across)) - F.count_if("_continues_tie").over(across),
         )
         local = F.dense_rank().over(self._whole_slice.orderBy(F.asc_nulls_last(value)))
-        return self._with(name, inherited, lambda carry: F.zeroifnull(carry) + local)
+        return self._with(name, local, carries, "zeroifnull(_carry) + _local")
 
     def with_previous(self, name: str, value: Column | str) -> Self:
         """Add `value` of the group's previous row; null on its first row."""
-        last_values = self._per_slice(F.max_by(value, _sort_key(self.order)).alias("_last"))
-        inherited = last_values.withColumn("_carry", F.lag("_last").over(self._across_slices))
-        is_first = F.row_number().over(self._within_slice) == 1
-        local = F.lag(value).over(self._within_slice)
-        return self._with(name, inherited, lambda carry: F.when(is_first, carry).otherwise(local))
+        lasts = self._per_slice(F.max_by(value, _sort_key(self.order)).alias("_last"))
+        carries = lasts.withColumn("_carry", F.lag("_last").over(self._across_slices))
+        within = self._within_slice
+        local = F.struct(
+            F.row_number().over(within).alias("place"), F.lag(value).over(within).alias("previous")
+        )
+        return self._with(name, local, carries, "IF(_local.place = 1, _carry, _local.previous)")
 
     def with_max_before(self, name: str, value: Column | str) -> Self:
         """Add the greatest `value` among the group's earlier rows; null without any."""
         maxima = self._per_slice(F.max(value).alias("_max"))
-        inherited = maxima.withColumn("_carry", F.max("_max").over(_before(self._across_slices)))
+        carries = maxima.withColumn("_carry", F.max("_max").over(_before(self._across_slices)))
         local = F.max(value).over(_before(self._within_slice))
-        return self._with(name, inherited, lambda carry: F.greatest(carry, local))
+        return self._with(name, local, carries, "greatest(_carry, _local)")
 
     def with_sum_before(self, name: str, value: Column | str) -> Self:
         """Add the sum of `value` over the group's earlier rows; 0 without any."""
         sums = self._per_slice(F.sum(value).alias("_sum"))
-        inherited = sums.withColumn("_carry", F.sum("_sum").over(_before(self._across_slices)))
-        local = F.zeroifnull(F.sum(value).over(_before(self._within_slice)))
-        return self._with(name, inherited, lambda carry: F.zeroifnull(carry) + local)
+        carries = sums.withColumn("_carry", F.sum("_sum").over(_before(self._across_slices)))
+        local = F.sum(value).over(_before(self._within_slice))
+        return self._with(name, local, carries, "zeroifnull(_carry) + zeroifnull(_local)")
 
     def with_group_totals(self, name: str, **aggregates: Column) -> Self:
         """Add a struct of aggregate functions, such as a sum and a count, over the whole group."""
         whole = F.struct(*(total.alias(field) for field, total in aggregates.items()))
-        inherited = self.spanning_rows.groupBy(*self.groups).agg(whole.alias("_carry"))
+        carries = self.spanning_rows.groupBy(*self.groups).agg(whole.alias("_carry"))
         local = F.struct(
             *(total.over(self._whole_slice).alias(field) for field, total in aggregates.items())
         )
-        return self._with(name, inherited, lambda carry: F.coalesce(carry, local), self.groups)
+        return self._with(name, local, carries, "coalesce(_carry, _local)")
 
     def result(self) -> DataFrame:
         """The table with the columns that were added."""
@@ -137,19 +139,17 @@ class SlicedWindow:
     def _per_slice(self, *aggregates: Column) -> DataFrame:
         return self.spanning_rows.groupBy(*self.groups, "_slice").agg(*aggregates)
 
-    def _with(
-        self,
-        name: str,
-        inherited: DataFrame,
-        combine: Callable[[Column], Column],
-        keys: Sequence[str] | None = None,
-    ) -> Self:
-        """Add a column that combines a row's own slice with `inherited._carry`."""
-        keys = [*self.groups, "_slice"] if keys is None else keys
-        carries = inherited.select(F.struct(*keys).alias("_heir"), "_carry")
+    def _with(self, name: str, local: Column, carries: DataFrame, combined: str) -> Self:
+        """Add `combined`, an SQL expression of a row's `_local` value and its `_carry`.
+
+        `carries` has one row per group and slice, or per group. It is joined after the shuffle,
+        which therefore neither waits for it nor transports it.
+        """
+        keys = [key for key in (*self.groups, "_slice") if key in carries.columns]
+        inherited = carries.select(F.struct(*keys).alias("_heir"), "_carry")
         is_heir = [F.col(key).eqNullSafe(F.col("_heir")[key]) for key in keys]
-        rows = self.rows.join(F.broadcast(carries), is_heir, "left")
-        rows = rows.withColumn(name, combine(F.col("_carry"))).drop("_heir", "_carry")
+        rows = self.rows.withColumn("_local", local).join(F.broadcast(inherited), is_heir, "left")
+        rows = rows.withColumn(name, F.expr(combined)).drop("_local", "_heir", "_carry")
         return replace(self, rows=rows)
 
 

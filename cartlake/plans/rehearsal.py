@@ -122,7 +122,7 @@ def inject_line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean order lines plus labelled copies with null or unknown products or negative units."""
     raw = read_raw_lake(spark, data_dir)
     lines = matched(raw.order_items.where("quantity > 0"), raw.products, "product_id")
-    return with_defects(lines.select(*raw.order_items.columns), LINE_DEFECTS)
+    return with_defects(lines, LINE_DEFECTS)
 
 
 LINES_WITH_DEFECTS_SQL = """

@@ -1,5 +1,6 @@
 """Starting a session and sharing it between independent pieces of work."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,9 +28,7 @@ def build_session(
     builder = SparkSession.builder.appName("cartlake")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_unless_configured(spark, "spark.sql.session.timeZone", "UTC")
-    return spark
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,26 +37,24 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def set_unless_configured(spark: SparkSession, key: str, value: str | int) -> None:
-    """Replace Spark's default for a tuning setting, but never a value that someone chose."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change some settings of the session for the length of a block."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Change some settings of the session for a short block, and then restore them.
+
+    Threads take turns, since one would otherwise restore what another had just set.
+    """
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -89,12 +89,16 @@ def _reader(spark: SparkSession, paths: list[str]) -> DataFrameReader:
 
 
 def _should_split(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether the files can be cut at line breaks, and one is large enough to need it.
+    """Whether one file is large enough to hold up the job, and files can be cut at line breaks.
 
-    Spark reads each file in a single task if fields may hold line breaks. So large files are
-    first scanned for a line with an unclosed quote, and without one they are read in parallel.
+    Spark reads each file in a single task if fields may hold line breaks. Where that hurts, the
+    files are first scanned for a line with an unclosed quote, and split if there is none.
     """
-    lines = spark.read.text(paths)
-    if lines.where(F.col("_metadata.file_size") > SPLIT_FILES_ABOVE_BYTES).isEmpty():
+    files = spark.read.load(paths, "binaryFile").select("length")
+    if files.where(F.col("_metadata.file_size") > SPLIT_FILES_ABOVE_BYTES).isEmpty():
         return False
-    return lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""").isEmpty()
+    largest, total = files.selectExpr("max(length)", "sum(length)").first()
+    if largest * spark.sparkContext.defaultParallelism < total:
+        return False
+    unclosed_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    return spark.read.text(paths).where(unclosed_quote).isEmpty()

@@ -1,8 +1,14 @@
 """Looking at paths through Hadoop, so that local folders, HDFS and object stores all work."""
 
+from contextlib import AbstractContextManager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from cartlake.session import overridden
+
+_MIN_LISTING_TASKS = 8
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as Hadoop's own type."""
@@ -22,3 +28,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+
+
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which readers list a dataset's folders with one task per core.
+
+    By default Spark starts a task for each folder, which costs far more than listing it.
+    """
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

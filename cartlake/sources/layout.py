@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cartlake.functions.text import percent_decoded
-from cartlake.sources.parquet import list_with_one_task_per_core, read_parquet, store
+from cartlake.sources.filesystem import quick_listing
+from cartlake.sources.parquet import read_parquet, store
 from cartlake.sources.workspace import output_path
 
 logger = logging.getLogger(__name__)
@@ -24,8 +25,8 @@ def file_stats(spark: SparkSession, path: str, per: str | None = None) -> DataFr
 
     `per` declares partition columns to report by, such as `order_date DATE`.
     """
-    list_with_one_task_per_core(spark)
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    with quick_listing(spark):
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     partitions = [_partition_value(field) for field in StructType.fromDDL(per)] if per else []
     return files.groupBy(*partitions).agg(
         F.count("*").alias("files_cnt"), F.zeroifnull(F.sum("length")).alias("size_bytes")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartlake.session import set_unless_configured
+from cartlake.sources.filesystem import quick_listing
 from cartlake.sources.workspace import output_path
 
 
@@ -53,9 +53,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     Declaring the schema keeps a partition value such as `007` text, and lets a partitioned
     dataset without rows be read.
     """
-    list_with_one_task_per_core(spark)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(declared).parquet(path).select(*declared.names)
+    with quick_listing(spark):
+        return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 def store(
@@ -83,12 +83,3 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All batches as one table with a `batch` column; a column that a batch lacks is null."""
     found = spark.read.option("mergeSchema", True).parquet(path).drop("batch").schema
     return read_parquet(spark, path, found.add("batch", "string"))
-
-
-def list_with_one_task_per_core(spark: SparkSession) -> None:
-    """Spark lists many folders with one task each, which costs far more than the listing."""
-    set_unless_configured(
-        spark,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-        spark.sparkContext.defaultParallelism,
-    )

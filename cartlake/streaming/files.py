@@ -1,6 +1,5 @@
 """Streams from and to folders of files, each run until the available input is drained."""
 
-import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ MAX_BATCH_BYTES = 512 * 2**30
 
 Settings = Mapping[str, str | int]
 
-_STARTING = threading.Lock()
-
 
 def read_event_files(
     spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
@@ -48,7 +45,7 @@ def drain(
     without the other. `settings` apply to this stream only, which copies them as it starts.
     """
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
-    with _STARTING, overridden(spark, settings or {}):
+    with overridden(spark, settings or {}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -26,6 +26,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     yield build_session("local[*]", settings)
 
 
+@pytest.fixture
+def configure(spark):
+    """`configure(settings)` changes the session until the test ends."""
+    previous = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """`table(rows, schema)` builds a small DataFrame."""

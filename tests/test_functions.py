@@ -7,20 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions import labels, money, text, times
-from cartlake.session import overridden
 from tests.support import rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def evaluate(request, spark, table):
+def evaluate(request, configure, table):
     """`evaluate(expression, inputs)` maps each input, as column `x`, to its result."""
 
     def run(expression, inputs, dtype="STRING"):
         results = rows_of(table([(value,) for value in inputs], f"x {dtype}").select(expression))
         return {value: result for value, (result,) in zip(inputs, results)}
 
-    with overridden(spark, {"spark.sql.ansi.enabled": request.param}):
-        yield run
+    configure({"spark.sql.ansi.enabled": request.param})
+    return run
 
 
 def test_instants_need_a_zone_and_a_real_time(evaluate):

@@ -3,12 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlake.jobs import city_orders, storage
 from cartlake.operators.dedup import earliest
 from cartlake.operators.joins import lookup
 from cartlake.plans import buyer_reports, change_feeds, city_sales, lake, payments, sales_reports
-from cartlake.session import overridden
 from cartlake.sources.parquet import write_parquet
 from tests.support import data_files, final_plan, scan_metric
 
@@ -22,9 +22,8 @@ AS_IF_HUGE = {
 
 
 @pytest.fixture(autouse=True)
-def as_if_huge(spark):
-    with overridden(spark, AS_IF_HUGE):
-        yield
+def as_if_huge(configure):
+    configure(AS_IF_HUGE)
 
 
 @pytest.fixture
@@ -39,12 +38,12 @@ def planned(table) -> str:
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_hot_key_is_split_even_when_the_dimension_was_deduplicated(spark, half_on_one_key, how):
+def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, half_on_one_key, how):
     dimension = spark.range(10_000).selectExpr("id % 5000 AS key", "id").dropDuplicates(["key"])
     joined = lookup(half_on_one_key, dimension, "key", how)
-    summary = joined.selectExpr("count(*)", "max(struct(*))")
-    assert "skew=true" in final_plan(summary)
-    assert summary.first()[0] == 100_000
+    per_key = joined.groupBy("key").agg(F.expr("count(*) AS rows"), F.max(F.struct("*")))
+    assert "skew=true" in final_plan(per_key)
+    assert sum(row.rows for row in per_key.collect()) == 100_000
 
 
 def test_a_hot_partition_is_written_by_several_tasks(half_on_one_key, tmp_path):
