@@ -14,7 +14,7 @@ from cartlake.operators.joins import stack
 from cartlake.plans.change_feeds import ORDER_FIELDS, order_changes
 from cartlake.plans.current_orders import status_payment_totals
 from cartlake.plans.shop import Shop, clean_shop, order_totals, read_raw_shop
-from cartlake.session import run_together
+from cartlake.session import cached, run_together
 from cartlake.sources.json_lines import write_json_lines
 from cartlake.sources.lineage import LINEAGE_COLUMNS, with_lineage
 from cartlake.sources.parquet import store
@@ -54,9 +54,11 @@ def run_batch_and_cdc(spark: SparkSession, raw_dir: str, out_dir: str) -> Outcom
         changes.apply_changes(batch_orders, state, "order_id", [*ORDER_FIELDS, "event_id"]),
         f"{out_dir}/silver/current_orders",
     )
-    totals = status_payment_totals(current, order_totals(silver.order_items))
-    with core_marts(silver) as batch_marts:
-        marts = [*batch_marts, Mart("current", totals, ["status", "payment_method"])]
+    totals = order_totals(silver.order_items)
+    by_status = status_payment_totals(current, totals)
+    # The core marts are built on the same totals, and Spark finds them in the cache.
+    with cached(totals), core_marts(silver) as batch_marts:
+        marts = [*batch_marts, Mart("current", by_status, ["status", "payment_method"])]
         published = publish_marts(spark, marts, f"{out_dir}/gold")
 
     checks = [

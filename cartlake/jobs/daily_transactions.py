@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.text import whole_number
 from cartlake.operators import quality
 from cartlake.operators.dedup import earliest
 from cartlake.session import cached
@@ -28,8 +29,13 @@ logger = logging.getLogger(__name__)
 
 KEEP_RAW_DAYS = 14
 
+# The user id is read as text, because files with a missing one write the others as `123.0`.
 _FILE_SCHEMA = (
-    "transaction_id STRING, user_id BIGINT, amount DOUBLE, currency STRING, "
+    "transaction_id STRING, user_id STRING, amount DOUBLE, currency STRING, "
+    "event_time TIMESTAMP_NTZ"
+)
+_PROCESSED_SCHEMA = (
+    "file_date DATE, transaction_id STRING, user_id BIGINT, amount DOUBLE, currency STRING, "
     "event_time TIMESTAMP_NTZ"
 )
 _DAY_IN_NAME = r"(?:transactions_|file_date=)(\d{4}-\d\d-\d\d)(?:\.csv)?"
@@ -64,17 +70,21 @@ def write_raw(transactions: DataFrame, raw_dir: str) -> None:
 
 
 def read_raw(spark: SparkSession, files: Mapping[date, str]) -> DataFrame:
-    """The rows of some `raw_files`, each with the `file_date` that its path names."""
+    """The rows of some `raw_files`, each with the `file_date` that its path names.
+
+    A garbled value fails the scan. Nulls are valid here, so turning it into one would hide it.
+    """
     day = F.regexp_extract("_metadata.file_path", f".*/{_DAY_IN_NAME}", 1).cast("date")
-    return read_csv(spark, list(files.values()), _FILE_SCHEMA).select(day.alias("file_date"), "*")
+    garbled = F.expr("IF(user_id IS NULL, NULL, raise_error('Not a user id: ' || user_id))")
+    rows = read_csv(spark, list(files.values()), _FILE_SCHEMA).select(day.alias("file_date"), "*")
+    return rows.withColumn("user_id", F.coalesce(whole_number("user_id"), garbled))
 
 
 def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
     """The processed layer, which has no rows until a day has been published."""
-    schema = f"file_date DATE, {_FILE_SCHEMA}"
     if not exists(spark, processed_dir):
-        return literal_table(spark, [], schema)
-    return read_parquet(spark, processed_dir, schema)
+        return literal_table(spark, [], _PROCESSED_SCHEMA)
+    return read_parquet(spark, processed_dir, _PROCESSED_SCHEMA)
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:

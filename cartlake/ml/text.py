@@ -88,6 +88,7 @@ def tune_classifier(
             return Tuning([], docs_cnt)
 
         def held_out_auc(size: int, penalty: float, held_out: int) -> float:
+            """Chance, if a class is missing from the training or from the held-out rows."""
             if len({(row.fold == held_out, row.label) for row in counts}) < 4:
                 return _CHANCE_AUC
             is_held_out = F.col("fold") == held_out

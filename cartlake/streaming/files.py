@@ -15,6 +15,9 @@ MAX_BATCH_BYTES = 512 * 2**30
 
 Settings = Mapping[str, str | int]
 
+# By default Spark silently skips a new file whose modification time is over a week behind.
+_ANY_AGE = "36500d"
+
 
 def read_event_files(
     spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
@@ -25,7 +28,7 @@ def read_event_files(
     A line that does not fit the schema must not block the stream for good: it becomes a row
     with its text in `unparsed_line`, which is null on all other rows.
     """
-    reader = spark.readStream.schema(f"{schema}, {UNPARSED} STRING")
+    reader = spark.readStream.schema(f"{schema}, {UNPARSED} STRING").option("maxFileAge", _ANY_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return with_parsed_times(reader.json(inbox, columnNameOfCorruptRecord=UNPARSED))

@@ -3,23 +3,28 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.operators.changes import latest_events
-from cartlake.sources.filesystem import child_names, exists
+from cartlake.sources.filesystem import child_names
 from cartlake.streaming.files import drain
 
-_FULL, _CHANGES = "full", "changes"
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 
 @dataclass(frozen=True)
 class StateTable:
-    """The latest event of every key, deletes included, as one Parquet folder per micro-batch.
+    """The latest event of every key, deletes included, in a fixed number of Parquet folders.
 
-    Rewriting all keys for each batch would cost the size of the table, not of the batch. So a
-    batch normally stores only its own latest events, and every `fold_every`-th one stores the
-    full table. Reading combines the last full folder with those after it; older folders are
-    never read again.
+    Rewriting all keys for each micro-batch would cost the size of the table, not of the batch.
+    So a batch normally stores only its own latest events, in `changes-<n>`, and every
+    `fold_every`-th one stores the whole table, in `full-0` and `full-1` by turns. The table is
+    the newest full folder plus the changes since; a folder is reused once it is neither.
+    `fold_every` must stay the same for the life of the table.
     """
 
     spark: SparkSession
@@ -30,32 +35,38 @@ class StateTable:
 
     def apply(self, events: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. A batch that is replayed after a failure changes nothing."""
-        kind = _FULL if (batch_id + 1) % self.fold_every == 0 else _CHANGES
-        folder = f"{self.path}/batch-{batch_id:012d}-{kind}"
-        if self._is_complete(folder):
+        if batch_id in self._complete_batches():
             return
-        if kind == _FULL:
-            events = events.unionByName(self._stored_events())
-        writer = latest_events(events, self.key).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            folder, mode="overwrite"
-        )
+        folds, place = divmod(batch_id + 1, self.fold_every)
+        if place == 0:
+            folder, events = f"full-{folds % 2}", events.unionByName(self._stored_events())
+        else:
+            folder = f"changes-{place}"
+        latest = latest_events(events, self.key).withColumn("batch", F.lit(batch_id))
+        writer = latest.write.options(**_WRITE_OPTIONS).partitionBy("batch")
+        writer.parquet(f"{self.path}/{folder}", "overwrite")
 
     def read(self) -> DataFrame:
         """The latest event of every key, as of the last complete batch."""
         return latest_events(self._stored_events(), self.key)
 
     def _stored_events(self) -> DataFrame:
-        folders = []
-        for name in reversed(child_names(self.spark, self.path)):
-            if self._is_complete(f"{self.path}/{name}"):
-                folders.append(f"{self.path}/{name}")
-                if name.endswith(_FULL):
-                    break
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        paths = []
+        for batch_id, folder in sorted(self._complete_batches().items(), reverse=True):
+            paths.append(f"{self.path}/{folder}/batch={batch_id}")
+            if folder.startswith("full"):
+                break
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _is_complete(self, folder: str) -> bool:
-        return exists(self.spark, f"{folder}/_SUCCESS")
+    def _complete_batches(self) -> dict[int, str]:
+        """The folder of each batch that has rows and whose write has finished."""
+        batches = {}
+        for folder in child_names(self.spark, self.path):
+            names = child_names(self.spark, f"{self.path}/{folder}")
+            for name in names:
+                if name.startswith("batch=") and "_SUCCESS" in names:
+                    batches[int(name.removeprefix("batch="))] = folder
+        return batches
 
 
 def update_state(events: DataFrame, path: str, key: str) -> DataFrame:

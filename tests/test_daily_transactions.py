@@ -1,4 +1,4 @@
-"""The daily load on hand-written files. The corrupted file is made up for the test."""
+"""The daily load on hand-written files. The corrupted files are made up for the tests."""
 
 import os
 from datetime import date
@@ -23,8 +23,8 @@ class Layers:
         self.processed = folder / "processed"
         self.raw.mkdir(parents=True)
 
-    def deliver(self, number, *rows):
-        lines = [f"{name},1,{amount},XCR,2024-01-01 10:00:00\n" for name, amount in rows]
+    def deliver(self, number, *rows, user="1.0"):
+        lines = [f"{name},{user},{amount},XCR,2024-01-01 10:00:00\n" for name, amount in rows]
         header = "transaction_id,user_id,amount,currency,event_time\n"
         (self.raw / f"transactions_{day(number)}.csv").write_text(header + "".join(lines))
 
@@ -69,9 +69,10 @@ def test_a_backfill_replaces_its_days_and_touches_no_others(layers):
 def test_bad_days_are_reported_while_the_others_load(layers):
     layers.deliver(1, ("a", 1), ("b", "garbled"))
     layers.deliver(2, ("", 1), ("a", -1))
+    layers.deliver(3, ("a", 1), user="1.5")
     layers.deliver(20, ("a", 1))
-    report = layers.load(1, 2, 20, remove=os.remove)
-    assert list(report.failed) == [day(1)]
+    report = layers.load(1, 2, 3, 20, remove=os.remove)
+    assert sorted(report.failed) == [day(1), day(3)]
     assert report.rejected == {day(2): ["output_not_empty"]}
     assert report.loaded == [day(20)]
     assert_rows(layers.published(), [(20, "a", 1.0)])

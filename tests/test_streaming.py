@@ -1,6 +1,7 @@
 """Stops, restarts and replays. The corrupted line is made up for the test."""
 
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -44,6 +45,14 @@ def test_bronze_reads_each_file_once_and_keeps_unparsed_lines(feed):
     assert_rows(rows, [("a", None), ("a", None), (None, '{"event_id": "cut')])
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(feed):
+    feed.run(bronze.ingest_events, event("a", "09:00"))
+    restored = feed.inbox / "restored.jsonl"
+    restored.write_text(event("b", "09:00"))
+    os.utime(restored, (10**9, 10**9))
+    assert_rows(feed.run(bronze.ingest_events).select("event_id"), [("a",), ("b",)])
+
+
 def test_windows_close_once_and_the_watermark_survives_restarts(feed):
     def run(*lines):
         return feed.run(windows.emit_closed_windows, *lines).select("window_start", "events_cnt")
@@ -87,19 +96,33 @@ def test_a_batch_that_fails_after_its_write_is_replayed_harmlessly(feed, monkeyp
     assert data_files(feed.out) == stored
 
 
-def test_folding_keeps_deletes_and_ignores_unfinished_batches(spark, table, tmp_path):
-    def batch(key, op, time):
-        schema = "key INT, op STRING, event_ts INT, ingest_ts INT, event_id STRING"
-        return table([(key, op, time, 0, f"{key}-{time}")], schema)
-
-    state = StateTable(spark, str(tmp_path), "key", batch(0, "c", 0).schema, fold_every=3)
-    for batch_id, change in enumerate([(1, "c", 1), (1, "d", 5), (2, "c", 1), (1, "u", 2)]):
-        state.apply(batch(*change), batch_id)
-    state.apply(batch(2, "d", 9), 4)
-    next(tmp_path.glob("*4-changes/_SUCCESS")).unlink()
-
-    assert_rows(state.read().select("key", "op"), [(1, "d"), (2, "c")])
-    folders = {path.split("/")[-2] for path in state.read().inputFiles()}
-    assert folders == {"batch-000000000002-full", "batch-000000000003-changes"}
-    state.apply(batch(2, "d", 9), 4)
-    assert_rows(state.read().select("key", "op"), [(1, "d"), (2, "d")])
+@pytest.fixture
+def change(table):
+    """`change(key, op, time)` is a micro-batch of one event."""
+    schema = "key INT, op STRING, event_ts INT, ingest_ts INT, event_id STRING"
+    return lambda key, op, time: table([(key, op, time, 0, f"{key}-{time}")], schema)
+
+
+def test_reused_state_folders_lose_no_key_and_revive_no_delete(spark, change, tmp_path):
+    state = StateTable(spark, str(tmp_path), "key", change(0, "c", 0).schema, fold_every=3)
+    batches = [change(0, "d", 5), *(change(key, "c", 1) for key in range(1, 10)), change(0, "u", 2)]
+    batches[4] = batches[5] = batches[0].limit(0)
+    for batch_id, batch in enumerate(batches):
+        state.apply(batch, batch_id)
+
+    expected = [(0, "d"), *((key, "c") for key in (1, 2, 3, 6, 7, 8, 9))]
+    assert_rows(state.read().select("key", "op"), expected)
+    assert sorted(os.listdir(tmp_path)) == ["changes-1", "changes-2", "full-0", "full-1"]
+    read = {path.split("/")[-2] for path in state.read().inputFiles()}
+    assert read == {"batch=8", "batch=9", "batch=10"}
+
+
+def test_an_unfinished_fold_is_ignored_until_it_is_replayed(spark, change, tmp_path):
+    state = StateTable(spark, str(tmp_path), "key", change(0, "c", 0).schema, fold_every=2)
+    for batch_id in range(4):
+        state.apply(change(batch_id, "c", 1), batch_id)
+    (tmp_path / "full-0" / "_SUCCESS").unlink()
+
+    assert_rows(state.read().select("key"), [(0,), (1,), (2,)])
+    state.apply(change(3, "c", 1), 3)
+    assert_rows(state.read().select("key"), [(0,), (1,), (2,), (3,)])
