@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from cartlake.jobs import city_orders, storage
 from cartlake.operators.dedup import earliest
 from cartlake.operators.joins import lookup
-from cartlake.plans import buyer_reports, change_feeds, city_sales, lake, payments, sales_reports
+from cartlake.plans import (
+    buyer_reports,
+    change_feeds,
+    city_sales,
+    defects,
+    lake,
+    payments,
+    sales_reports,
+)
 from cartlake.sources.parquet import write_parquet
-from tests.support import data_files, final_plan, scan_metric
+from tests.support import assert_rows, data_files, final_plan, scan_metric
 
 # Thresholds so low that small tables are planned as if they were huge.
 AS_IF_HUGE = {
@@ -111,3 +119,16 @@ def test_one_day_or_city_is_read_without_the_others(spark, awkward_dir):
     assert day.collect() and scan_metric(day, "numPartitions") == 1
     city = planned(city_orders.city_partition_read(spark, awkward_dir))
     assert re.search(r"PartitionFilters: \[[^]]*= Ost Merrowick", city)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [payments.transactions_sorted, city_sales.top_orders_per_city, defects.read_rejected_rows],
+    ids=lambda query: query.__name__,
+)
+def test_rows_are_the_same_after_all_shuffle_output_is_lost(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(result.collect(), before)
