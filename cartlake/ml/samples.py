@@ -6,6 +6,7 @@ Spark's own reader for this format stops at the first bad line. This one skips s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.evaluation import evaluated_once
 from cartlake.sources.tables import read_table
 
 NUM_FEATURES = 20
@@ -28,10 +29,10 @@ def parse_samples(
     sample = F.struct(
         label.alias("label"), indices.alias("indices"), values.alias("feature_values")
     )
-    # A generator parses each line once. Spark would copy plain columns into every later filter.
-    parsed = lines.where(F.col("line").rlike(_SAMPLE)).select("*", F.inline(F.array(sample)))
+    well_shaped = lines.where(F.col("line").rlike(_SAMPLE))
+    parsed = well_shaped.withColumn("sample", evaluated_once(sample)).select("*", "sample.*")
     ascending_in_range = f"indices = array_intersect(sequence(1, {num_features}), indices)"
-    return parsed.where(f"label < {num_labels} AND {ascending_in_range}").drop("line")
+    return parsed.where(f"label < {num_labels} AND {ascending_in_range}").drop("line", "sample")
 
 
 def with_dense_features(samples: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:

@@ -67,49 +67,52 @@ def with_term_counts(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return PipelineModel(stages).transform(documents.fillna({"text": ""}))
 
 
-def tune_classifier(
-    labelled: DataFrame,
+def training_vectors(labelled: DataFrame, sizes: Sequence[int] = FEATURE_SIZES) -> DataFrame:
+    """Rows of `doc_id`, `text` and a 0/1 `label`, with the text replaced by its term counts.
+
+    Cache the result, and texts are tokenised once for all trials and the final fit.
+    """
+    return with_term_counts(labelled, sizes).drop("text", "tokens")
+
+
+def cross_validate(
+    vectors: DataFrame,
     sizes: Sequence[int] = FEATURE_SIZES,
     penalties: Sequence[float] = PENALTIES,
     folds: int = 2,
     seed: int = 42,
 ) -> Tuning:
-    """Cross-validate every size and penalty on rows of `doc_id`, `text` and a 0/1 `label`.
+    """Try every size and penalty, side by side, on the same folds of some `training_vectors`.
 
-    Texts are tokenised once for all trials, which then run side by side. A document's fold is a
-    hash of its id, so it does not depend on partitioning. Without both classes nothing is tried.
+    A document's fold is a hash of its id, so it does not depend on partitioning. Without both
+    classes nothing is tried.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), folds)
-    vectors = with_term_counts(labelled, sizes).withColumn("fold", fold).drop("text", "tokens")
-    with cached(vectors):
-        counts = vectors.groupBy("fold", "label").count().collect()
-        docs_cnt = sum(row["count"] for row in counts)
-        if len({row.label for row in counts}) < 2:
-            return Tuning([], docs_cnt)
-
-        def held_out_auc(size: int, penalty: float, held_out: int) -> float:
-            """Chance, if a class is missing from the training or from the held-out rows."""
-            if len({(row.fold == held_out, row.label) for row in counts}) < 4:
-                return _CHANCE_AUC
-            is_held_out = F.col("fold") == held_out
-            model = _fit_regression(vectors.where(~is_held_out), size, penalty)
-            scored = model.transform(vectors.where(is_held_out))
-            return BinaryClassificationEvaluator().evaluate(scored)
-
-        def run_trial(size: int, penalty: float) -> Trial:
-            scores = (held_out_auc(size, penalty, held_out) for held_out in range(folds))
-            return Trial(size, penalty, fmean(scores))
-
-        runs = (partial(run_trial, *setting) for setting in product(sizes, penalties))
-        trials = run_together(labelled.sparkSession, *runs)
+    cells = vectors.groupBy(fold.alias("fold"), "label").agg(F.count("*").alias("docs")).collect()
+    docs_cnt = sum(cell.docs for cell in cells)
+    if len({cell.label for cell in cells}) < 2:
+        return Tuning([], docs_cnt)
+
+    def held_out_auc(size: int, penalty: float, held_out: int) -> float:
+        """Chance, if a class is missing from the training or from the held-out rows."""
+        if len({(cell.fold == held_out, cell.label) for cell in cells}) < 4:
+            return _CHANCE_AUC
+        model = _fit_regression(vectors.where(fold != held_out), size, penalty)
+        scored = model.transform(vectors.where(fold == held_out))
+        return BinaryClassificationEvaluator().evaluate(scored)
+
+    def run_trial(size: int, penalty: float) -> Trial:
+        scores = (held_out_auc(size, penalty, held_out) for held_out in range(folds))
+        return Trial(size, penalty, fmean(scores))
+
+    runs = (partial(run_trial, *setting) for setting in product(sizes, penalties))
+    trials = run_together(vectors.sparkSession, *runs)
     return Tuning(sorted(trials, key=lambda trial: -trial.mean_auc), docs_cnt)
 
 
-def fit_classifier(labelled: DataFrame, size: int, penalty: float) -> PipelineModel:
-    """A model from `text` to a prediction, fitted on all rows; it can be saved and loaded."""
-    vectors = with_term_counts(labelled, [size]).drop("text", "tokens")
-    with cached(vectors):
-        regression = _fit_regression(vectors, size, penalty)
+def fit_classifier(vectors: DataFrame, size: int, penalty: float) -> PipelineModel:
+    """A model from `text` to a prediction, fitted on all `training_vectors`. It can be saved."""
+    regression = _fit_regression(vectors, size, penalty)
     return PipelineModel([_tokenizer(), _term_counter(size), regression])
 
 
@@ -120,11 +123,10 @@ def score(model: PipelineModel, documents: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.expr("CAST(probability > 0.5 AS INT)"))
 
 
-def _read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, with their quality as `label` where it has been judged."""
+def _read_documents_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All documents, and the quality `label` of those that have been judged."""
     labels = read_table(spark, data_dir, "labels").where("quality IN (0, 1)")
-    documents = read_table(spark, data_dir, "documents")
-    return documents.join(labels.withColumnRenamed("quality", "label"), "doc_id", "left")
+    return read_table(spark, data_dir, "documents"), labels.withColumnRenamed("quality", "label")
 
 
 def text_term_vectors(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
@@ -141,7 +143,10 @@ def text_term_vectors(spark: SparkSession, data_dir: str, size: int = 1000) -> D
 
 def text_classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated ROC AUC of every setting, with the best one marked."""
-    trials, docs_cnt = tune_classifier(_read_documents(spark, data_dir).dropna(subset="label"))
+    documents, labels = _read_documents_and_labels(spark, data_dir)
+    vectors = training_vectors(documents.join(labels, "doc_id"))
+    with cached(vectors):
+        trials, docs_cnt = cross_validate(vectors)
     rows = [
         (trial.num_features, trial.reg_param, docs_cnt, trial.mean_auc, trial is trials[0])
         for trial in trials
@@ -155,12 +160,14 @@ def text_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     There are no rows unless both classes occur.
     """
-    documents = _read_documents(spark, data_dir)
-    labelled = documents.dropna(subset="label")
-    trials = tune_classifier(labelled).trials
-    if not trials:
-        return literal_table(
-            spark, [], "doc_id BIGINT, label INT, probability DOUBLE, prediction INT"
-        )
-    model = fit_classifier(labelled, trials[0].num_features, trials[0].reg_param)
-    return score(model, documents).drop("text")
+    documents, labels = _read_documents_and_labels(spark, data_dir)
+    no_rows = literal_table(
+        spark, [], "doc_id BIGINT, label INT, probability DOUBLE, prediction INT"
+    )
+    vectors = training_vectors(documents.join(labels, "doc_id"))
+    with cached(vectors):
+        trials = cross_validate(vectors).trials
+        if not trials:
+            return no_rows
+        model = fit_classifier(vectors, trials[0].num_features, trials[0].reg_param)
+    return score(model, documents).join(labels, "doc_id", "left").select(*no_rows.columns)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.evaluation import evaluated_once
 from cartlake.functions.labels import or_unknown
 from cartlake.functions.money import money
 from cartlake.operators import changes
@@ -220,7 +221,8 @@ def window_metrics(events: DataFrame, length: str = "10 minutes") -> DataFrame:
 
 def event_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creates and updates per ten minutes of event time, however late or often they arrived."""
-    return window_metrics(changes.without_deletes(read_events(spark, data_dir)))
+    events = changes.without_deletes(read_events(spark, data_dir))
+    return window_metrics(events.withColumn("event_ts", evaluated_once("event_ts")))
 
 
 EVENT_WINDOW_METRICS_SQL = f"""WITH {FLAT_FEED_SQL}

@@ -158,7 +158,7 @@ def test_two_labelled_documents_are_enough_even_after_an_observation(spark, tmp_
 
 def test_a_saved_classifier_ignores_case_and_word_order(table, tmp_path):
     training = table([("fine lamp", 1), ("broken lamp", 0)], "text STRING, label INT")
-    text.fit_classifier(training, 100, 0.1).save(str(tmp_path / "model"))
+    text.fit_classifier(text.training_vectors(training), 100, 0.1).save(str(tmp_path / "model"))
     model = PipelineModel.load(str(tmp_path / "model"))
     variants = table([("fine lamp",), (" LAMP\nFine",)], "text STRING")
     first, second = text.score(model, variants).collect()
