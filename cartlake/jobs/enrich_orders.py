@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import parse_local_time
@@ -22,19 +22,15 @@ TEXT_COLUMNS = frozenset(
 
 
 def with_user_details(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """The orders with `created_at` parsed, their user's columns, and `found_user`.
+    """The orders with `created_at` parsed and with their user's columns.
 
     A user column whose name the orders already use gets the prefix `user_`. An order without a
     known user stays, with nulls in all the added columns.
     """
     clashes = (set(users.columns) & set(orders.columns)) - {"user_id"}
-    details = (
-        users.dropDuplicates(["user_id"])
-        .withColumnsRenamed({name: f"user_{name}" for name in clashes})
-        .withColumn("found_user", F.lit(True))
-    )
+    details = users.withColumnsRenamed({name: f"user_{name}" for name in clashes})
     timed = orders.withColumn("created_at", parse_local_time("created_at"))
-    return lookup(timed, details, "user_id", "left")
+    return lookup(timed, details.dropDuplicates(["user_id"]), "user_id", "left")
 
 
 def run_enrich_orders(
@@ -49,24 +45,25 @@ def run_enrich_orders(
         partial(read_csv_inferred, spark, orders_path, TEXT_COLUMNS),
         partial(read_csv_inferred, spark, users_path, TEXT_COLUMNS),
     )
-    tally = Observation()
-    enriched = with_user_details(orders, users).observe(
-        tally,
-        F.expr("count(*) AS loaded"),
-        F.expr("count(amount) AS kept"),
-        F.expr("count_if(amount IS NOT NULL AND found_user IS NULL) AS unmatched"),
-    )
-    output = enriched.dropna(subset="amount").drop("found_user")
-    _, users_cnt = run_together(spark, partial(write_csv, output, out_path), users.count)
-
-    counts = tally.get
-    logger.info("Loaded %d orders and %d users", counts["loaded"], users_cnt)
-    logger.info("%d orders are left after cleaning", counts["kept"])
-    if counts["unmatched"]:
-        logger.warning("%d orders have no known user", counts["unmatched"])
+    output = with_user_details(orders.dropna(subset="amount"), users)
+    run_together(spark, partial(write_csv, output, out_path), partial(_log_counts, orders, users))
     return read_csv(spark, out_path, output.schema)
 
 
+def _log_counts(orders: DataFrame, users: DataFrame) -> None:
+    per_buyer = orders.groupBy("user_id").agg(
+        F.count("*").alias("loaded"), F.count("amount").alias("kept")
+    )
+    per_user = users.groupBy("user_id").agg(F.count("*").alias("users"))
+    both = per_buyer.join(per_user, "user_id", "full")
+    totals = both.selectExpr("sum(loaded)", "sum(users)", "sum(kept)", "sum(nvl2(users, 0, kept))")
+    loaded, users_cnt, kept, unmatched = (total or 0 for total in totals.first())
+    logger.info("Loaded %d orders and %d users", loaded, users_cnt)
+    logger.info("%d orders are left after cleaning", kept)
+    if unmatched:
+        logger.warning("%d orders have no known user", unmatched)
+
+
 def enrich_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """`run_enrich_orders` on CSV exports of the stored tables, in the tables' own types."""
     orders = read_table(spark, data_dir, "flat_orders")

@@ -92,7 +92,7 @@ def publish_gold(silver: Shop, out_dir: str) -> Gold:
         gold_dir = f"{out_dir}/gold"
         stored_daily, _ = run_together(
             fact.sparkSession,
-            partial(store, daily, f"{gold_dir}/daily_sales"),
+            partial(store, daily, f"{gold_dir}/daily_sales", is_mart=True),
             partial(store, by_category, f"{gold_dir}/category_sales", ["order_date"], is_mart=True),
         )
     return Gold(report, True, stored_daily)

@@ -82,7 +82,7 @@ def export_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None =
     ]
     with cached(mart):
         quality.enforce(quality.evaluate(mart, checks))
-        return store(mart.hint("rebalance"), out_dir)
+        return store(mart, out_dir, is_mart=True)
 
 
 SALES_EXPORT_SQL = f"""{CLEAN_SHOP_SQL}

@@ -124,7 +124,7 @@ def score(model: PipelineModel, documents: DataFrame) -> DataFrame:
 
 
 def _read_documents_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All documents, and the quality `label` of those that have been judged."""
+    """All documents, and the quality `label` of those that have one."""
     labels = read_table(spark, data_dir, "labels").where("quality IN (0, 1)")
     return read_table(spark, data_dir, "documents"), labels.withColumnRenamed("quality", "label")
 

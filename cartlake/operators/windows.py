@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MAX_SLICES = 2**15
+MIN_SLICES, MAX_SLICES = 2**5, 2**15
+MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
 _JSON_TIMES = {
@@ -51,7 +52,7 @@ class SlicedWindow:
         it share a slice, so end it with a column that tells copies apart. Null is a group.
         """
         keyed = table.withColumn("_key", _sort_key([*groups, *order]))
-        cuts = _quantiles(keyed.select("_key"), _slice_count(table))
+        cuts = _quantiles(keyed.select("_key"))
         rows = _with_slice(keyed, cuts).drop("_key")
         if not groups:
             return cls(rows, rows, groups, order)
@@ -166,16 +167,18 @@ def _sort_key(columns: Sequence[Column | str]) -> Column:
     return F.struct(*fields)
 
 
-def _slice_count(table: DataFrame) -> int:
-    """A power of two with several slices per shuffle partition, which evens out their hashing."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(2 ** (partitions * _SLICES_PER_PARTITION - 1).bit_length(), MAX_SLICES)
+def _slice_count(rows: int, partitions: int) -> int:
+    """A power of two. Several slices per shuffle partition even out how they are hashed."""
+    wanted = min(partitions * _SLICES_PER_PARTITION, rows // MIN_SLICE_ROWS, MAX_SLICES)
+    return 2 ** (max(wanted, MIN_SLICES) - 1).bit_length()
 
 
-def _quantiles(keys: DataFrame, slices: int) -> list[str]:
-    """The `slices - 1` approximate quantiles of `_key` as JSON; none if there are no rows."""
+def _quantiles(keys: DataFrame) -> list[str]:
+    """The values of `_key` at which to cut, ascending and as JSON; none if there are no rows."""
+    rows = keys.count()
+    slices = _slice_count(rows, int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     wanted = slices * _SAMPLES_PER_SLICE
-    fraction = wanted / max(keys.count(), wanted)
+    fraction = wanted / max(rows, wanted)
     sample = keys.sample(fraction=fraction, seed=0).orderBy("_key").limit(2 * wanted)
     texts = [text for (text,) in sample.select(F.to_json("_key", _JSON_TIMES)).collect()]
     return [texts[len(texts) * cut // slices] for cut in range(1, slices)] if texts else []

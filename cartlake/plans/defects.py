@@ -154,7 +154,7 @@ def _rejected(table_name: str, table: DataFrame, rules: Mapping[str, str]) -> Da
 
 
 REJECTED_ROWS_SQL = f"""{_CHECKED_KEYS_SQL},
-judged AS (
+explained AS (
     SELECT 'shop_orders' AS table_name, * EXCLUDE (known), NULL::BIGINT AS product_id,
            NULL::INT AS quantity,
            CASE WHEN user_id IS NULL THEN 'null_user'
@@ -169,7 +169,7 @@ judged AS (
                           WHEN NOT known THEN 'unknown_product' END) AS reasons
     FROM raw_lines
 )
-SELECT * FROM judged WHERE reasons != ''
+SELECT * FROM explained WHERE reasons != ''
 """
 
 

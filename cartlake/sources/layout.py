@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ def compact(
     By default adaptive execution sizes the files, so their number follows the data. `max_files`
     fixes it for an unpartitioned dataset. The source is left intact for readers still using it.
     """
-    if f"{source.rstrip('/')}/".startswith(f"{target.rstrip('/')}/"):
-        raise ValueError("The compacted copy must not replace its source")
+    if PurePosixPath(source).is_relative_to(target) or PurePosixPath(target).is_relative_to(source):
+        raise ValueError("The compacted copy must lie apart from its source")
     if partition_by and max_files:
         raise ValueError("max_files applies to unpartitioned datasets only")
     rows = read_parquet(spark, source, schema)

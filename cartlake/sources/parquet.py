@@ -18,11 +18,9 @@ def gather_partitions(
     many tasks. A mart has the opposite problem: its folders are so small that one task would
     get them all and create their files one by one, so they are dealt out over the cores.
     """
-    if not partition_by:
-        return table
-    if is_mart:
+    if is_mart and partition_by:
         return table.repartition(table.sparkSession.sparkContext.defaultParallelism, *partition_by)
-    return table.hint("rebalance", *partition_by)
+    return table.hint("rebalance", *partition_by) if is_mart or partition_by else table
 
 
 def write_parquet(
@@ -32,7 +30,10 @@ def write_parquet(
     mode: str = "overwrite",
     is_mart: bool = False,
 ) -> None:
-    """Write a dataset, by default replacing all of an earlier one."""
+    """Write a dataset, by default replacing all of an earlier one.
+
+    `is_mart` says that it is an aggregate, whose files should be few; see `gather_partitions`.
+    """
     writer = gather_partitions(table, partition_by, is_mart).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "static").parquet(path, mode)
 

@@ -1,7 +1,5 @@
 """Landing change events in bronze, where every delivered row is kept."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from cartlake.streaming.files import (
     read_event_files,
     well_formed,
 )
-from cartlake.streaming.replay import replay
+from cartlake.streaming.replay import replay_evenly
 
 
 def ingest_events(
@@ -35,12 +33,10 @@ def follow_bronze(bronze: DataFrame, bronze_dir: str) -> DataFrame:
     return well_formed(reader.schema(bronze.schema).parquet(bronze_dir)).drop("bronze_loaded_at")
 
 
-def stream_events_to_bronze(
-    spark: SparkSession, data_dir: str, restarts: Sequence[str] = ("2026-05-06T00:00:00Z",)
-) -> DataFrame:
+def stream_events_to_bronze(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Bronze after the stored flat feed has been replayed through `ingest_events`."""
     archive = read_table(spark, data_dir, "order_events")
-    return replay(archive, restarts, ingest_events).drop(UNPARSED)
+    return replay_evenly(archive, ingest_events, deliveries).drop(UNPARSED)
 
 
 PARSED_EVENTS_SQL = f"WITH {FLAT_FEED_SQL} SELECT * FROM feed"

@@ -1,6 +1,6 @@
 """Passing each change event on once, however often it is delivered."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans.change_feeds import ENVELOPE_FEED_SQL
 from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.files import drain_to_parquet, read_event_files, well_formed
-from cartlake.streaming.replay import replay
+from cartlake.streaming.replay import replay_evenly
 
 # The ids seen so far outgrow any heap, so they are kept in RocksDB.
 _STATE_ON_DISK = {
@@ -51,11 +51,10 @@ def forward_status_changes(spark: SparkSession, inbox: str, out_dir: str) -> Dat
     return drain_to_parquet(drop_redeliveries(events), out_dir, _STATE_ON_DISK)
 
 
-def stream_dedup_events(
-    spark: SparkSession, data_dir: str, restarts: Sequence[str] = ("2026-02-20T00:00:00Z",)
-) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The output after the stored envelopes have been replayed through `forward_status_changes`."""
-    return replay(read_table(spark, data_dir, "order_envelopes"), restarts, forward_status_changes)
+    archive = read_table(spark, data_dir, "order_envelopes")
+    return replay_evenly(archive, forward_status_changes, deliveries)
 
 
 DISTINCT_STATUS_CHANGES_SQL = f"""WITH {ENVELOPE_FEED_SQL}

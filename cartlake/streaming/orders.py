@@ -1,7 +1,5 @@
 """Streaming jobs that keep the current orders, and totals over them, up to date."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import without_deletes
@@ -15,7 +13,7 @@ from cartlake.sources.parquet import store
 from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.bronze import follow_bronze, ingest_events
 from cartlake.streaming.files import read_event_files, well_formed
-from cartlake.streaming.replay import replay
+from cartlake.streaming.replay import replay_evenly
 from cartlake.streaming.state import update_state
 
 
@@ -26,13 +24,9 @@ def track_orders(spark: SparkSession, inbox: str, state_dir: str) -> DataFrame:
     return without_deletes(state).select("order_id", *ORDER_FIELDS, "event_id", "event_ts")
 
 
-def stream_order_state(
-    spark: SparkSession,
-    data_dir: str,
-    restarts: Sequence[str] = ("2026-02-01T00:00:00Z", "2026-03-01T00:00:00Z"),
-) -> DataFrame:
+def stream_order_state(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """The live orders after the stored envelopes have been replayed through `track_orders`."""
-    return replay(read_table(spark, data_dir, "order_envelopes"), restarts, track_orders)
+    return replay_evenly(read_table(spark, data_dir, "order_envelopes"), track_orders, deliveries)
 
 
 TRACKED_ORDERS_SQL = f"""WITH {ENVELOPE_FEED_SQL}
@@ -55,8 +49,6 @@ def run_order_stream(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame
     return store(city_status_totals(orders), f"{out_dir}/gold/city_status_totals")
 
 
-def order_stream_job(
-    spark: SparkSession, data_dir: str, restarts: Sequence[str] = ("2026-05-06T00:00:00Z",)
-) -> DataFrame:
+def order_stream_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The published totals after the flat feed has been replayed through `run_order_stream`."""
-    return replay(read_table(spark, data_dir, "order_events"), restarts, run_order_stream)
+    return replay_evenly(read_table(spark, data_dir, "order_events"), run_order_stream, deliveries)

@@ -1,18 +1,20 @@
 """Replaying an archived feed through a streaming job, for instance to rebuild its output."""
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.evaluation import evaluated_once
 from cartlake.functions.times import parse_instant
 from cartlake.sources.json_lines import write_json_lines
 from cartlake.sources.workspace import Workspace
 
-StreamJob = Callable[..., DataFrame]
+StreamJob = Callable[[SparkSession, str, str], DataFrame]
 
 
-def replay(archive: DataFrame, restarts: Sequence[str], job: StreamJob) -> DataFrame:
+def replay(archive: DataFrame, job: StreamJob, restarts: Sequence[datetime]) -> DataFrame:
     """Deliver archived events, unchanged, as files and return the job's final result.
 
     `restarts` are ascending instants at which one delivery ends and the next begins, by
@@ -22,11 +24,18 @@ def replay(archive: DataFrame, restarts: Sequence[str], job: StreamJob) -> DataF
     spark = archive.sparkSession
     workspace = Workspace(spark)
     inbox, out_dir = workspace.path("inbox"), workspace.path("output")
-    arrival = parse_instant("ingest_ts")
-    ends = [F.lit(restart).cast("timestamp") for restart in restarts]
-    early = [F.when(arrival < end, place) for place, end in enumerate(ends)]
+    timed = archive.withColumn("_arrival", evaluated_once(parse_instant("ingest_ts")))
+    early = [F.when(F.col("_arrival") < restart, place) for place, restart in enumerate(restarts)]
     delivery = F.coalesce(*early, F.lit(len(restarts)))
     for place in range(len(restarts) + 1):
-        write_json_lines(archive.where(delivery == place), inbox, mode="append")
+        write_json_lines(timed.where(delivery == place).drop("_arrival"), inbox, mode="append")
         result = job(spark, inbox, out_dir)
     return result
+
+
+def replay_evenly(archive: DataFrame, job: StreamJob, deliveries: int) -> DataFrame:
+    """`replay` in a number of deliveries of about equal size."""
+    arrivals = archive.select(F.unix_seconds(parse_instant("ingest_ts")).alias("second"))
+    shares = [place / deliveries for place in range(1, deliveries)]
+    seconds = arrivals.approxQuantile("second", shares, relativeError=0.01)
+    return replay(archive, job, [datetime.fromtimestamp(second, UTC) for second in seconds])

@@ -1,6 +1,7 @@
 """Final totals per window of event time, closed by a watermark."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.files import drain_to_parquet, read_event_files, well_formed
 from cartlake.streaming.replay import replay
 
-_MIDNIGHTS = ("2026-05-05T00:00:00Z", "2026-05-06T00:00:00Z", "2026-05-07T00:00:00Z")
+_MIDNIGHTS = tuple(datetime(2026, 5, day, tzinfo=UTC) for day in (5, 6, 7))
 
 
 def emit_closed_windows(
@@ -37,10 +38,10 @@ def emit_closed_windows(
 
 
 def stream_watermark_windows(
-    spark: SparkSession, data_dir: str, restarts: Sequence[str] = _MIDNIGHTS
+    spark: SparkSession, data_dir: str, restarts: Sequence[datetime] = _MIDNIGHTS
 ) -> DataFrame:
     """The windows that close when the stored flat feed is replayed one day at a time."""
-    return replay(read_table(spark, data_dir, "order_events"), restarts, emit_closed_windows)
+    return replay(read_table(spark, data_dir, "order_events"), emit_closed_windows, restarts)
 
 
 CLOSED_WINDOWS_SQL = f"""WITH {FLAT_FEED_SQL},

@@ -72,6 +72,14 @@ def test_plain_text_files_keep_their_names(spark, tmp_path):
     assert_rows(lines, [("a b+c%20.csv", "one"), ("a b+c%20.csv", " two ")])
 
 
+def test_raw_lines_are_written_in_order(table, tmp_path):
+    rows = [(f"a{number % 2}", 100 - number, str(number)) for number in range(100)]
+    lines = table(rows, "file_name STRING, line_no BIGINT, line STRING")
+    raw_lines.write_raw_lines(lines, str(tmp_path / "raw"))
+    (part,) = (tmp_path / "raw" / "file_name=a0").glob("part-*")
+    assert part.read_text().split() == [str(number) for number in range(98, -1, -2)]
+
+
 def test_partition_values_survive_as_text(table, tmp_path):
     rows = [(text or None, place) for place, text in enumerate(TEXTS)]
     assert_rows(parquet.store(table(rows, "city STRING, n INT"), str(tmp_path), ["city"]), rows)

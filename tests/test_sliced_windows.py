@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartlake.operators import windows
 from cartlake.operators.windows import SlicedWindow
 from cartlake.session import overridden
 from tests.support import assert_rows, final_plan
@@ -60,7 +61,8 @@ def test_all_window_functions_match_brute_force(table, values):
 
 
 @pytest.mark.parametrize("partitions", [1, 2000])
-def test_a_whole_table_is_numbered_without_gaps_at_any_width(spark, partitions):
+def test_a_whole_table_is_numbered_without_gaps_at_any_width(spark, monkeypatch, partitions):
+    monkeypatch.setattr(windows, "MIN_SLICE_ROWS", 1)
     with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
         numbered = SlicedWindow.over(spark.range(20_000), [], [-F.col("id")]).with_row_number("n")
     assert numbered.result().where("n + id = 20000").count() == 20_000

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -92,8 +93,9 @@ def test_compaction_keeps_every_row_and_its_source(spark, tmp_path):
         size = sum((target / name).stat().st_size for name in data_files(target))
         assert rows_of(layout.file_stats(spark, str(target))) == [(expected_files, size)]
     assert data_files(source) == before
-    with pytest.raises(ValueError, match="must not replace"):
-        layout.compact(spark, str(source), str(tmp_path), "id BIGINT")
+    for overlapping in (tmp_path, source, source / "inside"):
+        with pytest.raises(ValueError, match="apart from its source"):
+            layout.compact(spark, str(source), str(overlapping), "id BIGINT")
 
 
 def test_files_are_counted_per_partition(spark, table, tmp_path):
@@ -112,12 +114,14 @@ def test_one_key_is_read_from_one_bucket(spark, tmp_path):
     assert (scan_metric(found, "numFiles"), len(data_files(tmp_path))) == (2, 8)
 
 
-def test_a_clustered_lookup_skips_most_rows(spark):
+def test_clustered_files_are_sorted_and_a_lookup_skips_most_rows(spark, tmp_path):
     rows = spark.range(8_000).selectExpr("id % 1000 AS key", "id")
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = layout.store_clustered(rows, ["key"], tiebreak=["id"]).where("key = 5")
+        found = layout.store_clustered(rows, ["key"], str(tmp_path), ["id"]).where("key = 5")
     assert [tuple(row) for row in found.collect()] == [(5,)] * 8
     assert scan_metric(found, "numOutputRows") < 2_500
+    stored = [pq.read_table(tmp_path / name)["key"] for name in sorted(data_files(tmp_path))]
+    assert [key.as_py() for keys in stored for key in keys] == sorted(list(range(1_000)) * 8)
 
 
 @pytest.fixture(scope="module")

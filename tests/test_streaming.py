@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartlake.sources.tables import read_table
 from cartlake.streaming import bronze, dedup, orders, windows
+from cartlake.streaming.replay import replay_evenly
 from cartlake.streaming.state import StateTable
 from tests.support import assert_rows, data_files
 
@@ -53,6 +55,13 @@ def test_a_file_with_an_old_modification_time_is_still_read(feed):
     assert_rows(feed.run(bronze.ingest_events).select("event_id"), [("a",), ("b",)])
 
 
+def test_a_replay_restarts_the_job_after_each_of_its_even_deliveries(spark, shop_dir):
+    archive, seen = read_table(spark, shop_dir, "order_events"), []
+    replay_evenly(archive, lambda _, inbox, __: seen.append(spark.read.text(inbox).count()), 3)
+    assert seen == pytest.approx([archive.count() * part / 3 for part in (1, 2, 3)], rel=0.05)
+    assert seen[-1] == archive.count()
+
+
 def test_windows_close_once_and_the_watermark_survives_restarts(feed):
     def run(*lines):
         return feed.run(windows.emit_closed_windows, *lines).select("window_start", "events_cnt")
