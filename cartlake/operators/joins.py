@@ -7,12 +7,15 @@ execution splits the partition of a hot key over many tasks.
 
 from collections.abc import Iterable
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Kind = Literal["inner", "left", "left_semi"]
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: Kind = "inner") -> DataFrame:
     """Add to `facts` the columns of a dimension that has one row per key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
@@ -20,6 +23,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     grouping by the key afterwards, is enough to prevent it. So the join is on `greatest(key,
     key)`: the same value, but not a column whose partitioning Spark could share with them.
     """
+    if how != "left":
+        facts = facts.where(F.isnotnull(key))
     same_key = F.greatest(key, key) == F.greatest("_key", "_key")
     return facts.join(dimension.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
 
@@ -42,7 +47,7 @@ def unused(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
 
 def orphans(facts: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The non-null keys that `parent` lacks, each with `rows_cnt`, the facts that use it."""
-    uses = facts.dropna(subset=key).groupBy(key).agg(F.count("*").alias("rows_cnt"))
+    uses = facts.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("rows_cnt"))
     return uses.join(parent.select(key).distinct(), key, "left_anti")
 
 

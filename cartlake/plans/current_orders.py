@@ -66,7 +66,7 @@ def cancellations_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return (
         read_current_orders(spark, data_dir)
-        .dropna(subset="order_ts")
+        .where("order_ts IS NOT NULL")
         .groupBy(F.col("order_ts").cast("date").alias("order_date"))
         .agg(
             F.expr("count(*) AS orders_cnt"),

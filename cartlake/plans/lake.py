@@ -28,7 +28,7 @@ def newest_orders(versions: DataFrame) -> DataFrame:
 
     Versions without a user are dropped first, so that they never hide an older valid one.
     """
-    return latest(versions.dropna(subset="user_id"), ["order_id"], NEWEST_VERSION)
+    return latest(versions.where("user_id IS NOT NULL"), ["order_id"], NEWEST_VERSION)
 
 
 def first_export(versions: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def test_a_report_reads_each_table_once_and_only_the_columns_it_needs(spark, sho
         "product_id:bigint,price:double",
         "user_id:bigint",
     ]
-    assert "GreaterThan(quantity,0)" in plan
+    assert "GreaterThan(quantity,0), IsNotNull(product_id)" in plan
 
 
 def test_a_top_list_sorts_no_whole_table(spark, shop_dir):
