@@ -118,7 +118,8 @@ def lakehouse_quality_gate(
 ) -> DataFrame:
     """The report of `publish_gold` when products without a category are not relabelled."""
     silver = lake.clean_lake(lake.read_raw_lake(spark, data_dir))
-    gold = publish_gold(silver, output_path(spark, out_dir))
+    with cached(silver.orders, silver.order_items):
+        gold = publish_gold(silver, output_path(spark, out_dir))
     return gold.report.withColumn("published", F.lit(gold.published))
 
 
