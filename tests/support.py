@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cartlake.sources.tables import SCHEMAS
-
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at a scale such as `sf0.01`."""
@@ -21,11 +19,10 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
     """Run DuckDB SQL with every table of a folder as a view."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(tables_dir) / f"{name}.parquet"
+        for path in Path(tables_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            if name in sql:
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql))
 
 
