@@ -1,6 +1,6 @@
 """DataFrame steps that the text operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from cartlake.llm.arrays import budgeted
 from cartlake.session import overridden
-from cartlake.sources.parquet import read_parquet
 from cartlake.sources.workspace import Workspace
 
 CHUNK_BYTES = 2 * 2**20
@@ -23,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(table: DataFrame) -> str:
+    """A name for a temporary column that clashes with none of the table's."""
+    return "_" * (max(map(len, table.columns)) + 1)
+
+
 def valid_text(name: str) -> Column:
     """A text column in which bytes that are not UTF-8 have become U+FFFD."""
     return F.make_valid_utf8(F.col(quoted(name)).cast("string"))
@@ -33,30 +37,40 @@ def byte_sizes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
 
 
-def with_fields(table: DataFrame, struct: Column, names: list[str]) -> DataFrame:
-    """Append the fields of a struct, evaluated once per row, replacing columns of their names."""
-    return table.select(*map(quoted, table.drop(*names).columns), F.inline(F.array(struct)))
+def unpack_row(table: DataFrame, /, **columns: Column) -> DataFrame:
+    """The fields of the struct `row`, with `columns` added or put in place of their namesakes.
+
+    An operator carries its input in that struct so that no name clashes with its own columns.
+    """
+    row = F.col("row")
+    for name, value in columns.items():
+        row = row.withField(quoted(name), value)
+    return table.select(row.alias("row")).select("row.*")
 
 
 def annotate(
     docs: DataFrame,
     text_col: str,
-    compute: Callable[[pa.Array], pa.StructArray],
+    compute: Callable[..., pa.StructArray],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
+    further_inputs: Sequence[str] = (),
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from each text, without a shuffle.
 
-    `compute` gets whole texts, about `chunk_bytes` at a time, which bounds its memory. Only the
-    text crosses into Python. Columns of `docs` that have the name of a new one are replaced.
+    `compute` gets whole texts, about `chunk_bytes` at a time, which bounds its memory, followed by
+    any `further_inputs`. Only those cross into Python. Columns of `docs` that have the name of a
+    new one are replaced.
     """
     fields = StructType.fromDDL(schema)
 
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        chunks = budgeted(byte_sizes(texts), chunk_bytes)
-        return pa.concat_arrays([compute(texts[chunk]) for chunk in chunks])
+    def by_chunk(*columns: pa.Array) -> pa.Array:
+        chunks = budgeted(byte_sizes(columns[0]), chunk_bytes)
+        return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in chunks])
 
-    return with_fields(docs, F.arrow_udf(by_chunk, fields)(valid_text(text_col)), fields.names)
+    computed = F.arrow_udf(by_chunk, fields)(valid_text(text_col), *further_inputs)
+    # Spark pushes no filter through a generator, so a filter on a new column reruns nothing.
+    return docs.select(*map(quoted, docs.drop(*fields.names).columns), F.inline(F.array(computed)))
 
 
 def materialize(table: DataFrame, options: dict[str, str | int] | None = None) -> DataFrame:
@@ -69,4 +83,4 @@ def materialize(table: DataFrame, options: dict[str, str | int] | None = None) -
     path = Workspace(spark).path("table")
     with overridden(spark, _FREE_SHUFFLE_FILES):
         table.write.options(**{"compression": "zstd", **(options or {})}).parquet(path)
-    return read_parquet(spark, path, table.schema)
+    return spark.read.schema(table.schema).parquet(path)

@@ -4,17 +4,22 @@ Every function takes a session and the folder of the tables. A constant ending i
 result of the function above it for DuckDB.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.llm.decontamination import find_contamination
+from cartlake.llm.language_id import identify_languages, learn_languages
 from cartlake.llm.language_model import score_documents
+from cartlake.llm.mixing import cycling_weights, plan_mix
 from cartlake.llm.near_duplicates import jaccard_join
 from cartlake.llm.substrings import remove_repeated_passages
 from cartlake.llm.tables import read_table
+from cartlake.llm.token_counts import Tokenizer, count_tokens, length_histogram
+from cartlake.llm.toxicity import learn_toxicity, score_toxicity
+from cartlake.llm.vector_search import quantize, top_inner_products
 
-
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_SCORE = 0.7
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +27,147 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_texts(spark, data_dir))
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
-    cut = remove_repeated_passages(_texts(spark, data_dir), window=35)
-    kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    cut = remove_repeated_passages(_texts(spark, data_dir))
+    kept = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(kept, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+KEPT_WORDS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT *, count(*) OVER ahead AS size, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), judged AS (
+    SELECT *, size = 35 AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows
+), marked AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM texts LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
+def token_length_histogram(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """The documents of each encoded length, and the tokens that this context limit would keep."""
+    counted = count_tokens(_texts(spark, data_dir), Tokenizer.from_file(tokenizer_path))
+    return length_histogram(counted)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a trigram model of all other documents predicts each document."""
     return score_documents(_texts(spark, data_dir)).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other embeddings with the highest quantised inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", quantize("embedding"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_inner_product(query.vector, other.vector)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and its spans. A quarter is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    identified = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
+    n_spans = F.size("spans").alias("n_spans")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", n_spans)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. A third is held out from learning."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(1, of=3)
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("sentences").alias("n_offending_sentences"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document quotes the benchmark, and a digest of the items that it quotes."""
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts WHERE doc_id IS NOT NULL
+), ahead AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM words
+), windows AS (
+    SELECT item_id::VARCHAR AS item, words[start : start + 12] AS passage
+    FROM texts, unnest(range(1, greatest(len(words) - 11, 2))) AS starts(start)
+    WHERE doc_id IS NULL AND len(words) > 0
+), passages AS (
+    SELECT doc_id, place, words[1 : size] AS passage
+    FROM ahead, (SELECT DISTINCT len(passage) AS size FROM windows)
+), hits AS (
+    SELECT doc_id, item, unnest(range(place, place + len(passage))) AS place
+    FROM passages JOIN windows USING (passage)
+)
+SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
+    count(DISTINCT item) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id, n_words
+"""
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import bounds_of, budgeted
-from cartlake.llm.frames import byte_sizes, materialize, quoted, valid_text
+from cartlake.llm.frames import byte_sizes, materialize, quoted, unpack_row, valid_text
 from cartlake.llm.words import joined_bytes
 
 SHARD_BYTES = 4 * 2**20
@@ -135,10 +135,8 @@ class ShardedCorpus:
             return pa.table({"text": shard.texts, "row": shard.documents["row"]} | compute(shard))
 
         results = self.map(with_rows, f"{self.document_schema}, {schema}", replies)
-        row = F.col("row").withField(quoted(self.text_col), F.col("text"))
-        for name in results.columns[2:]:
-            row = row.withField(name, F.col(name))
-        return results.select(row.alias("row")).select("row.*")
+        added = {name: F.col(name) for name in results.drop("text", "row").columns}
+        return unpack_row(results, **{self.text_col: F.col("text")} | added)
 
 
 def answer(requests: DataFrame, key_type: str = "uint64") -> DataFrame:

@@ -50,22 +50,25 @@ def packed_bytes(data: bytes, starts: np.ndarray, sizes: np.ndarray | int) -> np
 class Words:
     """The words of a batch of texts, numbered through from the first text to the last.
 
-    Word `i` is `data[starts[i]:ends[i]]`. Text `t` has the words from `bounds[t]` up to
-    `bounds[t + 1]`, and the bytes from `byte_bounds[t]` up to `byte_bounds[t + 1]`.
+    Word `i` is `data[starts[i]:ends[i]]` and of class `classes[i]`. Text `t` has the words from
+    `bounds[t]` up to `bounds[t + 1]`, and likewise the bytes between its `byte_bounds`.
     """
 
     data: bytes
     byte_bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    classes: np.ndarray
     bounds: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array | pa.ChunkedArray, rule: WordRule = between_blanks) -> Self:
         """Cut texts into runs of bytes to which `rule` gives the same class, other than 0."""
         data, byte_bounds = joined_bytes(texts)
-        starts, ends = runs(rule(data), byte_bounds)
-        return cls(data, byte_bounds, starts, ends, np.searchsorted(starts, byte_bounds))
+        classes = rule(data)
+        starts, ends = runs(classes, byte_bounds)
+        bounds = np.searchsorted(starts, byte_bounds)
+        return cls(data, byte_bounds, starts, ends, classes[starts], bounds)
 
     def __len__(self) -> int:
         return len(self.starts)
