@@ -6,8 +6,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One RFC 4180 field. Possessive quantifiers keep very long fields off the regex engine's stack.
-_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# One CSV field, in which a quote is text unless it opens the field. Possessive quantifiers keep
+# very long fields off the regex engine's stack.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def whole_number(name: str) -> Column:

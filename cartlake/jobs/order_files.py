@@ -81,7 +81,7 @@ def conform_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSED_ORDER_LINES_SQL = r"""
 WITH split AS (
-    SELECT file_name, '("(?:[^"]|"")*"|[^,"]*)' AS field,
+    SELECT file_name, '("(?:[^"]|"")*"|[^,"][^,]*|)' AS field,
            '^' || field || repeat(',' || field, 4) || '$' AS record,
            regexp_matches(line, record) AS is_sound,
            [regexp_extract(line, record, 1), regexp_extract(line, record, 2),

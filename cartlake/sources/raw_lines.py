@@ -1,6 +1,7 @@
 """Unparsed text files, as a table of `file_name` and `line`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.functions.text import percent_decoded
 from cartlake.sources.parquet import gather_partitions
@@ -10,10 +11,13 @@ def write_raw_lines(lines: DataFrame, folder: str) -> None:
     """Write rows of `file_name`, `line_no` and `line` out as text.
 
     Each file becomes a folder `file_name=<name>` of parts, so that many tasks can write a huge
-    one. Lines are in order within each part.
+    one. Lines are in order within each part. A line that starts with U+FEFF gets an empty line
+    before it, since readers would strip that character from the start of a part.
     """
     ordered = gather_partitions(lines, ["file_name"]).sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    line = F.col("line")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    ordered.select("file_name", guarded.alias("line")).write.partitionBy("file_name").text(folder)
 
 
 def read_raw_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:

@@ -76,7 +76,8 @@ def test_whole_numbers_may_be_written_as_floats(evaluate):
 
 
 def test_csv_fields_agree_with_the_csv_module(evaluate):
-    expected = {"a,b": None, "a,b,c,d": None, 'a,"b,c': None, 'a,b"b,c': None, 'a,"b"b,c': None}
+    expected = {"a,b": None, "a,b,c,d": None, 'a,"b,c': None, 'a,"b"b,c': None}
+    expected['a,b"b,gift "x" card'] = ["a", 'b"b', 'gift "x" card']
     for fields in (["a", " b ", "c"], ["", "", ""], [",", '"', '"",'], ["x", 'y,"' * 50_000, ""]):
         line = io.StringIO()
         csv.writer(line, lineterminator="").writerow(fields)
