@@ -27,26 +27,28 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 def enrich_orders(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Add user details to an order CSV file."""
-    run_enrich_orders(spark, args.orders_csv, args.users_csv, args.out_dir)
+    run_enrich_orders(spark, args.orders_csv, args.users_csv, args.out_dir, args.multi_line)
     return True
 
 
 def daily_transactions(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load one day of transaction files, or backfill a range of days."""
     days = days_between(args.day, args.until or args.day)
-    outcome = run_daily_load(spark, args.raw_dir, args.processed_dir, days)
+    outcome = run_daily_load(
+        spark, args.raw_dir, args.processed_dir, days, multi_line=args.multi_line
+    )
     return not (outcome.failed or outcome.rejected)
 
 
 def batch_marts(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Turn the four shop CSV exports into a silver layer and three marts."""
-    run_batch_marts(spark, args.raw_dir, args.out_dir)
+    run_batch_marts(spark, args.raw_dir, args.out_dir, args.multi_line)
     return True
 
 
 def batch_and_cdc(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Build all batch layers and apply the order change feed."""
-    return not run_batch_and_cdc(spark, args.raw_dir, args.out_dir).failures
+    return not run_batch_and_cdc(spark, args.raw_dir, args.out_dir, args.multi_line).failures
 
 
 def lakehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -93,12 +95,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument)
         return command
 
-    add(enrich_orders, "orders_csv", "users_csv", "out_dir")
-    daily = add(daily_transactions, "raw_dir", "processed_dir")
+    def add_csv_job(run: Command, *arguments: str) -> argparse.ArgumentParser:
+        command = add(run, *arguments)
+        explanation = "quoted fields may hold line breaks; each file is then read by one task"
+        command.add_argument("--multi-line", action="store_true", help=explanation)
+        return command
+
+    add_csv_job(enrich_orders, "orders_csv", "users_csv", "out_dir")
+    daily = add_csv_job(daily_transactions, "raw_dir", "processed_dir")
     daily.add_argument("day", type=date.fromisoformat)
     daily.add_argument("--until", type=date.fromisoformat, help="the last day of a backfill")
-    add(batch_marts, "raw_dir", "out_dir")
-    add(batch_and_cdc, "raw_dir", "out_dir")
+    add_csv_job(batch_marts, "raw_dir", "out_dir")
+    add_csv_job(batch_and_cdc, "raw_dir", "out_dir")
     add(lakehouse, "data_dir", "out_dir")
     add(order_stream, "inbox", "out_dir")
     for command in (add(report, "name", "data_dir"), add(sql, "statement", "data_dir")):

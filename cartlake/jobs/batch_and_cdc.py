@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.jobs.batch_marts import Mart, check_silver, core_marts, publish_marts, read_exports
-from cartlake.jobs.layers import store_layer, write_csv_layer
+from cartlake.jobs.layers import store_layer, store_silver, write_csv_layer
 from cartlake.operators import changes, quality
 from cartlake.operators.joins import stack
 from cartlake.plans.change_feeds import ORDER_FIELDS, order_changes
 from cartlake.plans.current_orders import status_payment_totals
-from cartlake.plans.shop import Shop, clean_shop, order_totals, read_raw_shop
+from cartlake.plans.shop import Shop, order_totals, read_raw_shop
 from cartlake.session import cached, run_together
 from cartlake.sources.json_lines import write_json_lines
 from cartlake.sources.lineage import LINEAGE_COLUMNS, with_lineage
@@ -36,7 +36,9 @@ class Outcome(NamedTuple):
     failures: dict[str, int]
 
 
-def run_batch_and_cdc(spark: SparkSession, raw_dir: str, out_dir: str) -> Outcome:
+def run_batch_and_cdc(
+    spark: SparkSession, raw_dir: str, out_dir: str, multi_line: bool = False
+) -> Outcome:
     """Build `bronze`, `silver`, `gold` and `quality_report` under `out_dir`.
 
     `raw_dir` holds the four CSV exports and a folder `cdc_orders` of JSON-lines envelopes. Batch
@@ -44,7 +46,7 @@ def run_batch_and_cdc(spark: SparkSession, raw_dir: str, out_dir: str) -> Outcom
     """
     silver, (feed, state) = run_together(
         spark,
-        partial(_load_exports, spark, raw_dir, out_dir),
+        partial(_load_exports, spark, raw_dir, out_dir, multi_line),
         partial(_load_feed, spark, f"{raw_dir}/{FEED_FOLDER}", out_dir),
     )
     batch_orders = silver.orders.select("order_id", "order_ts", *ORDER_FIELDS).withColumn(
@@ -86,12 +88,12 @@ def check_current_orders(current: DataFrame, feed: DataFrame) -> DataFrame:
     return stack([quality.evaluate(current, key_checks), quality.evaluate(problems, feed_checks)])
 
 
-def _load_exports(spark: SparkSession, raw_dir: str, out_dir: str) -> Shop:
+def _load_exports(spark: SparkSession, raw_dir: str, out_dir: str, multi_line: bool) -> Shop:
     """Take the CSV exports through bronze, and return the stored silver layer."""
-    exports = Shop(*map(with_lineage, read_exports(spark, raw_dir)))
+    exports = Shop(*map(with_lineage, read_exports(spark, raw_dir, multi_line)))
     bronze = store_layer(exports, f"{out_dir}/bronze")
     rows = Shop(*(table.drop(*LINEAGE_COLUMNS) for table in bronze))
-    return store_layer(clean_shop(rows), f"{out_dir}/silver")
+    return store_silver(rows, f"{out_dir}/silver")
 
 
 def _load_feed(spark: SparkSession, inbox: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -113,4 +115,4 @@ def batch_and_cdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir),
         partial(write_json_lines, envelopes, f"{raw_dir}/{FEED_FOLDER}"),
     )
-    return run_batch_and_cdc(spark, raw_dir, workspace.path("output")).marts["current"]
+    return run_batch_and_cdc(spark, raw_dir, workspace.path("output"), True).marts["current"]

@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.jobs.layers import csv_paths, store_layer, write_csv_layer
+from cartlake.jobs.layers import csv_paths, store_silver, write_csv_layer
 from cartlake.operators import quality
 from cartlake.operators.joins import orphans, stack
 from cartlake.plans import sales_marts
-from cartlake.plans.shop import SHOP_TABLES, Shop, clean_shop, read_raw_shop
+from cartlake.plans.shop import SHOP_TABLES, Shop, read_raw_shop
 from cartlake.session import cached, run_together
 from cartlake.sources.csv_files import read_csv_export
 from cartlake.sources.parquet import store
@@ -54,10 +54,10 @@ class Mart(NamedTuple):
         return quality.evaluate(self.rows, checks)
 
 
-def read_exports(spark: SparkSession, raw_dir: str) -> Shop:
+def read_exports(spark: SparkSession, raw_dir: str, multi_line: bool = False) -> Shop:
     """The four CSV exports in a folder, conformed to their declared schemas."""
     reads = (
-        partial(read_csv_export, spark, path, SCHEMAS[table], OPTIONAL_COLUMNS)
+        partial(read_csv_export, spark, path, SCHEMAS[table], OPTIONAL_COLUMNS, multi_line)
         for path, table in zip(csv_paths(raw_dir), SHOP_TABLES)
     )
     return Shop(*run_together(spark, *reads))
@@ -111,12 +111,14 @@ def publish_marts(
     return {mart.name: rows for mart, rows in zip(marts, run_together(spark, *writes))}
 
 
-def run_batch_marts(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def run_batch_marts(
+    spark: SparkSession, raw_dir: str, out_dir: str, multi_line: bool = False
+) -> dict[str, DataFrame]:
     """Rebuild `silver` and `gold` under `out_dir`, and return the published marts by name.
 
     Raises `QualityError` if a check fails, in which case earlier marts stay as they were.
     """
-    silver = store_layer(clean_shop(read_exports(spark, raw_dir)), f"{out_dir}/silver")
+    silver = store_silver(read_exports(spark, raw_dir, multi_line), f"{out_dir}/silver")
     with core_marts(silver) as marts, cached(*(mart.rows for mart in marts)):
         quality.enforce(stack([check_silver(silver), *(mart.check() for mart in marts)]))
         return publish_marts(spark, marts, f"{out_dir}/gold")
@@ -128,10 +130,11 @@ def batch_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     There are no rows if the checks kept it from publishing.
     """
     workspace = Workspace(spark)
-    write_csv_layer(read_raw_shop(spark, data_dir), workspace.path("raw"))
+    raw_dir = workspace.path("raw")
+    write_csv_layer(read_raw_shop(spark, data_dir), raw_dir)
     no_rows = literal_table(spark, [], _STACKED_MARTS)
     try:
-        marts = run_batch_marts(spark, workspace.path("raw"), workspace.path("output"))
+        marts = run_batch_marts(spark, raw_dir, workspace.path("output"), multi_line=True)
     except quality.QualityError as error:
         logger.error("No marts were published. %s", error)
         return no_rows

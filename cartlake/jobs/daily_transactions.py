@@ -6,7 +6,7 @@ parts. Days are independent, so they can be loaded again, late, or in any order.
 
 import logging
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -69,15 +69,16 @@ def write_raw(transactions: DataFrame, raw_dir: str) -> None:
     write_csv(transactions, raw_dir, ["file_date"])
 
 
-def read_raw(spark: SparkSession, files: Mapping[date, str]) -> DataFrame:
+def read_raw(spark: SparkSession, files: Mapping[date, str], multi_line: bool = False) -> DataFrame:
     """The rows of some `raw_files`, each with the `file_date` that its path names.
 
     A garbled value fails the scan. Nulls are valid here, so turning it into one would hide it.
     """
     day = F.regexp_extract("_metadata.file_path", f".*/{_DAY_IN_NAME}", 1).cast("date")
     garbled = F.expr("IF(user_id IS NULL, NULL, raise_error('Not a user id: ' || user_id))")
-    rows = read_csv(spark, list(files.values()), _FILE_SCHEMA).select(day.alias("file_date"), "*")
-    return rows.withColumn("user_id", F.coalesce(whole_number("user_id"), garbled))
+    rows = read_csv(spark, list(files.values()), _FILE_SCHEMA, multi_line)
+    dated = rows.select(day.alias("file_date"), "*")
+    return dated.withColumn("user_id", F.coalesce(whole_number("user_id"), garbled))
 
 
 def read_processed(spark: SparkSession, processed_dir: str) -> DataFrame:
@@ -108,7 +109,12 @@ def check_days(transactions: DataFrame) -> DataFrame:
 
 
 def load_days(
-    spark: SparkSession, raw_dir: str, processed_dir: str, days: Iterable[date], retries: int = 2
+    spark: SparkSession,
+    raw_dir: str,
+    processed_dir: str,
+    days: Iterable[date],
+    retries: int = 2,
+    multi_line: bool = False,
 ) -> LoadReport:
     """Clean, check and publish the given days, replacing them and touching no others.
 
@@ -121,7 +127,7 @@ def load_days(
 
     def attempt(batch: Mapping[date, str]) -> None:
         try:
-            report.rejected |= _publish(spark, batch, processed_dir)
+            report.rejected |= _publish(read_raw(spark, batch, multi_line), batch, processed_dir)
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("Loading %d days failed", len(batch), exc_info=error)
             report.failed |= dict.fromkeys(batch, str(error))
@@ -142,16 +148,14 @@ def load_days(
     return report
 
 
-def _publish(
-    spark: SparkSession, files: Mapping[date, str], processed_dir: str
-) -> dict[date, list[str]]:
+def _publish(raw: DataFrame, days: Collection[date], processed_dir: str) -> dict[date, list[str]]:
     """Write the days that pass their checks, and return the failed checks of the others."""
-    cleaned = clean_transactions(read_raw(spark, files))
+    cleaned = clean_transactions(raw)
     with cached(cleaned):
         failed_checks = F.collect_list(F.expr("IF(violations > 0, check_name, NULL)"))
         outcomes = dict(check_days(cleaned).groupBy("file_date").agg(failed_checks).collect())
-        outcomes = {day: outcomes.get(day, ["output_not_empty"]) for day in files}
-        passed = F.col("file_date").isin([day for day in files if not outcomes[day]])
+        outcomes = {day: outcomes.get(day, ["output_not_empty"]) for day in days}
+        passed = F.col("file_date").isin([day for day in days if not outcomes[day]])
         replace_partitions(cleaned.where(passed), processed_dir, ["file_date"])
     return {day: sorted(failures) for day, failures in outcomes.items() if failures}
 
@@ -181,10 +185,11 @@ def run_daily_load(
     processed_dir: str,
     days: Iterable[date],
     remove: Callable[[str], None] | None = None,
+    multi_line: bool = False,
 ) -> LoadReport:
     """`load_days`, then `expire_raw` as of the last day. A file that failed to load is kept."""
     days = list(days)
-    report = load_days(spark, raw_dir, processed_dir, days)
+    report = load_days(spark, raw_dir, processed_dir, days, multi_line=multi_line)
     if days:
         files = raw_files(spark, raw_dir)
         settled = {day: path for day, path in files.items() if day not in report.failed}
@@ -206,7 +211,7 @@ def daily_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     processed_dir = workspace.path("processed")
     if delivered := raw_files(spark, raw_dir):
         days = days_between(min(delivered), max(delivered))
-        run_daily_load(spark, raw_dir, processed_dir, days, workspace.remove)
+        run_daily_load(spark, raw_dir, processed_dir, days, workspace.remove, multi_line=True)
     return read_processed(spark, processed_dir)
 
 
@@ -251,7 +256,7 @@ def raw_retention(spark: SparkSession, data_dir: str, as_of: date | None = None)
     as_of = as_of or max(files, default=date.today())
 
     def stored_rows(name: str) -> DataFrame:
-        raw = read_raw(spark, raw_files(spark, raw_dir))
+        raw = read_raw(spark, raw_files(spark, raw_dir), multi_line=True)
         return raw.groupBy("file_date").agg(F.count("*").alias(name))
 
     before = store(stored_rows("rows_before"), workspace.path("rows_before"))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import parse_local_time
+from cartlake.operators.counters import RowCounter
 from cartlake.operators.joins import lookup
 from cartlake.session import run_together
-from cartlake.sources.csv_files import read_csv, read_csv_inferred, write_csv
+from cartlake.sources.csv_files import read_csv_inferred, read_written_csv, write_csv
 from cartlake.sources.tables import read_table
 from cartlake.sources.workspace import Workspace
 
@@ -34,34 +35,25 @@ def with_user_details(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def run_enrich_orders(
-    spark: SparkSession, orders_path: str, users_path: str, out_path: str
+    spark: SparkSession, orders_path: str, users_path: str, out_path: str, multi_line: bool = False
 ) -> DataFrame:
     """Write the orders that have an amount `with_user_details`, and return them as read back.
 
     Column types are inferred. Raises `FileNotFoundError` if an input is missing.
     """
-    orders, users = run_together(
-        spark,
-        partial(read_csv_inferred, spark, orders_path, TEXT_COLUMNS),
-        partial(read_csv_inferred, spark, users_path, TEXT_COLUMNS),
-    )
-    output = with_user_details(orders.dropna(subset="amount"), users)
-    run_together(spark, partial(write_csv, output, out_path), partial(_log_counts, orders, users))
-    return read_csv(spark, out_path, output.schema)
-
-
-def _log_counts(orders: DataFrame, users: DataFrame) -> None:
-    per_buyer = orders.groupBy("user_id").agg(
-        F.count("*").alias("loaded"), F.count("amount").alias("kept")
-    )
-    per_user = users.groupBy("user_id").agg(F.count("*").alias("users"))
-    both = per_buyer.join(per_user, "user_id", "full")
-    totals = both.selectExpr("sum(loaded)", "sum(users)", "sum(kept)", "sum(nvl2(users, 0, kept))")
-    loaded, users_cnt, kept, unmatched = (total or 0 for total in totals.first())
-    logger.info("Loaded %d orders and %d users", loaded, users_cnt)
-    logger.info("%d orders are left after cleaning", kept)
-    if unmatched:
-        logger.warning("%d orders have no known user", unmatched)
+    read = partial(read_csv_inferred, spark, text_columns=TEXT_COLUMNS, multi_line=multi_line)
+    inputs = run_together(spark, partial(read, orders_path), partial(read, users_path))
+    orders, users = map(RowCounter, inputs)
+    known_users = users.rows.withColumn("_is_known", F.lit(True))
+    enriched = with_user_details(orders.rows.dropna(subset="amount"), known_users)
+    kept = RowCounter(enriched, unmatched=F.isnull("_is_known"))
+    output = kept.rows.drop("_is_known")
+    write_csv(output, out_path)
+    logger.info("Loaded %d orders and %d users", orders["all"], users["all"])
+    logger.info("%d orders are left after cleaning", kept["all"])
+    if kept["unmatched"]:
+        logger.warning("%d orders have no known user", kept["unmatched"])
+    return read_written_csv(spark, out_path, output.schema)
 
 
 def enrich_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +65,8 @@ def enrich_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark, partial(write_csv, orders, orders_path), partial(write_csv, users, users_path)
     )
-    output = run_enrich_orders(spark, orders_path, users_path, workspace.path("enriched"))
+    out_path = workspace.path("enriched")
+    output = run_enrich_orders(spark, orders_path, users_path, out_path, multi_line=True)
     declared = dict(with_user_details(orders, users).dtypes)
     return output.selectExpr(*(f"CAST({name} AS {declared[name]})" for name in output.columns))
 

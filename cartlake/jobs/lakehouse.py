@@ -15,7 +15,7 @@ from cartlake.operators.joins import stack
 from cartlake.plans import lake
 from cartlake.plans.shop import Shop
 from cartlake.session import cached, run_together
-from cartlake.sources.csv_files import read_csv
+from cartlake.sources.csv_files import read_written_csv
 from cartlake.sources.lineage import with_lineage
 from cartlake.sources.parquet import store
 from cartlake.sources.snapshots import Snapshots
@@ -39,8 +39,8 @@ def run_lakehouse(raw: Shop, out_dir: str) -> Gold:
     """
     spark = raw.orders.sparkSession
     write_csv_layer(raw, f"{out_dir}/bronze")
-    paths = csv_paths(f"{out_dir}/bronze")
-    bronze = Shop(*(read_csv(spark, path, table.schema) for path, table in zip(paths, raw)))
+    landed = zip(csv_paths(f"{out_dir}/bronze"), raw)
+    bronze = Shop(*(read_written_csv(spark, path, table.schema) for path, table in landed))
     silver = _store_silver(bronze._replace(orders=with_lineage(bronze.orders)), f"{out_dir}/silver")
     labelled = silver.order_items.withColumn("category", or_unknown("category"))
     return publish_gold(silver._replace(order_items=labelled), out_dir)

@@ -1,12 +1,18 @@
 """Writing the four tables of a shop as one layer."""
 
+import logging
 from functools import partial
 
-from cartlake.plans.shop import Shop
+from pyspark.sql import functions as F
+
+from cartlake.operators.counters import RowCounter
+from cartlake.plans.shop import REQUIRED_COLUMNS, Shop, clean_shop
 from cartlake.session import run_together
 from cartlake.sources.csv_files import write_csv
 from cartlake.sources.parquet import store
 
+logger = logging.getLogger(__name__)
+
 
 def csv_paths(folder: str) -> list[str]:
     """`users.csv`, `products.csv`, `orders.csv` and `order_items.csv` in a folder."""
@@ -23,3 +29,18 @@ def store_layer(shop: Shop, folder: str) -> Shop:
     """Write each table as Parquet under its name, and return the tables as stored."""
     writes = (partial(store, table, f"{folder}/{name}") for name, table in shop._asdict().items())
     return Shop(*run_together(shop.orders.sparkSession, *writes))
+
+
+def store_silver(raw: Shop, folder: str) -> Shop:
+    """`store_layer` of the cleaned tables, with a warning for each kind of missing key or time."""
+    counters = {
+        name: RowCounter(getattr(raw, name), **{column: F.isnull(column) for column in columns})
+        for name, columns in REQUIRED_COLUMNS.items()
+    }
+    counted = raw._replace(**{name: counter.rows for name, counter in counters.items()})
+    silver = store_layer(clean_shop(counted), folder)
+    for name, columns in REQUIRED_COLUMNS.items():
+        for column in columns:
+            if rows := counters[name][column]:
+                logger.warning("Dropped %d rows of %s without a usable %s", rows, name, column)
+    return silver

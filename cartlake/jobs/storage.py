@@ -14,13 +14,13 @@ from cartlake.plans.lake import ORDER_VERSIONS_SQL, read_silver_orders
 from cartlake.plans.shop import sales_by
 from cartlake.session import run_together
 from cartlake.sources import layout
-from cartlake.sources.csv_files import read_csv, write_csv
+from cartlake.sources.csv_files import read_written_csv, write_csv
 from cartlake.sources.json_lines import read_json_lines, write_json_lines
 from cartlake.sources.parquet import read_parquet, store, write_parquet
 from cartlake.sources.tables import ROW_ID, read_table
 from cartlake.sources.workspace import Workspace, output_path
 
-_FORMATS = {"csv": (write_csv, read_csv), "parquet": (write_parquet, read_parquet)}
+_FORMATS = {"csv": (write_csv, read_written_csv), "parquet": (write_parquet, read_parquet)}
 
 
 def parquet_filtered_read(
@@ -33,7 +33,7 @@ def parquet_filtered_read(
     orders = read_table(spark, data_dir, "lake_orders")
     workspace = Workspace(spark)
     write_csv(orders, workspace.path("csv"))
-    bronze = read_csv(spark, workspace.path("csv"), orders.schema)
+    bronze = read_written_csv(spark, workspace.path("csv"), orders.schema)
     converted = store(bronze, workspace.path("parquet"))
     wanted = (F.col("order_date") == day) & (F.col("status") == status)
     return converted.where(wanted).select("order_id", "order_date", "status")

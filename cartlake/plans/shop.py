@@ -17,6 +17,11 @@ CANCELLED_OR_RETURNED = ("cancelled", "returned")
 
 ORDER_COLUMNS = ("order_id", "user_id", "order_ts", "order_date", "status", "payment_method")
 LINE_COLUMNS = ("order_id", "product_id", "quantity")
+# Cleaning drops a row in which one of these is missing or could not be read.
+REQUIRED_COLUMNS = {
+    "orders": ("order_id", "user_id", "order_ts"),
+    "order_items": ("order_id", "product_id", "quantity"),
+}
 
 
 class Shop(NamedTuple):
@@ -56,25 +61,26 @@ def clean_shop(raw: Shop) -> Shop:
 
 
 def clean_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """The first submission of each order among those with a known user.
+    """The first submission of each order among those with an id, a time and a known user.
 
-    Users are checked first, so that a broken row never hides a later valid copy. The same join
+    Those are checked first, so that a broken row never hides a later valid copy. The same join
     brings along the user's labels, which spares marts a second one; Spark prunes unused labels.
     """
     labels = users.select("user_id", or_unknown("country"), or_unknown("marketing_channel"))
-    first = earliest(lookup(orders, labels, "user_id"), ["order_id"], ["order_ts"])
+    complete = orders.where("order_id IS NOT NULL AND order_ts IS NOT NULL")
+    first = earliest(lookup(complete, labels, "user_id"), ["order_id"], ["order_ts"])
     return first.withColumn("order_date", F.col("order_ts").cast("date"))
 
 
 def clean_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The lines with a positive quantity and a known product, with its labels and exact price.
+    """The lines with an order id, a positive quantity and a known product, labelled and priced.
 
     Equal lines all stay, because an order may list a product twice.
     """
     labels = products.select(
         "product_id", or_unknown("category"), "brand", money("price").alias("price")
     )
-    return lookup(lines.where("quantity > 0"), labels, "product_id")
+    return lookup(lines.where("order_id IS NOT NULL AND quantity > 0"), labels, "product_id")
 
 
 def order_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -1,23 +1,28 @@
 """Headed CSV in the RFC 4180 dialect. A path may name one file or a folder of parts.
 
-Commas, quotes, outer spaces, line breaks and microseconds all survive a write and a read.
+By default a record is one line. Lines may end in LF or CRLF, blank ones are skipped, and a file of
+any size is split over tasks. With `multi_line`, quoted fields may hold line breaks, records end in
+LF alone, and one task reads each file. That is the mode for the parts that `write_csv` makes, in
+which commas, quotes, outer spaces, line breaks and microseconds all survive.
 """
 
+import uuid
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from cartlake.functions.text import whole_number
 from cartlake.sources.filesystem import exists
 from cartlake.sources.parquet import gather_partitions
 
-SPLIT_FILES_ABOVE_BYTES = 32 * 2**20
-
 _DIALECT = {"header": True, "escape": '"'}
-# With a null marker that is no character, an empty field is null but `""` stays empty text.
-_KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
+_MULTI_LINE = {"multiLine": True, "lineSep": "\n"}
+# With a null marker that no field holds, an empty field is null but `""` stays empty text.
+_KEEP_EMPTY_TEXT = {"nullValue": uuid.uuid4().hex}
 
 
 def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -28,44 +33,61 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         compression="none",
+        lineSep=_MULTI_LINE["lineSep"],
         **_DIALECT,
     )
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 
 def read_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType | str
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    schema: StructType | str,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read files that must fit a schema; another header or a garbled value fails the scan."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = _reader(spark, paths).options(mode="FAILFAST", **_KEEP_EMPTY_TEXT)
+    reader = _reader(spark, paths, multi_line).options(mode="FAILFAST", **_KEEP_EMPTY_TEXT)
     return reader.schema(schema).csv(paths)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back exactly what `write_csv` wrote."""
+    return read_csv(spark, path, schema, multi_line=True)
+
+
 def read_csv_inferred(
-    spark: SparkSession, path: str, text_columns: Collection[str] = ()
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), multi_line: bool = False
 ) -> DataFrame:
-    """Read a file and infer its column types; empty text is null.
+    """Read a file and infer its column types; empty text is null, and a repeated header no row.
 
     `text_columns` are exempt from inference, which would turn a name such as `007` into 7.
     """
-    reader = _reader(spark, [path])
-    fields = [
-        StructField(field.name, StringType()) if field.name in text_columns else field
-        for field in reader.csv(path, inferSchema=True).schema
-    ]
-    return reader.schema(StructType(fields)).csv(path)
+    inferred = _reader(spark, [path], multi_line).csv(path, inferSchema=True).schema
+    texts = _without_headers(_reader(spark, [path], multi_line).csv(path))
+    typed = {
+        field.name: texts[place].try_cast(field.dataType)
+        for place, field in enumerate(inferred)
+        if field.name not in text_columns
+    }
+    return texts.withColumns(typed)
 
 
 def read_csv_export(
-    spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    optional: Collection[str] = (),
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a dirty export from another system and conform it to a schema.
 
-    Columns are found by name, a value that does not fit its type becomes null, and integers
-    may be written as `123.0`. An `optional` column is null if the export lacks it.
+    Columns are found by name, a repeated header is no row, a value that does not fit its type
+    becomes null, and integers may be written as `123.0`. An `optional` column is null if the
+    export lacks it.
     """
-    texts = _reader(spark, [path]).options(**_KEEP_EMPTY_TEXT).csv(path)
+    reader = _reader(spark, [path], multi_line).options(**_KEEP_EMPTY_TEXT)
+    texts = _without_headers(reader.csv(path))
     declared = StructType.fromDDL(schema)
     absent = set(declared.names) - set(texts.columns)
     if required := sorted(absent - set(optional)):
@@ -80,25 +102,13 @@ def _conformed(field: StructField) -> Column:
     return value.try_cast(field.dataType).alias(field.name)
 
 
-def _reader(spark: SparkSession, paths: list[str]) -> DataFrameReader:
-    if missing := [path for path in paths if not exists(spark, path)]:
-        raise FileNotFoundError(f"Input file not found: {', '.join(missing)}")
-    return spark.read.options(
-        multiLine=not _should_split(spark, paths), enforceSchema=False, **_DIALECT
-    )
-
+def _without_headers(texts: DataFrame) -> DataFrame:
+    """Drop the headers that are left inside a file when several were joined into one."""
+    matches = (texts[place].eqNullSafe(name) for place, name in enumerate(texts.columns))
+    return texts.where(~reduce(and_, matches, F.lit(True)))
 
-def _should_split(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether one file is large enough to hold up the job, and files can be cut at line breaks.
 
-    Spark reads each file in a single task if fields may hold line breaks. Where that hurts, the
-    files are first scanned for a line with an unclosed quote, and split if there is none.
-    """
-    files = spark.read.load(paths, "binaryFile").select("length")
-    if files.where(F.col("_metadata.file_size") > SPLIT_FILES_ABOVE_BYTES).isEmpty():
-        return False
-    largest, total = files.selectExpr("max(length)", "sum(length)").first()
-    if largest * spark.sparkContext.defaultParallelism < total:
-        return False
-    unclosed_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    return spark.read.text(paths).where(unclosed_quote).isEmpty()
+def _reader(spark: SparkSession, paths: list[str], multi_line: bool) -> DataFrameReader:
+    if missing := [path for path in paths if not exists(spark, path)]:
+        raise FileNotFoundError(f"Input file not found: {', '.join(missing)}")
+    return spark.read.options(enforceSchema=False, **_DIALECT, **_MULTI_LINE if multi_line else {})

@@ -58,6 +58,23 @@ def test_marts_are_published_and_survive_a_later_run_that_fails_its_checks(spark
     assert data_files(tmp_path / "gold") == published
 
 
+def test_rows_without_a_key_or_time_are_counted_and_block_nothing(spark, raw, tmp_path, caplog):
+    with (raw / "orders.csv").open("a", newline="") as orders:
+        orders.write(",1,2026-03-02 09:00:00,paid\ne,1,soon,paid\n")
+        orders.write("f,1,2026-03-02 09:00:00,cancelled\r\n")
+    with (raw / "order_items.csv").open("a") as lines:
+        lines.write(",1,1\n,1,1\ne,1,1\nf,1,1\n")
+    marts = batch_marts.run_batch_marts(spark, str(raw), str(tmp_path))
+    assert_rows(marts["daily"].select("date", "revenue"), [(MARCH_1, 20.8), (MARCH_2, 20.2)])
+    assert caplog.messages == [
+        "Dropped 1 rows of orders without a usable order_id",
+        "Dropped 1 rows of orders without a usable user_id",
+        "Dropped 1 rows of orders without a usable order_ts",
+        "Dropped 2 rows of order_items without a usable order_id",
+        "Dropped 1 rows of order_items without a usable product_id",
+    ]
+
+
 def test_a_second_run_takes_only_new_events_and_doubles_nothing(spark, raw, tmp_path):
     def run_with(name, *events):
         lines = [

@@ -1,6 +1,7 @@
 """CSV, JSON lines, raw text and Parquet. The corrupted text in here is made up for the tests."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,13 +15,14 @@ from tests.support import assert_rows, data_files, rows_of
 @pytest.mark.parametrize(
     ("write", "read"),
     [
-        (csv_files.write_csv, csv_files.read_csv),
+        (csv_files.write_csv, csv_files.read_written_csv),
         (json_lines.write_json_lines, json_lines.read_json_lines),
     ],
 )
 def test_text_formats_lose_nothing_and_replace_earlier_output(spark, table, tmp_path, write, read):
     moment = datetime(2026, 3, 8, 2, 30, 0, 123456)
-    values = [(text, moment, moment.replace(tzinfo=UTC), 0.1 + 0.2) for text in TEXTS]
+    texts = [*TEXTS, "\uffff", "ends in cr\r", "\n", "a"]
+    values = [(text, moment, moment.replace(tzinfo=UTC), 0.1 + 0.2) for text in texts]
     rows = table([*values, (None,) * 4], "a STRING, b TIMESTAMP_NTZ, c TIMESTAMP, d DOUBLE")
     for _ in range(2):
         write(rows, str(tmp_path))
@@ -54,16 +56,36 @@ def test_exports_are_conformed_by_column_name(spark, tmp_path):
         csv_files.read_csv_export(spark, str(tmp_path), schema)
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a,""b""', True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_fields_span_lines(
-    spark, tmp_path, monkeypatch, note, is_split
+@pytest.mark.parametrize("split_bytes", [2_000, 2**27])
+@pytest.mark.parametrize(
+    "read",
+    [csv_files.read_csv_inferred, partial(csv_files.read_csv_export, schema="id INT, note STRING")],
+    ids=["inferred", "export"],
+)
+def test_an_untidy_file_gives_the_same_rows_in_one_task_or_many(
+    spark, tmp_path, read, split_bytes
 ):
-    (tmp_path / "in.csv").write_text("id,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
-    monkeypatch.setattr(csv_files, "SPLIT_FILES_ABOVE_BYTES", 1_000)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
-        rows = csv_files.read_csv(spark, str(tmp_path), "id INT, note STRING")
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert_rows(rows, [(n, note.replace('""', '"')) for n in range(500)])
+    block = b'1,lf\n2,crlf\r\n\n   \nid,note\n3,12" pan\n4,"a,""b"""\r\n'
+    (tmp_path / "in.csv").write_bytes(b"id,note\r\n" + block * 200)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        rows = read(spark, str(tmp_path))
+        assert (rows.rdd.getNumPartitions() > 1) == (split_bytes == 2_000)
+        assert rows.dtypes == [("id", "int"), ("note", "string")]
+        assert_rows(rows, [(1, "lf"), (2, "crlf"), (3, '12" pan'), (4, 'a,"b"')] * 200)
+
+
+def test_fields_span_lines_only_on_request(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('id,note\n1,"two\nlines"\n')
+    read = partial(csv_files.read_csv_export, spark, str(tmp_path), "id INT, note STRING")
+    assert_rows(read(multi_line=True), [(1, "two\nlines")])
+    assert_rows(read(), [(1, "two"), (None, None)])
+
+
+def test_a_raw_line_keeps_its_byte_order_mark(spark, table, tmp_path):
+    lines = table([("a", 1, "\ufeffid"), ("a", 2, "1")], "file_name STRING, line_no INT, line STRING")
+    raw_lines.write_raw_lines(lines, str(tmp_path / "raw"))
+    stored = raw_lines.read_raw_lines(spark, str(tmp_path / "raw"), line_break="\n")
+    assert_rows(stored.where("line != ''"), [("a", "\ufeffid"), ("a", "1")])
 
 
 def test_plain_text_files_keep_their_names(spark, tmp_path):
