@@ -2,15 +2,26 @@
 
 Amounts arrive as doubles, whose sums depend on the order of addition. They are turned into
 decimals first and back into doubles last, so totals, ranks and thresholds repeat to the cent.
+A value of more than `DIGITS` digits is an error in any ANSI mode, never a null that sums skip.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Of the 38 digits that a decimal can have, this leaves ten for sums.
+DIGITS = 28
+
 
 def money(name: str) -> Column:
     """A column with at most two decimals, as an exact decimal."""
-    return F.col(name).cast("decimal(18,2)")
+    return _fitted(F.col(name), 2, F.isnotnull(name))
+
+
+def exact_product(left: Column, right: Column, scale: int = 2) -> Column:
+    """The product of two integer or decimal columns that have `scale` decimals between them."""
+    return _fitted(F.try_multiply(left, right), scale, left.isNotNull() & right.isNotNull())
 
 
 def exact_mean(amount: Column | str) -> Column:
@@ -19,16 +30,25 @@ def exact_mean(amount: Column | str) -> Column:
 
 
 def mean_in_cents(amount: Column | str) -> Column:
-    """Aggregate: the mean of decimal amounts to the cent, halves away from zero.
+    """Aggregate: the mean of decimal amounts to the cent, halves away from zero."""
+    return quotient_in_cents(F.sum(amount), F.count(amount))
 
-    `round(avg(x), 2)` would round twice and turn 1.00499996 into 1.01. Cutting the quotient
-    off after its third decimal keeps it on the right side of the half.
+
+def quotient_in_cents(total: Column, count: Column) -> Column:
+    """A decimal total divided by a count, to the cent, halves away from zero.
+
+    `round(total / count, 2)` would round twice and turn 1.00499996 into 1.01. Cutting the
+    quotient off after its third decimal keeps it on the right side of the half.
     """
-    thousandths = F.call_function("div", F.sum(amount) * 1000, F.count(amount))
-    return F.round(thousandths.cast("decimal(20,0)") / 1000, 2)
+    return F.round((total - total % (count * Decimal("0.001"))) / count, 2)
 
 
 def money_as_double(table: DataFrame) -> DataFrame:
     """Turn every decimal column into a double, the type in which marts publish money."""
     decimals = [name for name, dtype in table.dtypes if dtype.startswith("decimal")]
     return table.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def _fitted(value: Column, scale: int, is_given: Column) -> Column:
+    too_large = F.when(is_given, F.raise_error(f"An amount does not fit into {DIGITS} digits"))
+    return F.coalesce(value.try_cast(f"decimal({DIGITS},{scale})"), too_large)

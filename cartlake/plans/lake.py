@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import mean_in_cents, money, money_as_double
+from cartlake.functions.money import exact_product, mean_in_cents, money, money_as_double
 from cartlake.operators.dedup import latest
 from cartlake.operators.joins import lookup
 from cartlake.plans.shop import DIMENSIONS_SQL, Shop
@@ -93,10 +93,11 @@ def sales_fact(lake: Shop) -> DataFrame:
     """
     sold = lake.orders.where("status NOT IN ('cancelled', 'refunded')")
     orders = lookup(sold, lake.users.select("user_id", "city", "segment"), "user_id")
-    gross = F.expr("quantity * price")
+    gross = exact_product(F.col("quantity"), F.col("price"))
+    net = exact_product(gross, 1 - money("discount_pct"), scale=4)
     return (
         lookup(lake.order_items, orders, "order_id")
-        .withColumns({"gross_revenue": gross, "net_revenue": gross * (1 - money("discount_pct"))})
+        .withColumns({"gross_revenue": gross, "net_revenue": net})
         .select(*_FACT_COLUMNS)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.labels import or_unknown
-from cartlake.functions.money import money
+from cartlake.functions.money import exact_product, money
 from cartlake.operators.dedup import earliest
 from cartlake.operators.joins import lookup
 from cartlake.sources.tables import read_table
@@ -88,7 +88,7 @@ def order_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy("order_id", *per).agg(
         F.expr("count(*) AS lines_cnt"),
         F.expr("sum(quantity) AS items_cnt"),
-        F.expr("sum(quantity * price) AS revenue"),
+        F.sum(exact_product(F.col("quantity"), F.col("price"))).alias("revenue"),
     )
 
 

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cartlake.functions import labels, money, text, times
@@ -99,3 +100,18 @@ def test_means_are_rounded_once_with_halves_away_from_zero(spark, rows, odd_rows
     amounts = spark.range(rows).selectExpr(f"{sign} * IF(id < {odd_rows}, 1.01D, 1D) AS x")
     (found,) = amounts.select(money.mean_in_cents(money.money("x"))).first()
     assert found == (mean and Decimal(mean))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_huge_amounts_are_exact_or_an_error(table, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    amounts, amount = table([(1e17,), (5.0,), (None,)], "x DOUBLE"), money.money("x")
+    found = amounts.select(F.sum(amount), money.mean_in_cents(amount)).first()
+    assert tuple(found) == (10**17 + 5, Decimal(10**17 + 5) / 2)
+    too_large = [
+        amounts.select(F.sum(money.exact_product(amount, amount, scale=4))),
+        table([(1e26,), (5.0,)], "x DOUBLE").select(F.sum(amount)),
+    ]
+    for total in too_large:
+        with pytest.raises(SparkRuntimeException, match="does not fit"):
+            total.collect()
