@@ -1,5 +1,6 @@
 """A bag-of-words classifier: tokens, hashed term counts, and cross-validated regression."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 from itertools import product
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from cartlake.session import cached, run_together
 from cartlake.sources.tables import literal_table, read_table
 
+logger = logging.getLogger(__name__)
+
 FEATURE_SIZES = (10, 100, 1000)
 PENALTIES = (0.1, 0.01)
 MAX_ITERATIONS = 10
@@ -75,6 +78,11 @@ def training_vectors(labelled: DataFrame, sizes: Sequence[int] = FEATURE_SIZES)
     return with_term_counts(labelled, sizes).drop("text", "tokens")
 
 
+def roc_auc(scored: DataFrame) -> float:
+    """The area under the ROC curve of `rawPrediction` and `label`, with a point for every score."""
+    return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
+
+
 def cross_validate(
     vectors: DataFrame,
     sizes: Sequence[int] = FEATURE_SIZES,
@@ -93,13 +101,19 @@ def cross_validate(
     if len({cell.label for cell in cells}) < 2:
         return Tuning([], docs_cnt)
 
+    lopsided = [
+        held_out
+        for held_out in range(folds)
+        if len({(cell.fold == held_out, cell.label) for cell in cells}) < 4
+    ]
+    if lopsided:
+        logger.warning("Folds %s or their training rows lack a class; they score as chance", lopsided)
+
     def held_out_auc(size: int, penalty: float, held_out: int) -> float:
-        """Chance, if a class is missing from the training or from the held-out rows."""
-        if len({(cell.fold == held_out, cell.label) for cell in cells}) < 4:
+        if held_out in lopsided:
             return _CHANCE_AUC
         model = _fit_regression(vectors.where(fold != held_out), size, penalty)
-        scored = model.transform(vectors.where(fold == held_out))
-        return BinaryClassificationEvaluator().evaluate(scored)
+        return roc_auc(model.transform(vectors.where(fold == held_out)))
 
     def run_trial(size: int, penalty: float) -> Trial:
         scores = (held_out_auc(size, penalty, held_out) for held_out in range(folds))

@@ -163,3 +163,12 @@ def test_a_saved_classifier_ignores_case_and_word_order(table, tmp_path):
     variants = table([("fine lamp",), (" LAMP\nFine",)], "text STRING")
     first, second = text.score(model, variants).collect()
     assert first.probability == second.probability > 0.5
+
+
+def test_the_area_under_the_curve_is_exact_for_many_scores(table):
+    rng = np.random.default_rng(0)
+    labels = rng.integers(2, size=5_000)
+    scores = rng.normal(size=5_000) + labels
+    rows = table(zip(scores.tolist(), labels.tolist()), "rawPrediction DOUBLE, label INT")
+    ordered_pairs = np.mean(scores[labels == 1, None] > scores[labels == 0])
+    assert text.roc_auc(rows) == pytest.approx(ordered_pairs, abs=1e-12)
