@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,7 @@ from cartlake.sources.filesystem import resolve
 
 
 class Workspace:
-    """A new folder under `spark.checkpoint.dir`.
+    """A new folder under `spark.checkpoint.dir`; a local session without one uses a temporary one.
 
     Results are read from it lazily, so it lives until the application ends and is removed then.
     It is the only place where the library deletes anything.
@@ -47,5 +48,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
