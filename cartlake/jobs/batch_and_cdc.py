@@ -102,7 +102,7 @@ def _load_feed(spark: SparkSession, inbox: str, out_dir: str) -> tuple[DataFrame
     bronze = ingest_events(spark, inbox, bronze_dir, SCHEMAS["order_envelopes"])
     new_events = order_changes(follow_bronze(bronze, bronze_dir))
     state = update_state(new_events, f"{out_dir}/silver/order_state", "order_id")
-    return order_changes(well_formed(bronze)), state
+    return order_changes(well_formed(bronze)), state.read()
 
 
 def batch_and_cdc_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, such as a marker that some work is complete, unless it exists."""
+    filesystem, location = resolve(spark, path)
+    filesystem.createNewFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly under a folder; none if it does not exist."""
     filesystem, location = resolve(spark, folder)

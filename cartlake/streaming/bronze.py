@@ -8,6 +8,7 @@ from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.files import (
     MAX_BATCH_BYTES,
     UNPARSED,
+    counting_lines,
     drain_to_parquet,
     read_event_files,
     well_formed,
@@ -22,7 +23,7 @@ def ingest_events(
 
     Each file is read once across stops and restarts, so a run without new files adds nothing.
     """
-    events = read_event_files(spark, inbox, schema)
+    events = counting_lines(read_event_files(spark, inbox, schema))
     stamped = events.withColumn("bronze_loaded_at", F.current_timestamp())
     return drain_to_parquet(stamped, bronze_dir)
 

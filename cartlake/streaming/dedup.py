@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.plans.change_feeds import ENVELOPE_FEED_SQL
 from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.files import drain_to_parquet, read_event_files, well_formed
+from cartlake.streaming.quarantine import quarantine_broken_lines
 from cartlake.streaming.replay import replay_evenly
 
 # The ids seen so far outgrow any heap, so they are kept in RocksDB.
@@ -37,9 +38,12 @@ def drop_redeliveries(events: DataFrame) -> DataFrame:
 
 
 def forward_status_changes(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Append the status change of each envelope not seen before, and return all so far."""
-    envelopes = well_formed(read_event_files(spark, inbox, SCHEMAS["order_envelopes"]))
-    events = envelopes.selectExpr(
+    """Append the status change of each envelope not seen before, and return all so far.
+
+    Broken lines go to the quarantine.
+    """
+    schema = SCHEMAS["order_envelopes"]
+    events = well_formed(read_event_files(spark, inbox, schema)).selectExpr(
         "event_id",
         "entity_id",
         "op",
@@ -48,7 +52,9 @@ def forward_status_changes(spark: SparkSession, inbox: str, out_dir: str) -> Dat
         "before.status AS before_status",
         "after.status AS after_status",
     )
-    return drain_to_parquet(drop_redeliveries(events), out_dir, _STATE_ON_DISK)
+    forwarded = drain_to_parquet(drop_redeliveries(events), out_dir, _STATE_ON_DISK)
+    quarantine_broken_lines(spark, inbox, out_dir, schema)
+    return forwarded
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

@@ -1,15 +1,20 @@
 """Streams from and to folders of files, each run until the available input is drained."""
 
+import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartlake.functions.evaluation import evaluated_once
 from cartlake.operators.changes import with_parsed_times
 from cartlake.session import overridden
 from cartlake.sources.parquet import read_parquet
 
+logger = logging.getLogger(__name__)
+
 UNPARSED = "unparsed_line"
 MAX_BATCH_BYTES = 512 * 2**30
 
@@ -17,21 +22,43 @@ Settings = Mapping[str, str | int]
 
 # By default Spark silently skips a new file whose modification time is over a week behind.
 _ANY_AGE = "36500d"
+_KEEP_ALL_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": 2**31 - 1}
+_LINE_METRICS = "lines"
 
 
-def read_event_files(
+class LineCounts(NamedTuple):
+    """How many of the lines that one run read fitted the schema, and how many did not."""
+
+    accepted: int = 0
+    broken: int = 0
+
+
+def read_event_lines(
     spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """A stream of the change events in a folder of JSON-lines files, with parsed times.
+    """A stream with one row per non-blank line of a folder's JSON-lines files and its `source_file`.
 
     A backlog is taken in batches of `max_batch_bytes`, so that a failure loses only one of them.
     A line that does not fit the schema must not block the stream for good: it becomes a row
-    with its text in `unparsed_line`, which is null on all other rows.
+    with its text in `unparsed_line`, which is null on all other rows. Every field is checked,
+    so all consumers agree on which lines those are, whichever columns they use.
     """
-    reader = spark.readStream.schema(f"{schema}, {UNPARSED} STRING").option("maxFileAge", _ANY_AGE)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return with_parsed_times(reader.json(inbox, columnNameOfCorruptRecord=UNPARSED))
+    lines = reader.text(inbox).where("trim(value) != ''")
+    options = {"columnNameOfCorruptRecord": UNPARSED}
+    event = evaluated_once(F.from_json("value", f"{schema}, {UNPARSED} STRING", options))
+    parsed = lines.select(event.alias("event"), F.col("_metadata.file_path").alias("source_file"))
+    return parsed.where("event IS NOT NULL").select("event.*", "source_file")
+
+
+def read_event_files(
+    spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The change events of `read_event_lines`, with parsed times."""
+    lines = read_event_lines(spark, inbox, schema, max_batch_bytes)
+    return with_parsed_times(lines.drop("source_file"))
 
 
 def well_formed(events: DataFrame) -> DataFrame:
@@ -39,22 +66,39 @@ def well_formed(events: DataFrame) -> DataFrame:
     return events.where(F.isnull(UNPARSED)).drop(UNPARSED)
 
 
+def counting_lines(events: DataFrame) -> DataFrame:
+    """The same stream, for which `drain` will log and return its `LineCounts`."""
+    accepted, broken = F.count_if(F.isnull(UNPARSED)), F.count(UNPARSED)
+    return events.observe(_LINE_METRICS, accepted.alias("accepted"), broken.alias("broken"))
+
+
 def drain(
     spark: SparkSession, writer: DataStreamWriter, path: str, settings: Settings | None = None
-) -> None:
+) -> LineCounts:
     """Process all input that a stream has not seen yet, then stop.
 
     The checkpoint lies inside the output folder `path`, so that one is never kept or moved
     without the other. `settings` apply to this stream only, which copies them as it starts.
     """
     writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
-    with overridden(spark, settings or {}):
+    with overridden(spark, {**_KEEP_ALL_PROGRESS, **(settings or {})}):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    batches = (progress.observedMetrics.get(_LINE_METRICS) for progress in query.recentProgress)
+    counts = LineCounts(*map(sum, zip(*filter(None, batches))))
+    if any(counts):
+        level = logging.WARNING if counts.broken else logging.INFO
+        logger.log(level, "Accepted %d lines and kept %d broken ones in %s", *counts, path)
+    return counts
+
+
+def parquet_sink(stream: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends each row of a stream to a dataset exactly once."""
+    return stream.writeStream.format("parquet").option("path", path)
 
 
 def drain_to_parquet(stream: DataFrame, path: str, settings: Settings | None = None) -> DataFrame:
-    """Append a stream's new rows to a dataset exactly once, and return the whole dataset."""
+    """`drain` a stream into its `parquet_sink`, and return the whole dataset."""
     spark = stream.sparkSession
-    drain(spark, stream.writeStream.format("parquet").option("path", path), path, settings)
+    drain(spark, parquet_sink(stream, path), path, settings)
     return read_parquet(spark, path, stream.schema)

@@ -1,5 +1,7 @@
 """Streaming jobs that keep the current orders, and totals over them, up to date."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import without_deletes
@@ -9,19 +11,45 @@ from cartlake.plans.change_feeds import (
     city_status_totals,
     order_changes,
 )
-from cartlake.sources.parquet import store
+from cartlake.sources.filesystem import exists, touch
+from cartlake.sources.parquet import read_parquet, write_parquet
 from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.bronze import follow_bronze, ingest_events
-from cartlake.streaming.files import read_event_files, well_formed
+from cartlake.streaming.files import LineCounts, read_event_files, well_formed
+from cartlake.streaming.quarantine import quarantine_broken_lines, read_quarantine
 from cartlake.streaming.replay import replay_evenly
 from cartlake.streaming.state import update_state
 
 
+class TrackedFeed(NamedTuple):
+    """The live orders, all lines that were ever set aside, and the lines that this run read."""
+
+    orders: DataFrame
+    quarantine: DataFrame
+    lines: LineCounts
+
+
+def track_flat_orders(spark: SparkSession, inbox: str, state_dir: str) -> TrackedFeed:
+    """Apply the inbox's new flat events to the stored state, and quarantine its broken lines.
+
+    A broken line, even a delete, changes no order and never stops the stream.
+    """
+    schema = SCHEMAS["order_events"]
+    state = update_state(well_formed(read_event_files(spark, inbox, schema)), state_dir, "order_id")
+    lines = quarantine_broken_lines(spark, inbox, state_dir, schema)
+    return TrackedFeed(without_deletes(state.read()), read_quarantine(spark, state_dir), lines)
+
+
 def track_orders(spark: SparkSession, inbox: str, state_dir: str) -> DataFrame:
-    """Apply the inbox's new envelopes to the stored state, and return the live orders."""
-    envelopes = well_formed(read_event_files(spark, inbox, SCHEMAS["order_envelopes"]))
+    """Apply the inbox's new envelopes to the stored state, and return the live orders.
+
+    Broken lines go to the quarantine.
+    """
+    schema = SCHEMAS["order_envelopes"]
+    envelopes = well_formed(read_event_files(spark, inbox, schema))
     state = update_state(order_changes(envelopes), state_dir, "order_id")
-    return without_deletes(state).select("order_id", *ORDER_FIELDS, "event_id", "event_ts")
+    quarantine_broken_lines(spark, inbox, state_dir, schema)
+    return without_deletes(state.read()).select("order_id", *ORDER_FIELDS, "event_id", "event_ts")
 
 
 def stream_order_state(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
@@ -38,15 +66,19 @@ FROM last_envelopes WHERE op != 'delete'
 def run_order_stream(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
     """Take new flat events through bronze and silver, and publish totals by city and status.
 
-    Silver follows bronze as a second stream, so a run parses and sorts out only new events.
-    Writes `bronze/order_events`, `silver/order_state`, `silver/current_orders` and
-    `gold/city_status_totals` under `out_dir`, and returns the last.
+    Silver follows bronze as a second stream, so a run parses and stores only new events, and a
+    run without any writes nothing. `out_dir` gets `bronze/order_events`, the current orders in
+    `silver/order_state`, and `gold/city_status_totals`, which is returned.
     """
-    bronze_dir = f"{out_dir}/bronze/order_events"
+    bronze_dir, gold_dir = f"{out_dir}/bronze/order_events", f"{out_dir}/gold/city_status_totals"
     events = follow_bronze(ingest_events(spark, inbox, bronze_dir), bronze_dir)
     state = update_state(events, f"{out_dir}/silver/order_state", "order_id")
-    orders = store(without_deletes(state), f"{out_dir}/silver/current_orders")
-    return store(city_status_totals(orders), f"{out_dir}/gold/city_status_totals")
+    totals = city_status_totals(without_deletes(state.read()))
+    up_to_date = f"{gold_dir}/_after_batch_{state.last_batch()}"
+    if not exists(spark, up_to_date):
+        write_parquet(totals, gold_dir)
+        touch(spark, up_to_date)
+    return read_parquet(spark, gold_dir, totals.schema)
 
 
 def order_stream_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

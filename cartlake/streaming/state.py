@@ -50,6 +50,10 @@ class StateTable:
         """The latest event of every key, as of the last complete batch."""
         return latest_events(self._stored_events(), self.key)
 
+    def last_batch(self) -> int:
+        """The id of the last complete batch that had rows; -1 before the first."""
+        return max(self._complete_batches(), default=-1)
+
     def _stored_events(self) -> DataFrame:
         paths = []
         for batch_id, folder in sorted(self._complete_batches().items(), reverse=True):
@@ -69,8 +73,8 @@ class StateTable:
         return batches
 
 
-def update_state(events: DataFrame, path: str, key: str) -> DataFrame:
+def update_state(events: DataFrame, path: str, key: str) -> StateTable:
     """Apply a stream's new flat events to the `StateTable` at `path`, and return that table."""
     state = StateTable(events.sparkSession, path, key, events.schema)
     drain(state.spark, events.writeStream.foreachBatch(state.apply), path)
-    return state.read()
+    return state

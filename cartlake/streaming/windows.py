@@ -1,40 +1,60 @@
 """Final totals per window of event time, closed by a watermark."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.operators.changes import without_deletes
 from cartlake.plans.change_feeds import FLAT_FEED_SQL, window_metrics
 from cartlake.sources.tables import SCHEMAS, read_table
 from cartlake.streaming.files import drain_to_parquet, read_event_files, well_formed
+from cartlake.streaming.quarantine import quarantine_broken_lines
 from cartlake.streaming.replay import replay
 
 _MIDNIGHTS = tuple(datetime(2026, 5, day, tzinfo=UTC) for day in (5, 6, 7))
+_MICROSECOND = timedelta(microseconds=1)
+# More than the time from the year 1 to 1970.
+_ERA = timedelta(days=2_000 * 365)
 
 
 def emit_closed_windows(
     spark: SparkSession,
     inbox: str,
     out_dir: str,
-    length: str = "10 minutes",
-    lateness: str = "5 minutes",
+    length: timedelta = timedelta(minutes=10),
+    lateness: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """Append the totals of each window once, when it closes, and return all closed windows.
 
     A window closes when an event `lateness` past its end has been seen; what arrives for it
     afterwards is dropped. Deletes neither count nor move the watermark. Open windows and the
-    watermark are kept across restarts.
+    watermark are kept across restarts, and broken lines go to the quarantine.
 
     All new files form one batch, since the watermark of a part would drop rows of the rest.
     """
-    events = read_event_files(spark, inbox, SCHEMAS["order_events"], max_batch_bytes=None)
-    timed = without_deletes(well_formed(events)).dropna(subset="event_ts")
-    totals = window_metrics(timed.withWatermark("event_ts", lateness), length)
+    schema = SCHEMAS["order_events"]
+    events = read_event_files(spark, inbox, schema, max_batch_bytes=None)
+    # A watermark starts at 1970 and would drop older events, so time is moved by whole windows.
+    shift = length * ((_ERA + lateness) // length + 1)
+    timed = _moved(without_deletes(well_formed(events)).dropna(subset="event_ts"), shift, "event_ts")
+    totals = window_metrics(timed.withWatermark("event_ts", _interval(lateness)), _interval(length))
+    totals = _moved(totals, -shift, "window_start", "window_end")
     # Only partial totals of a few windows are shuffled, and each partition costs a state store.
     partitions = max(spark.sparkContext.defaultParallelism // 16, 2)
-    return drain_to_parquet(totals, out_dir, {"spark.sql.shuffle.partitions": partitions})
+    closed = drain_to_parquet(totals, out_dir, {"spark.sql.shuffle.partitions": partitions})
+    quarantine_broken_lines(spark, inbox, out_dir, schema)
+    return closed
+
+
+def _moved(table: DataFrame, by: timedelta, *instants: str) -> DataFrame:
+    moved = {name: F.timestamp_micros(F.unix_micros(name) + by // _MICROSECOND) for name in instants}
+    return table.withColumns(moved)
+
+
+def _interval(duration: timedelta) -> str:
+    return f"{duration // _MICROSECOND} microseconds"
 
 
 def stream_watermark_windows(

@@ -1,4 +1,4 @@
-"""Stops, restarts and replays. The corrupted line is made up for the test."""
+"""Stops, restarts and replays. The corrupted lines are made up for the tests."""
 
 import json
 import os
@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartlake.sources.tables import read_table
 from cartlake.streaming import bronze, dedup, orders, windows
+from cartlake.streaming.quarantine import read_quarantine
 from cartlake.streaming.replay import replay_evenly
 from cartlake.streaming.state import StateTable
 from tests.support import assert_rows, data_files
@@ -74,6 +75,36 @@ def test_windows_close_once_and_the_watermark_survives_restarts(feed):
     assert_rows(run(too_late, in_time, event("f", "09:25")), [(first, 1), (second, 2)])
 
 
+def test_a_window_before_1970_is_emitted(feed):
+    ancient = [event(year, "09:00", event_ts=f"{year}-12-31T23:55:00Z") for year in ("0001", "1969")]
+    closed = feed.run(windows.emit_closed_windows, *ancient, event("now", "09:00"))
+    expected = [(datetime(year, 12, 31, 23, 50), datetime(year + 1, 1, 1)) for year in (1, 1969)]
+    assert_rows(closed.select("window_start", "window_end"), expected)
+
+
+@pytest.mark.parametrize(
+    "job", [orders.track_orders, dedup.forward_status_changes, windows.emit_closed_windows]
+)
+def test_broken_lines_are_quarantined_once_and_reported(feed, job, caplog):
+    cut, mistyped = '{"event_id": "cut', event("b", "09:00", user_id="n/a", before=7)
+    feed.run(job, event("a", "09:00"), cut, "", mistyped)
+    feed.run(job)
+    source = f"file:{feed.inbox}/0.jsonl"
+    expected = [(cut, "invalid_json", source), (mistyped, "wrong_type", source)]
+    assert_rows(read_quarantine(feed.spark, str(feed.out)), expected)
+    (warning,) = caplog.messages
+    assert warning.startswith("Accepted 1 lines and kept 2 broken ones")
+
+
+def test_a_broken_delete_leaves_its_order_alive(feed):
+    delete = event("b", "10:00", order_id=1, op="d", user_id="n/a")
+    assert feed.run(orders.track_flat_orders, event("a", "09:00", order_id=1), delete).lines == (1, 1)
+    assert feed.run(orders.track_flat_orders, delete).lines == (0, 1)
+    idle = feed.run(orders.track_flat_orders)
+    assert idle.lines == (0, 0) and idle.quarantine.count() == 2
+    assert_rows(idle.orders.select("order_id", "event_id"), [(1, "a")])
+
+
 def test_seen_events_are_remembered_across_restarts(feed):
     feed.run(dedup.forward_status_changes, event("a", "23:00"), event("a", "23:00"))
     later = [event("a", "23:00"), event("A", "00:01"), event("b", "no time")]
@@ -81,12 +112,15 @@ def test_seen_events_are_remembered_across_restarts(feed):
     assert_rows(passed.select("event_id"), [("a",), ("A",), ("b",)])
 
 
-def test_the_order_stream_refreshes_its_totals(feed):
+def test_the_order_stream_refreshes_its_totals_only_after_new_events(feed):
     paid = {"city": "Town", "status": "paid"}
     one, two = event("a", "09:00", order_id=1, **paid), event("b", "09:00", order_id=2, **paid)
     assert_rows(feed.run(orders.run_order_stream, one, two, "{"), [("Town", "paid", 2, 2.2)])
     totals = feed.run(orders.run_order_stream, event("c", "09:05", order_id=1, op="d"), one)
     assert_rows(totals, [("Town", "paid", 1, 1.1)])
+    stored = data_files(feed.out)
+    assert_rows(feed.run(orders.run_order_stream), [("Town", "paid", 1, 1.1)])
+    assert data_files(feed.out) == stored
 
 
 def test_a_batch_that_fails_after_its_write_is_replayed_harmlessly(feed, monkeypatch):
@@ -102,7 +136,8 @@ def test_a_batch_that_fails_after_its_write_is_replayed_harmlessly(feed, monkeyp
         feed.run(orders.track_orders, created)
     stored = data_files(feed.out)
     assert_rows(feed.run(orders.track_orders).select("order_id", "status"), [("o1", "created")])
-    assert data_files(feed.out) == stored
+    files = data_files(feed.out).items()
+    assert {path: time for path, time in files if not path.startswith("_quarantine")} == stored
 
 
 @pytest.fixture
