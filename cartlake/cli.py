@@ -8,17 +8,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.jobs.acceptance import run_acceptance
 from cartlake.jobs.batch_and_cdc import run_batch_and_cdc
 from cartlake.jobs.batch_marts import run_batch_marts
+from cartlake.jobs.chosen_marts import REPORTS, publish_report
 from cartlake.jobs.daily_transactions import days_between, run_daily_load
+from cartlake.jobs.deliveries import DeliveredOrders
 from cartlake.jobs.enrich_orders import run_enrich_orders
 from cartlake.jobs.lakehouse import run_lakehouse
-from cartlake.operators.quality import QualityError
+from cartlake.jobs.order_intake import run_order_intake
+from cartlake.operators.quality import QualityError, failures
 from cartlake.plans.lake import read_raw_lake
 from cartlake.session import build_session
 from cartlake.sources.parquet import write_parquet
-from cartlake.sources.tables import register_tables
-from cartlake.streaming.orders import run_order_stream
+from cartlake.sources.tables import read_table, register_tables
+from cartlake.streaming.orders import run_order_stream, track_flat_orders
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +55,29 @@ def batch_and_cdc(spark: SparkSession, args: argparse.Namespace) -> bool:
     return not run_batch_and_cdc(spark, args.raw_dir, args.out_dir, args.multi_line).failures
 
 
+def acceptance(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Run the batch and change-feed load twice, and report all checks of it."""
+    return not failures(run_acceptance(spark, args.raw_dir, args.out_dir, args.multi_line))
+
+
+def publish_mart(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish a sales, product or buyer report from the stored silver layer."""
+    return not publish_report(spark, args.lake_dir, args.name, args.orders).failures
+
+
+def order_intake(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Take dirty order files to silver, and quarantine the lines that cannot be used."""
+    users = read_table(spark, args.data_dir, "shop_users")
+    run_order_intake(spark, args.raw_dir, users, args.out_dir)
+    return True
+
+
+def deliver_orders(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Upsert one named delivery of order versions, and refresh the days that it changes."""
+    DeliveredOrders(spark, args.out_dir).deliver(args.name, read_raw_lake(spark, args.data_dir))
+    return True
+
+
 def lakehouse(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Take versioned orders to gold marts of net revenue."""
     return run_lakehouse(read_raw_lake(spark, args.data_dir), args.out_dir).published
@@ -62,6 +89,12 @@ def order_stream(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def track_orders(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Apply new change-event files to the current orders, and quarantine broken lines."""
+    track_flat_orders(spark, args.inbox, args.out_dir)
+    return True
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run a report by its place in the library, such as plans.sales_reports.weekly_revenue."""
     _deliver(pkgutil.resolve_name(f"cartlake.{args.name}")(spark, args.data_dir), args)
@@ -107,8 +140,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--until", type=date.fromisoformat, help="the last day of a backfill")
     add_csv_job(batch_marts, "raw_dir", "out_dir")
     add_csv_job(batch_and_cdc, "raw_dir", "out_dir")
+    add_csv_job(acceptance, "raw_dir", "out_dir")
+    mart = add(publish_mart, "lake_dir")
+    mart.add_argument("name", choices=REPORTS)
+    mart.add_argument("--orders", choices=["batch", "current"], default="current")
+    add(order_intake, "raw_dir", "data_dir", "out_dir")
+    add(deliver_orders, "name", "data_dir", "out_dir")
     add(lakehouse, "data_dir", "out_dir")
     add(order_stream, "inbox", "out_dir")
+    add(track_orders, "inbox", "out_dir")
     for command in (add(report, "name", "data_dir"), add(sql, "statement", "data_dir")):
         output = command.add_mutually_exclusive_group()
         output.add_argument("--out-dir", help="write Parquet instead of showing the first rows")

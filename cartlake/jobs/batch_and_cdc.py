@@ -7,20 +7,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.jobs.batch_marts import Mart, check_silver, core_marts, publish_marts, read_exports
-from cartlake.jobs.layers import store_layer, store_silver, write_csv_layer
-from cartlake.operators import changes, quality
-from cartlake.operators.joins import stack
-from cartlake.plans.change_feeds import ORDER_FIELDS, order_changes
+from cartlake.jobs.batch_marts import Mart, core_marts, publish_marts, read_exports
+from cartlake.jobs.layers import store_changes, store_layer, store_silver, write_csv_layer
+from cartlake.jobs.load_checks import check_load
+from cartlake.operators import quality
+from cartlake.plans.change_feeds import order_changes
 from cartlake.plans.current_orders import status_payment_totals
 from cartlake.plans.shop import Shop, order_totals, read_raw_shop
 from cartlake.session import cached, run_together
 from cartlake.sources.json_lines import write_json_lines
 from cartlake.sources.lineage import LINEAGE_COLUMNS, with_lineage
 from cartlake.sources.parquet import store
-from cartlake.sources.tables import SCHEMAS, read_table
+from cartlake.sources.tables import ROW_ID, SCHEMAS, read_table
 from cartlake.sources.workspace import Workspace
-from cartlake.streaming.bronze import follow_bronze, ingest_events
+from cartlake.streaming.bronze import LOAD_TIME, follow_bronze, ingest_events
 from cartlake.streaming.files import well_formed
 from cartlake.streaming.state import update_state
 
@@ -30,89 +30,84 @@ FEED_FOLDER = "cdc_orders"
 
 
 class Outcome(NamedTuple):
-    """The published marts by name, and the violations of each check that failed."""
+    """What a run made. If there are `failures`, by check name, the `marts` were not published."""
 
     marts: dict[str, DataFrame]
     failures: dict[str, int]
+    report: DataFrame
+    bronze: list[DataFrame]
+    silver: list[DataFrame]
 
 
 def run_batch_and_cdc(
     spark: SparkSession, raw_dir: str, out_dir: str, multi_line: bool = False
 ) -> Outcome:
-    """Build `bronze`, `silver`, `gold` and `quality_report` under `out_dir`.
+    """Build `bronze`, `silver`, `quality_report` and `gold` under `out_dir`.
 
     `raw_dir` holds the four CSV exports and a folder `cdc_orders` of JSON-lines envelopes. Batch
-    layers are replaced and the feed resumes from its checkpoint, so a rerun doubles nothing.
+    layers are replaced and the feed resumes from its checkpoint, so a rerun doubles nothing. Gold
+    is replaced only after all of `check_load` has passed.
     """
-    silver, (feed, state) = run_together(
+    (bronze, silver), (envelopes, state) = run_together(
         spark,
         partial(_load_exports, spark, raw_dir, out_dir, multi_line),
-        partial(_load_feed, spark, f"{raw_dir}/{FEED_FOLDER}", out_dir),
-    )
-    batch_orders = silver.orders.select("order_id", "order_ts", *ORDER_FIELDS).withColumn(
-        "event_id", F.lit(None).cast("string")
-    )
-    current = store(
-        changes.apply_changes(batch_orders, state, "order_id", [*ORDER_FIELDS, "event_id"]),
-        f"{out_dir}/silver/current_orders",
+        partial(load_feed, spark, raw_dir, out_dir),
     )
+    events = order_changes(well_formed(envelopes).drop(LOAD_TIME))
+    changed = store_changes(silver, events, f"{out_dir}/silver", latest=state)
     totals = order_totals(silver.order_items)
-    by_status = status_payment_totals(current, totals)
+    by_status = status_payment_totals(changed.current_orders, totals)
     # The core marts are built on the same totals, and Spark finds them in the cache.
     with cached(totals), core_marts(silver) as batch_marts:
         marts = [*batch_marts, Mart("current", by_status, ["status", "payment_method"])]
-        published = publish_marts(spark, marts, f"{out_dir}/gold")
-
-    checks = [
-        check_silver(silver),
-        check_current_orders(current, feed),
-        *(mart._replace(rows=published[mart.name]).check() for mart in marts),
-    ]
-    failures = quality.failures(store(stack(checks), f"{out_dir}/quality_report"))
-    for name, violations in failures.items():
-        logger.error("Check %s failed with %d violations", name, violations)
-    return Outcome(published, failures)
-
-
-def check_current_orders(current: DataFrame, feed: DataFrame) -> DataFrame:
-    """A report on whether stored orders are unique and agree with the whole feed."""
-    key_checks = [
-        quality.not_null("current_orders_keys_filled", ["order_id"]),
-        quality.unique("current_orders_keys_unique", ["order_id"]),
-    ]
-    feed_checks = [
-        quality.never("no_late_event_won", F.expr("problem = 'stale_event'")),
-        quality.never("no_deleted_order_remains", F.expr("problem = 'missed_delete'")),
-    ]
-    problems = changes.audit_state(current, feed, "order_id")
-    return stack([quality.evaluate(current, key_checks), quality.evaluate(problems, feed_checks)])
-
-
-def _load_exports(spark: SparkSession, raw_dir: str, out_dir: str, multi_line: bool) -> Shop:
-    """Take the CSV exports through bronze, and return the stored silver layer."""
-    exports = Shop(*map(with_lineage, read_exports(spark, raw_dir, multi_line)))
-    bronze = store_layer(exports, f"{out_dir}/bronze")
-    rows = Shop(*(table.drop(*LINEAGE_COLUMNS) for table in bronze))
-    return store_silver(rows, f"{out_dir}/silver")
+        results = {mart.name: mart.rows for mart in marts}
+        with cached(*results.values()):
+            report = store(check_load(silver, changed, marts), f"{out_dir}/quality_report")
+            if failures := quality.failures(report):
+                logger.error("Gold was not published. %s", quality.QualityError(failures))
+            else:
+                results = publish_marts(spark, marts, f"{out_dir}/gold")
+    return Outcome(results, failures, report, [*bronze, envelopes], [*silver, state, *changed])
 
 
-def _load_feed(spark: SparkSession, inbox: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Take new envelopes through bronze; return all flat events, and each order's latest."""
-    bronze_dir = f"{out_dir}/bronze/order_envelopes"
+def load_feed(spark: SparkSession, raw_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Take new envelopes in, as often as needed between two whole runs.
+
+    Returns bronze, in which broken lines are kept too, and the last flat event of each order.
+    """
+    inbox, bronze_dir = f"{raw_dir}/{FEED_FOLDER}", f"{out_dir}/bronze/order_envelopes"
     bronze = ingest_events(spark, inbox, bronze_dir, SCHEMAS["order_envelopes"])
     new_events = order_changes(follow_bronze(bronze, bronze_dir))
-    state = update_state(new_events, f"{out_dir}/silver/order_state", "order_id")
-    return order_changes(well_formed(bronze)), state.read()
+    return bronze, update_state(new_events, f"{out_dir}/silver/order_state", "order_id").read()
+
+
+def _load_exports(
+    spark: SparkSession, raw_dir: str, out_dir: str, multi_line: bool
+) -> tuple[Shop, Shop]:
+    """Store the CSV exports as bronze and silver, and return both layers."""
+    exports = Shop(*map(with_lineage, read_exports(spark, raw_dir, multi_line)))
+    bronze = store_layer(exports, f"{out_dir}/bronze")
+    rows = Shop(*(table.drop(*LINEAGE_COLUMNS) for table in bronze))
+    return bronze, store_silver(rows, f"{out_dir}/silver")
 
 
 def batch_and_cdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current orders by status and payment method, from `run_batch_and_cdc` on stored tables."""
+    """Current orders by status and payment method, from `run_batch_and_cdc` on stored tables.
+
+    The feed arrives in two deliveries. Its streams stop after the first, and the run resumes them.
+    """
     workspace = Workspace(spark)
-    raw_dir = workspace.path("raw")
-    envelopes = read_table(spark, data_dir, "order_envelopes")
-    run_together(
-        spark,
-        partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir),
-        partial(write_json_lines, envelopes, f"{raw_dir}/{FEED_FOLDER}"),
-    )
-    return run_batch_and_cdc(spark, raw_dir, workspace.path("output"), True).marts["current"]
+    raw_dir, out_dir = workspace.path("raw"), workspace.path("output")
+    envelopes = read_table(spark, data_dir, "order_envelopes", with_row_id=True)
+
+    def deliver(half: int) -> None:
+        delivery = envelopes.where(F.pmod(ROW_ID, 2) == half).drop(ROW_ID)
+        write_json_lines(delivery, f"{raw_dir}/{FEED_FOLDER}", mode="append")
+
+    def start_feed() -> None:
+        deliver(0)
+        load_feed(spark, raw_dir, out_dir)
+        deliver(1)
+
+    run_together(spark, start_feed, partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir))
+    return run_batch_and_cdc(spark, raw_dir, out_dir, multi_line=True).marts["current"]

@@ -1,11 +1,15 @@
-"""Writing the four tables of a shop as one layer."""
+"""Writing the four tables of a shop, and the changes to its orders, as one layer."""
 
 import logging
 from functools import partial
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators.changes import apply_changes
 from cartlake.operators.counters import RowCounter
+from cartlake.plans.change_feeds import ORDER_FIELDS
 from cartlake.plans.shop import REQUIRED_COLUMNS, Shop, clean_shop
 from cartlake.session import run_together
 from cartlake.sources.csv_files import write_csv
@@ -14,6 +18,13 @@ from cartlake.sources.parquet import store
 logger = logging.getLogger(__name__)
 
 
+class OrderChanges(NamedTuple):
+    """The silver tables of the change feed: each event once, and the orders after all of them."""
+
+    order_events: DataFrame
+    current_orders: DataFrame
+
+
 def csv_paths(folder: str) -> list[str]:
     """`users.csv`, `products.csv`, `orders.csv` and `order_items.csv` in a folder."""
     return [f"{folder}/{name}.csv" for name in Shop._fields]
@@ -27,8 +38,12 @@ def write_csv_layer(shop: Shop, folder: str) -> None:
 
 def store_layer(shop: Shop, folder: str) -> Shop:
     """Write each table as Parquet under its name, and return the tables as stored."""
-    writes = (partial(store, table, f"{folder}/{name}") for name, table in shop._asdict().items())
-    return Shop(*run_together(shop.orders.sparkSession, *writes))
+    return Shop(*_store_all(shop, folder))
+
+
+def read_layer(spark: SparkSession, folder: str) -> Shop:
+    """The tables that `store_layer` wrote."""
+    return Shop(*(spark.read.parquet(f"{folder}/{name}") for name in Shop._fields))
 
 
 def store_silver(raw: Shop, folder: str) -> Shop:
@@ -44,3 +59,29 @@ def store_silver(raw: Shop, folder: str) -> Shop:
             if rows := counters[name][column]:
                 logger.warning("Dropped %d rows of %s without a usable %s", rows, name, column)
     return silver
+
+
+def store_changes(
+    silver: Shop, events: DataFrame, folder: str, latest: DataFrame | None = None
+) -> OrderChanges:
+    """Store a feed's flat events and the current orders, each with the `event_id` that set it.
+
+    `latest` may hold just each order's last event, if a stream already keeps those.
+    """
+    exported = silver.orders.selectExpr("order_id", "order_ts", *ORDER_FIELDS, "NULL AS event_id")
+    deciding = events if latest is None else latest
+    tables = OrderChanges(
+        order_events=events.distinct(),
+        current_orders=apply_changes(exported, deciding, "order_id", [*ORDER_FIELDS, "event_id"]),
+    )
+    return OrderChanges(*_store_all(tables, folder))
+
+
+def read_changes(spark: SparkSession, folder: str) -> OrderChanges:
+    """The tables that `store_changes` wrote."""
+    return OrderChanges(*(spark.read.parquet(f"{folder}/{name}") for name in OrderChanges._fields))
+
+
+def _store_all(tables: Shop | OrderChanges, folder: str) -> list[DataFrame]:
+    writes = (partial(store, rows, f"{folder}/{name}") for name, rows in tables._asdict().items())
+    return run_together(tables[0].sparkSession, *writes)

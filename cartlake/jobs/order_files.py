@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.functions.evaluation import evaluated_once
 from cartlake.functions.text import csv_fields, unquote, whole_number
 from cartlake.functions.times import parse_local_time
+from cartlake.plans.shop import ORDER_COLUMNS
 from cartlake.sources.lineage import with_lineage
 from cartlake.sources.parquet import read_parquet, replace_partitions
 from cartlake.sources.raw_lines import read_raw_lines, write_raw_lines
@@ -49,28 +51,33 @@ WHERE line NOT IN ('', 'order_id,user_id,order_ts,status,payment_method')
 """
 
 
+def with_order_fields(lines: DataFrame, line: str) -> DataFrame:
+    """Add `text`, a struct of the line's five fields or null, and each field in its own type.
+
+    A value that cannot be typed becomes null. `order_date` is the day of `order_ts`.
+    """
+    split = lines.withColumn("text", evaluated_once(csv_fields(line, len(FIELDS))))
+    text = F.col("text")
+    named = F.struct(*(unquote(text[place]).alias(name) for place, name in enumerate(FIELDS)))
+    texts = split.withColumn("text", F.when(text.isNotNull(), named)).select("*", "text.*")
+    user_id = F.when(F.col("user_id").rlike(_USER_ID), whole_number("user_id"))
+    typed = texts.withColumns({"user_id": user_id, "order_ts": parse_local_time("order_ts")})
+    return typed.withColumn("order_date", F.col("order_ts").cast("date"))
+
+
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Typed orders from rows of `file_name` and `line`. No line stops the job.
 
     `error` is `malformed` for a line without exactly five fields, all of which are then null.
     A value that cannot be typed becomes null, with error `bad_user_id` or else `bad_order_ts`.
     """
-    split = data_lines(lines).select("file_name", csv_fields("line", len(FIELDS)).alias("fields"))
-    fields = F.col("fields")
-    texts = split.withColumns({name: unquote(fields[place]) for place, name in enumerate(FIELDS)})
-    user_id = F.when(F.col("user_id").rlike(_USER_ID), whole_number("user_id"))
-    typed = texts.withColumns({"typed_user": user_id, "typed_ts": parse_local_time("order_ts")})
-    return typed.selectExpr(
+    return with_order_fields(data_lines(lines), "line").selectExpr(
         "file_name AS source_file",
-        "order_id",
-        "typed_user AS user_id",
-        "typed_ts AS order_ts",
-        "CAST(typed_ts AS DATE) AS order_date",
-        "status",
-        "payment_method",
-        """CASE WHEN fields IS NULL THEN 'malformed'
-                WHEN user_id IS NOT NULL AND typed_user IS NULL THEN 'bad_user_id'
-                WHEN order_ts IS NOT NULL AND typed_ts IS NULL THEN 'bad_order_ts' END AS error""",
+        *ORDER_COLUMNS,
+        """CASE WHEN text IS NULL THEN 'malformed'
+                WHEN text.user_id IS NOT NULL AND user_id IS NULL THEN 'bad_user_id'
+                WHEN text.order_ts IS NOT NULL AND order_ts IS NULL THEN 'bad_order_ts'
+           END AS error""",
     )
 
 
@@ -79,9 +86,9 @@ def conform_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_order_lines(read_table(spark, data_dir, "order_csv_lines"))
 
 
-PARSED_ORDER_LINES_SQL = r"""
+TYPED_ORDER_LINES_SQL = r"""
 WITH split AS (
-    SELECT file_name, '("(?:[^"]|"")*"|[^,"][^,]*|)' AS field,
+    SELECT file_name AS source_file, line AS raw_line, '("(?:[^"]|"")*"|[^,"][^,]*|)' AS field,
            '^' || field || repeat(',' || field, 4) || '$' AS record,
            regexp_matches(line, record) AS is_sound,
            [regexp_extract(line, record, 1), regexp_extract(line, record, 2),
@@ -93,14 +100,20 @@ WITH split AS (
 texts AS (
     SELECT *, [nullif(if(x[1] = '"', replace(x[2:-2], '""', '"'), x), '') FOR x IN quoted] AS f
     FROM split
-)
-SELECT file_name AS source_file, f[1] AS order_id,
-       try_cast(regexp_extract(f[2], '^(\d{1,18})(\.0+)?$', 1) AS BIGINT) AS user_id,
-       CASE WHEN regexp_full_match(f[3], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
-            THEN try_strptime(f[3], '%Y-%m-%d %H:%M:%S') END AS order_ts,
-       order_ts::DATE AS order_date, f[4] AS status, f[5] AS payment_method,
+),
+typed AS (
+    SELECT *, f[1] AS order_id,
+           try_cast(regexp_extract(f[2], '^(\d{1,18})(\.0+)?$', 1) AS BIGINT) AS user_id,
+           CASE WHEN regexp_full_match(f[3], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
+                THEN try_strptime(f[3], '%Y-%m-%d %H:%M:%S') END AS order_ts,
+           order_ts::DATE AS order_date, f[4] AS status, f[5] AS payment_method
+    FROM texts
+)"""
+
+PARSED_ORDER_LINES_SQL = f"""{TYPED_ORDER_LINES_SQL}
+SELECT source_file, order_id, user_id, order_ts, order_date, status, payment_method,
        CASE WHEN NOT is_sound THEN 'malformed'
             WHEN f[2] IS NOT NULL AND user_id IS NULL THEN 'bad_user_id'
             WHEN f[3] IS NOT NULL AND order_ts IS NULL THEN 'bad_order_ts' END AS error
-FROM texts
+FROM typed
 """

@@ -9,6 +9,7 @@ from cartlake.operators import upsert
 from cartlake.operators.joins import stack
 from cartlake.plans import lake
 from cartlake.plans.lake import ORDER_VERSIONS_SQL
+from cartlake.session import cached
 from cartlake.sources.catalog import CatalogTable
 from cartlake.sources.parquet import store
 from cartlake.sources.snapshots import Snapshots
@@ -34,9 +35,19 @@ SILVER_ORDERS_SQL = f"{ORDER_VERSIONS_SQL} SELECT * FROM silver_orders"
 def commit_export_and_corrections(
     versions: Snapshots, export: DataFrame, corrections: DataFrame
 ) -> None:
-    """Commit the cleaned export, and then the corrected table as the next version."""
-    base = versions.commit(export, "CREATE", "Cleaned first export of orders")
-    corrected = upsert.upsert_latest(base, corrections, ["order_id"], lake.NEWEST_VERSION)
+    """Create the table from the cleaned export, and commit its correction as the next version.
+
+    A table that exists gets both upserted instead, and no new version if they bring nothing newer.
+    """
+    key, newest = ["order_id"], lake.NEWEST_VERSION
+    if versions.versions():
+        base = versions.read()
+        corrections = store(upsert.newer_rows(base, export.unionByName(corrections), key, newest))
+        if corrections.isEmpty():
+            return
+    else:
+        base = versions.commit(export, "CREATE", "Cleaned first export of orders")
+    corrected = upsert.upsert_latest(base, corrections, key, newest)
     versions.commit(corrected, "MERGE", "Late corrections, the newest version winning")
 
 
@@ -100,15 +111,26 @@ WHERE v0.status IS DISTINCT FROM v1.status
 
 
 def merge_into(versions: Snapshots, source: DataFrame, comment: str) -> DataFrame:
-    """Commit the latest orders with `source` merged in, and return the new version."""
-    return versions.commit(upsert.merge(versions.read(), source, ["order_id"]), "MERGE", comment)
+    """Commit the latest orders with `source` merged in; return them with each `merge_action`.
+
+    The table gets only the orders' own columns, so merging again stores the same rows. What the
+    merge did to each source row is kept beside it, in `merge_actions/version=<n>`.
+    """
+    merged = upsert.merge(versions.read(), source, ["order_id"])
+    touched = merged.where("merge_action != 'kept'").select("order_id", "merge_action")
+    with cached(merged):
+        actions = store(touched, f"{versions.path}/merge_actions/version={len(versions.versions())}")
+        stored = versions.commit(merged.drop("merge_action"), "MERGE", comment)
+    return stored.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 
 
 def orders_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The orders after a merge in which corrections always win, with each `merge_action`."""
     orders = read_table(spark, data_dir, "lake_orders")
     versions = Snapshots(spark, output_path(spark, out_dir))
-    versions.commit(lake.first_export(orders).drop("load_no"), "WRITE", "First export of orders")
+    if not versions.versions():
+        export = lake.first_export(orders).drop("load_no")
+        versions.commit(export, "WRITE", "First export of orders")
     return merge_into(versions, lake.corrections(orders).drop("load_no"), "Late corrections")
 
 

@@ -6,8 +6,10 @@ dataset lasts as long as the application.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators import quality
+from cartlake.functions.evaluation import evaluated_once
+from cartlake.operators import changes, quality
 from cartlake.plans import sales_marts
+from cartlake.plans.change_feeds import FLAT_FEED_SQL, read_events
 from cartlake.plans.current_orders import OVERLAID_ORDERS_SQL, read_current_orders
 from cartlake.plans.shop import (
     CLEAN_SHOP_SQL,
@@ -48,6 +50,30 @@ def cdc_apply_to_orders(
 CURRENT_ORDERS_SQL = f"{OVERLAID_ORDERS_SQL} SELECT * FROM current_orders"
 
 
+def order_state_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish every state of the flat feed's orders with its period, for `changes.as_of`."""
+    events = read_events(spark, data_dir).withColumn("event_ts", evaluated_once("event_ts"))
+    history = changes.validity_periods(events, "order_id").select(
+        "order_id", "valid_from", "valid_to", "event_id", "user_id", "status", "amount", "city"
+    )
+    return store(history, out_dir)
+
+
+ORDER_STATE_HISTORY_SQL = f"""WITH {FLAT_FEED_SQL},
+counted AS (
+    SELECT * FROM feed WHERE event_ts IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, event_ts ORDER BY ingest_ts DESC NULLS LAST, event_id DESC) = 1
+)
+SELECT order_id, event_ts AS valid_from,
+       lead(event_ts) OVER (PARTITION BY order_id ORDER BY event_ts) AS valid_to,
+       event_id, user_id, status, amount, city
+FROM counted QUALIFY op != 'd'
+"""
+
+
 def daily_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish orders, buyers, units and revenue per day and country, partitioned by day."""
     sales = sales_marts.booked_sales(read_clean_shop(spark, data_dir))

@@ -7,6 +7,7 @@ result depends on the order of arrival or on redelivery.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.times import parse_instant
 from cartlake.operators.dedup import latest
 from cartlake.operators.windows import SlicedWindow
+from cartlake.sources.parquet import store
 
 EVENT_ORDER = ("event_ts", "ingest_ts", "event_id")
 DELETE = "d"
@@ -118,6 +120,25 @@ def transitions(
     )
 
 
+def validity_periods(events: DataFrame, key: str) -> DataFrame:
+    """Each state of each key, valid from its `event_ts` until the key's next event or without end.
+
+    Of a key's events at one instant only the last counts, so no period is empty, and events
+    without a time do not count. A delete ends a period and starts none.
+    """
+    timed = events.where("event_ts IS NOT NULL")
+    counted = store(latest(timed, [key, "event_ts"], EVENT_ORDER[1:]))
+    newest_first = SlicedWindow.over(counted, [key], [-F.unix_micros("event_ts")])
+    periods = newest_first.with_previous("valid_to", "event_ts").result()
+    return without_deletes(periods).withColumnRenamed("event_ts", "valid_from")
+
+
+def as_of(periods: DataFrame, instant: datetime) -> DataFrame:
+    """The rows of `validity_periods` that held at an instant; at most one per key."""
+    has_ended = F.col("valid_to") <= instant
+    return periods.where((F.col("valid_from") <= instant) & (F.isnull("valid_to") | ~has_ended))
+
+
 def audit_state(state: DataFrame, events: DataFrame, key: str) -> DataFrame:
     """The keys of a state table whose `event_id` is not the last one in the feed.
 
@@ -134,6 +155,26 @@ def audit_state(state: DataFrame, events: DataFrame, key: str) -> DataFrame:
     )
 
 
+def compare_with_feed(
+    state: DataFrame, events: DataFrame, key: str, fields: Sequence[str]
+) -> DataFrame:
+    """One row for every key of a feed, which also shows the keys that a state table has lost.
+
+    `is_live` tells whether the key should exist, `is_stored` whether the state has it, and
+    `is_latest` whether it has the `event_id` and `fields` of the key's last event there.
+    """
+    values = F.struct("event_id", *fields)
+    truth = latest_events(events, key).select(key, "op", values.alias("expected"))
+    return (
+        truth.join(state.select(key, values.alias("stored")), key, "left")
+        .groupBy(key, (F.col("op") != DELETE).alias("is_live"))
+        .agg(
+            F.expr("count(stored) > 0 AS is_stored"),
+            F.expr("every(stored <=> expected) AS is_latest"),
+        )
+    )
+
+
 def _nulls_oldest(name: str) -> Column:
     """Inside a struct a null sorts before every value."""
     return F.struct(name)

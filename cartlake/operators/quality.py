@@ -67,10 +67,14 @@ def count_violations(
     return counts.unpivot(list(per), [check.name for check in checks], "check_name", "violations")
 
 
+def with_status(counts: DataFrame) -> DataFrame:
+    """Add to each check's `violations` a `status` of `OK` or `FAILED`."""
+    return counts.withColumn("status", F.expr("IF(violations = 0, 'OK', 'FAILED')"))
+
+
 def evaluate(table: DataFrame, checks: Sequence[Check], per: Sequence[str] = ()) -> DataFrame:
-    """A report: `count_violations` with a `status` of `OK` or `FAILED`."""
-    status = F.expr("IF(violations = 0, 'OK', 'FAILED')")
-    return count_violations(table, checks, per).withColumn("status", status)
+    """A report: `count_violations`, each `with_status`."""
+    return with_status(count_violations(table, checks, per))
 
 
 def failures(report: DataFrame) -> dict[str, int]:

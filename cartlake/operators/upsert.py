@@ -19,6 +19,15 @@ def upsert_latest(
     return latest(rows, keys, [*by, "_is_update"]).drop("_is_update")
 
 
+def newer_rows(
+    base: DataFrame, updates: DataFrame, keys: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """The updates whose key `base` lacks, or holds only in an older row."""
+    stored = base.select(*keys, F.struct(*by).alias("_stored"))
+    is_newer = F.isnull("_stored") | (F.struct(*by) > F.col("_stored"))
+    return updates.join(stored, list(keys), "left").where(is_newer).drop("_stored")
+
+
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched target rows by the source's, whatever their age, and insert the others.
 

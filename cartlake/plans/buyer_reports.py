@@ -1,4 +1,7 @@
-"""Sales by who buys. Cancelled and returned orders are no sales."""
+"""Sales by who buys. Cancelled and returned orders are no sales.
+
+`source` is a folder of raw tables, or a clean `Shop` such as stored silver or the current orders.
+"""
 
 from collections.abc import Callable
 
@@ -13,8 +16,9 @@ from cartlake.plans.sales_marts import user_sales
 from cartlake.plans.shop import (
     CLEAN_SHOP_SQL,
     SALES_MEASURES_SQL,
+    Shop,
+    as_clean_shop,
     order_sales,
-    read_clean_shop,
     read_users,
     sales_by,
 )
@@ -23,9 +27,9 @@ from cartlake.plans.shop import (
 _SKETCH_SIZE_LOG2 = 14
 
 
-def acquisition_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquisition_channel_revenue(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales and revenue per buyer for each marketing channel through which users were won."""
-    totals = sales_by(order_sales(read_clean_shop(spark, data_dir)), "marketing_channel")
+    totals = sales_by(order_sales(as_clean_shop(spark, source)), "marketing_channel")
     return totals.withColumn("revenue_per_buyer", F.expr("revenue / buyers_cnt"))
 
 
@@ -35,9 +39,9 @@ FROM sales GROUP BY marketing_channel
 """
 
 
-def sales_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_user(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Orders, units and revenue of every buyer."""
-    return sales_by(order_sales(read_clean_shop(spark, data_dir)), "user_id").drop("buyers_cnt")
+    return sales_by(order_sales(as_clean_shop(spark, source)), "user_id").drop("buyers_cnt")
 
 
 SALES_BY_USER_SQL = f"""{CLEAN_SHOP_SQL}
@@ -45,9 +49,9 @@ SELECT * EXCLUDE (buyers_cnt) FROM (SELECT user_id, {SALES_MEASURES_SQL} FROM sa
 """
 
 
-def top_users(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def top_users(spark: SparkSession, source: str | Shop, k: int = 100) -> DataFrame:
     """The `k` buyers with the most revenue and their places; the lower id wins a tie."""
-    buyers = user_sales(order_sales(read_clean_shop(spark, data_dir)))
+    buyers = user_sales(order_sales(as_clean_shop(spark, source)))
     columns = ["user_id", "country", "orders_cnt", "revenue"]
     return top_k(buyers.select(*columns), [F.desc("revenue"), F.asc("user_id")], k)
 
@@ -59,9 +63,9 @@ FROM sales GROUP BY user_id, country ORDER BY place LIMIT 100
 """
 
 
-def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_purchases(spark: SparkSession, source: str | Shop) -> DataFrame:
     """New buyers per day, and the revenue of their first orders."""
-    sales = order_sales(read_clean_shop(spark, data_dir))
+    sales = order_sales(as_clean_shop(spark, source))
     return (
         earliest(sales, ["user_id"], ["order_ts", "order_id"])
         .groupBy(F.col("order_date").alias("first_order_date"))
@@ -82,9 +86,9 @@ FROM first_lines GROUP BY ALL
 """
 
 
-def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_rate(spark: SparkSession, source: str | Shop) -> DataFrame:
     """One row: all buyers, those with two or more orders, and their share."""
-    buyers = user_sales(order_sales(read_clean_shop(spark, data_dir)))
+    buyers = user_sales(order_sales(as_clean_shop(spark, source)))
     counts = buyers.selectExpr(
         "count(*) AS buyers_cnt", "count_if(orders_cnt > 1) AS repeat_buyers_cnt"
     )
@@ -120,9 +124,9 @@ def period_buyers(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_period_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_period_buyers(spark: SparkSession, source: str | Shop) -> DataFrame:
     """About how many different users bought in each day, week and month."""
-    return period_buyers(order_sales(read_clean_shop(spark, data_dir)))
+    return period_buyers(order_sales(as_clean_shop(spark, source)))
 
 
 EXACT_PERIOD_BUYERS_SQL = f"""{CLEAN_SHOP_SQL},

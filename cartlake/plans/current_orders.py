@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.labels import or_unknown
 from cartlake.functions.money import money_as_double
 from cartlake.operators import changes
+from cartlake.operators.joins import lookup, stack, with_match_flag
 from cartlake.operators.ranking import rank_by, share_of_total
 from cartlake.plans.change_feeds import (
     ENVELOPE_FEED_SQL,
@@ -16,8 +17,11 @@ from cartlake.plans.change_feeds import (
 from cartlake.plans.shop import (
     CANCELLED_OR_RETURNED,
     CLEAN_SHOP_SQL,
+    Shop,
+    as_clean_shop,
     order_totals,
     read_clean_shop,
+    sales_measures,
 )
 
 
@@ -42,6 +46,58 @@ current_orders AS (
 )"""
 
 
+def current_shop(silver: Shop, current: DataFrame, events: DataFrame) -> Shop:
+    """A clean shop with the current orders in place of the exported ones, for any report.
+
+    The feed is not validated, so an order may lack a user or a date, and missing text reads
+    `unknown`. `was_paid` tells whether the export or any event ever showed the order as paid.
+    """
+    states = stack(table.select("order_id", "status") for table in (silver.orders, events))
+    flagged = with_match_flag(current, states.where("status = 'paid'"), "order_id", "was_paid")
+    buyers = silver.users.select("user_id", "country", "marketing_channel")
+    labels = ["status", "payment_method", "country", "marketing_channel"]
+    orders = lookup(flagged, buyers, "user_id", "left").withColumns(
+        {name: or_unknown(name) for name in labels} | {"order_date": F.col("order_ts").cast("date")}
+    )
+    return silver._replace(orders=orders)
+
+
+def payment_method_outcomes(spark: SparkSession, source: str | Shop) -> DataFrame:
+    """Sales per payment method, and the orders and revenue lost to cancellations after payment.
+
+    Only a `current_shop` knows an order's past, so no other source shows such cancellations.
+    """
+    shop = as_clean_shop(spark, source)
+    orders = shop.orders.join(order_totals(shop.order_items), "order_id", "left")
+    status, revenue = F.col("status"), F.col("revenue")
+    is_lost = (status == "cancelled") & (F.col("was_paid") if "was_paid" in orders.columns else False)
+    return orders.groupBy("payment_method").agg(
+        *sales_measures(revenue.isNotNull() & ~status.isin(*CANCELLED_OR_RETURNED)),
+        F.count_if(is_lost).alias("paid_cancelled_cnt"),
+        F.zeroifnull(F.sum(F.when(is_lost, revenue))).cast("double").alias("paid_cancelled_revenue"),
+    )
+
+
+CURRENT_PAYMENT_OUTCOMES_SQL = f"""{OVERLAID_ORDERS_SQL},
+judged AS (
+    SELECT *, coalesce(status, 'unknown') NOT IN ('cancelled', 'returned') AND amount IS NOT NULL
+               AS is_sale,
+           status = 'cancelled' AND order_id IN (
+               SELECT order_id FROM clean_orders WHERE status = 'paid'
+               UNION SELECT entity_id FROM envelopes WHERE after.status = 'paid') AS is_lost
+    FROM current_orders LEFT JOIN clean_lines USING (order_id)
+)
+SELECT coalesce(payment_method, 'unknown') AS payment_method,
+       count(DISTINCT order_id) FILTER (is_sale) AS orders_cnt,
+       count(DISTINCT user_id) FILTER (is_sale) AS buyers_cnt,
+       coalesce(sum(quantity) FILTER (is_sale), 0)::BIGINT AS items_cnt,
+       coalesce(sum(amount) FILTER (is_sale), 0)::DOUBLE AS revenue,
+       count(DISTINCT order_id) FILTER (is_lost) AS paid_cancelled_cnt,
+       coalesce(sum(amount) FILTER (is_lost), 0)::DOUBLE AS paid_cancelled_revenue
+FROM judged GROUP BY 1
+"""
+
+
 def delivery_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders per status and their share, which shows how many have been delivered."""
     return (

@@ -1,4 +1,7 @@
-"""Sales by what people buy. Cancelled and returned orders are no sales."""
+"""Sales by what people buy. Cancelled and returned orders are no sales.
+
+`source` is a folder of raw tables, or a clean `Shop` such as stored silver or the current orders.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +12,18 @@ from cartlake.plans.shop import (
     CANCELLED_OR_RETURNED,
     CLEAN_SHOP_SQL,
     SALES_MEASURES_SQL,
-    clean_shop,
+    Shop,
+    as_clean_shop,
     order_sales,
-    read_clean_shop,
     read_raw_shop,
     sales_by,
     sales_measures,
 )
 
 
-def sales_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_brand(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales per brand. An order counts once for each of its brands."""
-    return sales_by(order_sales(read_clean_shop(spark, data_dir), ["brand"]), "brand")
+    return sales_by(order_sales(as_clean_shop(spark, source), ["brand"]), "brand")
 
 
 SALES_BY_BRAND_SQL = f"""{CLEAN_SHOP_SQL}
@@ -28,10 +31,10 @@ SELECT brand, {SALES_MEASURES_SQL} FROM sales GROUP BY ALL
 """
 
 
-def brand_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_category_sales(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales per brand and category, ranked by revenue to show the best pair."""
     pair = ["brand", "category"]
-    totals = sales_by(order_sales(read_clean_shop(spark, data_dir), pair), *pair)
+    totals = sales_by(order_sales(as_clean_shop(spark, source), pair), *pair)
     return totals.withColumn("revenue_rank", rank_by("revenue"))
 
 
@@ -42,9 +45,9 @@ FROM sales GROUP BY brand, category
 """
 
 
-def category_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_rank(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Each category's revenue and rank within each day; rank 1 is the day's leader."""
-    sales = order_sales(read_clean_shop(spark, data_dir), ["category"])
+    sales = order_sales(as_clean_shop(spark, source), ["category"])
     rank = rank_by("revenue", within=["order_date"])
     return sales_by(sales, "order_date", "category").select(
         "order_date", "category", "revenue", rank.alias("revenue_rank")
@@ -58,14 +61,14 @@ FROM sales GROUP BY order_date, category
 """
 
 
-def category_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_outcomes(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales per category, and how many of all its orders were cancelled or returned."""
     status, all_orders = F.col("status"), F.count("*")
     losses = []
     for outcome in CANCELLED_OR_RETURNED:
         lost = F.count_if(status == outcome)
         losses += [lost.alias(f"{outcome}_orders"), (lost / all_orders).alias(f"{outcome}_share")]
-    orders = order_sales(read_clean_shop(spark, data_dir), ["category"], exclude=())
+    orders = order_sales(as_clean_shop(spark, source), ["category"], exclude=())
     return orders.groupBy("category").agg(
         *sales_measures(~status.isin(*CANCELLED_OR_RETURNED)),
         all_orders.alias("all_orders"),
@@ -89,13 +92,13 @@ FROM outcomes LEFT JOIN earned USING (category)
 """
 
 
-def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def unsold_products(spark: SparkSession, source: str | Shop) -> DataFrame:
     """The active products that are on no sale."""
-    raw = read_raw_shop(spark, data_dir)
-    shop = clean_shop(raw)
+    shop = as_clean_shop(spark, source)
     sold_orders = shop.orders.where(~F.col("status").isin(*CANCELLED_OR_RETURNED))
-    # A line with an unknown product hides no product, so lines need no catalogue check here.
-    lines = raw.order_items.where("quantity > 0")
+    # A line with an unknown product hides no product, so raw lines need no catalogue check here.
+    unchecked = source if isinstance(source, Shop) else read_raw_shop(spark, source)
+    lines = unchecked.order_items.where("quantity > 0")
     sold_lines = lookup(lines, sold_orders.select("order_id"), "order_id", "left_semi")
     return unused(shop.products.where("is_active"), sold_lines, "product_id").drop("is_active")
 

@@ -1,4 +1,7 @@
-"""Sales by where, how and when people buy. Cancelled and returned orders are no sales."""
+"""Sales by where, how and when people buy. Cancelled and returned orders are no sales.
+
+`source` is a folder of raw tables, or a clean `Shop` such as stored silver or the current orders.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,9 +15,10 @@ from cartlake.plans.shop import (
     CANCELLED_OR_RETURNED,
     CLEAN_SHOP_SQL,
     SALES_MEASURES_SQL,
+    Shop,
+    as_clean_shop,
     order_sales,
     order_totals,
-    read_clean_shop,
     sales_by,
     sales_measures,
 )
@@ -28,9 +32,9 @@ REGIONS = {
 _QUANTILE_ACCURACY = 10_000
 
 
-def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_country(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales and the average order value, `avg_check`, per country of the buyer."""
-    totals = sales_by(order_sales(read_clean_shop(spark, data_dir)), "country")
+    totals = sales_by(order_sales(as_clean_shop(spark, source)), "country")
     return totals.withColumn("avg_check", F.expr("revenue / orders_cnt"))
 
 
@@ -41,12 +45,12 @@ FROM sales GROUP BY country
 
 
 def sales_by_region(
-    spark: SparkSession, data_dir: str, regions: Mapping[str, Sequence[str]] = REGIONS
+    spark: SparkSession, source: str | Shop, regions: Mapping[str, Sequence[str]] = REGIONS
 ) -> DataFrame:
     """Sales per region of a hand-written lookup; countries that it omits are region `other`."""
     region_of = {country: name for name, countries in regions.items() for country in countries}
     lookup = literal_table(spark, region_of.items(), "country STRING, region STRING")
-    sales = order_sales(read_clean_shop(spark, data_dir))
+    sales = order_sales(as_clean_shop(spark, source))
     located = sales.join(F.broadcast(lookup), "country", "left").fillna({"region": "other"})
     return sales_by(located, "region")
 
@@ -60,9 +64,9 @@ FROM sales GROUP BY ALL
 """
 
 
-def payment_method_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_method_sales(spark: SparkSession, source: str | Shop) -> DataFrame:
     """How often each payment method is chosen, over all orders, and what it earns."""
-    shop = read_clean_shop(spark, data_dir)
+    shop = as_clean_shop(spark, source)
     orders = shop.orders.join(order_totals(shop.order_items), "order_id", "left")
     is_sale = F.col("revenue").isNotNull() & ~F.col("status").isin(*CANCELLED_OR_RETURNED)
     methods = orders.groupBy("payment_method").agg(
@@ -89,9 +93,9 @@ FROM chosen LEFT JOIN earned USING (payment_method)
 """
 
 
-def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales per calendar week, named by its Monday. Partial weeks stay."""
-    sales = order_sales(read_clean_shop(spark, data_dir))
+    sales = order_sales(as_clean_shop(spark, source))
     return sales_by(sales, week_start("order_date").alias("week_start"))
 
 
@@ -101,9 +105,9 @@ FROM sales GROUP BY ALL
 """
 
 
-def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_weekday(spark: SparkSession, source: str | Shop) -> DataFrame:
     """Sales per day of the week, from 1 for Monday to 7 for Sunday."""
-    sales = order_sales(read_clean_shop(spark, data_dir))
+    sales = order_sales(as_clean_shop(spark, source))
     return sales_by(sales, iso_weekday("order_date").alias("weekday"))
 
 
@@ -112,9 +116,9 @@ SELECT isodow(order_date)::INT AS weekday, {SALES_MEASURES_SQL} FROM sales GROUP
 """
 
 
-def avg_check_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_check_by_day(spark: SparkSession, source: str | Shop) -> DataFrame:
     """The average order value of each day, and its change from the previous day with sales."""
-    days = sales_by(order_sales(read_clean_shop(spark, data_dir)), "order_date").selectExpr(
+    days = sales_by(order_sales(as_clean_shop(spark, source)), "order_date").selectExpr(
         "order_date", "orders_cnt", "revenue", "revenue / orders_cnt AS avg_check"
     )
     previous_day = F.lag("avg_check").over(Window.orderBy("order_date"))
@@ -129,9 +133,9 @@ FROM days
 """
 
 
-def large_orders(spark: SparkSession, data_dir: str, threshold: float = 2000) -> DataFrame:
+def large_orders(spark: SparkSession, source: str | Shop, threshold: float = 2000) -> DataFrame:
     """The sold orders whose total is above a threshold."""
-    large = order_sales(read_clean_shop(spark, data_dir)).where(F.col("revenue") > threshold)
+    large = order_sales(as_clean_shop(spark, source)).where(F.col("revenue") > threshold)
     return money_as_double(
         large.select("order_id", "user_id", "order_ts", "lines_cnt", "items_cnt", "revenue")
     )
@@ -145,7 +149,7 @@ FROM sales GROUP BY ALL HAVING sum(amount) > 2000
 
 
 def approx_order_value_quantiles(
-    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)
+    spark: SparkSession, source: str | Shop, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
     """Percentiles of order value per country, to choose the threshold for large orders.
 
@@ -155,7 +159,7 @@ def approx_order_value_quantiles(
     fractions = [percentile / 100 for percentile in percentiles]
     values = F.percentile_approx(F.col("revenue").cast("double"), fractions, _QUANTILE_ACCURACY)
     return (
-        order_sales(read_clean_shop(spark, data_dir))
+        order_sales(as_clean_shop(spark, source))
         .groupBy("country")
         .agg(F.count("*").alias("orders_cnt"), values.alias("totals"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "totals")))

@@ -46,6 +46,11 @@ def read_clean_shop(spark: SparkSession, data_dir: str) -> Shop:
     return clean_shop(read_raw_shop(spark, data_dir))
 
 
+def as_clean_shop(spark: SparkSession, source: str | Shop) -> Shop:
+    """What a report runs on: a folder of raw tables is cleaned, and a `Shop` is taken as it is."""
+    return source if isinstance(source, Shop) else read_clean_shop(spark, source)
+
+
 def read_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user."""
     return read_table(spark, data_dir, "shop_users").dropDuplicates(["user_id"])

@@ -38,13 +38,15 @@ def write_parquet(
     writer.option("partitionOverwriteMode", "static").parquet(path, mode)
 
 
-def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(
+    table: DataFrame, path: str, partition_by: Sequence[str], is_mart: bool = False
+) -> None:
     """Replace only the partitions for which `table` has rows.
 
     Spark stages the new files and swaps each folder in once all tasks have succeeded, so a
     failed run leaves no partition half written.
     """
-    writer = gather_partitions(table, partition_by).write.partitionBy(*partition_by)
+    writer = gather_partitions(table, partition_by, is_mart).write.partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 

@@ -3,11 +3,13 @@
 These are ordinary Parquet datasets with one writer at a time, not a table format.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators import quality
 from cartlake.sources.filesystem import exists
 from cartlake.sources.parquet import read_parquet, store, write_parquet
 from cartlake.sources.tables import literal_table
@@ -22,16 +24,21 @@ class Snapshots:
     spark: SparkSession
     path: str
 
-    def commit(self, table: DataFrame, operation: str, comment: str) -> DataFrame:
+    def commit(
+        self, table: DataFrame, operation: str, comment: str, checks: Sequence[quality.Check] = ()
+    ) -> DataFrame:
         """Store `table` as the next version and return it as stored.
 
-        The record is written last and only recorded versions can be read. Data that a failed
-        commit left behind is therefore never seen, and the next commit replaces it.
+        The record is written last, after the stored rows have passed `checks`, and only recorded
+        versions can be read. Data that a failed commit left behind is therefore never seen, and
+        the next commit replaces it.
         """
         if not comment:
             raise ValueError("A commit needs a comment")
-        version = max(self.versions(), default=-1) + 1
+        version = len(self.versions())
         stored = store(table, self._data_path(version))
+        if checks:
+            quality.enforce(quality.evaluate(stored, checks))
         record = stored.select(
             F.lit(version).alias("version"),
             F.lit(operation).alias("operation"),

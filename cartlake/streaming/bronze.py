@@ -15,6 +15,8 @@ from cartlake.streaming.files import (
 )
 from cartlake.streaming.replay import replay_evenly
 
+LOAD_TIME = "bronze_loaded_at"
+
 
 def ingest_events(
     spark: SparkSession, inbox: str, bronze_dir: str, schema: str = SCHEMAS["order_events"]
@@ -24,14 +26,14 @@ def ingest_events(
     Each file is read once across stops and restarts, so a run without new files adds nothing.
     """
     events = counting_lines(read_event_files(spark, inbox, schema))
-    stamped = events.withColumn("bronze_loaded_at", F.current_timestamp())
+    stamped = events.withColumn(LOAD_TIME, F.current_timestamp())
     return drain_to_parquet(stamped, bronze_dir)
 
 
 def follow_bronze(bronze: DataFrame, bronze_dir: str) -> DataFrame:
     """The well-formed events of the table that `ingest_events` returned, as a stream."""
     reader = bronze.sparkSession.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return well_formed(reader.schema(bronze.schema).parquet(bronze_dir)).drop("bronze_loaded_at")
+    return well_formed(reader.schema(bronze.schema).parquet(bronze_dir)).drop(LOAD_TIME)
 
 
 def stream_events_to_bronze(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

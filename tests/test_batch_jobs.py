@@ -2,12 +2,23 @@
 
 import json
 import logging
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
-from cartlake.jobs import audits, batch_and_cdc, batch_marts, enrich_orders, lakehouse, order_files
+from cartlake.jobs import (
+    audits,
+    batch_and_cdc,
+    batch_marts,
+    enrich_orders,
+    lakehouse,
+    order_files,
+    order_intake,
+    storage,
+)
 from cartlake.operators.quality import QualityError
+from cartlake.sources.parquet import write_parquet
 from cartlake.sources.snapshots import Snapshots
 from tests.awkward_tables import write_tables
 from tests.support import assert_rows, data_files
@@ -157,6 +168,40 @@ def test_landing_files_again_doubles_nothing_and_keeps_other_files(spark, tmp_pa
     assert_rows(bronze.select("source_file", "raw_line"), expected)
 
 
+def test_every_line_ends_in_silver_or_in_the_quarantine_once(spark, table, tmp_path):
+    time = "2026-03-01 10:00:00"
+    # The corrupted lines are made up for the test.
+    rejected = [
+        (f'a,1.0,{time},paid,gift "x" card', "duplicate"),
+        ("a,1,2026-03-01 11:00:00,paid,card", "duplicate"),
+        ("a,9,2026-03-01 09:00:00,paid,card", "unknown_user"),
+        (f'b,1,{time},"paid,card', "malformed"),
+        (f'"",guest,{time},paid,card', "null_key"),
+        ("b,1.5,soon,paid,card", "bad_user_id"),
+        ("b,1,,paid,card", "bad_order_ts"),
+    ]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "1.csv").write_text("\n".join(line for line, _ in [rejected[0], *rejected]))
+    users = table([(1,), (1,)], "user_id BIGINT")
+    for _ in range(2):
+        intake = order_intake.run_order_intake(spark, str(tmp_path / "raw"), users, str(tmp_path))
+    kept = ("a", 1, datetime(2026, 3, 1, 10), MARCH_1, "paid", 'gift "x" card', "1.csv")
+    assert_rows(intake.orders.drop("raw_line"), [kept])
+    assert_rows(intake.quarantine.drop("source_file"), rejected)
+    assert intake.lines == Counter(["kept", *(reason for _, reason in rejected)])
+
+
+def test_compaction_leaves_one_file_per_day_and_the_same_sales(spark, table, tmp_path):
+    schema = "user_id BIGINT, items_cnt BIGINT, revenue DOUBLE, order_date DATE"
+    source, target = str(tmp_path / "appended"), str(tmp_path / "compacted")
+    for sale in [(1, 2, 5.0, MARCH_1), (1, 1, 2.5, MARCH_1), (2, 1, 1.0, MARCH_1), (2, 4, 8.0, MARCH_2)]:
+        write_parquet(table([sale], schema), source, ["order_date"], mode="append")
+    assert_rows(
+        storage.compact_daily_sales(spark, source, target, schema),
+        [(MARCH_1, 3, 2, 4, 8.5, 3, 1), (MARCH_2, 1, 1, 4, 8.0, 1, 1)],
+    )
+
+
 def test_orphans_can_be_made_fatal(spark, awkward_dir):
     with pytest.raises(QualityError, match="line_order.*line_product.*order_user"):
         audits.orphan_keys(spark, awkward_dir, severity="fail")

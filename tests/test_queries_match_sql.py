@@ -6,15 +6,19 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from cartlake.jobs import (
+    acceptance,
     audits,
     batch_and_cdc,
     batch_marts,
+    chosen_marts,
     city_orders,
     daily_transactions,
     database,
+    deliveries,
     enrich_orders,
     lakehouse,
     order_files,
+    order_intake,
     order_versions,
     shop_tables,
     storage,
@@ -37,6 +41,7 @@ from cartlake.streaming import dedup, orders, windows
 from tests.support import assert_matches_sql
 
 EXPECTED_SQL = {
+    acceptance.shop_acceptance_job: acceptance.ACCEPTANCE_REPORT_SQL,
     audits.orphan_keys: audits.ORPHAN_KEYS_SQL,
     audits.problem_rows: defects.REJECTED_ROWS_SQL,
     audits.rerun_check: audits.UNCHANGED_RERUN_SQL,
@@ -55,6 +60,7 @@ EXPECTED_SQL = {
     change_feeds.large_orders_after_changes: change_feeds.LARGE_ORDERS_AFTER_CHANGES_SQL,
     change_feeds.status_funnel: change_feeds.STATUS_FUNNEL_SQL,
     change_feeds.status_transitions: change_feeds.STATUS_TRANSITIONS_SQL,
+    chosen_marts.current_sales_job: current_orders.CURRENT_PAYMENT_OUTCOMES_SQL,
     city_orders.city_orders_job: city_orders.ORDERS_BY_CITY_SQL,
     city_orders.city_partition_read: city_orders.CITY_SEGMENTS_SQL,
     city_sales.city_channel_metrics: city_sales.CITY_CHANNEL_METRICS_SQL,
@@ -78,6 +84,7 @@ EXPECTED_SQL = {
     defects.quality_error_ranking: defects.QUALITY_ERROR_RANKING_SQL,
     defects.raw_defect_profile: defects.RAW_DEFECT_PROFILE_SQL,
     defects.stage_row_counts: defects.STAGE_ROW_COUNTS_SQL,
+    deliveries.correction_deliveries_job: deliveries.DAYS_BY_DELIVERY_SQL,
     enrich_orders.enrich_orders_job: enrich_orders.ENRICHED_ORDERS_SQL,
     lake.fact_sales: lake.FACT_SALES_SQL,
     lake.silver_status_counts: lake.SILVER_STATUS_COUNTS_SQL,
@@ -85,6 +92,7 @@ EXPECTED_SQL = {
     lakehouse.lakehouse_quality_gate: lakehouse.GOLD_CHECKS_SQL,
     lakehouse.net_category_mart: lakehouse.CATEGORY_NET_SALES_SQL,
     order_files.conform_order_csv: order_files.PARSED_ORDER_LINES_SQL,
+    order_intake.order_files_to_silver_job: order_intake.LINE_OUTCOMES_SQL,
     order_versions.catalog_table_append: order_versions.APPENDED_ORDERS_SQL,
     order_versions.orders_merge: order_versions.MERGED_ORDERS_SQL,
     order_versions.orders_upsert_latest: order_versions.CORRECTED_ORDERS_SQL,
@@ -123,6 +131,7 @@ EXPECTED_SQL = {
     shop_tables.cdc_apply_to_orders: shop_tables.CURRENT_ORDERS_SQL,
     shop_tables.daily_sales_mart: sales_marts.DAILY_SALES_SQL,
     shop_tables.export_sales_mart: shop_tables.SALES_EXPORT_SQL,
+    shop_tables.order_state_history: shop_tables.ORDER_STATE_HISTORY_SQL,
     shop_tables.silver_shop_items: shop_tables.CLEAN_LINES_SQL,
     shop_tables.silver_shop_orders: shop_tables.CLEAN_ORDERS_SQL,
     shop_tables.user_sales_mart: sales_marts.USER_SALES_SQL,
