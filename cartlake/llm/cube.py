@@ -52,7 +52,7 @@ def landing(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _against_largest(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A direction in which the largest unit rises and the others give way as far as each is open."""
+    """A direction in which the largest unit rises and the others give way, the most open most."""
     largest = sizes.argmax()
     freedom = probabilities * (1 - probabilities)
     freedom[largest] = 0

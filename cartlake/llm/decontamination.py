@@ -37,7 +37,7 @@ def find_contamination(
     """Mark every word that lies in an occurrence of `window` consecutive words of an item.
 
     `benchmark` has `item_id` and `text`; an item of fewer words is a single window, and one without
-    words has none. A to Z are lower-cased, and all other ASCII characters but digits separate words.
+    words has none. A to Z are lower-cased, and other ASCII characters but digits separate words.
 
     Returns every row, repeated or not, with `n_words`, `n_hit`, the character spans `hits`,
     `item_ids` (as text, distinct and sorted) and `contaminated`, which says that some words are
@@ -123,5 +123,6 @@ def _per_text(winnowed: WinnowedTexts, parts: list[Fingerprints]) -> pa.StructAr
     nothing = Fingerprints(np.zeros(0, np.int64), np.zeros(0, np.uint64))
     positions, hashes = map(np.concatenate, zip(nothing, *parts))
     order, words = np.argsort(positions), winnowed.words
-    per_text = lists(hashes[order].view(np.int64), words.owners[positions[order]], len(words.counts))
+    owners = words.owners[positions[order]]
+    per_text = lists(hashes[order].view(np.int64), owners, len(words.counts))
     return records(n_words=words.counts, fingerprints=per_text)

@@ -43,7 +43,7 @@ class WinnowedTexts:
         self._hash_runs = RunHasher(self.hashes)
 
     def fingerprints(self, window: int, of_texts: np.ndarray | None = None) -> Fingerprints:
-        """The k-gram with the least hash in each `window` words, of all texts or the marked ones."""
+        """The k-gram with the least hash in each `window` words, of all or the marked texts."""
         fits = self.words.remaining >= window
         starts = np.flatnonzero(fits if of_texts is None else fits & of_texts[self.words.owners])
         choices = _grams_per_window(window)
@@ -54,7 +54,7 @@ class WinnowedTexts:
         return Fingerprints(positions, grams[positions])
 
     def own_fingerprints(self, window: int) -> dict[int, Fingerprints]:
-        """Fingerprints by window length, where a text of fewer than `window` words is one window."""
+        """Fingerprints by window length; a text of fewer than `window` words is one window."""
         windows = np.minimum(self.words.counts, window)
         lengths = np.unique(windows[windows > 0]).tolist()
         return {length: self.fingerprints(length, windows == length) for length in lengths}

@@ -66,7 +66,9 @@ def test_tied_fingerprints_of_a_tiny_vocabulary(table, max_shipped_bytes):
 
 
 @BOTH_JOINS
-@pytest.mark.parametrize(("texts", "items"), [([], [(1, "a")]), (["a", None], []), ([None], [(1, "a")])])
+@pytest.mark.parametrize(
+    ("texts", "items"), [([], [(1, "a")]), (["a", None], []), ([None], [(1, "a")])]
+)
 def test_empty_sides(table, texts, items, max_shipped_bytes):
     assert_like_brute_force(table, texts, items, max_shipped_bytes)
 
@@ -75,7 +77,9 @@ def test_empty_sides(table, texts, items, max_shipped_bytes):
 def test_spans_and_clashing_columns(table, max_shipped_bytes):
     docs = table([("Ö! To be, or NOT.", "old", 1)] * 2, "body STRING, n_hit STRING, `a.b` INT")
     benchmark = table([(7, "to be or not")], ITEMS)
-    found = find_contamination(docs, benchmark, text_col="body", max_shipped_bytes=max_shipped_bytes)
+    found = find_contamination(
+        docs, benchmark, text_col="body", max_shipped_bytes=max_shipped_bytes
+    )
     assert_rows(found.drop("body"), [(1, 5, 4, ["7"], [{"start": 3, "end": 16}], True)] * 2)
 
 

@@ -41,7 +41,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
     def total(own, labels):
         return own[list(labels), range(len(labels))].sum() - 2 * np.count_nonzero(np.diff(labels))
 
-    for own, labels in zip(np.hsplit(scores, cuts), np.split(best_labels(scores, lengths, 2), cuts)):
+    found = np.split(best_labels(scores, lengths, 2), cuts)
+    for own, labels in zip(np.hsplit(scores, cuts), found):
         best = max(total(own, other) for other in product(range(3), repeat=len(labels)))
         assert total(own, labels) == best
 

@@ -45,9 +45,10 @@ def test_the_excess_of_small_sources_is_shared_again(table):
     rows = [(i, "w " * size, name) for i, (name, size) in enumerate(sizes.items())]
     weights = table([("a", 5.0), ("b", 2.0), ("c", 1.0), ("empty", 5.0), ("absent", 9.0)], WEIGHTS)
     plan = plan_mix(table(rows, SOURCED), weights)
+    left_out = [("empty", 0.0, 0), ("unweighted", 0.0, 0)]
     assert_rows(
         plan.select("source", "target", "copies"),
-        [("a", 30.0, 3), ("b", 300.0, 3), ("c", 720.0, 1), ("empty", 0.0, 0), ("unweighted", 0.0, 0)],
+        [("a", 30.0, 3), ("b", 300.0, 3), ("c", 720.0, 1), *left_out],
     )
     too_much = plan_mix(table(rows, SOURCED), weights, total_words=10**6)
     assert_rows(too_much.select("taken"), [(30,), (300,), (2670,), (0,), (0,)])

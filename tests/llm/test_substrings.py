@@ -29,7 +29,8 @@ def assert_like_brute_force(table, texts, window, shard_bytes):
         assert blank_separated(row.text) == kept
         assert (row.text is None) == (text is None)
         assert row.n_words == len(blank_separated(text)) == len(kept) + row.n_removed
-        assert sum(len(blank_separated(text[s.start : s.end])) for s in row.removed) == row.n_removed
+        passages = [text[span.start : span.end] for span in row.removed]
+        assert len(blank_separated(" ".join(passages))) == row.n_removed
         assert row.n_removed or row.text == text
 
 

@@ -26,7 +26,8 @@ def by_brute_force(queries, data, k, exclude_own_id=True):
 def test_clusters_are_not_sent_to_each_other(table, monkeypatch):
     rng, dealt = np.random.default_rng(0), []
     centres = rng.choice([-200, 200], size=(12, 16))
-    data = list(enumerate((centres[rng.integers(12, size=3_000)] + rng.integers(9, size=(3_000, 16))).tolist()))
+    points = centres[rng.integers(12, size=3_000)] + rng.integers(9, size=(3_000, 16))
+    data = list(enumerate(points.tolist()))
     deal = vector_search._deal_into_tiles
 
     def recording(*arguments):
@@ -35,7 +36,9 @@ def test_clusters_are_not_sent_to_each_other(table, monkeypatch):
 
     monkeypatch.setattr(vector_search, "_deal_into_tiles", recording)
     queries = data[::10]
-    found = top_inner_products(table(queries, VECTORS), table(data, VECTORS), 5, tile_components=800)
+    found = top_inner_products(
+        table(queries, VECTORS), table(data, VECTORS), 5, tile_components=800
+    )
     assert_rows(found, by_brute_force(queries, data, 5))
     query_groups = dealt[0].select("group", "part").distinct().count()
     assert dealt[1].count() < len(data) * query_groups / 3
