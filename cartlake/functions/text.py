@@ -41,11 +41,16 @@ def percent_decoded(name: Column | str) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def map_text(name: str, transform: Callable[[str], str]) -> Column:
-    """Apply a Python function to every non-null text of a column, in Arrow batches."""
+def upper_case(name: str) -> Column:
+    """Text in upper case by the full Unicode mapping; the collation keeps the locale out of it."""
+    return F.collate(F.upper(F.collate(name, "UNICODE")), "UTF8_BINARY")
+
+
+def map_text(name: str, transform: Callable[[pd.Series], pd.Series]) -> Column:
+    """Apply a function from a pandas Series of texts to another to a column, in Arrow batches."""
 
     @F.pandas_udf("string")
     def apply(texts: pd.Series) -> pd.Series:
-        return texts.map(transform, na_action="ignore")
+        return transform(texts)
 
     return apply(name)

@@ -109,5 +109,6 @@ def batch_and_cdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
         load_feed(spark, raw_dir, out_dir)
         deliver(1)
 
-    run_together(spark, start_feed, partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir))
+    write_exports = partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir)
+    run_together(spark, start_feed, write_exports)
     return run_batch_and_cdc(spark, raw_dir, out_dir, multi_line=True).marts["current"]

@@ -108,7 +108,8 @@ def correction_deliveries_job(
     delivery = F.when(F.col("load_no") == 0, 0).when(is_early, 1).otherwise(2)
     table, summaries = DeliveredOrders(spark, output_path(spark, None)), []
     for number in range(3):
-        version = table.deliver(str(number), raw._replace(orders=raw.orders.where(delivery == number)))
+        delivered = raw._replace(orders=raw.orders.where(delivery == number))
+        version = table.deliver(str(number), delivered)
         days = table.versions.read(version).groupBy(F.lit(version).alias("version"), "order_date")
         counts = days.agg(
             F.expr("count(*) AS stored_cnt"),
@@ -132,7 +133,8 @@ stored AS (
         PARTITION BY version, order_id ORDER BY updated_at DESC, load_no DESC) = 1
 ),
 totals AS (
-    SELECT order_id, sum(quantity * price::DECIMAL(20, 2) * (1 - discount_pct::DECIMAL(6, 2))) AS net
+    SELECT order_id,
+           sum(quantity * price::DECIMAL(20, 2) * (1 - discount_pct::DECIMAL(6, 2))) AS net
     FROM lake_order_items JOIN products USING (product_id) WHERE quantity > 0 GROUP BY ALL
 )
 SELECT version, order_date, count(*) AS stored_cnt,

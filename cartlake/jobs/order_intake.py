@@ -100,6 +100,7 @@ decided AS MATERIALIZED (
     FROM judged
     WINDOW copies AS (PARTITION BY order_id, reason ORDER BY order_ts, source_file, raw_line)
 )
-SELECT source_file, raw_line, outcome, {", ".join(ORDER_COLUMNS)} FROM decided WHERE outcome = 'kept'
+SELECT source_file, raw_line, outcome, {", ".join(ORDER_COLUMNS)}
+FROM decided WHERE outcome = 'kept'
 UNION ALL BY NAME SELECT source_file, raw_line, outcome FROM decided WHERE outcome != 'kept'
 """

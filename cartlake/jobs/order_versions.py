@@ -118,8 +118,9 @@ def merge_into(versions: Snapshots, source: DataFrame, comment: str) -> DataFram
     """
     merged = upsert.merge(versions.read(), source, ["order_id"])
     touched = merged.where("merge_action != 'kept'").select("order_id", "merge_action")
+    version = len(versions.versions())
     with cached(merged):
-        actions = store(touched, f"{versions.path}/merge_actions/version={len(versions.versions())}")
+        actions = store(touched, f"{versions.path}/merge_actions/version={version}")
         stored = versions.commit(merged.drop("merge_action"), "MERGE", comment)
     return stored.join(actions, "order_id", "left").fillna({"merge_action": "kept"})
 

@@ -13,7 +13,6 @@ from cartlake.ml.samples import (
 )
 from cartlake.operators.joins import lookup
 from cartlake.operators.windows import SlicedWindow
-from cartlake.session import cached
 from cartlake.sources.parquet import store
 
 CATEGORICAL_FEATURES = (15, 16, 17, 18, 19, 20)
@@ -50,25 +49,31 @@ def correlations(vectors: DataFrame, size: int) -> DataFrame:
     )
 
 
-def mean_ranks(vectors: DataFrame, key: str) -> DataFrame:
-    """Replace each value in `features` by its rank within its feature; ties get their mean rank.
+def ranks_around_zero(samples: DataFrame, key: str) -> DataFrame:
+    """Replace the values of sparse samples by their rank in their feature, less the rank of zero.
 
-    Only distinct values are sorted, in slices, so neither a feature nor a common value such as
-    zero ends up in one task. `key` identifies a vector.
+    Ties get their mean rank. The shift changes no correlation and leaves zero at zero, so only the
+    other cells are counted and joined. Their distinct values are sorted in slices, so no feature
+    ends up in one task. `key` identifies a sample.
     """
-    cells = vectors.select(key, F.posexplode("features").alias("feature", "value"))
-    frequencies = cells.groupBy("feature", "value").agg(F.count("*").alias("ties"))
-    with cached(frequencies):
-        # Once stored, their size is known, and Spark broadcasts the ranks if they are few.
-        ranks = store(
-            SlicedWindow.over(frequencies, ["feature"], ["value"])
-            .with_sum_before("below", "ties")
-            .result()
-            .selectExpr("struct(feature, value) AS cell", "below + (ties + 1) / 2 AS rank")
+    pairs = F.inline(F.arrays_zip("indices", "feature_values")).alias("feature", "value")
+    cells = samples.select(key, pairs).where("value != 0")
+    frequencies = store(cells.groupBy("feature", "value").agg(F.count("*").alias("ties")))
+    outwards = SlicedWindow.over(
+        frequencies.withColumn("sign", F.signum("value")), ["feature", "sign"], [F.abs("value")]
+    )
+    zeros = frequencies.groupBy("feature").agg((samples.count() - F.sum("ties")).alias("zeros"))
+    # Once stored, their size is known, and Spark broadcasts the ranks if they are few.
+    ranks = store(
+        lookup(outwards.with_sum_before("nearer", "ties").result(), zeros, "feature").selectExpr(
+            "struct(feature, value) AS cell", "sign * (nearer + (zeros + ties) / 2) AS rank"
         )
-    ranked = lookup(cells.selectExpr(key, "struct(feature, value) AS cell"), ranks, "cell", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("cell.feature", "rank")))
-    return ranked.groupBy(key).agg(in_order["rank"].alias("features"))
+    )
+    ranked = lookup(cells.selectExpr(key, "struct(feature, value) AS cell"), ranks, "cell")
+    gathered = ranked.groupBy(key).agg(F.expr("collect_list(struct(cell.feature, rank)) AS own"))
+    sparse = samples.select("indices", "feature_values")
+    all_zero = sparse.where(F.forall("feature_values", lambda value: value == 0))
+    return all_zero.union(gathered.select("own.feature", "own.rank"))
 
 
 def _read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +87,8 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation between every two order features, which ignores their scales."""
-    parsed_once = store(_read_vectors(spark, data_dir))
-    return correlations(mean_ranks(parsed_once, "line_id"), NUM_FEATURES)
+    ranks = ranks_around_zero(store(sparse_features_read(spark, data_dir)), "line_id")
+    return correlations(with_dense_features(ranks), NUM_FEATURES)
 
 
 _CELLS_SQL = f"""

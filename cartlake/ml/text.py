@@ -107,7 +107,7 @@ def cross_validate(
         if len({(cell.fold == held_out, cell.label) for cell in cells}) < 4
     ]
     if lopsided:
-        logger.warning("Folds %s or their training rows lack a class; they score as chance", lopsided)
+        logger.warning("Folds %s score as chance: they or the other rows lack a class", lopsided)
 
     def held_out_auc(size: int, penalty: float, held_out: int) -> float:
         if held_out in lopsided:

@@ -22,11 +22,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: Kind = "inner"
     no later step relies on their partitioning. Deduplicating the dimension beforehand, or
     grouping by the key afterwards, is enough to prevent it. So the join is on `greatest(key,
     key)`: the same value, but not a column whose partitioning Spark could share with them.
+
+    A left join keeps the rows without a key. They match nothing, so each task's go their own way.
     """
-    if how != "left":
-        facts = facts.where(F.isnotnull(key))
     same_key = F.greatest(key, key) == F.greatest("_key", "_key")
-    return facts.join(dimension.withColumnRenamed(key, "_key"), same_key, how).drop("_key")
+    if how == "left":
+        facts = facts.withColumn("_salt", F.nvl2(key, F.lit(0), F.spark_partition_id()))
+        same_key &= F.col("_salt") == F.isnull("_key").cast("int")
+    else:
+        facts = facts.where(F.isnotnull(key))
+    return facts.join(dimension.withColumnRenamed(key, "_key"), same_key, how).drop("_key", "_salt")
 
 
 def matched(facts: DataFrame, parent: DataFrame, key: str) -> DataFrame:

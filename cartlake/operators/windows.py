@@ -4,16 +4,16 @@ A plain window sends a whole group to one task, and one user, city or stuck orde
 large part of a table. Here the sorted table is cut into slices of about equal size:
 
 1. The window function runs within each group and slice. This is the only shuffle of the rows.
-2. Only a group that contains a cut can span slices. For those groups a second, aggregating pass
-   works out what each slice inherits from earlier ones, such as their row count.
+2. Only a group that contains a cut can span slices. For those groups one aggregating pass works
+   out what each slice inherits from the others, such as their row count, for all columns at once.
 3. That table has fewer than two rows per slice, so it is broadcast and folded into the result.
 
 Cuts are quantiles of a sample. They decide how evenly the work is spread, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,12 +23,28 @@ MIN_SLICES, MAX_SLICES = 2**5, 2**15
 MIN_SLICE_ROWS = 50_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
+_ADDED = "zeroifnull({carry}) + zeroifnull({local})"
 _JSON_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
+class _WindowColumn(NamedTuple):
+    """A window function, split into its part within a slice and its part across slices.
+
+    `summary` aggregates a slice. `carry` turns the column of those summaries, and that of each
+    slice's predecessor, into what the slice inherits. `combined` is SQL over `{local}`, the value
+    within the slice, and `{carry}`.
+    """
+
+    name: str
+    local: Column
+    summary: Column
+    carry: Callable[[Column, Column], Column]
+    combined: str
+
+
 @dataclass(frozen=True)
 class SlicedWindow:
     """A table, grouped and ordered, to which window columns are added one call at a time.
@@ -43,6 +59,7 @@ class SlicedWindow:
     spanning_rows: DataFrame
     groups: Sequence[str]
     order: Sequence[Column | str]
+    columns: tuple[_WindowColumn, ...] = ()
 
     @classmethod
     def over(cls, table: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> Self:
@@ -65,65 +82,85 @@ class SlicedWindow:
 
     def with_row_number(self, name: str) -> Self:
         """Number the rows of each group from 1."""
-        sizes = self._per_slice(F.count("*").alias("_size"))
-        carries = sizes.withColumn("_carry", F.sum("_size").over(_before(self._across_slices)))
         local = F.row_number().over(self._within_slice)
-        return self._with(name, local, carries, "zeroifnull(_carry) + _local")
+        return self._with(name, local, F.count("*"), self._sum_of_earlier, _ADDED)
 
     def with_dense_rank(self, name: str) -> Self:
         """Rank by the first order column alone; ties share a rank and leave no gap."""
-        value = self.order[0]
+        value, across = self.order[0], self._across_slices
         ends_in_null = F.bool_or(F.isnull(value))
-        ranges = self._per_slice(
-            (F.count_distinct(value) + ends_in_null.cast("int")).alias("_values"),
-            F.struct(F.min(value)).alias("_first"),
-            F.struct(F.when(~ends_in_null, F.max(value))).alias("_last"),
-        )
-        across = self._across_slices
-        continues_tie = F.col("_first") == F.lag("_last").over(across)
-        carries = ranges.withColumn("_continues_tie", continues_tie).withColumn(
-            "_carry",
-            F.sum("_values").over(_before(across)) - F.count_if("_continues_tie").over(across),
+        summary = F.struct(
+            (F.count_distinct(value) + ends_in_null.cast("int")).alias("values"),
+            F.struct(F.min(value)).alias("first"),
+            F.struct(F.when(~ends_in_null, F.max(value))).alias("last"),
         )
+
+        def ranks_before(own: Column, previous: Column) -> Column:
+            continued_ties = F.count_if(own["first"] == previous["last"]).over(across)
+            return F.sum(own["values"]).over(_before(across)) - continued_ties
+
         local = F.dense_rank().over(self._whole_slice.orderBy(F.asc_nulls_last(value)))
-        return self._with(name, local, carries, "zeroifnull(_carry) + _local")
+        return self._with(name, local, summary, ranks_before, _ADDED)
 
     def with_previous(self, name: str, value: Column | str) -> Self:
         """Add `value` of the group's previous row; null on its first row."""
-        lasts = self._per_slice(F.max_by(value, _sort_key(self.order)).alias("_last"))
-        carries = lasts.withColumn("_carry", F.lag("_last").over(self._across_slices))
-        within = self._within_slice
+        within, last = self._within_slice, F.max_by(value, _sort_key(self.order))
         local = F.struct(
             F.row_number().over(within).alias("place"), F.lag(value).over(within).alias("previous")
         )
-        return self._with(name, local, carries, "IF(_local.place = 1, _carry, _local.previous)")
+        combined = "IF({local}.place = 1, {carry}, {local}.previous)"
+        return self._with(name, local, last, lambda _, previous: previous, combined)
 
     def with_max_before(self, name: str, value: Column | str) -> Self:
         """Add the greatest `value` among the group's earlier rows; null without any."""
-        maxima = self._per_slice(F.max(value).alias("_max"))
-        carries = maxima.withColumn("_carry", F.max("_max").over(_before(self._across_slices)))
+
+        def max_of_earlier(own: Column, _: Column) -> Column:
+            return F.max(own).over(_before(self._across_slices))
+
         local = F.max(value).over(_before(self._within_slice))
-        return self._with(name, local, carries, "greatest(_carry, _local)")
+        return self._with(name, local, F.max(value), max_of_earlier, "greatest({carry}, {local})")
 
     def with_sum_before(self, name: str, value: Column | str) -> Self:
         """Add the sum of `value` over the group's earlier rows; 0 without any."""
-        sums = self._per_slice(F.sum(value).alias("_sum"))
-        carries = sums.withColumn("_carry", F.sum("_sum").over(_before(self._across_slices)))
         local = F.sum(value).over(_before(self._within_slice))
-        return self._with(name, local, carries, "zeroifnull(_carry) + zeroifnull(_local)")
+        return self._with(name, local, F.sum(value), self._sum_of_earlier, _ADDED)
 
     def with_group_totals(self, name: str, **aggregates: Column) -> Self:
-        """Add a struct of aggregate functions, such as a sum and a count, over the whole group."""
-        whole = F.struct(*(total.alias(field) for field, total in aggregates.items()))
-        carries = self.spanning_rows.groupBy(*self.groups).agg(whole.alias("_carry"))
-        local = F.struct(
-            *(total.over(self._whole_slice).alias(field) for field, total in aggregates.items())
-        )
-        return self._with(name, local, carries, "coalesce(_carry, _local)")
+        """Add a struct of aggregates that add up, such as sums and counts, over the whole group."""
+
+        def each(compute: Callable[[str], Column]) -> Column:
+            return F.struct(*(compute(field).alias(field) for field in aggregates))
+
+        def of_all_slices(own: Column, _: Column) -> Column:
+            return each(lambda field: F.sum(own[field]).over(Window.partitionBy(*self.groups)))
+
+        local = each(lambda field: aggregates[field].over(self._whole_slice))
+        combined = "coalesce({carry}, {local})"
+        return self._with(name, local, each(aggregates.get), of_all_slices, combined)
 
     def result(self) -> DataFrame:
-        """The table with the columns that were added."""
-        return self.rows.drop("_slice")
+        """The table with the columns that were added.
+
+        The carries are joined after the shuffle, which neither waits for them nor transports them.
+        """
+        keys, places = [*self.groups, "_slice"], list(enumerate(self.columns))
+        summaries = F.struct(*(column.summary.alias(f"of{place}") for place, column in places))
+        slices = self.spanning_rows.groupBy(*keys).agg(summaries.alias("_own"))
+        carries = slices.withColumn("_previous", F.lag("_own").over(self._across_slices)).select(
+            F.struct(*keys).alias("_heir"),
+            *(
+                column.carry(F.col(f"_own.of{at}"), F.col(f"_previous.of{at}")).alias(f"_carry{at}")
+                for at, column in places
+            ),
+        )
+        rows = self.rows.withColumns({f"_local{place}": column.local for place, column in places})
+        is_heir = [F.col(key).eqNullSafe(F.col("_heir")[key]) for key in keys]
+        added = {
+            column.name: F.expr(column.combined.format(local=f"_local{at}", carry=f"_carry{at}"))
+            for at, column in places
+        }
+        joined = rows.join(F.broadcast(carries), is_heir, "left").withColumns(added)
+        return joined.select(*self.rows.drop("_slice").columns, *added)
 
     @property
     def _whole_slice(self) -> WindowSpec:
@@ -137,21 +174,11 @@ class SlicedWindow:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy("_slice")
 
-    def _per_slice(self, *aggregates: Column) -> DataFrame:
-        return self.spanning_rows.groupBy(*self.groups, "_slice").agg(*aggregates)
-
-    def _with(self, name: str, local: Column, carries: DataFrame, combined: str) -> Self:
-        """Add `combined`, an SQL expression of a row's `_local` value and its `_carry`.
+    def _sum_of_earlier(self, own: Column, _: Column) -> Column:
+        return F.sum(own).over(_before(self._across_slices))
 
-        `carries` has one row per group and slice, or per group. It is joined after the shuffle,
-        which therefore neither waits for it nor transports it.
-        """
-        keys = [key for key in (*self.groups, "_slice") if key in carries.columns]
-        inherited = carries.select(F.struct(*keys).alias("_heir"), "_carry")
-        is_heir = [F.col(key).eqNullSafe(F.col("_heir")[key]) for key in keys]
-        rows = self.rows.withColumn("_local", local).join(F.broadcast(inherited), is_heir, "left")
-        rows = rows.withColumn(name, F.expr(combined)).drop("_local", "_heir", "_carry")
-        return replace(self, rows=rows)
+    def _with(self, *definition) -> Self:
+        return replace(self, columns=(*self.columns, _WindowColumn(*definition)))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

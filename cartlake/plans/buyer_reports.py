@@ -5,10 +5,11 @@
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import map_text
+from cartlake.functions.text import map_text, upper_case
 from cartlake.functions.times import week_start
 from cartlake.operators.dedup import earliest
 from cartlake.operators.ranking import top_k
@@ -138,8 +139,8 @@ FROM periods GROUP BY ALL
 
 
 def user_names_upper(
-    spark: SparkSession, data_dir: str, transform: Callable[[str], str] = str.upper
+    spark: SparkSession, data_dir: str, transform: Callable[[pd.Series], pd.Series] | None = None
 ) -> DataFrame:
-    """Every user's name beside its upper case, or the result of another Python function."""
-    users = read_users(spark, data_dir)
-    return users.select("user_id", "name", map_text("name", transform).alias("name_upper"))
+    """Every user's name beside its upper case, or the result of a function on a Series of names."""
+    changed = map_text("name", transform) if transform else upper_case("name")
+    return read_users(spark, data_dir).select("user_id", "name", changed.alias("name_upper"))

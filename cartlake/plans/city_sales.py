@@ -9,12 +9,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.money import mean_in_cents, money, money_as_double
+from cartlake.functions.money import mean_in_cents, money, money_as_double, quotient_in_cents
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_values_per_group
 from cartlake.operators.sampling import seeded_sample
 from cartlake.operators.windows import SlicedWindow
 from cartlake.plans.shop import read_users
+from cartlake.sources.parquet import store
 from cartlake.sources.tables import read_table
 
 _RANKED_COLUMNS = ("order_id", "city", "order_date", "net_amount")
@@ -104,16 +105,25 @@ def top_city_segments(
 ) -> DataFrame:
     """The `k` pairs of city and user segment with the most net revenue.
 
-    The enriched orders stay registered as the temporary view `view`, for follow-up SQL.
+    Orders are summed per city and buyer before they meet the users. The enriched orders themselves
+    are registered as the temporary view `view`, for follow-up SQL.
     """
     read_enriched_orders(spark, data_dir).createOrReplaceTempView(view)
+    buyers = spark.sql(
+        """
+        SELECT city, user_id, count(*) AS orders, count(net_amount) AS priced,
+               sum(net_amount) AS net
+        FROM {orders} GROUP BY city, user_id
+        """,
+        orders=read_kept_orders(spark, data_dir),
+    )
     return money_as_double(
-        spark.sql("SELECT city, segment, net_amount FROM IDENTIFIER(?)", [view])
+        with_user_attributes(buyers, read_users(spark, data_dir))
         .groupBy("city", "segment")
         .agg(
-            F.count("*").alias("orders_cnt"),
-            F.sum("net_amount").alias("revenue"),
-            mean_in_cents("net_amount").alias("avg_order"),
+            F.sum("orders").alias("orders_cnt"),
+            F.sum("net").alias("revenue"),
+            quotient_in_cents(F.sum("net"), F.sum("priced")).alias("avg_order"),
         )
         .orderBy(F.desc_nulls_last("revenue"), *map(F.asc_nulls_last, ("city", "segment")))
         .limit(k)
@@ -131,16 +141,24 @@ ORDER BY revenue DESC NULLS LAST, city NULLS LAST, segment NULLS LAST LIMIT 20
 def order_city_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its rank by net amount in its city, and the city's revenue that day.
 
-    One city can hold much of the table, so neither column comes from a plain window.
+    One city can hold much of the table, so neither column comes from a window over the orders.
+    One pass reduces them to each city's distinct amounts and its days, and only those are ranked.
     """
-    orders = read_kept_orders(spark, data_dir).select(*_RANKED_COLUMNS)
-    ranked = SlicedWindow.over(orders, ["city"], [-F.col("net_amount"), "order_id"])
-    city_day = F.struct("city", "order_date").alias("city_day")
-    daily = orders.groupBy(city_day).agg(F.sum("net_amount").alias("daily_city_revenue"))
-    rows = lookup(ranked.with_dense_rank("rank").result().select("*", city_day), daily, "city_day")
-    return money_as_double(
-        rows.selectExpr(*orders.columns, "CAST(rank AS INT) AS city_rank", "daily_city_revenue")
+    city, day, amount = map(F.col, ("city", "order_date", "net_amount"))
+    city_amount = F.struct(city, amount).alias("city_amount")
+    city_day = F.struct(city, day).alias("city_day")
+    orders = read_kept_orders(spark, data_dir).select(*_RANKED_COLUMNS, city_amount, city_day)
+    totals = store(
+        orders.groupingSets([[city, amount], [city, day]], city, day, amount).agg(
+            (F.grouping(amount) == 1).alias("is_day"), F.sum(amount).alias("daily_city_revenue")
+        )
     )
+    amounts = SlicedWindow.over(totals.where("NOT is_day"), ["city"], [-amount])
+    ranks = amounts.with_dense_rank("rank").result()
+    ranks = ranks.select(city_amount, F.col("rank").cast("int").alias("city_rank"))
+    days = totals.where("is_day").select(city_day, "daily_city_revenue")
+    ranked = lookup(lookup(orders, ranks, "city_amount"), days, "city_day")
+    return money_as_double(ranked.drop("city_amount", "city_day"))
 
 
 ORDER_CITY_RANKS_SQL = f"""{KEPT_ORDERS_SQL}

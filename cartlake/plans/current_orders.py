@@ -70,11 +70,13 @@ def payment_method_outcomes(spark: SparkSession, source: str | Shop) -> DataFram
     shop = as_clean_shop(spark, source)
     orders = shop.orders.join(order_totals(shop.order_items), "order_id", "left")
     status, revenue = F.col("status"), F.col("revenue")
-    is_lost = (status == "cancelled") & (F.col("was_paid") if "was_paid" in orders.columns else False)
+    was_paid = F.col("was_paid") if "was_paid" in orders.columns else F.lit(False)
+    is_lost = was_paid & (status == "cancelled")
+    lost_revenue = F.zeroifnull(F.sum(F.when(is_lost, revenue)))
     return orders.groupBy("payment_method").agg(
         *sales_measures(revenue.isNotNull() & ~status.isin(*CANCELLED_OR_RETURNED)),
         F.count_if(is_lost).alias("paid_cancelled_cnt"),
-        F.zeroifnull(F.sum(F.when(is_lost, revenue))).cast("double").alias("paid_cancelled_revenue"),
+        lost_revenue.cast("double").alias("paid_cancelled_revenue"),
     )
 
 

@@ -51,8 +51,11 @@ def _counts(table_name: str, table: DataFrame, checks: Sequence[Check]) -> DataF
     return counts.select(F.lit(table_name).alias("table_name"), "*")
 
 
-def _as_checks(rules: Mapping[str, str]) -> list[Check]:
-    return [quality.never(name, F.expr(condition)) for name, condition in rules.items()]
+def _as_checks(rules: Mapping[str, str], weight: str = "1") -> list[Check]:
+    return [
+        Check(name, F.expr(f"zeroifnull(sum({weight}) FILTER (WHERE {condition}))"))
+        for name, condition in rules.items()
+    ]
 
 
 def raw_defect_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +96,20 @@ UNION ALL SELECT 'order_envelopes', unnest(['rows', 'duplicate_event_id']),
 
 
 def quality_error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many raw rows break each cleaning rule, ranked to show the commonest error."""
-    orders, lines = _check_keys(spark, data_dir)
+    """How many raw rows break each cleaning rule, ranked to show the commonest error.
+
+    Lines are counted per product and sign of quantity first, so only those counts are joined.
+    """
+    orders, _ = _check_keys(spark, data_dir)
+    raw = read_raw_shop(spark, data_dir)
+    kinds = raw.order_items.groupBy("product_id", F.signum("quantity").alias("quantity")).count()
+    lines = with_match_flag(kinds, raw.products, "product_id", "is_known")
     orders = orders.withColumn("valid_order_id", F.expr("IF(is_known, order_id, NULL)"))
     envelopes = read_table(spark, data_dir, "order_envelopes")
     order_checks = [*_as_checks(ORDER_RULES), quality.unique("duplicate_order", ["valid_order_id"])]
     counts = [
         _counts("shop_orders", orders, order_checks),
-        _counts("shop_order_items", lines, _as_checks(LINE_RULES)),
+        _counts("shop_order_items", lines, _as_checks(LINE_RULES, weight="count")),
         _counts("order_envelopes", envelopes, [quality.unique("duplicate_event", ["event_id"])]),
     ]
     rules = stack(counts).withColumnRenamed("check_name", "rule")

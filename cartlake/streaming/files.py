@@ -36,7 +36,7 @@ class LineCounts(NamedTuple):
 def read_event_lines(
     spark: SparkSession, inbox: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """A stream with one row per non-blank line of a folder's JSON-lines files and its `source_file`.
+    """A stream of each non-blank line of a folder's JSON-lines files, with its `source_file`.
 
     A backlog is taken in batches of `max_batch_bytes`, so that a failure loses only one of them.
     A line that does not fit the schema must not block the stream for good: it becomes a row

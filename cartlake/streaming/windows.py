@@ -38,7 +38,8 @@ def emit_closed_windows(
     events = read_event_files(spark, inbox, schema, max_batch_bytes=None)
     # A watermark starts at 1970 and would drop older events, so time is moved by whole windows.
     shift = length * ((_ERA + lateness) // length + 1)
-    timed = _moved(without_deletes(well_formed(events)).dropna(subset="event_ts"), shift, "event_ts")
+    counted = without_deletes(well_formed(events)).dropna(subset="event_ts")
+    timed = _moved(counted, shift, "event_ts")
     totals = window_metrics(timed.withWatermark("event_ts", _interval(lateness)), _interval(length))
     totals = _moved(totals, -shift, "window_start", "window_end")
     # Only partial totals of a few windows are shuffled, and each partition costs a state store.
@@ -49,7 +50,8 @@ def emit_closed_windows(
 
 
 def _moved(table: DataFrame, by: timedelta, *instants: str) -> DataFrame:
-    moved = {name: F.timestamp_micros(F.unix_micros(name) + by // _MICROSECOND) for name in instants}
+    micros = by // _MICROSECOND
+    moved = {name: F.timestamp_micros(F.unix_micros(name) + micros) for name in instants}
     return table.withColumns(moved)
 
 

@@ -194,7 +194,8 @@ def test_every_line_ends_in_silver_or_in_the_quarantine_once(spark, table, tmp_p
 def test_compaction_leaves_one_file_per_day_and_the_same_sales(spark, table, tmp_path):
     schema = "user_id BIGINT, items_cnt BIGINT, revenue DOUBLE, order_date DATE"
     source, target = str(tmp_path / "appended"), str(tmp_path / "compacted")
-    for sale in [(1, 2, 5.0, MARCH_1), (1, 1, 2.5, MARCH_1), (2, 1, 1.0, MARCH_1), (2, 4, 8.0, MARCH_2)]:
+    first_day = [(1, 2, 5.0, MARCH_1), (1, 1, 2.5, MARCH_1), (2, 1, 1.0, MARCH_1)]
+    for sale in [*first_day, (2, 4, 8.0, MARCH_2)]:
         write_parquet(table([sale], schema), source, ["order_date"], mode="append")
     assert_rows(
         storage.compact_daily_sales(spark, source, target, schema),

@@ -71,3 +71,14 @@ def test_the_audit_finds_stale_and_undeleted_keys_but_passes_a_sound_state(feed,
     expected = [("late", "stale_event", "a2", "a3"), ("gone", "missed_delete", None, "b2")]
     assert_rows(changes.audit_state(state, feed, "id"), expected)
     assert changes.audit_state(changes.current_state(feed, "id"), feed, "id").isEmpty()
+
+
+def test_periods_follow_event_time_and_a_delete_leaves_a_gap(feed):
+    periods = changes.validity_periods(feed, "id")
+    late = [("a1", 1, 2), ("a2", 2, 3), ("a3", 3, None)]
+    assert_rows(
+        periods.select("event_id", F.minute("valid_from"), F.minute("valid_to")),
+        [*late, ("b1", 1, 2), ("c2", 2, None), ("d2", 1, None)],
+    )
+    then = changes.as_of(periods, datetime(2026, 5, 5, 0, 2, tzinfo=UTC))
+    assert_rows(then.select("event_id"), [("a2",), ("c2",), ("d2",)])

@@ -82,7 +82,8 @@ def test_fields_span_lines_only_on_request(spark, tmp_path):
 
 
 def test_a_raw_line_keeps_its_byte_order_mark(spark, table, tmp_path):
-    lines = table([("a", 1, "\ufeffid"), ("a", 2, "1")], "file_name STRING, line_no INT, line STRING")
+    rows = [("a", 1, "\ufeffid"), ("a", 2, "1")]
+    lines = table(rows, "file_name STRING, line_no INT, line STRING")
     raw_lines.write_raw_lines(lines, str(tmp_path / "raw"))
     stored = raw_lines.read_raw_lines(spark, str(tmp_path / "raw"), line_break="\n")
     assert_rows(stored.where("line != ''"), [("a", "\ufeffid"), ("a", "1")])

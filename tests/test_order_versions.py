@@ -58,7 +58,9 @@ def test_a_commit_that_fails_its_checks_is_never_seen(versions, orders):
     assert versions.versions() == []
 
 
-def test_deliveries_refresh_only_their_days_even_after_a_failure(spark, orders, tmp_path, monkeypatch):
+def test_deliveries_refresh_only_their_days_even_after_a_failure(
+    spark, orders, tmp_path, monkeypatch
+):
     tables = {
         "shop_users": [(1, "Ada", "XA", "Town", "retail", None, None)],
         "shop_products": [(1, "Lamp", None, "Brand", 10.0, True)],

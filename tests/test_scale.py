@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.jobs import city_orders, storage
+from cartlake.ml import statistics
 from cartlake.operators.dedup import earliest
 from cartlake.operators.joins import lookup
 from cartlake.plans import (
@@ -68,10 +69,15 @@ def test_duplicates_are_dropped_before_the_shuffle(half_on_one_key):
 
 @pytest.mark.parametrize(
     "query",
-    [lake.fact_sales, sales_reports.sales_by_country, payments.transactions_with_users],
+    [
+        lake.fact_sales,
+        sales_reports.sales_by_country,
+        payments.transactions_with_users,
+        buyer_reports.user_names_upper,
+    ],
     ids=lambda query: query.__name__,
 )
-def test_growing_dimensions_are_never_forced_to_broadcast(spark, shop_dir, query):
+def test_reports_force_no_broadcast_and_use_no_python(spark, shop_dir, query):
     assert not re.search("Broadcast|Cartesian|Python", planned(query(spark, shop_dir)))
 
 
@@ -80,7 +86,6 @@ def test_growing_dimensions_are_never_forced_to_broadcast(spark, shop_dir, query
     [
         payments.transactions_sorted,
         payments.transaction_amount_change,
-        city_sales.order_city_ranks,
         change_feeds.cdc_late_events,
         change_feeds.status_transitions,
     ],
@@ -93,6 +98,40 @@ def test_windows_over_raw_rows_are_sliced(spark, shop_dir, query):
     assert "SinglePartition" not in main_branch
 
 
+def test_orders_are_scanned_once_more_after_their_totals_and_meet_no_window(spark, shop_dir):
+    plan = planned(city_sales.order_city_ranks(spark, shop_dir))
+    above_orders, _ = plan.split("flat_orders.parquet")
+    assert "Window" not in above_orders and "SinglePartition" not in plan
+
+
+def test_all_carries_of_a_window_share_one_scan(spark, shop_dir):
+    assert planned(payments.transaction_amount_change(spark, shop_dir)).count("FileScan") == 2
+
+
+def test_lines_are_counted_before_they_meet_the_products(spark, shop_dir):
+    plan = planned(defects.quality_error_ranking(spark, shop_dir))
+    below_join = plan.split("shop_order_items.parquet")[0].rsplit("Join", 1)[1]
+    assert "partial_count" in below_join
+
+
+def test_zero_cells_are_not_ranked(table):
+    rows = [(1, [1, 2], [-3.0, 0.0]), (2, [1], [0.0]), (3, [], [])]
+    rows += [(4, [1], [7.0]), (5, [1], [7.0])]
+    samples = table(rows, "id INT, indices ARRAY<INT>, feature_values ARRAY<DOUBLE>")
+    assert_rows(
+        statistics.ranks_around_zero(samples, "id"),
+        [([1], [-1.5]), ([1], [0.0]), ([], []), ([1], [2.0]), ([1], [2.0])],
+    )
+
+
+def test_rows_without_a_key_are_spread_by_a_left_join(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    facts = spark.range(8_000, numPartitions=16).selectExpr("IF(id = 0, id, NULL) AS key")
+    joined = lookup(facts, facts.distinct().withColumn("found", F.lit(True)), "key", "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8_000 and max(sizes) < 3_000
+
+
 def test_a_report_reads_each_table_once_and_only_the_columns_it_needs(spark, shop_dir):
     plan = planned(sales_reports.weekly_revenue(spark, shop_dir))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

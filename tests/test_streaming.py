@@ -76,7 +76,7 @@ def test_windows_close_once_and_the_watermark_survives_restarts(feed):
 
 
 def test_a_window_before_1970_is_emitted(feed):
-    ancient = [event(year, "09:00", event_ts=f"{year}-12-31T23:55:00Z") for year in ("0001", "1969")]
+    ancient = [event("old", "09:00", event_ts=f"{year:04}-12-31T23:55:00Z") for year in (1, 1969)]
     closed = feed.run(windows.emit_closed_windows, *ancient, event("now", "09:00"))
     expected = [(datetime(year, 12, 31, 23, 50), datetime(year + 1, 1, 1)) for year in (1, 1969)]
     assert_rows(closed.select("window_start", "window_end"), expected)
@@ -98,7 +98,8 @@ def test_broken_lines_are_quarantined_once_and_reported(feed, job, caplog):
 
 def test_a_broken_delete_leaves_its_order_alive(feed):
     delete = event("b", "10:00", order_id=1, op="d", user_id="n/a")
-    assert feed.run(orders.track_flat_orders, event("a", "09:00", order_id=1), delete).lines == (1, 1)
+    create = event("a", "09:00", order_id=1)
+    assert feed.run(orders.track_flat_orders, create, delete).lines == (1, 1)
     assert feed.run(orders.track_flat_orders, delete).lines == (0, 1)
     idle = feed.run(orders.track_flat_orders)
     assert idle.lines == (0, 0) and idle.quarantine.count() == 2
