@@ -15,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import covered, group_sums, lists, records, runs
-from cartlake.llm.frames import annotate, materialize, quoted, unused_name, valid_text
+from cartlake.llm.frames import annotate, materialize, quoted, unpack_row, valid_text
 from cartlake.llm.winnowing import FingerprintIndex, Fingerprints, WinnowedTexts
 from cartlake.operators.joins import lookup
 
 MAX_SHIPPED_BYTES = 8 * 2**20
 _FINGERPRINTS = "n_words BIGINT, fingerprints ARRAY<BIGINT>"
-_COLUMNS = (
-    "n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, hits ARRAY<STRUCT<start INT, end INT>>"
-)
+_COLUMNS = {
+    "n_words": "BIGINT",
+    "n_hit": "BIGINT",
+    "item_ids": "ARRAY<STRING>",
+    "hits": "ARRAY<STRUCT<start INT, end INT>>",
+}
+_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in _COLUMNS.items())
 
 
 def find_contamination(
@@ -52,7 +56,7 @@ def find_contamination(
     if size <= max_shipped_bytes:
         shipped = items.toArrow()
         index, ids = FingerprintIndex(shipped["text"], window), shipped["item_id"].combine_chunks()
-        found = annotate(docs, text_col, partial(_match, index, ids), _COLUMNS)
+        found = annotate(docs, text_col, partial(_match, index, ids), _SCHEMA)
     else:
         found = _match_through_shuffle(docs, items, window, text_col)
     is_contaminated = F.try_divide("n_hit", "n_words") >= min_share
@@ -86,21 +90,20 @@ def _match_through_shuffle(
     items = items.withColumn("item", F.xxhash64("item_id", "text"))
     lengths = items.where("n_words > 0").select(F.least("n_words", F.lit(window))).distinct()
     winnow = partial(_winnow_documents, [length for (length,) in lengths.collect()])
-    key = unused_name(docs)
-    candidates, digest = f"{key}items", F.xxhash64(quoted(text_col))
+    texts = docs.select(
+        F.struct(*map(quoted, docs.drop(*_COLUMNS).columns)).alias("row"),
+        F.col(quoted(text_col)).alias("text"),
+        F.xxhash64(quoted(text_col)).alias("digest"),
+    )
 
     fingerprint = F.explode(F.array_distinct("fingerprints")).alias("fingerprint")
-    texts = docs.select(digest.alias(key), F.col(quoted(text_col)).alias("text"))
-    training = annotate(texts, "text", winnow, _FINGERPRINTS).select(key, fingerprint)
+    training = annotate(texts, "text", winnow, _FINGERPRINTS).select("digest", fingerprint)
     pairs = lookup(training, items.select("item", fingerprint), "fingerprint")
-    quoted_items = lookup(pairs.select(key, "item").distinct(), items, "item")
-    per_text = quoted_items.groupBy(key).agg(
-        F.collect_list(F.struct("item_id", "text")).alias(candidates)
-    )
-    joined = lookup(docs.withColumn(key, digest), per_text, key, "left")
-    match = partial(_match_candidates, window)
-    found = annotate(joined, text_col, match, _COLUMNS, further_inputs=[candidates])
-    return found.drop(key, candidates)
+    quotable = lookup(pairs.select("digest", "item").distinct(), items, "item").groupBy("digest")
+    per_text = quotable.agg(F.collect_list(F.struct("item_id", "text")).alias("candidates"))
+    joined, match = lookup(texts, per_text, "digest", "left"), partial(_match_candidates, window)
+    found = annotate(joined, "text", match, _SCHEMA, further_inputs=["candidates"])
+    return unpack_row(found, **{name: F.col(name) for name in _COLUMNS})
 
 
 def _match_candidates(window: int, texts: pa.Array, candidates: pa.ListArray) -> pa.StructArray:

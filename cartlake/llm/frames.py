@@ -22,11 +22,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def unused_name(table: DataFrame) -> str:
-    """A name for a temporary column that clashes with none of the table's."""
-    return "_" * (max(map(len, table.columns)) + 1)
-
-
 def valid_text(name: str) -> Column:
     """A text column in which bytes that are not UTF-8 have become U+FFFD."""
     return F.make_valid_utf8(F.col(quoted(name)).cast("string"))

@@ -9,7 +9,8 @@ corpus is first stored as shards of a few megabytes, and the join runs on arrays
    returns the totals in the order in which the keys came.
 3. The shard spreads the totals over its positions.
 
-There are as many buckets as shards, so a task holds about one shard's keys at any corpus size.
+There are as many buckets as shards, so a task holds about one shard's keys. Only a bucket with a
+key that occurs everywhere gets more, namely one short row per shard; larger shards mean fewer.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartlake.llm.arrays import bounds_of, budgeted
 from cartlake.llm.frames import byte_sizes, materialize, quoted, unpack_row, valid_text
@@ -86,26 +89,31 @@ class ShardedCorpus:
 
     shards: DataFrame
     count: int
-    document_schema: str
+    document_schema: StructType
     text_col: str
 
     @classmethod
     def of(cls, docs: DataFrame, text_col: str, shard_bytes: int = SHARD_BYTES) -> Self:
         """Store all rows and columns of `docs`, without a shuffle and whatever their ids are."""
+        others = F.struct("*").withField(quoted(text_col), F.lit(None).cast("string"))
+        documents = docs.select(valid_text(text_col).alias("text"), others.alias("row"))
+        # Spark hands instants over in the session's zone, but takes them back only in UTC.
+        returnable = to_arrow_schema(documents.schema)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for documents in _even_tables(batches, shard_bytes):
-                yield pa.record_batch({"payload": [_serialize(documents)]})
+            for table in _even_tables(batches, shard_bytes):
+                yield pa.record_batch({"payload": [_serialize(table.cast(returnable))]})
 
-        others = F.struct("*").withField(quoted(text_col), F.lit(None).cast("string"))
-        documents = docs.select(valid_text(text_col).alias("text"), others.alias("row"))
         packed = documents.mapInArrow(pack, "payload BINARY")
         numbered = packed.withColumn("shard", F.monotonically_increasing_id())
         shards = materialize(numbered, _FEW_ROWS_PER_GROUP)
-        return cls(shards, shards.count(), documents.schema.toDDL(), text_col)
+        return cls(shards, shards.count(), documents.schema, text_col)
 
     def map(
-        self, compute: Callable[[Shard], pa.Table], schema: str, replies: DataFrame | None = None
+        self,
+        compute: Callable[[Shard], pa.Table],
+        schema: StructType | str,
+        replies: DataFrame | None = None,
     ) -> DataFrame:
         """The rows that `compute` makes of each shard, given its part of `replies`."""
 
@@ -134,8 +142,9 @@ class ShardedCorpus:
         def with_rows(shard: Shard) -> pa.Table:
             return pa.table({"text": shard.texts, "row": shard.documents["row"]} | compute(shard))
 
-        results = self.map(with_rows, f"{self.document_schema}, {schema}", replies)
-        added = {name: F.col(name) for name in results.drop("text", "row").columns}
+        fields = StructType.fromDDL(schema)
+        results = self.map(with_rows, StructType([*self.document_schema, *fields]), replies)
+        added = {name: F.col(name) for name in fields.names}
         return unpack_row(results, **{self.text_col: F.col("text")} | added)
 
 

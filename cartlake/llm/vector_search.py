@@ -107,7 +107,7 @@ def _extent(vectors: DataFrame) -> _Extent:
 def _pivots(data: DataFrame, rows: int, sphere: voronoi.Sphere) -> np.ndarray:
     count = min(math.isqrt(rows), MAX_PIVOTS)
     size = count * SAMPLES_PER_PIVOT
-    thinned = data.where(F.pmod(F.hash("id"), F.lit(max(rows // (4 * size), 1))) == 0)
+    thinned = data.sample(fraction=min(4 * size / rows, 1.0), seed=0)
     sample = thinned.orderBy(F.xxhash64("id")).limit(size).toArrow()
     return voronoi.choose_pivots(sphere.data_points(sample["vector"]), count)
 

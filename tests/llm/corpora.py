@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections.abc import Callable
 
 DOCS = "doc_id BIGINT, text STRING"
 
@@ -31,3 +32,13 @@ def blank_separated(text: str | None) -> list[str]:
 def numbered(texts: list[str | None]) -> list[tuple[int, str | None]]:
     """Rows of `DOCS`."""
     return list(enumerate(texts))
+
+
+def recording(function: Callable, results: list) -> Callable:
+    """The same function, which also appends what it returns to `results`."""
+
+    def record(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    return record

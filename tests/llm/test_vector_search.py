@@ -7,6 +7,7 @@ import pytest
 
 from cartlake.llm import vector_search
 from cartlake.llm.vector_search import quantize, top_inner_products
+from tests.llm.corpora import recording
 from tests.support import assert_rows
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<BIGINT>"
@@ -28,20 +29,16 @@ def test_clusters_are_not_sent_to_each_other(table, monkeypatch):
     centres = rng.choice([-200, 200], size=(12, 16))
     points = centres[rng.integers(12, size=3_000)] + rng.integers(9, size=(3_000, 16))
     data = list(enumerate(points.tolist()))
-    deal = vector_search._deal_into_tiles
-
-    def recording(*arguments):
-        dealt.extend(deal(*arguments))
-        return dealt
-
-    monkeypatch.setattr(vector_search, "_deal_into_tiles", recording)
+    deal = recording(vector_search._deal_into_tiles, dealt)
+    monkeypatch.setattr(vector_search, "_deal_into_tiles", deal)
     queries = data[::10]
     found = top_inner_products(
         table(queries, VECTORS), table(data, VECTORS), 5, tile_components=800
     )
     assert_rows(found, by_brute_force(queries, data, 5))
-    query_groups = dealt[0].select("group", "part").distinct().count()
-    assert dealt[1].count() < len(data) * query_groups / 3
+    query_tiles, data_tiles = dealt[0]
+    query_groups = query_tiles.select("group", "part").distinct().count()
+    assert data_tiles.count() < len(data) * query_groups / 3
 
 
 @pytest.mark.parametrize("exclude_own_id", [True, False])
