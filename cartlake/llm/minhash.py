@@ -1,7 +1,6 @@
 """Word shingles, their banded MinHash signatures, and their exact overlaps."""
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -12,6 +11,7 @@ from cartlake.llm.arrays import scramble
 from cartlake.llm.words import RunHasher, Words
 
 _MATRIX_COLUMNS = 4096
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -30,19 +30,41 @@ class Shingles:
         hashes = RunHasher(words.hashes())(first, np.minimum(words.remaining[first], width))
         return cls(hashes, words.owners[first], len(texts))
 
+    def distinct(self) -> Self:
+        """The same sets without repeats, in the order of their hashes."""
+        hashes, slots = np.unique(self.hashes, return_inverse=True)
+        entries, _ = np.unique(slots * self.n_texts + self.owners, return_counts=True)
+        slots, owners = np.divmod(entries, self.n_texts)
+        return replace(self, hashes=hashes[slots], owners=owners)
+
+    def majority(self) -> np.ndarray:
+        """The shingles that more than half of the texts have."""
+        hashes, counts = np.unique(self.distinct().hashes, return_counts=True)
+        return hashes[2 * counts > self.n_texts]
+
+    def form_clique(self, centre: np.ndarray, threshold: float) -> np.ndarray:
+        """Which sets lie so close to the set `centre` that any two such sets reach `threshold`.
+
+        If two sets lack m of the centre's c shingles between them and have e others, their
+        similarity is at least (c - m) / (c + e). Each may use up half of the room that leaves.
+        """
+        sets = self.distinct()
+        sizes = np.bincount(sets.owners, minlength=self.n_texts)
+        common = np.bincount(sets.owners, np.isin(sets.hashes, centre), self.n_texts)
+        used = len(centre) - common + threshold * (sizes - common)
+        return 2 * used < (1 - threshold - _ROUNDING) * len(centre)
+
     def overlaps(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sizes of the intersection and of the union of each `left` and each `right` set.
 
         Intersections are products of 0/1 matrices with a column per shingle that two sets share.
         """
-        _, shingles = np.unique(self.hashes, return_inverse=True)
-        entries, _ = np.unique(shingles * self.n_texts + self.owners, return_counts=True)
-        shingles, owners = np.divmod(entries, self.n_texts)
-        sizes = np.bincount(owners, minlength=self.n_texts)
-        is_shared = np.bincount(shingles) > 1
-        wanted = is_shared[shingles]
-        owners, columns = owners[wanted], (np.cumsum(is_shared) - 1)[shingles[wanted]]
-        n_columns = np.count_nonzero(is_shared)
+        sets = self.distinct()
+        sizes = np.bincount(sets.owners, minlength=self.n_texts)
+        _, holders = np.unique(sets.hashes, return_counts=True)
+        owners = sets.owners[np.repeat(holders > 1, holders)]
+        n_columns = np.count_nonzero(holders > 1)
+        columns = np.repeat(np.arange(n_columns), holders[holders > 1])
         common = np.zeros((len(left), len(right)))
         for first in range(0, n_columns, _MATRIX_COLUMNS):
             part = slice(*np.searchsorted(columns, [first, first + _MATRIX_COLUMNS]))
@@ -76,7 +98,7 @@ class Banding:
 
     def recall_at(self, similarity: float) -> float:
         """The probability that two sets of this Jaccard similarity become candidates."""
-        return 1 - math.pow(1 - similarity**self.rows, self.bands)
+        return 1 - (1 - similarity**self.rows) ** self.bands
 
     def buckets(self, shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
         """The texts that have shingles, and for each of them one hash per band."""

@@ -2,15 +2,9 @@
 
 1. Exact copies collapse into one node, which gets a banded MinHash signature.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are verified on their full n-gram sets, in tiles rather than as rows of pairs. Each
-   node has a home, the least node that it shares a bucket with, and each home is cut into cells
-   of bounded size. Two cells that share a bucket make a tile, and so does a cell with itself. A
-   pair thus meets in exactly one tile, however many bands it agrees in.
-4. A tile returns one row per node: how many links it found, and one edge that keeps them
-   connected. Classes are the connected components of those edges.
-
-Exact copies cost time in proportion to their number. Counting the links among m different texts
-that all resemble each other takes m * m / 2 comparisons, as matrix products spread over tiles.
+3. Candidates are verified on their full n-gram sets. `verification` does so without making rows of
+   pairs: it returns how many links each node has, and a few edges that keep them connected.
+4. Classes are the connected components of those edges.
 """
 
 from functools import partial
@@ -24,11 +18,11 @@ from cartlake.llm.arrays import lists, records
 from cartlake.llm.components import connected_components
 from cartlake.llm.frames import annotate, byte_sizes, materialize, quoted, valid_text
 from cartlake.llm.minhash import Banding, Shingles
+from cartlake.llm.verification import CELL_BYTES, Verifier
 from cartlake.operators.dedup import earliest
 from cartlake.operators.joins import lookup
 
-CELL_BYTES = 2**20
-_MAX_CELL_NODES = 512
+_IDENTITY = ["node", "digest"]
 
 
 def jaccard_join(
@@ -52,7 +46,7 @@ def jaccard_join(
     one are a single document, whose text is the one with the least digest.
     """
     texts = _identified(docs, id_col, text_col).drop("row")
-    classes = _classify(texts, threshold, shingle_words, recall, cell_bytes)
+    classes = _classify(texts, Verifier(threshold, shingle_words, cell_bytes), recall)
     return classes.select(F.col("node").alias(id_col), "class_id", "n_links")
 
 
@@ -69,11 +63,10 @@ def drop_near_duplicates(
     Rows without an id belong to no class and are all kept.
     """
     rows = _identified(docs, id_col, text_col)
-    classes = _classify(rows.drop("row"), threshold, shingle_words, recall, CELL_BYTES)
-    identity = ["node", "digest"]
-    kept = rows.drop("text").join(classes.where("node = class_id"), identity, "left_semi")
+    classes = _classify(rows.drop("row"), Verifier(threshold, shingle_words), recall)
+    kept = rows.drop("text").join(classes.where("node = class_id"), _IDENTITY, "left_semi")
     unidentified = docs.where(F.isnull(quoted(id_col)))
-    return kept.dropDuplicates(identity).select("row.*").union(unidentified)
+    return kept.dropDuplicates(_IDENTITY).select("row.*").union(unidentified)
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -87,11 +80,9 @@ def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def _classify(
-    texts: DataFrame, threshold: float, width: int, recall: float, cell_bytes: int
-) -> DataFrame:
+def _classify(texts: DataFrame, verifier: Verifier, recall: float) -> DataFrame:
     """`node`, `digest`, `class_id` and `n_links` of every document."""
-    sign = partial(_sign, Banding.for_recall(threshold, recall), width)
+    sign = partial(_sign, Banding.for_recall(verifier.threshold, recall), verifier.width)
     signed = annotate(texts, "text", sign, "size BIGINT, buckets ARRAY<BIGINT>").drop("text")
     documents = materialize(earliest(signed, ["node"], ["digest"]))
     nodes = materialize(
@@ -99,8 +90,11 @@ def _classify(
         .groupBy("digest")
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"), *_any("size", "buckets"))
     )
-    visitors = texts.join(_visits(nodes, cell_bytes), ["node", "digest"])
-    verified = materialize(_verify(visitors.dropDuplicates(["node", "digest"]), threshold, width))
+    candidates = materialize(_shared_buckets(nodes))
+    homes = candidates.groupBy("node").agg(F.min("leader").alias("home"))
+    housed = texts.join(nodes.drop("buckets").join(homes, "node"), _IDENTITY)
+    housed = materialize(housed.dropDuplicates(_IDENTITY))
+    verified = verifier.links(candidates.drop("leader"), housed)
 
     roots = connected_components(verified.where("node != parent").select("node", "parent"))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -125,60 +119,11 @@ def _sign(banding: Banding, width: int, texts: pa.Array) -> pa.StructArray:
     return records(size=byte_sizes(texts), buckets=per_text)
 
 
-def _visits(nodes: DataFrame, cell_bytes: int) -> DataFrame:
-    """The nodes that have candidates, each with its `cell` and the `cells` of its candidates."""
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each `node` with every `bucket` in which it is not alone, and that bucket's `leader`."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     # Leaders are chosen by hash, so that ids which follow the content cannot make long chains.
     buckets = banded.groupBy("bucket").agg(
         F.min(F.xxhash64("node")).alias("leader"), F.count("*").alias("members")
     )
-    candidates = materialize(lookup(banded, buckets.where("members > 1").drop("members"), "bucket"))
-
-    homes = candidates.groupBy("node").agg(F.min("leader").alias("home"))
-    housed = nodes.drop("buckets").join(homes, "node")
-    share_of_cell = F.greatest(F.col("size") / cell_bytes, F.lit(1 / _MAX_CELL_NODES))
-    loads = housed.groupBy("home").agg(F.ceil(F.sum(share_of_cell)).alias("n_cells"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("digest"), F.col("n_cells")))
-    placed = materialize(
-        lookup(housed, loads, "home").select("node", "digest", "copies", cell.alias("cell"))
-    )
-
-    members = candidates.join(placed.select("node", "cell"), "node")
-    reached = members.groupBy("bucket").agg(F.collect_set("cell").alias("cells"))
-    all_cells = F.array_distinct(F.flatten(F.collect_list("cells")))
-    visited = lookup(candidates, reached, "bucket").groupBy("node").agg(all_cells.alias("cells"))
-    return placed.join(visited, "node")
-
-
-def _verify(visitors: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Per tile and linked node: its `links` there, and `parent`, the least node that they reach."""
-
-    def verify_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        cells = tile["cell"].to_numpy()
-        left, right = (np.flatnonzero(cells == tile[side][0].as_py()) for side in ("low", "high"))
-        common, union = Shingles.of(tile["text"], width).overlaps(left, right)
-        linked = np.zeros((len(tile), len(tile)), bool)
-        linked[np.ix_(left, right)] = common / union >= threshold
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        links = linked @ tile["copies"].to_numpy()
-        parents = tile["node"].take(_least_connected(linked))
-        return pa.table({"node": tile["node"], "parent": parents, "links": links}).filter(links > 0)
-
-    id_type = visitors.schema["node"].dataType.simpleString()
-    visits = visitors.select("node", "text", "copies", "cell", F.explode("cells").alias("other"))
-    tiles = visits.withColumns(
-        {"low": F.least("cell", "other"), "high": F.greatest("cell", "other")}
-    ).groupBy("low", "high")
-    return tiles.applyInArrow(verify_tile, f"node {id_type}, parent {id_type}, links BIGINT")
-
-
-def _least_connected(linked: np.ndarray) -> np.ndarray:
-    """For each node of an adjacency matrix, the first node of its component."""
-    labels = np.arange(len(linked), dtype=np.int32)
-    while True:
-        lower = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lower, labels):
-            return labels
-        labels = lower[lower]
+    return lookup(banded, buckets.where("members > 1").drop("members"), "bucket")

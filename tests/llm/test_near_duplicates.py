@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cartlake.llm import verification
 from cartlake.llm.components import connected_components
 from cartlake.llm.minhash import Banding, Shingles
 from cartlake.llm.near_duplicates import drop_near_duplicates, jaccard_join
-from tests.llm.corpora import DOCS, ODD_TEXTS, blank_separated, numbered, prose
+from tests.llm.corpora import DOCS, ODD_TEXTS, blank_separated, numbered, prose, recording
 from tests.support import assert_rows
 
 
@@ -59,6 +60,15 @@ def test_copies_chains_and_a_hot_group(table, cell_bytes):
     assert_rows(jaccard_join(table(rows, DOCS), cell_bytes=cell_bytes), join_by_brute_force(rows))
 
 
+def test_close_copies_are_linked_without_comparing_their_pairs(table, monkeypatch):
+    rng, visits = random.Random(9), []
+    original = prose(rng, 300)
+    texts = [f"{edited(rng, original, 1)} copy{number}" for number in range(3_000)]
+    monkeypatch.setattr(verification, "_visits", recording(verification._visits, visits))
+    assert_rows(jaccard_join(table(numbered(texts), DOCS)), [(i, 0, 2_999) for i in range(3_000)])
+    assert visits[0].isEmpty()
+
+
 def test_the_threshold_itself_links(table):
     words = prose(random.Random(4), 105).split()
     others = prose(random.Random(5), 105).split()
