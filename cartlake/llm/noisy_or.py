@@ -13,18 +13,21 @@ import numpy as np
 _BIAS = -3.0
 # The hazard of a positive label that no instance explains.
 _LEAK = 0.01
-_STEPS = 150
+_STEPS = 300
 _STEP_SIZE = 0.1
 
 
 @dataclass(frozen=True)
 class Bags:
-    """Training data in which instance `instances[i]` has feature `features[i]`.
+    """Training data in which instances consist of tokens, and equal tokens share their features.
 
-    `owners` gives each instance's bag, and `labels` and `weights` are per bag.
+    Instance `instances[i]` holds token `tokens[i]`, and token `holders[j]` has feature
+    `features[j]`. `owners` gives each instance's bag, and `labels` and `weights` are per bag.
     """
 
     instances: np.ndarray
+    tokens: np.ndarray
+    holders: np.ndarray
     features: np.ndarray
     owners: np.ndarray
     labels: np.ndarray
@@ -49,8 +52,9 @@ def fit_weights(bags: Bags, scales: np.ndarray, l2: float = 0.1) -> np.ndarray:
     scaled, mean, square = np.zeros((3, len(scales)))
     for step in range(1, _STEPS + 1):
         gradient = _gradient(bags, scaled * scales) * scales + l2 * scaled
-        mean += (gradient - mean) * max(0.1, 1 / step)
-        square += (gradient**2 - square) * max(0.02, 1 / step)
+        # A short memory, as the huge first gradients would otherwise stall all later steps.
+        mean += (gradient - mean) * max(0.2, 1 / step)
+        square += (gradient**2 - square) * max(0.1, 1 / step)
         rate = _STEP_SIZE * (1 - step / _STEPS)
         scaled = np.maximum(scaled - rate * mean / (np.sqrt(square) + 1e-9), 0)
     return scaled * scales
@@ -58,8 +62,10 @@ def fit_weights(bags: Bags, scales: np.ndarray, l2: float = 0.1) -> np.ndarray:
 
 def _gradient(bags: Bags, weights: np.ndarray) -> np.ndarray:
     """The gradient of the labels' negative log-likelihood."""
-    evidence = np.bincount(bags.instances, weights[bags.features], len(bags.owners))
+    of_tokens = np.bincount(bags.holders, weights[bags.features])
+    evidence = np.bincount(bags.instances, of_tokens[bags.tokens])
     totals = _LEAK + np.bincount(bags.owners, hazard(evidence), len(bags.labels))
     by_bag = bags.weights * (1 - bags.labels / probability(totals))
     by_instance = by_bag[bags.owners] / (1 + np.exp(-_BIAS - evidence))
-    return np.bincount(bags.features, by_instance[bags.instances], len(weights))
+    by_token = np.bincount(bags.tokens, by_instance[bags.instances])
+    return np.bincount(bags.features, by_token[bags.holders], len(weights))

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm import noisy_or
-from cartlake.llm.arrays import bounds_of, budgeted, expand, group_sums, records
-from cartlake.llm.frames import CHUNK_BYTES, annotate, byte_sizes, materialize, quoted, valid_text
+from cartlake.llm.arrays import budgeted, group_sums, records
+from cartlake.llm.frames import annotate, byte_sizes, materialize, quoted, valid_text
 from cartlake.llm.subwords import Subwords
 from cartlake.llm.words import Words, alphanumeric
 from cartlake.operators.dedup import earliest
@@ -24,12 +24,14 @@ from cartlake.operators.joins import stack
 
 _GRAM_SIZES = range(4, 9)
 _MAX_FEATURES = 20_000
-# An n-gram is a feature only if it is this many times as frequent in toxic text as in clean text,
-# and if the log-likelihood ratio of that difference is at least `_MIN_SIGNIFICANCE`.
+# An n-gram is a feature only if it recurs in toxic text, is several times as frequent there as in
+# clean text, and the log-likelihood ratio of that difference is significant.
+_MIN_OCCURRENCES = 3
 _MIN_ENRICHMENT = 4
 _MIN_SIGNIFICANCE = 5
 # At this log-likelihood ratio, the prior of a feature's weight has half of its greatest width.
 _HALF_TRUST = 20
+_FIT_CHUNK_BYTES = 2**19
 _SENTENCE_ENDS = bytes(byte in b".!?\n" for byte in range(256))
 _COLUMNS = "score DOUBLE, sentences ARRAY<STRUCT<start INT, end INT, score DOUBLE>>"
 
@@ -85,7 +87,7 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float) -> Toxici
     sizes = np.array([len(clean), len(toxic)])
     class_weights = np.array([1 - toxic_share, toxic_share]) * sizes.sum() / sizes
     bags = noisy_or.Bags(
-        *_sentence_features(pa.concat_arrays([clean, toxic]), grams),
+        *_sentence_features(pa.chunked_array([clean, toxic]), grams),
         labels=np.repeat([0, 1], sizes),
         weights=np.repeat(class_weights, sizes),
     )
@@ -144,27 +146,42 @@ def _texts_within(sample: DataFrame, max_bytes: int) -> pa.Array:
     return fetched.sort_by("draw")["text"].combine_chunks()
 
 
-def _chunks(texts: pa.Array) -> Iterator[tuple[int, _Sentences]]:
-    for rows in budgeted(byte_sizes(texts), CHUNK_BYTES):
+def _chunks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, _Sentences]]:
+    for rows in budgeted(byte_sizes(texts), _FIT_CHUNK_BYTES):
         yield rows.start, _Sentences(texts[rows])
 
 
-def _gram_counts(texts: pa.Array) -> pd.Series:
-    """In how many words each n-gram occurs, counting a word once per text."""
-    total = pd.Series([], pd.Index([], np.uint64), float)
+def _gram_counts(texts: pa.Array) -> Iterator[pd.Series]:
+    """Chunk by chunk, in how many words each n-gram occurs, counting a word once per text."""
     for _, sentences in _chunks(texts):
         subwords = sentences.subwords
         entries = pd.unique(subwords.slots * len(texts) + sentences.words.owners) // len(texts)
         counts = pd.Series(np.bincount(entries)[subwords.entries], subwords.grams)
-        total = total.add(counts.groupby(level=0).sum(), fill_value=0)
-    return total
+        yield counts.groupby(level=0).sum()
+
+
+def _recurring_grams(texts: pa.Array) -> tuple[pd.Series, int]:
+    """The `_gram_counts` that reach `_MIN_OCCURRENCES`, and the total of all of them."""
+    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    for part in _gram_counts(texts):
+        found = part.index.to_numpy()
+        slots = np.searchsorted(grams, found)
+        is_new = slots == np.searchsorted(grams, found, "right")
+        counts[slots[~is_new]] += part.to_numpy()[~is_new]
+        grams = np.insert(grams, slots[is_new], found[is_new])
+        counts = np.insert(counts, slots[is_new], part.to_numpy()[is_new])
+    recurs = counts >= _MIN_OCCURRENCES
+    return pd.Series(counts[recurs], grams[recurs]), counts.sum()
 
 
 def _telling_grams(clean: pa.Array, toxic: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that are clearly more frequent in toxic text, and how far each can be trusted."""
-    in_toxic, in_clean = _gram_counts(toxic), _gram_counts(clean)
-    share = (in_toxic.sum() + 1) / (in_toxic.sum() + in_clean.sum() + 2)
-    in_clean = in_clean.reindex(in_toxic.index, fill_value=0) + 0.5
+    in_toxic, all_toxic = _recurring_grams(toxic)
+    in_clean, all_clean = pd.Series(0.5, in_toxic.index), 0
+    for part in _gram_counts(clean):
+        in_clean += part.reindex(in_toxic.index, fill_value=0)
+        all_clean += part.sum()
+    share = (all_toxic + 1) / (all_toxic + all_clean + 2)
     over = in_toxic / ((in_toxic + in_clean) * share)
     under = in_clean / ((in_toxic + in_clean) * (1 - share))
     significance = in_toxic * np.log(over) + in_clean * np.log(under)
@@ -173,17 +190,17 @@ def _telling_grams(clean: pa.Array, toxic: pa.Array) -> tuple[np.ndarray, np.nda
     return best.index.to_numpy(), (2 * best / (best + _HALF_TRUST)).to_numpy()
 
 
-def _sentence_features(texts: pa.Array, grams: np.ndarray) -> list[np.ndarray]:
-    """The sentence and feature of every occurrence of one of `grams`, and each sentence's text."""
-    parts, n_sentences = [], 0
+def _sentence_features(texts: pa.ChunkedArray, grams: np.ndarray) -> list[np.ndarray]:
+    """The first five arrays of `Bags`, for just the words and sentences with one of `grams`."""
+    parts, n_instances, n_tokens = [], 0, 0
     for first_text, sentences in _chunks(texts):
         subwords, found = sentences.subwords, sentences.find(grams)
-        entries = subwords.entries[found >= 0]
-        features = found[found >= 0][np.argsort(entries, kind="stable")]
-        per_entry = np.bincount(entries, minlength=subwords.n_entries)
-        word, nth = expand(per_entry[subwords.slots])
-        instances = n_sentences + np.searchsorted(sentences.bounds, word, "right") - 1
-        occurring = features[bounds_of(per_entry)[subwords.slots[word]] + nth]
-        parts.append((instances, occurring, first_text + sentences.owners))
-        n_sentences += len(sentences.owners)
+        entries, holders = np.unique(subwords.entries[found >= 0], return_inverse=True)
+        words = np.flatnonzero(np.isin(subwords.slots, entries))
+        tokens = np.searchsorted(entries, subwords.slots[words])
+        in_sentence = np.searchsorted(sentences.bounds, words, "right") - 1
+        featured, instances = np.unique(in_sentence, return_inverse=True)
+        numbered = n_instances + instances, n_tokens + tokens, n_tokens + holders
+        parts.append((*numbered, found[found >= 0], first_text + sentences.owners[featured]))
+        n_instances, n_tokens = n_instances + len(featured), n_tokens + len(entries)
     return [np.concatenate(arrays) for arrays in zip(*parts)]
