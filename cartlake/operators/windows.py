@@ -33,15 +33,14 @@ _JSON_TIMES = {
 class _WindowColumn(NamedTuple):
     """A window function, split into its part within a slice and its part across slices.
 
-    `summary` aggregates a slice. `carry` turns the column of those summaries, and that of each
-    slice's predecessor, into what the slice inherits. `combined` is SQL over `{local}`, the value
-    within the slice, and `{carry}`.
+    `summary` aggregates a slice. `carry` turns the column of those summaries into what each slice
+    inherits. `combined` is SQL over `{local}`, the value within the slice, and `{carry}`.
     """
 
     name: str
     local: Column
     summary: Column
-    carry: Callable[[Column, Column], Column]
+    carry: Callable[[Column], Column]
     combined: str
 
 
@@ -85,23 +84,6 @@ class SlicedWindow:
         local = F.row_number().over(self._within_slice)
         return self._with(name, local, F.count("*"), self._sum_of_earlier, _ADDED)
 
-    def with_dense_rank(self, name: str) -> Self:
-        """Rank by the first order column alone; ties share a rank and leave no gap."""
-        value, across = self.order[0], self._across_slices
-        ends_in_null = F.bool_or(F.isnull(value))
-        summary = F.struct(
-            (F.count_distinct(value) + ends_in_null.cast("int")).alias("values"),
-            F.struct(F.min(value)).alias("first"),
-            F.struct(F.when(~ends_in_null, F.max(value))).alias("last"),
-        )
-
-        def ranks_before(own: Column, previous: Column) -> Column:
-            continued_ties = F.count_if(own["first"] == previous["last"]).over(across)
-            return F.sum(own["values"]).over(_before(across)) - continued_ties
-
-        local = F.dense_rank().over(self._whole_slice.orderBy(F.asc_nulls_last(value)))
-        return self._with(name, local, summary, ranks_before, _ADDED)
-
     def with_previous(self, name: str, value: Column | str) -> Self:
         """Add `value` of the group's previous row; null on its first row."""
         within, last = self._within_slice, F.max_by(value, _sort_key(self.order))
@@ -109,12 +91,12 @@ class SlicedWindow:
             F.row_number().over(within).alias("place"), F.lag(value).over(within).alias("previous")
         )
         combined = "IF({local}.place = 1, {carry}, {local}.previous)"
-        return self._with(name, local, last, lambda _, previous: previous, combined)
+        return self._with(name, local, last, self._of_previous, combined)
 
     def with_max_before(self, name: str, value: Column | str) -> Self:
         """Add the greatest `value` among the group's earlier rows; null without any."""
 
-        def max_of_earlier(own: Column, _: Column) -> Column:
+        def max_of_earlier(own: Column) -> Column:
             return F.max(own).over(_before(self._across_slices))
 
         local = F.max(value).over(_before(self._within_slice))
@@ -131,7 +113,7 @@ class SlicedWindow:
         def each(compute: Callable[[str], Column]) -> Column:
             return F.struct(*(compute(field).alias(field) for field in aggregates))
 
-        def of_all_slices(own: Column, _: Column) -> Column:
+        def of_all_slices(own: Column) -> Column:
             return each(lambda field: F.sum(own[field]).over(Window.partitionBy(*self.groups)))
 
         local = each(lambda field: aggregates[field].over(self._whole_slice))
@@ -144,16 +126,11 @@ class SlicedWindow:
         The carries are joined after the shuffle, which neither waits for them nor transports them.
         """
         keys, places = [*self.groups, "_slice"], list(enumerate(self.columns))
-        summaries = F.struct(*(column.summary.alias(f"of{place}") for place, column in places))
-        slices = self.spanning_rows.groupBy(*keys).agg(summaries.alias("_own"))
-        carries = slices.withColumn("_previous", F.lag("_own").over(self._across_slices)).select(
-            F.struct(*keys).alias("_heir"),
-            *(
-                column.carry(F.col(f"_own.of{at}"), F.col(f"_previous.of{at}")).alias(f"_carry{at}")
-                for at, column in places
-            ),
-        )
-        rows = self.rows.withColumns({f"_local{place}": column.local for place, column in places})
+        summaries = (column.summary.alias(f"_own{at}") for at, column in places)
+        inherited = (column.carry(F.col(f"_own{at}")).alias(f"_carry{at}") for at, column in places)
+        slices = self.spanning_rows.groupBy(*keys).agg(*summaries)
+        carries = slices.select(F.struct(*keys).alias("_heir"), *inherited)
+        rows = self.rows.withColumns({f"_local{at}": column.local for at, column in places})
         is_heir = [F.col(key).eqNullSafe(F.col("_heir")[key]) for key in keys]
         added = {
             column.name: F.expr(column.combined.format(local=f"_local{at}", carry=f"_carry{at}"))
@@ -174,7 +151,10 @@ class SlicedWindow:
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy("_slice")
 
-    def _sum_of_earlier(self, own: Column, _: Column) -> Column:
+    def _of_previous(self, own: Column) -> Column:
+        return F.lag(own).over(self._across_slices)
+
+    def _sum_of_earlier(self, own: Column) -> Column:
         return F.sum(own).over(_before(self._across_slices))
 
     def _with(self, *definition) -> Self:

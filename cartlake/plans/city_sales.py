@@ -6,19 +6,18 @@ Null is a city, channel or segment like any other, and sums and means skip null
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.money import mean_in_cents, money, money_as_double, quotient_in_cents
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_values_per_group
 from cartlake.operators.sampling import seeded_sample
-from cartlake.operators.windows import SlicedWindow
 from cartlake.plans.shop import read_users
-from cartlake.sources.parquet import store
 from cartlake.sources.tables import read_table
 
 _RANKED_COLUMNS = ("order_id", "city", "order_date", "net_amount")
+_RANK_BAND = 1_000
 
 
 def kept_orders(orders: DataFrame) -> DataFrame:
@@ -138,27 +137,35 @@ ORDER BY revenue DESC NULLS LAST, city NULLS LAST, segment NULLS LAST LIMIT 20
 """
 
 
+def amount_ranks(orders: DataFrame) -> DataFrame:
+    """Each distinct `city` and `net_amount` with its `city_rank`: highest first, null last.
+
+    Amounts are whole cents, so a band of them has a bounded number of values. They are ranked
+    within their band, and only the sizes of a city's bands meet in one task.
+    """
+    band = F.floor(F.col("net_amount") / _RANK_BAND)
+    amounts = orders.select("city", "net_amount").distinct()
+    banded = amounts.withColumn("band", F.struct("city", band.alias("number")))
+    downwards = Window.partitionBy("band.city").orderBy(F.desc_nulls_last("band.number"))
+    higher = F.sum("count").over(downwards) - F.col("count")
+    bands = banded.groupBy("band").count().select("band", higher.alias("higher"))
+    place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc_nulls_last("net_amount")))
+    ranked = banded.withColumn("place", place).join(bands, "band")
+    return ranked.selectExpr("city", "net_amount", "CAST(higher + place AS INT) AS city_rank")
+
+
 def order_city_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its rank by net amount in its city, and the city's revenue that day.
 
-    One city can hold much of the table, so neither column comes from a window over the orders.
-    One pass reduces them to each city's distinct amounts and its days, and only those are ranked.
+    One city can hold much of the table, so both come from aggregates, not windows over the orders.
     """
-    city, day, amount = map(F.col, ("city", "order_date", "net_amount"))
-    city_amount = F.struct(city, amount).alias("city_amount")
-    city_day = F.struct(city, day).alias("city_day")
-    orders = read_kept_orders(spark, data_dir).select(*_RANKED_COLUMNS, city_amount, city_day)
-    totals = store(
-        orders.groupingSets([[city, amount], [city, day]], city, day, amount).agg(
-            (F.grouping(amount) == 1).alias("is_day"), F.sum(amount).alias("daily_city_revenue")
-        )
-    )
-    amounts = SlicedWindow.over(totals.where("NOT is_day"), ["city"], [-amount])
-    ranks = amounts.with_dense_rank("rank").result()
-    ranks = ranks.select(city_amount, F.col("rank").cast("int").alias("city_rank"))
-    days = totals.where("is_day").select(city_day, "daily_city_revenue")
-    ranked = lookup(lookup(orders, ranks, "city_amount"), days, "city_day")
-    return money_as_double(ranked.drop("city_amount", "city_day"))
+    orders = read_kept_orders(spark, data_dir).select(*_RANKED_COLUMNS)
+    city_amount = F.struct("city", "net_amount").alias("city_amount")
+    city_day = F.struct("city", "order_date").alias("city_day")
+    ranks = amount_ranks(orders).select(city_amount, "city_rank")
+    days = orders.groupBy(city_day).agg(F.sum("net_amount").alias("daily_city_revenue"))
+    ranked = lookup(orders.select("*", city_amount), ranks, "city_amount").drop("city_amount")
+    return money_as_double(lookup(ranked.select("*", city_day), days, "city_day").drop("city_day"))
 
 
 ORDER_CITY_RANKS_SQL = f"""{KEPT_ORDERS_SQL}

@@ -98,9 +98,10 @@ def test_windows_over_raw_rows_are_sliced(spark, shop_dir, query):
     assert "SinglePartition" not in main_branch
 
 
-def test_orders_are_scanned_once_more_after_their_totals_and_meet_no_window(spark, shop_dir):
-    plan = planned(city_sales.order_city_ranks(spark, shop_dir))
-    above_orders, _ = plan.split("flat_orders.parquet")
+def test_city_ranks_take_three_scans_and_no_window_over_the_orders(spark, shop_dir):
+    plan = final_plan(city_sales.order_city_ranks(spark, shop_dir))
+    above_orders, *scans = plan.split("FileScan")
+    assert len(scans) == 3
     assert "Window" not in above_orders and "SinglePartition" not in plan
 
 

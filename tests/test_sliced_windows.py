@@ -27,7 +27,6 @@ def brute_force(rows):
             yield (
                 *row,
                 place + 1,
-                len({other[1] for other in ordered[: place + 1]}),
                 ordered[place - 1][3] if place else None,
                 max(earlier, default=None),
                 sum(earlier),
@@ -51,7 +50,6 @@ def test_all_window_functions_match_brute_force(table, values):
     windowed = (
         SlicedWindow.over(table(rows, "g STRING, r INT, n INT, v INT"), ["g"], ["r", "n"])
         .with_row_number("row_number")
-        .with_dense_rank("dense_rank")
         .with_previous("previous", "v")
         .with_max_before("max_before", "v")
         .with_sum_before("sum_before", "v")
