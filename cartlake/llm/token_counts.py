@@ -72,8 +72,8 @@ def length_histogram(counted: DataFrame) -> DataFrame:
 
     `n_docs` counts the rows of that length, repeats included. `docs_at_least` and
     `tokens_at_least` count the rows of at least that length and their tokens. `truncated_tokens`
-    is what the corpus keeps if every document is cut to that length. `total_docs` and
-    `total_tokens` are those of the whole corpus.
+    is what the corpus keeps if every document is cut to that length, and `quantile` the share of
+    documents that then stay whole. `total_docs` and `total_tokens` are those of the whole corpus.
     """
     lengths = materialize(counted.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     length, docs = F.col("n_tokens"), F.col("n_docs")
@@ -88,6 +88,7 @@ def length_histogram(counted: DataFrame) -> DataFrame:
         (F.col("longer_docs") + docs).alias("docs_at_least"),
         (F.col("longer_tokens") + length * docs).alias("tokens_at_least"),
         (F.lit(total_tokens) - overhang).alias("truncated_tokens"),
+        ((F.lit(total_docs) - F.col("longer_docs")) / total_docs).alias("quantile"),
         F.lit(total_docs).cast("bigint").alias("total_docs"),
         F.lit(total_tokens).cast("bigint").alias("total_tokens"),
     )

@@ -65,6 +65,7 @@ def test_suffix_sums(histogram):
                 sum(other >= length for other in LENGTHS),
                 sum(other for other in LENGTHS if other >= length),
                 sum(min(other, length) for other in LENGTHS),
+                sum(other <= length for other in LENGTHS) / len(LENGTHS),
                 len(LENGTHS),
                 sum(LENGTHS),
             )
