@@ -4,9 +4,10 @@ A source that is to give 2.3 times its words gives every document twice, and a t
 probability 0.3. Tossing a coin per document would miss the target by many documents. The cube
 method instead decides them so that both the words and the documents of each source add up.
 
-The flight runs on blocks of a source, in parallel. The few units that each block leaves undecided
-are pooled into fewer blocks and flown again, until one block per source remains and is landed.
-A source then misses its target by a few words, unless one document outweighs its whole block.
+The flight runs in parallel on blocks of a source's documents of like size. The few units that each
+block leaves undecided are pooled into fewer blocks and flown again, until one block per source
+remains and is landed. Units of every size reach that block, so short ones can make up for long
+ones. A source misses its target by a few words, unless one document dwarfs all of its others.
 """
 
 from collections.abc import Callable, Sequence
@@ -134,12 +135,14 @@ def _balance(units: DataFrame, largest_source: int, block_units: int) -> DataFra
     """Make the expected `copies` of all units whole numbers."""
     decided, pooled, schema = [], block_units, units.schema
     is_whole = F.col("copies") == F.floor("copies")
-    while pooled < largest_source:
-        block = F.pmod("draw", F.ceil(F.col("source_units") / pooled))
+    size_class = F.floor(F.log2(F.col("size") + 1))
+    is_spread = largest_source > pooled
+    while is_spread:
+        block = F.struct(size_class, F.pmod("draw", F.ceil(F.col("source_units") / pooled)))
         blocks = units.withColumn("block", block).groupBy("stratum", "block")
         flown = materialize(blocks.applyInArrow(_fly, schema))
         decided.append(flown.where(is_whole))
-        units = flown.where(~is_whole)
+        units, is_spread = flown.where(~is_whole), largest_source > pooled
         pooled *= block_units // cube.LANDING_UNITS
     return stack([*decided, units.groupBy("stratum").applyInArrow(_fly_and_land, schema)])
 

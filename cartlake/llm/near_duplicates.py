@@ -1,6 +1,6 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
-1. Exact copies collapse into one node, which gets a banded MinHash signature.
+1. Each text gets a banded MinHash signature where it is read, and exact copies become one node.
 2. Nodes are shuffled on their band hashes. Those that share a bucket are candidates.
 3. Candidates are verified on their full n-gram sets. `verification` does so without making rows of
    pairs: it returns how many links each node has, and a few edges that keep them connected.

@@ -54,16 +54,10 @@ def test_the_excess_of_small_sources_is_shared_again(table):
     assert_rows(too_much.select("taken"), [(30,), (300,), (2670,), (0,), (0,)])
 
 
-# The last odd text has 3,000 words, more than a block of 100 can make up for.
-@pytest.mark.parametrize(
-    ("block_units", "odd_texts", "words_off"),
-    [(BLOCK_UNITS, ODD_TEXTS, 10), (100, ODD_TEXTS[:-1], 10), (100, ODD_TEXTS, 1_500)],
-)
-def test_words_and_documents_add_up_whatever_the_partitioning(
-    table, block_units, odd_texts, words_off
-):
+@pytest.mark.parametrize("block_units", [BLOCK_UNITS, 100])
+def test_words_and_documents_add_up_whatever_the_partitioning(table, block_units):
     rng = random.Random(0)
-    texts = ["w " * int(rng.lognormvariate(4, 1)) for _ in range(3_000)] + odd_texts
+    texts = ["w " * int(rng.lognormvariate(4, 1)) for _ in range(3_000)] + ODD_TEXTS
     rows = [(i, text, rng.choice(["hot", "hot", "other", None])) for i, text in enumerate(texts)]
     docs = table(rows, SOURCED)
     weights = cycling_weights(docs, (5, 2, 1))
@@ -75,7 +69,7 @@ def test_words_and_documents_add_up_whatever_the_partitioning(
     assert plan["size"].tolist() == [len(blank_separated(text)) for text in texts]
     for _, source in plan.groupby("source", dropna=False):
         target, rate = source.target.iloc[0], (source.target / source.source_size).iloc[0]
-        assert source.taken.sum() == pytest.approx(target, abs=words_off)
+        assert source.taken.sum() == pytest.approx(target, abs=10)
         assert source.copies.sum() == pytest.approx(rate * len(source), abs=4)
         assert set(source.copies) == {int(rate), int(rate) + 1}
 
