@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators.changes import without_deletes
+from cartlake.operators.changes import with_parsed_times, without_deletes
 from cartlake.plans.change_feeds import (
     ENVELOPE_FEED_SQL,
     ORDER_FIELDS,
@@ -13,12 +13,12 @@ from cartlake.plans.change_feeds import (
 )
 from cartlake.sources.filesystem import exists, touch
 from cartlake.sources.parquet import read_parquet, write_parquet
-from cartlake.sources.tables import SCHEMAS, read_table
+from cartlake.sources.tables import SCHEMAS, literal_table, read_table
 from cartlake.streaming.bronze import follow_bronze, ingest_events
 from cartlake.streaming.files import LineCounts, read_event_files, well_formed
 from cartlake.streaming.quarantine import quarantine_broken_lines, read_quarantine
 from cartlake.streaming.replay import replay_evenly
-from cartlake.streaming.state import update_state
+from cartlake.streaming.state import StateTable, update_state
 
 
 class TrackedFeed(NamedTuple):
@@ -67,8 +67,8 @@ def run_order_stream(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame
     """Take new flat events through bronze and silver, and publish totals by city and status.
 
     Silver follows bronze as a second stream, so a run parses and stores only new events, and a
-    run without any writes nothing. `out_dir` gets `bronze/order_events`, the current orders in
-    `silver/order_state`, and `gold/city_status_totals`, which is returned.
+    run without any writes nothing. `out_dir` gets `bronze/order_events`, `silver/order_state`
+    for `streamed_orders`, and `gold/city_status_totals`, which is returned.
     """
     bronze_dir, gold_dir = f"{out_dir}/bronze/order_events", f"{out_dir}/gold/city_status_totals"
     events = follow_bronze(ingest_events(spark, inbox, bronze_dir), bronze_dir)
@@ -81,6 +81,13 @@ def run_order_stream(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame
     return read_parquet(spark, gold_dir, totals.schema)
 
 
+def streamed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The live orders as `run_order_stream` last left them."""
+    schema = with_parsed_times(literal_table(spark, [], SCHEMAS["order_events"])).schema
+    state = StateTable(spark, f"{out_dir}/silver/order_state", "order_id", schema)
+    return without_deletes(state.read())
+
+
 def order_stream_job(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """The published totals after the flat feed has been replayed through `run_order_stream`."""
     return replay_evenly(read_table(spark, data_dir, "order_events"), run_order_stream, deliveries)

@@ -128,7 +128,8 @@ def test_lakehouse_gold_comes_from_the_corrected_version_and_is_guarded(spark, t
         "lake_order_items": [(1, 1, 1, 1, 0.5), (2, 2, 1, 1, 0.0)],
     }
     data, out = write_tables(tmp_path, tables), tmp_path / "out"
-    assert_rows(lakehouse.lakehouse_job(spark, data, str(out)), [(MARCH_1, 1, 1, 0.03, 0.03)])
+    for _ in range(2):
+        assert_rows(lakehouse.lakehouse_job(spark, data, str(out)), [(MARCH_1, 1, 1, 0.03, 0.03)])
     history = Snapshots(spark, str(out / "silver" / "order_versions")).history()
     assert_rows(history.select("version", "operation"), [(0, "CREATE"), (1, "MERGE")])
     by_category = spark.read.parquet(str(out / "gold" / "category_sales"))

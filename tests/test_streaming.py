@@ -119,6 +119,7 @@ def test_the_order_stream_refreshes_its_totals_only_after_new_events(feed):
     assert_rows(feed.run(orders.run_order_stream, one, two, "{"), [("Town", "paid", 2, 2.2)])
     totals = feed.run(orders.run_order_stream, event("c", "09:05", order_id=1, op="d"), one)
     assert_rows(totals, [("Town", "paid", 1, 1.1)])
+    assert_rows(orders.streamed_orders(feed.spark, str(feed.out)).select("order_id"), [(2,)])
     stored = data_files(feed.out)
     assert_rows(feed.run(orders.run_order_stream), [("Town", "paid", 1, 1.1)])
     assert data_files(feed.out) == stored
