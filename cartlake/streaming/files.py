@@ -47,10 +47,14 @@ def read_event_lines(
     if max_batch_bytes:
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     lines = reader.text(inbox).where("trim(value) != ''")
-    options = {"columnNameOfCorruptRecord": UNPARSED}
-    event = evaluated_once(F.from_json("value", f"{schema}, {UNPARSED} STRING", options))
-    parsed = lines.select(event.alias("event"), F.col("_metadata.file_path").alias("source_file"))
-    return parsed.where("event IS NOT NULL").select("event.*", "source_file")
+    # The parser stops after the first object, so it is made to read on to a marker behind the line.
+    framed = F.concat(F.lit('{"event":'), "value", F.lit(',"is_whole":true}'))
+    frame = f"event STRUCT<{schema}>, is_whole BOOLEAN, corrupt STRING"
+    parsed = evaluated_once(F.from_json(framed, frame, {"columnNameOfCorruptRecord": "corrupt"}))
+    is_sound = "line.is_whole AND line.event IS NOT NULL AND line.corrupt IS NULL"
+    return lines.select("value", "_metadata.file_path", parsed.alias("line")).selectExpr(
+        "line.event.*", f"IF({is_sound}, NULL, value) AS {UNPARSED}", "file_path AS source_file"
+    )
 
 
 def read_event_files(

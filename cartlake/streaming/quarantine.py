@@ -25,7 +25,8 @@ def quarantine_broken_lines(
     after the job's, so that it has seen every file that the job has.
     """
     lines = counting_lines(read_event_lines(spark, inbox, schema))
-    reason = F.when(F.isnull(F.try_parse_json(UNPARSED)), "invalid_json").otherwise("wrong_type")
+    is_one_value = F.json_array_length(F.concat(F.lit("["), UNPARSED, F.lit("]"))) == 1
+    reason = F.when(is_one_value, "wrong_type").otherwise("invalid_json")
     broken = lines.where(F.isnotnull(UNPARSED)).select(
         F.col(UNPARSED).alias("raw_line"), reason.alias("reason"), "source_file"
     )

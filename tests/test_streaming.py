@@ -96,6 +96,15 @@ def test_broken_lines_are_quarantined_once_and_reported(feed, job, caplog):
     assert warning.startswith("Accepted 1 lines and kept 2 broken ones")
 
 
+def test_nothing_hides_behind_a_sound_event_on_the_same_line(feed):
+    sound = event("a", "09:00", order_id=1)
+    expected = [(sound + rest, "invalid_json") for rest in (sound, "}", " more")]
+    expected += [(line, "wrong_type") for line in ("null", "7", f"[{sound}]")]
+    tracked = feed.run(orders.track_flat_orders, *(line for line, _ in expected))
+    assert tracked.orders.isEmpty() and tracked.lines == (0, 6)
+    assert_rows(tracked.quarantine.drop("source_file"), expected)
+
+
 def test_a_broken_delete_leaves_its_order_alive(feed):
     delete = event("b", "10:00", order_id=1, op="d", user_id="n/a")
     create = event("a", "09:00", order_id=1)
