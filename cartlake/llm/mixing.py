@@ -26,6 +26,7 @@ from cartlake.operators.joins import lookup, stack
 from cartlake.operators.windows import SlicedWindow
 
 BLOCK_UNITS = 4096
+_BLOCK_KEYS = ("part", "size_class")
 
 
 def cycling_weights(
@@ -138,8 +139,10 @@ def _balance(units: DataFrame, largest_source: int, block_units: int) -> DataFra
     size_class = F.floor(F.log2(F.col("size") + 1))
     is_spread = largest_source > pooled
     while is_spread:
-        block = F.struct(size_class, F.pmod("draw", F.ceil(F.col("source_units") / pooled)))
-        blocks = units.withColumn("block", block).groupBy("stratum", "block")
+        part = F.pmod("draw", F.ceil(F.col("source_units") / pooled))
+        # Parts are even and size classes are not, so tasks are dealt whole parts.
+        dealt = units.withColumn("part", part).repartition("stratum", "part")
+        blocks = dealt.withColumn("size_class", size_class).groupBy("stratum", *_BLOCK_KEYS)
         flown = materialize(blocks.applyInArrow(_fly, schema))
         decided.append(flown.where(is_whole))
         units, is_spread = flown.where(~is_whole), largest_source > pooled
@@ -161,5 +164,5 @@ def _fly_and_land(block: pa.Table) -> pa.Table:
 def _move_fractions(block: pa.Table, move: Callable[..., np.ndarray]) -> pa.Table:
     """Apply a phase of the cube method to the part of `copies` that is not certain."""
     certain, fractions = np.divmod(block["copies"].to_numpy(), 1)
-    columns = {name: block[name] for name in block.column_names if name != "block"}
+    columns = {name: block[name] for name in block.column_names if name not in _BLOCK_KEYS}
     return pa.table(columns | {"copies": certain + move(fractions, block["size"].to_numpy())})
