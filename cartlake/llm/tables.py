@@ -1,16 +1,25 @@
-"""The tables of a training corpus and their declared schemas."""
+"""The tables of a training corpus.
+
+    documents   doc_id, text, and optionally lang, source and n_chars
+    labels      doc_id, toxic
+    benchmark   item_id, text
+    pages       page_id, url
+    embeddings  vec_id, embedding
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "pages": "page_id BIGINT, url STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
-}
+_OPTIONAL_COLUMNS = {"documents": {"lang": "STRING", "source": "STRING", "n_chars": "BIGINT"}}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, a file or a folder, with all its columns as stored.
+
+    Ids may thus be text, and vectors doubles. An optional column that the table lacks is null.
+    """
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = {column.lower() for column in table.columns}
+    optional = _OPTIONAL_COLUMNS.get(name, {})
+    absent = [column for column in optional if column not in stored]
+    return table.withColumns({column: F.lit(None).cast(optional[column]) for column in absent})

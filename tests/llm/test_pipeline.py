@@ -6,8 +6,8 @@ import pytest
 
 import corpus_pipeline
 from cartlake.llm.frames import materialize
-from cartlake.llm.tables import SCHEMAS, read_table
-from tests.llm.corpora import ODD_TEXTS, prose
+from cartlake.llm.tables import read_table
+from tests.llm.corpora import DOCS, ODD_TEXTS, prose
 from tests.support import data_dir
 
 FIRST_ID = 10**6
@@ -15,7 +15,7 @@ FIRST_ID = 10**6
 
 def documents(table, texts):
     rows = [(FIRST_ID + i, text, None, None, len(text or "")) for i, text in enumerate(texts)]
-    return table(rows, SCHEMAS["documents"])
+    return table(rows, f"{DOCS}, lang STRING, source STRING, n_chars BIGINT")
 
 
 def stage_results(spark, docs, folder):
