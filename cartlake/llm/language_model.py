@@ -2,7 +2,7 @@
 
 The model is nothing but n-gram count tables, partitioned by the hash of the n-gram. Each document
 is exploded into its n-grams, those are joined with the tables, and the scores of its words are
-summed. `shards` runs the aggregation and the join, in a form that has no hot keys.
+summed. `count_tables` runs the aggregation and the join, in a form that has no hot keys.
 """
 
 from functools import partial
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import group_sums
+from cartlake.llm.count_tables import FAN_IN, REQUESTS, CountTables, unanswered
 from cartlake.llm.frames import materialize, quoted
-from cartlake.llm.shards import REQUESTS, SHARD_BYTES, Shard, ShardedCorpus, answer
+from cartlake.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
 from cartlake.llm.words import RunHasher, Words, alphanumeric
 from cartlake.operators.joins import stack
 
@@ -29,6 +30,7 @@ def score_documents(
     backoff: float = 0.4,
     text_col: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Add how well the n-gram counts of all of `training` predict each document.
 
@@ -50,17 +52,18 @@ def score_documents(
     leave_out = training is None
     if not leave_out:
         model = ShardedCorpus.of(training.select(quoted(text_col)), text_col, shard_bytes)
+    tables = CountTables(corpus.count if leave_out else corpus.count + model.count, fan_in)
 
     def requests(lengths: list[int]) -> DataFrame:
+        asked = corpus.map(partial(_explode, lengths, leave_out, tables.buckets), REQUESTS)
         if leave_out:
-            return corpus.map(partial(_explode, lengths, True, corpus.count), REQUESTS)
-        buckets = corpus.count + model.count
-        counts = model.map(partial(_explode, lengths, True, buckets), REQUESTS).drop("shard")
-        return stack([corpus.map(partial(_explode, lengths, False, buckets), REQUESTS), counts])
+            return asked
+        counts = model.map(partial(_explode, lengths, True, tables.buckets), REQUESTS)
+        return stack([asked, unanswered(counts)])
 
     # One length at a time, so that only one table's shuffle is on disk. Length 0 counts all words.
     passes = [[length] for length in range(order, 1, -1)] + [[0, 1]]
-    joined = stack([materialize(answer(requests(lengths))) for lengths in passes])
+    joined = stack([materialize(tables.answer(requests(lengths))) for lengths in passes])
     scored = corpus.annotate(partial(_score, order, backoff, leave_out), _COLUMNS, joined)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 

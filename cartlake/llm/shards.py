@@ -3,14 +3,10 @@
 A row per position costs several times the size of the text, and the join has hot keys. So the
 corpus is first stored as shards of a few megabytes, and the join runs on arrays:
 
-1. A shard reduces its keys, such as n-gram hashes, to distinct keys with counts, and sends each
-   hash range of them to a bucket. However common a key is, a shard sends it once.
-2. A bucket sums what it gets into its partition of the count table, joins the keys with it, and
-   returns the totals in the order in which the keys came.
+1. A shard reduces its keys, such as n-gram hashes, to distinct keys with counts. However common a
+   key is, a shard sends it once.
+2. `count_tables` sums those over all shards and returns the totals of each shard's keys.
 3. The shard spreads the totals over its positions.
-
-There are as many buckets as shards, so a task holds about one shard's keys. Only a bucket with a
-key that occurs everywhere gets more, namely one short row per shard; larger shards mean fewer.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,13 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cartlake.llm.arrays import bounds_of, budgeted
+from cartlake.llm.arrays import budgeted
+from cartlake.llm.count_tables import join_counts, request_rows, totals_of
 from cartlake.llm.frames import byte_sizes, materialize, quoted, unpack_row, valid_text
-from cartlake.llm.words import joined_bytes
 
 SHARD_BYTES = 4 * 2**20
-REQUESTS = "topic INT, bucket BIGINT, shard BIGINT, keys BINARY, counts ARRAY<BIGINT>"
-_REPLIES = "topic INT, bucket BIGINT, shard BIGINT, totals ARRAY<BIGINT>"
 # Shards are large and already compressed, so a row group must end after a few of them.
 _FEW_ROWS_PER_GROUP = {
     "compression": "none",
@@ -62,25 +56,12 @@ class Shard:
         width. Each topic is a count table of its own.
         """
         asked, _ = np.unique(keys, return_counts=True)
-        counts = _join(asked, *np.unique(counted, return_counts=True))
-        filled, sizes = np.unique(_hash_range(asked, buckets), return_counts=True)
-        bounds = bounds_of(sizes).astype(np.int32)
-        buffers = [None, pa.py_buffer(bounds * asked.itemsize), pa.py_buffer(asked.tobytes())]
-        return pa.table(
-            {
-                "topic": np.full(len(filled), topic, np.int32),
-                "bucket": filled,
-                "shard": np.full(len(filled), self.number),
-                "keys": pa.Array.from_buffers(pa.binary(), len(filled), buffers),
-                "counts": pa.ListArray.from_arrays(bounds, counts),
-            }
-        )
+        counts = join_counts(asked, *np.unique(counted, return_counts=True))
+        return request_rows(topic, self.number, asked, counts, buckets)
 
     def totals(self, topic: int, keys: np.ndarray) -> np.ndarray:
         """The corpus-wide count of each of `keys`, which must be the keys of the request."""
-        replies = self.replies.filter(pc.equal(self.replies["topic"], topic)).sort_by("bucket")
-        _, slots = np.unique(keys, return_inverse=True)
-        return pc.list_flatten(replies["totals"]).to_numpy()[slots]
+        return totals_of(keys, self.replies.filter(pc.equal(self.replies["topic"], topic)))
 
 
 @dataclass(frozen=True)
@@ -148,41 +129,6 @@ class ShardedCorpus:
         return unpack_row(results, **{self.text_col: F.col("text")} | added)
 
 
-def answer(requests: DataFrame, key_type: str = "uint64") -> DataFrame:
-    """Sum the requests into count tables, partitioned by hash, and join their keys with those.
-
-    A request whose `shard` is null adds its counts and gets no reply.
-    """
-
-    def count_and_join(bucket: pa.Table) -> pa.Table:
-        data, byte_bounds = joined_bytes(bucket["keys"])
-        keys = np.frombuffer(data, key_type)
-        counts = pc.list_flatten(bucket["counts"]).to_numpy()
-        counted, slots = np.unique(keys[counts > 0], return_inverse=True)
-        sums = np.zeros(len(counted), np.int64)
-        np.add.at(sums, slots, counts[counts > 0])
-        bounds = (byte_bounds // keys.itemsize).astype(np.int32)
-        totals = pa.ListArray.from_arrays(bounds, _join(keys, counted, sums))
-        return bucket.select(["topic", "bucket", "shard"]).append_column("totals", totals)
-
-    replies = requests.groupBy("topic", "bucket").applyInArrow(count_and_join, _REPLIES)
-    return replies.where(F.isnotnull("shard"))
-
-
-def _join(keys: np.ndarray, counted: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The count of each key in a sorted count table; 0 if it is not there."""
-    if len(counted) == 0:
-        return np.zeros(len(keys), np.int64)
-    slots = np.minimum(np.searchsorted(counted, keys), len(counted) - 1)
-    return np.where(counted[slots] == keys, counts[slots], 0)
-
-
-def _hash_range(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each key. It ascends with the key, so sorted keys stay sorted."""
-    leading = keys if keys.dtype == np.uint64 else keys.view(">u8")[:: keys.itemsize // 8]
-    return ((leading >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-
-
 def _even_tables(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Regroup batches of documents into tables of about `size` bytes."""
     rest = []

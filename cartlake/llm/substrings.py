@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cartlake.llm.arrays import bounds_of, covered, group_sums, runs
+from cartlake.llm.count_tables import FAN_IN, REQUESTS, CountTables
 from cartlake.llm.frames import materialize
-from cartlake.llm.shards import REQUESTS, SHARD_BYTES, Shard, ShardedCorpus, answer
+from cartlake.llm.shards import SHARD_BYTES, Shard, ShardedCorpus
 from cartlake.llm.words import RunHasher, Words
 
 _BLOCKS, _WINDOWS = range(2)
@@ -28,7 +29,11 @@ _COLUMNS = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start INT, en
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, text_col: str = "text", shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    window: int = 35,
+    text_col: str = "text",
+    shard_bytes: int = SHARD_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Cut out every word that lies in `window` consecutive words which also start elsewhere.
 
@@ -43,7 +48,8 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")
     corpus = ShardedCorpus.of(docs, text_col, shard_bytes)
-    buckets = corpus.count
+    tables = CountTables(corpus.count, fan_in)
+    buckets = tables.buckets
 
     def index_and_probe(shard: Shard) -> pa.Table:
         search = _Search(shard, window)
@@ -64,8 +70,8 @@ def remove_repeated_passages(
             "removed": words.spans(first, end),
         }
 
-    hits = materialize(answer(corpus.map(index_and_probe, REQUESTS)))
-    repeats = materialize(answer(corpus.map(extend, REQUESTS, hits), _FINGERPRINT))
+    hits = materialize(tables.answer(corpus.map(index_and_probe, REQUESTS)))
+    repeats = materialize(tables.answer(corpus.map(extend, REQUESTS, hits), _FINGERPRINT))
     return corpus.annotate(cut, _COLUMNS, hits.unionByName(repeats))
 
 
