@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.jobs.batch_and_cdc import FEED_FOLDER, Outcome, run_batch_and_cdc
@@ -22,6 +22,7 @@ from cartlake.streaming.bronze import LOAD_TIME
 logger = logging.getLogger(__name__)
 
 _LOAD_TIMES = ("ingested_at", "load_date", LOAD_TIME)
+_DIGEST_BUCKETS = 1024
 
 
 def run_acceptance(
@@ -36,7 +37,8 @@ def run_acceptance(
     after_first = store(_row_digests(load()))
     second = load()
     bronze_rows = stack(table.select(F.lit(1)) for table in second.bronze).count()
-    rerun = quality.compare_rows(after_first, _row_digests(second)).selectExpr(
+    unsettled = _without_equal_buckets(after_first, _row_digests(second))
+    rerun = quality.compare_rows(*unsettled).selectExpr(
         "'rerun_same' AS check_name",
         f"{bronze_rows}L AS rows_checked",
         "only_first + only_second AS violations",
@@ -61,6 +63,29 @@ def _row_digests(outcome: Outcome) -> DataFrame:
     return stack(digests(number, table) for number, table in enumerate(tables))
 
 
+def _without_equal_buckets(first: DataFrame, second: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables of `_row_digests` without the hash buckets in which they agree.
+
+    Every digest goes into the count and the sums of its bucket, so a task shuffles one row per
+    bucket instead of one per digest. Unequal buckets have equal sums about as rarely as unequal
+    rows have equal digests. The halves of a digest are summed apart, to leave room for the sums.
+    """
+    bucket = F.pmod(F.hash("digest"), _DIGEST_BUCKETS)
+
+    def checksums(digests: DataFrame) -> set[Row]:
+        sums = digests.groupBy(bucket.alias("bucket")).agg(
+            F.count("*"), F.expr("sum(shiftright(digest, 32))"), F.expr("sum(digest & 4294967295)")
+        )
+        return set(sums.collect())
+
+    before, after = run_together(
+        first.sparkSession, partial(checksums, first), partial(checksums, second)
+    )
+    unequal = sorted({row.bucket for row in before ^ after})
+    differs = bucket.isin(unequal) if unequal else F.lit(False)
+    return first.where(differs), second.where(differs)
+
+
 def shop_acceptance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of `run_acceptance` on exports of the stored tables."""
     workspace = Workspace(spark)

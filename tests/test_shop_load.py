@@ -138,3 +138,36 @@ def test_a_report_that_fails_its_checks_is_returned_but_not_published(spark, lak
     assert failures == {"sales_by_user_mart_keys_filled": 1}
     assert_rows(rows, [(1, 1, 1, 10.0), (None, 1, 32, 320.0)])
     assert data_files(lake / "gold") == published
+
+
+@pytest.mark.parametrize(
+    ("values", "violations"),
+    [
+        ("array(id)", 0),
+        ("IF(id = 7, array(), array(id))", 1),
+        ("IF(id = 7, array(id, id, id), array(id))", 2),
+        ("array(nullif(id, 7))", 2),
+        ("array(IF(id < 10, id + 50000, id))", 20),
+    ],
+    ids=["same", "lost", "tripled", "nulled", "changed"],
+)
+def test_a_rerun_compares_single_rows_only_where_the_runs_differ(
+    spark, table, tmp_path, monkeypatch, values, violations
+):
+    first = spark.range(50_000)
+    runs = iter([first, first.selectExpr(f"explode({values}) AS id")])
+    report = table([], "check_name STRING, rows_checked BIGINT, violations BIGINT, status STRING")
+    compare_rows, compared = acceptance.quality.compare_rows, []
+
+    def load(*_):
+        return batch_and_cdc.Outcome({}, {}, report, [first], [next(runs)])
+
+    def count_and_compare(*tables):
+        compared.extend(rows.count() for rows in tables)
+        return compare_rows(*tables)
+
+    monkeypatch.setattr(acceptance, "run_batch_and_cdc", load)
+    monkeypatch.setattr(acceptance.quality, "compare_rows", count_and_compare)
+    checks = acceptance.run_acceptance(spark, str(tmp_path / "raw"), str(tmp_path))
+    assert_rows(checks.drop("status"), [("rerun_same", 50_000, violations)])
+    assert max(compared) <= 200 * violations
