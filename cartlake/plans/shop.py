@@ -10,6 +10,7 @@ from cartlake.functions.labels import or_unknown
 from cartlake.functions.money import exact_product, money
 from cartlake.operators.dedup import earliest
 from cartlake.operators.joins import lookup
+from cartlake.sources.sizing import tasks_for
 from cartlake.sources.tables import read_table
 
 CANCELLED = ("cancelled",)
@@ -22,6 +23,8 @@ REQUIRED_COLUMNS = {
     "orders": ("order_id", "user_id", "order_ts"),
     "order_items": ("order_id", "product_id", "quantity"),
 }
+# In Parquet these are about half a million lines, which take some hundred MB to sum and join.
+_LINE_BYTES_PER_TASK = 3 * 2**20
 
 
 class Shop(NamedTuple):
@@ -89,8 +92,14 @@ def clean_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """`lines_cnt`, `items_cnt` and exact `revenue` per order, or per order and product labels."""
-    return lines.groupBy("order_id", *per).agg(
+    """`lines_cnt`, `items_cnt` and exact `revenue` per order, or per order and product labels.
+
+    An order has few lines, so summing before the shuffle would hold nearly a whole input split in
+    memory and save little. Lines are instead dealt out by order, to a number of tasks that grows
+    with their size. Those of one very long order stream through one task, which keeps only sums.
+    """
+    by_order = lines.repartition(tasks_for(lines, _LINE_BYTES_PER_TASK), "order_id")
+    return by_order.groupBy("order_id", *per).agg(
         F.expr("count(*) AS lines_cnt"),
         F.expr("sum(quantity) AS items_cnt"),
         F.sum(exact_product(F.col("quantity"), F.col("price"))).alias("revenue"),
@@ -103,10 +112,12 @@ def order_sales(
     """`order_totals` with the columns of their order, leaving out the statuses in `exclude`.
 
     Lines are summed before they meet their order. An order with very many lines is then no hot
-    key, and marts count orders by counting rows instead of distinct ids.
+    key of the join, and marts count orders by counting rows instead of distinct ids. Orders go to
+    the tasks that hold their totals, so those are not shuffled again.
     """
     sold = shop.orders.where(~F.col("status").isin(*exclude)) if exclude else shop.orders
-    return order_totals(shop.order_items, per).join(sold, "order_id")
+    by_order = sold.repartition(tasks_for(shop.order_items, _LINE_BYTES_PER_TASK), "order_id")
+    return order_totals(shop.order_items, per).join(by_order, "order_id")
 
 
 def sales_by(sales: DataFrame, *dimensions: Column | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Looking at paths through Hadoop, so that local folders, HDFS and object stores all work."""
 
 from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named by an escaped URI such as `DataFrame.inputFiles` returns."""
+    filesystem, location = resolve(spark, unquote(uri))
+    return filesystem.getFileStatus(location).getLen()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, such as a marker that some work is complete, unless it exists."""
     filesystem, location = resolve(spark, path)

@@ -17,8 +17,9 @@ from cartlake.plans import (
     lake,
     payments,
     sales_reports,
+    shop,
 )
-from cartlake.sources.parquet import write_parquet
+from cartlake.sources.parquet import store, write_parquet
 from tests.support import assert_rows, data_files, final_plan, scan_metric
 
 # Thresholds so low that small tables are planned as if they were huge.
@@ -172,3 +173,30 @@ def test_rows_are_the_same_after_all_shuffle_output_is_lost(spark, awkward_dir,
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_rows(result.collect(), before)
+
+
+def test_lines_are_shuffled_once_and_summed_only_after_that(table):
+    lines = table(
+        [("a", "Hum", 1, 2), ("a", "Hum", 3, 2), ("a", None, 1, 5), ("b", "Hum", 1, 2)],
+        "order_id STRING, brand STRING, quantity INT, price INT",
+    )
+    orders = table([("a", "paid"), ("b", "returned")], "order_id STRING, status STRING")
+    sales = shop.order_sales(shop.Shop(None, None, orders, lines), ["brand"])
+    plan = planned(sales)
+    assert plan.count("Exchange") == 2
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+    assert_rows(sales, [("a", "Hum", 2, 4, 8, "paid"), ("a", None, 1, 1, 5, "paid")])
+
+
+def test_more_lines_are_summed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shop, "_LINE_BYTES_PER_TASK", 4_000)
+    cores = spark.sparkContext.defaultParallelism
+
+    def largest_task(lines_per_core):
+        lines = spark.range(lines_per_core * cores, numPartitions=2).selectExpr(
+            "xxhash64(id) AS order_id", "1 AS quantity", "2 AS price"
+        )
+        totals = shop.order_totals(store(lines, str(tmp_path / f"50% + {lines_per_core}")))
+        return max(size for _, size in totals.groupBy(F.spark_partition_id()).count().collect())
+
+    assert largest_task(5_000) < 1.5 * largest_task(1_000)
