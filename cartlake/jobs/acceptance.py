@@ -92,8 +92,8 @@ def shop_acceptance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_dir, envelopes = workspace.path("raw"), read_table(spark, data_dir, "order_envelopes")
     run_together(
         spark,
-        partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir),
-        partial(write_json_lines, envelopes, f"{raw_dir}/{FEED_FOLDER}"),
+        partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir, compressed=True),
+        partial(write_json_lines, envelopes, f"{raw_dir}/{FEED_FOLDER}", compressed=True),
     )
     return run_acceptance(spark, raw_dir, workspace.path("output"), multi_line=True)
 

@@ -102,13 +102,13 @@ def batch_and_cdc_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def deliver(half: int) -> None:
         delivery = envelopes.where(F.pmod(ROW_ID, 2) == half).drop(ROW_ID)
-        write_json_lines(delivery, f"{raw_dir}/{FEED_FOLDER}", mode="append")
+        write_json_lines(delivery, f"{raw_dir}/{FEED_FOLDER}", mode="append", compressed=True)
 
     def start_feed() -> None:
         deliver(0)
         load_feed(spark, raw_dir, out_dir)
         deliver(1)
 
-    write_exports = partial(write_csv_layer, read_raw_shop(spark, data_dir), raw_dir)
-    run_together(spark, start_feed, write_exports)
+    exports = read_raw_shop(spark, data_dir)
+    run_together(spark, start_feed, partial(write_csv_layer, exports, raw_dir, compressed=True))
     return run_batch_and_cdc(spark, raw_dir, out_dir, multi_line=True).marts["current"]

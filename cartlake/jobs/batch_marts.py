@@ -63,12 +63,17 @@ def read_exports(spark: SparkSession, raw_dir: str, multi_line: bool = False) ->
     return Shop(*run_together(spark, *reads))
 
 
+def booked_orders(silver: Shop) -> DataFrame:
+    """Booked sales per order. Inside a block of `core_marts` they are read from its cache."""
+    return sales_marts.booked_sales(silver).select(
+        "user_id", "country", "order_ts", "order_date", "lines_cnt", "items_cnt", "revenue"
+    )
+
+
 @contextmanager
 def core_marts(silver: Shop) -> Iterator[list[Mart]]:
     """The daily, category and user marts; inside the block, two of them share cached sales."""
-    per_order = sales_marts.booked_sales(silver).select(
-        "user_id", "country", "order_ts", "order_date", "items_cnt", "revenue"
-    )
+    per_order = booked_orders(silver)
     by_category = sales_marts.category_sales(sales_marts.booked_sales(silver, "category"))
     with cached(per_order):
         yield [

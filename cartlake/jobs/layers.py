@@ -30,9 +30,10 @@ def csv_paths(folder: str) -> list[str]:
     return [f"{folder}/{name}.csv" for name in Shop._fields]
 
 
-def write_csv_layer(shop: Shop, folder: str) -> None:
+def write_csv_layer(shop: Shop, folder: str, compressed: bool = False) -> None:
     """Write each table to its place among `csv_paths`."""
-    writes = (partial(write_csv, table, path) for table, path in zip(shop, csv_paths(folder)))
+    write = partial(write_csv, compressed=compressed)
+    writes = (partial(write, table, path) for table, path in zip(shop, csv_paths(folder)))
     run_together(shop.orders.sparkSession, *writes)
 
 

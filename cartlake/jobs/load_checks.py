@@ -6,14 +6,13 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.jobs.batch_marts import Mart
+from cartlake.jobs.batch_marts import Mart, booked_orders
 from cartlake.jobs.layers import OrderChanges
 from cartlake.operators import quality
 from cartlake.operators.changes import compare_with_feed
 from cartlake.operators.joins import orphans, stack
 from cartlake.operators.quality import Check
 from cartlake.plans.change_feeds import ORDER_FIELDS
-from cartlake.plans.sales_marts import booked_sales
 from cartlake.plans.shop import Shop
 
 
@@ -43,7 +42,7 @@ def check_load(silver: Shop, changed: OrderChanges, marts: Sequence[Mart]) -> Da
     ]
     sales_checks = [quality.not_empty("marts_not_empty"), Check("no_orphans", F.lit(0))]
     parts = [
-        _measure(booked_sales(silver), sales_checks, ["sum(lines_cnt)"] * 2),
+        _measure(booked_orders(silver), sales_checks, ["sum(lines_cnt)"] * 2),
         _measure(stack(dangling), [quality.no_orphans("no_orphans")]),
         _measure(silver.order_items, line_checks, ["count(*)"] * 2),
         _measure(silver.orders, _key_checks(["order_id"])),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from cartlake.functions.text import whole_number
+from cartlake.sources.compression import COMPRESSED_TEXT
 from cartlake.sources.filesystem import exists
 from cartlake.sources.parquet import gather_partitions
 
@@ -25,8 +26,10 @@ _MULTI_LINE = {"multiLine": True, "lineSep": "\n"}
 _KEEP_EMPTY_TEXT = {"nullValue": uuid.uuid4().hex}
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV parts, replacing an earlier one."""
+def write_csv(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), compressed: bool = False
+) -> None:
+    """Write a folder of CSV parts, plain or `compressed`, replacing an earlier one."""
     writer = gather_partitions(table, partition_by).write.options(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -36,6 +39,8 @@ def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
         lineSep=_MULTI_LINE["lineSep"],
         **_DIALECT,
     )
+    if compressed:
+        writer = writer.options(**COMPRESSED_TEXT)
     writer.partitionBy(*partition_by).csv(path, mode="overwrite")
 
 

@@ -5,18 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartlake.sources.compression import COMPRESSED_TEXT
 from cartlake.sources.parquet import gather_partitions
 
 
 def write_json_lines(
-    table: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    table: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    compressed: bool = False,
 ) -> None:
-    """Write a folder of JSON-lines parts, by default replacing an earlier one."""
+    """Write JSON-lines parts, plain or `compressed`, by default replacing an earlier folder."""
     writer = gather_partitions(table, partition_by).write.options(
         partitionOverwriteMode="static",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     )
+    if compressed:
+        writer = writer.options(**COMPRESSED_TEXT)
     writer.partitionBy(*partition_by).json(path, mode=mode)
 
 

@@ -4,6 +4,7 @@ import json
 import logging
 from collections import Counter
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -207,3 +208,21 @@ def test_compaction_leaves_one_file_per_day_and_the_same_sales(spark, table, tmp
 def test_orphans_can_be_made_fatal(spark, awkward_dir):
     with pytest.raises(QualityError, match="line_order.*line_product.*order_user"):
         audits.orphan_keys(spark, awkward_dir, severity="fail")
+
+
+def test_the_load_stages_its_exports_and_feed_compressed(spark, tmp_path, monkeypatch):
+    time, after = "2026-03-03T10:00:00Z", {"status": "sent", "payment_method": "cash"}
+    tables = {
+        "shop_users": [(1, "Ada", "XA", "Town", "retail", None, None)],
+        "shop_products": [(1, "Lamp", None, "Brand", 2.5, True)],
+        "shop_orders": [(key, 1, datetime(2026, 3, 1), "paid", 'gift,\n"card"') for key in "ab"],
+        "shop_order_items": [("a", 1, 2), ("b", 1, 4)],
+        "order_envelopes": [("e1", "orders", "b", "update", time, time, None, after)],
+    }
+    (tmp_path / "tables").mkdir()
+    workspace = SimpleNamespace(path=lambda name: str(tmp_path / name))
+    monkeypatch.setattr(batch_and_cdc, "Workspace", lambda _: workspace)
+    current = batch_and_cdc.batch_and_cdc_job(spark, write_tables(tmp_path / "tables", tables))
+    assert_rows(current, [("paid", 'gift,\n"card"', 1, 2, 5.0), ("sent", "cash", 1, 4, 10.0)])
+    staged = data_files(tmp_path / "raw")
+    assert {name.rsplit("/")[-1].split(".", 1)[1] for name in staged} == {"csv.gz", "json.gz"}
